@@ -1,0 +1,53 @@
+"""The Spark session that the command line uses, and running independent Spark jobs side by side."""
+
+import contextvars
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import SparkConf, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# Applied only where the deployment has not chosen otherwise. No result depends on them.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def get_session(app_name: str = "pricewatch") -> SparkSession:
+    """The running session, or a new one that takes its master and settings from ``spark-submit``."""
+    running = SparkSession.getActiveSession()
+    if running is not None:
+        return running
+    conf = SparkConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process, as under ``local[8]``."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that don't depend on each other at once, so that the tail of one leaves no core idle.
+
+    Returns their results in order. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+    return [step.result() for step in running]

@@ -1,0 +1,79 @@
+"""Paths on any file system that Spark can reach. Only names and small marker files pass through here."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, reached with the session's Hadoop connectors and credentials."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def make_folder(self) -> Location:
+        self._file_system.mkdirs(self._hadoop_path)
+        return self
+
+    def glob(self, pattern: str) -> list[Location]:
+        """What matches a pattern below this folder, sorted by path."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return [Location(self.spark, path) for path in sorted(m.getPath().toString() for m in matches)]
+
+    def rename(self, target: Location) -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not rename {self.path} to {target.path}")
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Write a new file. Fails if one is already there."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Location):
+    """A folder that this run has created. It is the only kind of location that can be removed."""
+
+    @classmethod
+    def create(cls, location: Location) -> OwnFolder:
+        if location.exists():
+            raise FileExistsError(location.path)
+        return cls(location.spark, location.make_folder().path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._hadoop_path)

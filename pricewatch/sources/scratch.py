@@ -1,0 +1,64 @@
+"""Working space in the shared folder named by ``spark.checkpoint.dir``.
+
+Intermediate results are written there as Parquet. That cuts their lineage, survives the loss of any
+executor, and gives later steps their true size and only the columns they ask for.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricewatch.errors import ConfigurationError
+from pricewatch.session import is_single_process
+from pricewatch.sources.location import Location, OwnFolder
+
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_root(spark: SparkSession) -> Location:
+    """The folder that all executors share. Only a single-process session may leave it unset."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not is_single_process(spark):
+            raise ConfigurationError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pricewatch-"))
+        path = context.getCheckpointDir()
+    return Location(spark, path)
+
+
+def new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new, empty folder under the shared root."""
+    return OwnFolder.create(shared_root(spark) / f"pricewatch-{label}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and return them as read back from shared storage.
+
+    The files last until the enclosing ``scratch_scope`` ends or, outside any, until the application does.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove on exit what ``materialize`` wrote inside, so that long-running jobs don't pile it up."""
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
