@@ -19,6 +19,11 @@ def format_collection_time(time: Column) -> Column:
     return F.substring_index(time.cast("string"), ".", 1)
 
 
+def calendar_columns(time: str) -> dict[str, Column]:
+    """The ``date`` of a time column, and its ``month`` as that month's first day."""
+    return {"date": F.to_date(time), "month": F.trunc(F.to_date(time), "month")}
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The whole seconds from one time to another."""
     return (later - earlier).cast("long")

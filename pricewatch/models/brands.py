@@ -10,7 +10,7 @@ from pricewatch.vocabulary import UNKNOWN_BRAND
 _WORD = r"\p{L}{5,}"
 
 
-def infer_missing_brands(products: DataFrame, min_support: int = 3, min_purity_pct: int = 90) -> DataFrame:
+def infer_missing_brands(products: DataFrame, min_support: int = 5, min_purity_pct: int = 90) -> DataFrame:
     """Each unbranded product's ``suggested_brand``; null where no word of its model speaks for one.
 
     A word speaks for a brand if at least ``min_support`` branded models hold it and ``min_purity_pct``

@@ -36,15 +36,17 @@ def forecast_last_week(listings: DataFrame, training_weeks: int = 6, min_history
     tested = cases.where(F.col("weeks_back") == 0).select(
         *SERIES, "date", "actual", "naive", F.col("guesses")[best_rules[F.col("days_ahead")]].alias("forecast")
     )
-    count, model, naive = tested.agg(F.count("*"), *[F.avg(_error(F.col(guess))) for guess in ("forecast", "naive")]).first()
+    errors = [F.avg(_error(F.col(guess))) for guess in ("forecast", "naive")]
+    count, model, naive = tested.agg(F.count("*"), *errors).first()
     log.info("Mean |ln(guess / actual)| on %d held-out values: forecast %s, naive %s", count, model, naive)
     return tested
 
 
 def _cases(daily: DataFrame, training_weeks: int, min_history: int) -> DataFrame:
     """Each value of the last weeks, with what every rule would have guessed at the start of its week."""
-    histories = daily.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("date", "price")), False).alias("days"))
-    histories = materialize(histories)
+    # A series has one value per day however often it was observed, so its history fits in one row.
+    newest_first = F.sort_array(F.collect_list(F.struct("date", "price")), asc=False)
+    histories = materialize(daily.groupBy(*SERIES).agg(newest_first.alias("days")))
     last_day = histories.agg(F.max(F.col("days")[0]["date"])).scalar()
     start, days, past = F.col("week_start"), F.col("days"), F.col("past")
     weeks = (

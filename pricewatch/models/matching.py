@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.functions.stores import canonical_store
+from pricewatch.functions.stores import canonical_store, url_host
 from pricewatch.functions.text import SPACE, any_of, clean_whitespace, word_set
 from pricewatch.functions.titles import product_code
 from pricewatch.operators.components import link_by_key, with_component
@@ -44,9 +44,14 @@ def match_titles(observations: DataFrame, min_similarity: Fraction = Fraction(2,
 
 
 def watchlist_recall(goods: DataFrame, links: DataFrame) -> tuple[int, float | None]:
-    """How many pairs of titles the watchlist ties together by a shared link, and the share that were matched."""
-    watched = links.select("url", product_code(F.col("produto")).alias("product_code")).distinct()
-    known = materialize(lookup(watched, goods, ["product_code"], row_id="url").select("url", F.struct("product_code", "good_id").alias("title")))
+    """How many pairs of titles the watchlist ties together by a shared link, and the share that were matched.
+
+    A placeholder without a host, such as 'http pendente', names no page and ties nothing. Nor does a blank title.
+    """
+    telling = links.where((url_host(F.col("url")) != "") & (F.col("produto") != ""))
+    watched = telling.select("url", product_code(F.col("produto")).alias("product_code")).distinct()
+    known = lookup(watched, goods, ["product_code"], row_id="url")
+    known = materialize(known.select("url", F.struct("product_code", "good_id").alias("title")))
     ties = link_by_key(known, "title", "url").where(F.col("title") != F.col("hub")).distinct()
     return tuple(ties.agg(F.count("*"), F.avg((F.col("title.good_id") == F.col("hub.good_id")).cast("int"))).first())
 

@@ -22,9 +22,9 @@ CUE_BUCKETS = 1 << 18
 
 
 def page_labels(checks: DataFrame) -> DataFrame:
-    """Each checked fetch's ``label``: its price, where all who read one agree."""
-    readings = checks.groupBy("fetch_id").agg(F.min("checked_price").alias("label"), F.max("checked_price").alias("top"))
-    return readings.where(F.col("label") == F.col("top")).drop("top")
+    """Each checked fetch's ``label``: its price where all who read one agree, else null."""
+    lowest, highest = F.min("checked_price"), F.max("checked_price")
+    return checks.groupBy("fetch_id").agg(F.when(lowest == highest, lowest).alias("label"))
 
 
 def describe_pages(fetches: DataFrame) -> DataFrame:

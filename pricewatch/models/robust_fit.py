@@ -1,21 +1,28 @@
-"""A line of log price against rating per store, under Huber's loss, so that misread prices have little pull."""
+"""A line of log price against rating per store, under Huber's loss, so that misread prices have little pull.
+
+Each pass over the points tries three lines per store. Newton's step ends the search in a few passes, the
+reweighted least-squares step can never make the loss worse, and a longer one crosses flat stretches. Only
+a few sums per tracked store leave the executors.
+"""
 
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.errors import PricewatchError
+from pricewatch.operators.star import priced
 from pricewatch.operators.trends import price_rating_points
 from pricewatch.sources.scratch import materialize
 
 _MAX_PASSES = 200
 _GRADIENT_TOLERANCE = 1e-9
+_LONG_STEP = 16
 
 
 class _Trial(NamedTuple):
-    """A line (intercept, slope), its mean loss there, and the steps that the loss's shape suggests."""
+    """A line as (intercept, slope), the mean loss and its gradient there, and the lines to try next."""
 
     line: np.ndarray
     loss: float
@@ -24,73 +31,70 @@ class _Trial(NamedTuple):
 
 
 def robust_price_rating_fit(listings: DataFrame, delta: float = 1.0) -> DataFrame:
-    """Per tracked store, the line with the least mean Huber loss; nulls with fewer than two distinct ratings.
+    """Per tracked store, the line with the least mean loss; nulls with fewer than two distinct ratings.
 
-    Each pass over the points tries three lines per store. Newton's step ends the search in a few passes,
-    the reweighted least-squares step can never make the loss worse, and a longer one crosses flat stretches.
-    Only a few sums per store leave the executors.
+    The loss is quadratic for residuals of up to ``delta`` and linear beyond.
     """
     points = materialize(
-        price_rating_points(listings).select(
-            "fornecedor",
-            F.col("avaliacao").cast("double").alias("x"),
-            F.log("price").alias("y"),
-            F.col("listings").alias("n"),
-        ).where(F.col("y").isNotNull())
+        price_rating_points(priced(listings)).select(
+            "fornecedor", F.col("avaliacao").cast("double").alias("x"), F.log("price").alias("y"), "listings"
+        )
     )
     stores = points.groupBy("fornecedor").agg(
-        F.sum("n").alias("points"), (F.sum(F.col("n") * F.col("y")) / F.sum("n")).alias("level"), (F.min("x") < F.max("x")).alias("varies")
+        F.sum("listings").alias("points"), _mean(F.col("y")).alias("level"), (F.min("x") < F.max("x")).alias("varies")
+    )
+    level_lines = {row.fornecedor: [np.array([row.level, 0.0])] for row in stores.where("varies").collect()}
+    fits = _search(points, level_lines, delta)
+    fit = _per_store({store: [*trial.line, trial.loss] for store, trial in fits.items()}).cast("array<double>")
+    return stores.select(
+        "fornecedor", "points", fit[1].alias("slope"), fit[0].alias("intercept"), fit[2].alias("mean_loss")
     )
-    open_lines = {row.fornecedor: [np.array([row.level, 0.0])] for row in stores.where("varies").collect()}
+
+
+def _search(points: DataFrame, lines: dict[str, list[np.ndarray]], delta: float) -> dict[str, _Trial]:
     fits: dict[str, _Trial] = {}
     for _ in range(_MAX_PASSES):
-        if not open_lines:
-            break
-        trials, open_lines = _try_lines(points, open_lines, delta), {}
+        if not lines:
+            return fits
+        trials, lines = _try_lines(points, lines, delta), {}
         for store, tried in trials.items():
             best = min(tried, key=lambda trial: trial.loss)
             improved = store not in fits or best.loss < fits[store].loss
             fits[store] = best
             if improved and np.abs(best.gradient).max() > _GRADIENT_TOLERANCE:
-                open_lines[store] = best.next_lines
-    if open_lines:
-        raise PricewatchError(f"The robust fit did not settle within {_MAX_PASSES} passes")
-
-    fit = _per_store({store: [*trial.line.tolist(), trial.loss] for store, trial in fits.items()}, "array<double>")
-    return stores.select("fornecedor", "points", fit[1].alias("slope"), fit[0].alias("intercept"), fit[2].alias("mean_loss"))
+                lines[store] = best.next_lines
+    raise PricewatchError(f"The robust fit did not settle within {_MAX_PASSES} passes")
 
 
 def _try_lines(points: DataFrame, lines: dict[str, list[np.ndarray]], delta: float) -> dict[str, list[_Trial]]:
-    candidates = _per_store({store: np.array(own).tolist() for store, own in lines.items()}, "array<array<double>>")
     x, line = F.col("x"), F.col("line")
     residual = F.col("y") - line[0] - line[1] * x
     is_near = F.abs(residual) <= delta
-    weight = F.when(is_near, 1.0).otherwise(delta / F.abs(residual))
     loss = F.when(is_near, residual * residual / 2).otherwise(delta * (F.abs(residual) - delta / 2))
+    weight = F.when(is_near, 1.0).otherwise(delta / F.abs(residual))
 
-    def means(*terms):
-        return F.array(*[F.sum(F.col("n") * term) / F.sum("n") for term in terms])
+    def moments(factor: Column, count: int) -> Column:
+        return F.array(*[_mean(factor * x**power) for power in range(count)])
 
-    near = is_near.cast("double")
     sums = (
-        points.select("*", F.posexplode(candidates).alias("place", "line"))
+        points.select("*", F.posexplode(_per_store(lines)).alias("place", "line"))
         .groupBy("fornecedor", "place")
-        .agg(
-            means(loss),
-            means(-weight * residual, -weight * residual * x),
-            means(near, near * x, near * x * x),
-            means(weight, weight * x, weight * x * x),
-        )
+        .agg(_mean(loss), moments(-weight * residual, 2), moments(is_near.cast("double"), 3), moments(weight, 3))
     )
     trials = {store: [] for store in lines}
-    for store, place, (mean_loss,), gradient, curvature, weights in sorted(sums.collect()):
-        start, gradient = lines[store][place], np.array(gradient)
-        newton, reweighted = (np.linalg.lstsq([[a, b], [b, c]], gradient)[0] for a, b, c in (curvature, weights))
-        steps = (newton, reweighted, 16 * reweighted)
-        trials[store].append(_Trial(start, mean_loss, gradient, [start - step for step in steps]))
+    for store, place, mean_loss, gradient, *curvatures in sorted(sums.collect()):
+        start = lines[store][place]
+        newton, reweighted = (np.linalg.lstsq([[a, b], [b, c]], gradient, rcond=None)[0] for a, b, c in curvatures)
+        next_lines = [start - step for step in (newton, reweighted, _LONG_STEP * reweighted)]
+        trials[store].append(_Trial(start, mean_loss, np.array(gradient), next_lines))
     return trials
 
 
-def _per_store(values: dict[str, list], kind: str):
-    cases = [F.when(F.col("fornecedor") == store, F.lit(value)) for store, value in values.items()]
-    return F.coalesce(*cases, F.lit(None).cast(kind))
+def _mean(term: Column) -> Column:
+    return F.sum(F.col("listings") * term) / F.sum("listings")
+
+
+def _per_store(values: dict[str, list]) -> Column:
+    """Each row's entry in ``values``, as an array; null for a store without one."""
+    cases = [F.when(F.col("fornecedor") == store, F.lit(np.array(own).tolist())) for store, own in values.items()]
+    return F.coalesce(*cases, F.lit(None))

@@ -1,9 +1,12 @@
 """Segments of products by price level and rating, by k-means."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewatch.errors import PricewatchError
 from pricewatch.operators.tallies import mean_price, mean_rating, tally
 from pricewatch.sources.scratch import materialize
 
@@ -16,6 +19,14 @@ _MAX_PASSES = 100
 _MAX_UNSETTLED_SHARE = 0.005
 
 
+class _Groups(NamedTuple):
+    """The key, the number of points and the mean point of each group, in order of key."""
+
+    keys: list
+    sizes: np.ndarray
+    means: np.ndarray
+
+
 def product_segments(listings: DataFrame, segments: int = 6) -> DataFrame:
     """Each priced and rated product's ``segment``, numbered from 1 by rising price level.
 
@@ -29,37 +40,37 @@ def product_segments(listings: DataFrame, segments: int = 6) -> DataFrame:
     products = materialize(means.dropna())
     point = _standardised(products, F.log("mean_price"), F.col("mean_rating"))
 
-    cells = [F.floor(F.greatest(F.lit(-_REACH), F.least(F.lit(_REACH), axis)) / _CELL) for axis in point]
-    histogram = _group_means(products, cells, point)
-    if not len(histogram):
+    cell = F.array(*[F.floor(F.greatest(F.lit(-_REACH), F.least(F.lit(_REACH), axis)) / _CELL) for axis in point])
+    histogram = _groups(products, cell, point)
+    if not histogram.keys:
         return products.withColumn("segment", F.lit(1))
-    centres = _best_start(histogram[:, -2:], histogram[:, -3], segments)
 
-    segment = _nearest(point, centres)
+    next_centres = _best_start(histogram.means, histogram.sizes, segments)
     for _ in range(_MAX_PASSES):
-        groups = _group_means(products, [segment], point)
-        moved = _nearest(point, groups[:, -2:])
-        numbers = np.zeros(len(centres), dtype=int)
-        numbers[groups[:, 0].astype(int)] = np.arange(len(groups))
-        own = F.lit(numbers.tolist())[segment]
-        if products.agg(F.avg((own != moved).cast("int"))).first()[0] <= _MAX_UNSETTLED_SHARE:
-            break
-        segment, centres = moved, groups[:, -2:]
-    by_price = np.lexsort((groups[:, -1], groups[:, -2])).argsort() + 1
-    return products.withColumn("segment", F.lit(by_price.tolist())[own])
+        clusters = _groups(products, _nearest(point, next_centres), point)
+        # Dropping the centres that are nearest to nothing moves no product.
+        own, next_centres = _nearest(point, next_centres[clusters.keys]), clusters.means
+        would_move = (own != _nearest(point, next_centres)).cast("int")
+        if products.agg(F.avg(would_move)).first()[0] <= _MAX_UNSETTLED_SHARE:
+            by_price = np.lexsort(clusters.means.T[::-1]).argsort() + 1
+            return products.withColumn("segment", F.lit(by_price.tolist())[own])
+    raise PricewatchError(f"The segments did not settle within {_MAX_PASSES} passes")
 
 
 def _standardised(rows: DataFrame, *axes: Column) -> list[Column]:
-    # Rounded, so that the order of summing cannot move a point across a boundary.
-    moments = rows.agg(*[F.array(F.round(F.avg(axis), 10), F.round(F.stddev_pop(axis), 10)) for axis in axes]).first()
+    moments = rows.agg(*[F.array(_steady(F.avg(axis)), _steady(F.stddev_pop(axis))) for axis in axes]).first()
     return [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)]
 
 
-def _group_means(rows: DataFrame, keys: list[Column], point: list[Column]) -> np.ndarray:
-    """One sorted line per group: its keys, its size and its mean point."""
-    named = [key.alias(f"key_{index}") for index, key in enumerate(keys)]
-    groups = rows.groupBy(*named).agg(F.count("*"), *[F.round(F.avg(axis), 10) for axis in point])
-    return np.array(sorted(groups.collect()), dtype=float)
+def _groups(rows: DataFrame, key: Column, point: list[Column]) -> _Groups:
+    mean_point = F.array(*[_steady(F.avg(axis)) for axis in point])
+    found = sorted(rows.groupBy(key.alias("key")).agg(F.count("*"), mean_point).collect())
+    return _Groups([row[0] for row in found], np.array([row[1] for row in found]), np.array([row[2] for row in found]))
+
+
+def _steady(aggregate: Column) -> Column:
+    """Without the last digits, which depend on the order of summing and could move a point across a boundary."""
+    return F.round(aggregate, 10)
 
 
 def _nearest(point: list[Column], centres: np.ndarray) -> Column:

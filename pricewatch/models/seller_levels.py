@@ -74,6 +74,7 @@ def _with_image(sellers: DataFrame, pairs: DataFrame) -> DataFrame:
     scaled = F.col("residual") / F.col("diagonal")
     spread_out = lookup(pairs, sellers.select("fk_seller", scaled.alias("entry")), ["fk_seller"], row_id="fk_product")
     means = spread_out.groupBy("fk_product").agg(F.avg("entry").alias("mean"))
-    gathered = lookup(pairs, means, ["fk_product"], row_id="fk_seller").groupBy("fk_seller").agg(F.sum("mean").alias("shared"))
+    gathered = lookup(pairs, means, ["fk_product"], row_id="fk_seller")
+    gathered = gathered.groupBy("fk_seller").agg(F.sum("mean").alias("shared"))
     image = (F.col("products") + 1) * scaled - F.col("shared")
     return sellers.join(gathered, "fk_seller").withColumn("image", image).drop("shared")

@@ -109,7 +109,7 @@ def shipping_and_delivery(
     shipping, quoted = F.col("frete_price"), F.count("frete_price")
     return (
         named.withColumn("days", delivery_days(F.col("prazo_entrega")))
-        .groupBy("fornecedor", F.trunc("date", "month").alias("month"))
+        .groupBy("fornecedor", "month")
         .agg(
             F.count("*").alias("listings"),
             quoted.alias("quoted"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
+from pricewatch.functions.times import calendar_columns
 from pricewatch.functions.titles import product_brand, product_model, product_variant
 from pricewatch.operators.numbering import Numbered, number_rows
 from pricewatch.operators.skew import lookup
@@ -17,15 +18,15 @@ from pricewatch.operators.snapshots import IDENTITY
 from pricewatch.sources.warehouse import Star
 
 
-def highest_id(table: DataFrame, column: str) -> int:
-    """The highest id in use, 0 in an empty table."""
-    return table.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
+def highest_id(table: DataFrame, column: str) -> DataFrame:
+    """One row with the highest id in use, 0 for an empty table."""
+    return table.agg(F.coalesce(F.max(column), F.lit(0)))
 
 
 def new_stores(observations: DataFrame, stores: DataFrame, order: str = "row_id") -> Numbered:
     """A store row for each store code that is not stored yet, named by its first spelling."""
-    known = stores.select("id_fornecedor", F.col("code").alias("store_code"))
-    added, count = _first_unknown(observations, known, order, first_of=["fornecedor_name"])
+    known = stores.select(F.col("code").alias("store_code"))
+    added, count = _with_new_ids(_first_unknown(observations, known, order, "fornecedor_name"), stores)
     name = F.substring("fornecedor_name", 1, schemas.NAME_LENGTH)
     return Numbered(added.select("id_fornecedor", name.alias("name"), F.col("store_code").alias("code")), count)
 
@@ -35,15 +36,15 @@ def new_sellers(
 ) -> Numbered:
     """A seller row for each new pair of name and store. ``stores`` must hold the observations' stores."""
     with_store = lookup(observations, _store_ids(stores), ["store_code"], row_id=order)
-    known = sellers.select("id_seller", F.col("name").alias("seller_name"), "fk_fornecedor")
-    added, count = _first_unknown(with_store, known, order)
+    known = sellers.select(F.col("name").alias("seller_name"), "fk_fornecedor")
+    added, count = _with_new_ids(_first_unknown(with_store, known, order), sellers)
     return Numbered(added.select("id_seller", F.col("seller_name").alias("name"), "fk_fornecedor"), count)
 
 
 def new_products(observations: DataFrame, products: DataFrame, order: str = "row_id") -> Numbered:
     """A product row for each new product code, described by the first title that has it."""
-    known = products.select("id_product", F.col("code").alias("product_code"))
-    added, count = _first_unknown(observations, known, order, first_of=["produto"])
+    known = products.select(F.col("code").alias("product_code"))
+    added, count = _with_new_ids(_first_unknown(observations, known, order, "produto"), products)
     title = F.col("produto")
     described = added.select(
         "id_product",
@@ -83,10 +84,13 @@ def shape_listings(resolved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def not_yet_stored(observations: DataFrame, star: Star) -> DataFrame:
     """Of distinct observations, those that no listing records yet.
 
-    History is first narrowed to the links and times at hand, so only that sliver meets the dimensions.
+    Only the months at hand are read from history, and only its rows with a link and time at hand go on
+    to meet the dimensions.
     """
+    months = observations.agg(F.collect_set(calendar_columns("created_at_ts")["month"].cast("string"))).first()[0]
+    in_months = F.col("month").isNull() | F.col("month").cast("string").isin(months)
     visits = observations.select(F.xxhash64("url", "created_at_ts").alias("visit")).distinct()
-    history = star.listings.withColumn("visit", F.xxhash64("url", "created_at"))
+    history = star.listings.where(in_months).withColumn("visit", F.xxhash64("url", "created_at"))
     stored = lookup(history, visits, ["visit"], "left_semi", row_id="id_list")
     for dimension, id_column, key, code in (
         (star.stores, "id_fornecedor", "fk_fornecedor", "store_code"),
@@ -103,13 +107,14 @@ def _store_ids(stores: DataFrame) -> DataFrame:
     return stores.groupBy(F.col("code").alias("store_code")).agg(F.min("id_fornecedor").alias("fk_fornecedor"))
 
 
-def _first_unknown(
-    observations: DataFrame, known: DataFrame, order: str, first_of: Sequence[str] = ()
-) -> Numbered:
-    """One numbered row per key that ``known``, which holds an id and then the key columns, lacks."""
-    id_column, *keys = known.columns
-    firsts = observations.groupBy(*keys).agg(
-        F.min(order).alias("first_seen"), *[F.min_by(name, order).alias(name) for name in first_of]
+def _first_unknown(observations: DataFrame, known: DataFrame, order: str, *columns: str) -> DataFrame:
+    """The keys that ``known`` lacks, in order of their first observation and with its ``columns``."""
+    firsts = observations.groupBy(*known.columns).agg(
+        F.min(order).alias("first_seen"), *[F.min_by(name, order).alias(name) for name in columns]
     )
-    unknown = firsts.join(known, keys, "left_anti")
-    return number_rows(unknown.orderBy("first_seen"), id_column, after=highest_id(known, id_column))
+    return firsts.join(known.distinct(), known.columns, "left_anti").orderBy("first_seen")
+
+
+def _with_new_ids(ordered: DataFrame, dimension: DataFrame) -> Numbered:
+    id_column = dimension.columns[0]
+    return number_rows(ordered, id_column, after=highest_id(dimension, id_column).scalar())

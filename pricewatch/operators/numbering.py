@@ -18,7 +18,7 @@ class Numbered(NamedTuple):
     count: int
 
 
-def number_rows(ordered: DataFrame, name: str, after: int = 0) -> Numbered:
+def number_rows(ordered: DataFrame, name: str, after: Column | int = 0) -> Numbered:
     """Add ``name``, counting from ``after + 1`` through a DataFrame that comes from ``orderBy``.
 
     Each partition counts its own rows and is then shifted by the sizes of those before it. The rows are
@@ -27,10 +27,10 @@ def number_rows(ordered: DataFrame, name: str, after: int = 0) -> Numbered:
     slotted = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(slotted.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first_numbers = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
     place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
-    return Numbered(slotted.withColumn(name, first_numbers[partition] + place), sum(sizes.values()))
+    return Numbered(slotted.withColumn(name, first_numbers[partition] + place + after), sum(sizes.values()))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:

@@ -71,7 +71,8 @@ def _candidate_pairs(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     )
     is_smaller = F.struct("partner_size", "partner") < F.struct("size", "id")
     is_close = F.col("partner_size") * threshold.denominator >= F.col("size") * threshold.numerator
-    met = lookup(as_larger, as_smaller, ["signature"], row_id="id").where(is_smaller & is_close)
+    # Written first, because size estimates take no account of exploded rows.
+    met = lookup(as_larger, materialize(as_smaller), ["signature"], row_id="id").where(is_smaller & is_close)
     return met.select(F.least("id", "partner").alias("id_a"), F.greatest("id", "partner").alias("id_b")).distinct()
 
 

@@ -6,8 +6,8 @@ never what the result is, and rows are spread by their values, so a task that is
 """
 
 import json
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +26,7 @@ _SALT = "_salt"
 _PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_PIECE = 24
 _MAX_SAMPLE_ROWS = 200_000
-_STREAM_SALTS = 32
-_SMALL_INPUT_BYTES_PER_CORE = 8 << 20
+_SMALL_INPUT_BYTES_PER_CORE = 2 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -37,7 +36,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a DataFrame is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return not rows.isStreaming and estimated_bytes(rows) <= _broadcast_limit(rows)
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Larger inputs are split by their scan already and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
+    if estimated_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores)
 
@@ -64,23 +63,15 @@ def lookup(
 
     The table is broadcast if its size allows. Otherwise the rows of hot keys are salted by ``row_id``, a
     column that tells them apart, and only those keys' table rows are copied to each salt. ``like`` may
-    give a DataFrame with the same keys and ids that is cheaper to sample than ``rows``.
+    give a DataFrame with the same hot keys that is cheaper to sample than ``rows``; a stream needs one.
     """
     keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    table = _measured(table)
-    if fits_broadcast(table):
+    if fits_broadcast(table) or fits_broadcast(table := _measured(table)):
         return rows.join(F.broadcast(table), keys, how)
 
-    if rows.isStreaming:
-        is_hot, salts = F.lit(True), min(_STREAM_SALTS, shuffle_partitions(rows.sparkSession))
-    else:
-        sample = _sample(rows if like is None else like, keys, [row_id])
-        is_hot = _has_hash(keys, _hot_hashes(sample.collect(), _pieces(rows)))
-        salts = shuffle_partitions(rows.sparkSession)
-    salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
-    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    sample = _sample(rows if like is None else like, keys, [row_id]).collect()
+    salts = _salt_counts(keys, _hot_hashes(sample, _pieces(rows)))
+    salt, each_salt = F.pmod(F.hash(row_id), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     salted = rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, each_salt), [*keys, _SALT], how)
     return salted.drop(_SALT)
 
@@ -91,11 +82,11 @@ def keep_known(
     """The rows whose ``key`` is in ``table``; the other arguments are as for ``lookup``.
 
     Where the table is too large to broadcast, the keys that it lacks usually are not. Filtering by those
-    spares the rows a shuffle.
+    spares the rows a shuffle. Unless ``rows`` is a stream, ``like`` must therefore hold all of its keys.
     """
     known = table.select(key)
     if rows.isStreaming:
-        return lookup(rows, known, [key], "left_semi", row_id=row_id)
+        return lookup(rows, known, [key], "left_semi", row_id=row_id, like=like)
     if fits_broadcast(known) or fits_broadcast(known := _measured(known)):
         return rows.join(F.broadcast(known), key, "left_semi")
     unknown = (rows if like is None else like).select(key).distinct().join(known, key, "left_anti")
@@ -179,10 +170,19 @@ def _sample(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Da
     )
 
 
-def _hot_hashes(sample: list, pieces: int) -> set[int]:
+def _hot_hashes(sample: list, pieces: int) -> dict[int, int]:
+    """The hashes of the hot keys, at most ``pieces`` of them, each with its number of sampled rows."""
     counts = Counter(row[_KEY_HASH] for row in sample)
-    return {key_hash for key_hash, count in counts.items() if count > max(1, len(sample) / pieces)}
+    return {key_hash: count for key_hash, count in counts.items() if count > max(1, len(sample) / pieces)}
+
+
+def _salt_counts(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    """The number of salts of a row's key: in proportion to its share, so their total is bounded too."""
+    tiers = defaultdict(list)
+    for key_hash, count in hot.items():
+        tiers[1 << (count // 4).bit_length()].append(key_hash)
+    return F.coalesce(*[F.when(_has_hash(keys, tier), salts) for salts, tier in tiers.items()], F.lit(1))
 
 
-def _has_hash(keys: Sequence[str], hashes: set[int]) -> Column:
+def _has_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.xxhash64(*keys).isin(sorted(hashes))

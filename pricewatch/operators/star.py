@@ -75,16 +75,20 @@ def report_view(star: Star, stores: Sequence[Store] = TRACKED_STORES) -> DataFra
     return joined.select(*_JOINED, "date", total_price().try_cast(schemas.MONEY).alias("total_price"))
 
 
-def tracked_listings(star: Star, stores: Sequence[Store] = TRACKED_STORES) -> DataFrame:
+def tracked_listings(
+    star: Star, stores: Sequence[Store] = TRACKED_STORES, stream: DataFrame | None = None
+) -> DataFrame:
     """The rows of ``report_view`` without the seller's and product's texts.
 
-    Reports aggregate these narrow rows and fetch texts afterwards, for the few rows that remain.
+    Reports aggregate these narrow rows and fetch texts afterwards, for the few rows that remain. Given a
+    ``stream`` of listings, the rows come from there, and the stored ones only show which keys are hot.
     """
-    facts = star.listings.withColumnsRenamed(_IDS)
+    stored = star.listings.withColumnsRenamed(_IDS)
+    listings = stored if stream is None else stream.withColumnsRenamed(_IDS)
     names = filter_stores(star, stores).stores.select("id_fornecedor", F.col("name").alias("fornecedor"))
-    listings = lookup(facts, names, ["id_fornecedor"], row_id="id_list")
-    listings = keep_known(listings, star.products, "id_product", row_id="id_list", like=facts)
-    listings = keep_known(listings, star.sellers, "id_seller", row_id="id_list", like=facts)
+    listings = lookup(listings, names, ["id_fornecedor"], row_id="id_list", like=stored)
+    listings = keep_known(listings, star.products, "id_product", row_id="id_list", like=stored)
+    listings = keep_known(listings, star.sellers, "id_seller", row_id="id_list", like=stored)
     return mask_invalid_ratings(listings)
 
 

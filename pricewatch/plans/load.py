@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from pricewatch.operators import dimensions
 from pricewatch.operators.numbering import Numbered, number_rows
@@ -111,7 +110,7 @@ def load_missing_observations(warehouse: AnyWarehouse, snapshot: DataFrame) -> L
     distinct, rows_read, rows_kept = concurrently(
         warehouse.spark, lambda: materialize(first_deliveries(observations)), snapshot.count, observations.count
     )
-    missing = materialize(dimensions.not_yet_stored(distinct, warehouse.read()))
+    missing = materialize(dimensions.not_yet_stored(distinct, warehouse.read_settled()))
     result = _append_observations(warehouse, missing.orderBy("row_id"), keep=["row_id"])
     return _reported(replace(result, read=rows_read, kept=rows_kept, skipped=rows_kept - result.kept))
 
@@ -120,7 +119,7 @@ def _append_observations(
     warehouse: AnyWarehouse, ordered: DataFrame, keep: Sequence[str], batch: str | None = None
 ) -> LoadResult:
     """Load keyed observations that are sorted in the order in which they are to count."""
-    last_id = dimensions.highest_id(warehouse.listings.read(), "id_list")
+    last_id = dimensions.highest_id(warehouse.listings.read(), "id_list").first()[0]
     observations, kept = number_rows(ordered, "id_list", after=last_id)
     concurrently(
         warehouse.spark,
@@ -132,7 +131,7 @@ def _append_observations(
     )
     listings = dimensions.shape_listings(resolved, keep)
     stored = warehouse.listings.append(listings, batch) if kept else listings
-    return LoadResult(stored.withColumn("date", F.to_date("created_at")), kept, kept, stored.count())
+    return LoadResult(stored, kept, kept, stored.count())
 
 
 def _add(table: Table | JdbcTable, new: Numbered) -> int:

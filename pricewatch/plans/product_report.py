@@ -57,8 +57,10 @@ def run_product_report(
         log.info("The product report uses %d listings", used)
 
         top = timelines.best_covered_products(catalog, 5, min_days).select("id_product", "position")
+        # One shuffle by product serves the join to the labels and keeps each series in one file.
+        by_product = daily.repartition("id_product")
         series = (
-            timelines.product_timelines(daily, timelines.first_products(catalog, max_products), min_days)
+            timelines.product_timelines(by_product, timelines.first_products(catalog, max_products), min_days)
             .join(F.broadcast(top), "id_product", "left")
             .withColumn("in_top5", F.col("position").isNotNull())
             .drop("position")

@@ -45,7 +45,8 @@ def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot rows after saving them as CSV files and reading those as the loader does."""
-    folder = snapshot_files.write_snapshot_csv(spread(read_table(spark, data_dir, "snapshot_rows")), output_folder(spark))
+    rows = spread(read_table(spark, data_dir, "snapshot_rows"))
+    folder = snapshot_files.write_snapshot_csv(rows, output_folder(spark))
     decoded = snapshot_files.decode_snapshots(read_files(spark, folder, [CSV_SNAPSHOTS]), schemas.SNAPSHOT_ROWS)
     return snapshot_files.snapshot_records(decoded, schemas.SNAPSHOT_ROWS).drop("file_name", "row_no")
 

@@ -11,7 +11,7 @@ from pricewatch.sources.warehouse import Star, Warehouse
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The four warehouse tables."""
-    return Warehouse(spark, data_dir).read()
+    return Warehouse.existing(spark, data_dir).read()
 
 
 def read_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def output_folder(spark: SparkSession) -> str:
 
 def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     """A copy of the warehouse that a job may change."""
-    return Warehouse(spark, data_dir).copy_to(new_folder(spark, "warehouse").path)
+    return Warehouse.existing(spark, data_dir).copy_to(new_folder(spark, "warehouse").path)
 
 
 def restored_folder(spark: SparkSession, data_dir: str, archive: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from pricewatch import schemas
 from pricewatch.errors import ConfigurationError, NoInputError, WriteError
+from pricewatch.functions.times import calendar_columns
 from pricewatch.session import concurrently, is_single_process
 from pricewatch.sources.scratch import new_folder
 from pricewatch.sources.tables import empty_frame
@@ -165,5 +166,9 @@ class DatabaseWarehouse:
         """The four tables as they stand now."""
         if not self.listings.exists():
             raise NoInputError(f"The database has no table {self.listings.name}")
-        listings = self.listings.read().withColumn("date", F.to_date("created_at"))
+        listings = self.listings.read().withColumns(calendar_columns("created_at"))
         return Star(self.stores.read(), self.sellers.read(), self.products.read(), listings)
+
+    def read_settled(self) -> Star:
+        """The same as ``read``: a database does not tell which rows came from a load that was stopped."""
+        return self.read()

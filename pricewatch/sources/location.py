@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def modified_at(self) -> int:
+        """The time of the last change, in milliseconds by the file system's clock."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def make_folder(self) -> Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self

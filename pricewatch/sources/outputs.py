@@ -20,6 +20,10 @@ CSV_FORMAT = {
 
 _SERIES = "product_series"
 _SERIES_SHARDS = 16
+_SERIES_COLUMNS = (
+    "id_product long, fornecedor string, date date, price double, title string, slug string, "
+    "in_top5 boolean, shard int"
+)
 
 
 def write_output(rows: DataFrame, output: str, name: str) -> DataFrame:
@@ -48,15 +52,15 @@ def write_product_series(series: DataFrame, output: str) -> DataFrame:
     files are sorted by slug, so that Parquet's statistics lead to the few pages that hold it.
     """
     path = (Location(series.sparkSession, output) / _SERIES).path
-    sharded = series.withColumn("shard", _shard(F.col("slug"))).hint("rebalance", "shard")
+    sharded = series.withColumn("shard", _shard(F.col("slug")))
     writer = sharded.sortWithinPartitions("shard", "slug", "id_product", "fornecedor", "date").write
     writer.partitionBy("shard").option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
-    return series.sparkSession.read.schema(sharded.schema).parquet(path).drop("shard")
+    return series.sparkSession.read.schema(_SERIES_COLUMNS).parquet(path).drop("shard")
 
 
 def read_product_series(spark: SparkSession, output: str, slug: str) -> DataFrame:
     """The written series with this slug. Products that share it are told apart by ``id_product``."""
-    series = spark.read.parquet((Location(spark, output) / _SERIES).path)
+    series = spark.read.schema(_SERIES_COLUMNS).parquet((Location(spark, output) / _SERIES).path)
     return series.where((F.col("shard") == _shard(F.lit(slug))) & (F.col("slug") == slug)).drop("shard")
 
 

@@ -7,12 +7,14 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch import schemas
+from pricewatch.functions.times import calendar_columns
 from pricewatch.sources.location import Location, OwnFolder
 
+_MARK = "_SUCCESS"
+_REPLACEMENT = "all"
 _KEPT_VERSIONS = 3
 
 
@@ -35,7 +37,9 @@ class Table:
     batch that is written again under its name is not added twice.
 
     ``inherited`` names Parquet data elsewhere that version 0 starts from; it is only ever read. With
-    ``day_of``, files are partitioned by the day of that column, which reads expose as ``date``.
+    a ``time_column``, rows also have its ``month``, by which the files are partitioned, and its ``date``,
+    by which Parquet's statistics skip the rest. Folders per day would give every batch a tiny file for
+    each day from which a few rows come late.
     """
 
     def __init__(
@@ -43,47 +47,56 @@ class Table:
         location: Location,
         schema: T.StructType,
         inherited: Sequence[str] = (),
-        day_of: str | None = None,
+        time_column: str | None = None,
     ) -> None:
         self.location = location
         self.schema = schema
         self._inherited = list(inherited)
-        self._day_of = day_of
+        self._time_column = time_column
         self._own_versions: list[OwnFolder] = []
 
     def version(self) -> int:
-        """How often the table has been replaced, or the number that the last ``replace`` gave."""
-        return self._committed()[0]
+        """The number of the last completed ``replace``; 0 before the first."""
+        marks = self.location.glob(f"version=*/batch={_REPLACEMENT}/{_MARK}")
+        return max((int(_folder_value(mark, "version")) for mark in marks), default=0)
 
     def batches(self) -> list[str]:
         """The names of the batches that the table consists of."""
         return self._committed()[1]
 
+    def has_batch(self, name: str) -> bool:
+        return (self._batch(self.version(), name) / _MARK).exists()
+
     def paths(self) -> list[str]:
         """Where the table's rows lie now. Later appends don't change what is found there."""
         version, batches = self._committed()
         own = [self._batch(version, name).uri for name in batches]
         return own if version else self._inherited + own
 
-    def read(self) -> DataFrame:
-        """The rows that the table holds now."""
+    def written_at(self) -> int:
+        """When the latest batch was completed; 0 without any."""
+        version, batches = self._committed()
+        return max((self._completed_at(version, name) for name in batches), default=0)
+
+    def read(self, until: int | None = None) -> DataFrame:
+        """The rows that the table holds now, less any batches completed after the time ``until``."""
         version, batches = self._committed()
+        batches = [name for name in batches if until is None or self._completed_at(version, name) <= until]
         if version or not self._inherited:
             return self._read_own(version, batches, self.schema)
         reader = self.location.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        inherited = self._with_day(reader.parquet(*self._inherited))
+        inherited = self._with_calendar(reader.parquet(*self._inherited))
         return inherited.unionByName(self._read_own(0, batches, self.schema)) if batches else inherited
 
     def read_batches(self, names: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
-        """The rows of some batches. ``schema`` may name further columns that they were written with."""
-        version, batches = self._committed()
-        return self._read_own(version, sorted(set(names) & set(batches)), schema or self.schema)
+        """The rows of some ``batches``. ``schema`` may name further columns that they were written with."""
+        return self._read_own(self.version(), names, schema or self.schema)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows``, unless a batch of that name is there already, and return the batch as stored."""
-        version, batches = self._committed()
-        batch = batch or uuid.uuid4().hex
-        if batch not in batches:
+        version = self.version()
+        if batch is None or not self.has_batch(batch):
+            batch = batch or uuid.uuid4().hex
             self._write(rows, self._batch(version, batch))
         return self._read_own(version, [batch], rows.schema)
 
@@ -96,31 +109,28 @@ class Table:
         version = self.version() + 1 if version is None else version
         folder = self.location / f"version={version}"
         made = [] if folder.exists() else [OwnFolder.create(folder)]
-        self._write(rows, self._batch(version, "all"))
+        self._write(rows, self._batch(version, _REPLACEMENT))
         self._own_versions += made
         while len(self._own_versions) > _KEPT_VERSIONS:
             self._own_versions.pop(0).remove()
-        return self._read_own(version, ["all"], rows.schema)
+        return self._read_own(version, [_REPLACEMENT], rows.schema)
 
     def _batch(self, version: int, name: str) -> Location:
         return self.location / f"version={version}/batch={name}"
 
+    def _completed_at(self, version: int, name: str) -> int:
+        return (self._batch(version, name) / _MARK).modified_at()
+
     def _committed(self) -> tuple[int, list[str]]:
-        marks = self.location.glob("version=*/batch=*/_SUCCESS")
-        found = [re.search(r"version=(\d+)/batch=([^/]+)/_SUCCESS$", mark.path).groups() for mark in marks]
-        latest = max((int(version) for version, _ in found), default=0)
-        return latest, [name for version, name in found if int(version) == latest]
+        version = self.version()
+        marks = self.location.glob(f"version={version}/batch=*/{_MARK}")
+        return version, [_folder_value(mark, "batch") for mark in marks]
 
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("date", F.to_date(self._day_of)) if self._day_of else rows
+    def _with_calendar(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(calendar_columns(self._time_column)) if self._time_column else rows
 
     def _write(self, rows: DataFrame, batch: Location) -> None:
-        # Rebalancing gives each day few files, yet splits a day that is too large for one task.
-        writer = (
-            self._with_day(rows).hint("rebalance", "date").write.partitionBy("date")
-            if self._day_of
-            else rows.write
-        )
+        writer = self._with_calendar(rows).write.partitionBy("month") if self._time_column else rows.write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(batch.path)
 
@@ -128,9 +138,14 @@ class Table:
         spark = self.location.spark
         paths = [self._batch(version, name).path for name in batches]
         if not paths:
-            return self._with_day(empty_frame(spark, schema))
-        if not self._day_of:
+            return self._with_calendar(empty_frame(spark, schema))
+        if not self._time_column:
             return spark.read.schema(schema).parquet(*paths)
-        reader = spark.read.schema(schemas.schema(schema, batch=schemas.TEXT, date=T.DateType()))
+        stored = schemas.schema(schema, date=T.DateType(), batch=schemas.TEXT, month=T.DateType())
         base = self.location / f"version={version}"
-        return reader.option("basePath", base.path).parquet(*paths).drop("batch")
+        return spark.read.schema(stored).option("basePath", base.path).parquet(*paths).drop("batch")
+
+
+def _folder_value(mark: Location, key: str) -> str:
+    """The value in the innermost ``key=value`` folder on the way to a mark."""
+    return re.findall(f"/{key}=([^/]+)", mark.path)[-1]

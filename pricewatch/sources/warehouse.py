@@ -19,7 +19,7 @@ _ORIGIN_FILE = "_origin.json"
 
 @dataclass(frozen=True)
 class Star:
-    """The four tables as they stood at one moment. ``listings`` also has ``date``, the day of collection.
+    """The four tables as they stood at one moment. ``listings`` also has ``date`` and ``month``.
 
     Ids are unique. Nothing else is enforced: natural keys may repeat and foreign keys may dangle.
     """
@@ -31,7 +31,7 @@ class Star:
 
 
 class Warehouse:
-    """The four tables in a folder, with the listings partitioned by day.
+    """The four tables in a folder, with the listings partitioned by month.
 
     A table starts from ``<path>/<name>.parquet`` where that exists, so a plain export of the four tables
     is a warehouse already. What jobs add goes to ``<path>/<name>/``. A new path is an empty warehouse.
@@ -47,25 +47,38 @@ class Warehouse:
                 self.location / name,
                 schemas.TABLES[name],
                 inherited=origin.get(name, ()),
-                day_of="created_at" if name == "listings" else None,
+                time_column="created_at" if name == "listings" else None,
             )
             for name in TABLE_NAMES
         }
         self.stores, self.sellers, self.products, self.listings = self._tables.values()
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Warehouse:
+        """The warehouse at a path that must exist, so that a mistyped one is not taken for an empty one."""
+        if not Location(spark, path).exists():
+            raise NoInputError(f"There is no warehouse at {path}")
+        return cls(spark, path)
+
     def read(self) -> Star:
         """The four tables as they stand now."""
-        self._require_location()
         # Loads write the listings last. Reading them first never shows one without its dimension rows.
         listings = self.listings.read()
         return Star(self.stores.read(), self.sellers.read(), self.products.read(), listings)
 
+    def read_settled(self) -> Star:
+        """The tables without the dimension rows that a stopped load added after the last listings.
+
+        No listing can mean such a row, but a dangling foreign key may happen to equal its id.
+        """
+        until = self.listings.written_at()
+        return Star(*[table.read(until) for table in self._tables.values()])
+
     def copy_to(self, path: str) -> Warehouse:
         """A copy-on-write copy, which can be loaded or rewritten while this warehouse stays as it is.
 
         The copy notes which files it starts from and shares them, so its cost does not grow with the data.
         """
-        self._require_location()
         origin = {name: table.paths() for name, table in reversed(self._tables.items())}
         (Location(self.spark, path) / _ORIGIN_FILE).create_text(json.dumps(origin, indent=1))
         return Warehouse(self.spark, path)
@@ -73,7 +86,3 @@ class Warehouse:
     def _exports(self) -> dict[str, list[str]]:
         exports = {name: self.location / f"{name}.parquet" for name in TABLE_NAMES}
         return {name: [export.uri] for name, export in exports.items() if export.exists()}
-
-    def _require_location(self) -> None:
-        if not self.location.exists():
-            raise NoInputError(f"There is no warehouse at {self.location.path}")

@@ -3,10 +3,10 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch import schemas
+from pricewatch.functions.times import calendar_columns
 from pricewatch.operators.rankings import cheapest_products, latest_day_tally
 from pricewatch.operators.star import dated, tracked_listings
 from pricewatch.operators.tallies import MEASURES, mean_price, tally
@@ -24,7 +24,7 @@ def start_daily_price_trend(listings: DataFrame, output: str, star: Star, every:
     Spark's state store holds the sums. They are one row per store and day, so each batch writes them all.
     """
     home = Location(listings.sparkSession, output)
-    daily = tally(dated(_tracked(listings, star)), "fornecedor", "date")
+    daily = tally(dated(tracked_listings(star, stream=_narrow(listings))), "fornecedor", "date")
     trend = daily.select("fornecedor", "date", "listings", mean_price().alias("price"))
     table = Table(home / "table", trend.schema)
 
@@ -46,12 +46,13 @@ def start_cheapest_products(
     ranking = Table(home / "table", cheapest_products(latest.read(), star.products, k).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = tally(dated(_tracked(batch, star)), "id_product", "date")
+        arrived = tally(dated(tracked_listings(replace(star, listings=batch))), "id_product", "date")
         update_once(latest, batch_id, lambda known: latest_day_tally(known.unionByName(arrived)))
         update_once(ranking, batch_id, lambda _: cheapest_products(latest.read(), star.products, k))
 
-    return StreamJob(start_batches(listings.drop("url", "prazo_entrega"), process, home, every), ranking)
+    return StreamJob(start_batches(_narrow(listings), process, home, every), ranking)
 
 
-def _tracked(listings: DataFrame, star: Star) -> DataFrame:
-    return tracked_listings(replace(star, listings=listings.withColumn("date", F.to_date("created_at"))))
+def _narrow(listings: DataFrame) -> DataFrame:
+    """Listings with their date and without their texts, which a batch would read even if nothing used them."""
+    return listings.drop("url", "prazo_entrega").withColumns(calendar_columns("created_at"))

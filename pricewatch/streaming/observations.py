@@ -29,7 +29,7 @@ def start_distinct_observations(snapshot: DataFrame, output: str, every: str | N
     table = Table(home / "table", new.schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in table.batches():
+        if table.has_batch(str(batch_id)):
             # The state store takes a batch in only while its rows are being read.
             batch.write.format("noop").mode("append").save()
         table.append(batch, str(batch_id))
