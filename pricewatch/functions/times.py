@@ -1,5 +1,7 @@
 """Zone-less collection times. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,15 @@ from pricewatch.schemas import TIME
 _COLLECTION_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_collection_time(text: Column) -> Column:
-    """A real date and time of exactly the form 'yyyy-MM-dd HH:mm:ss'; else null."""
-    return F.when(text.rlike(_COLLECTION_TIME), text.try_cast(TIME))
+def parse_collection_time(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A real date and time of exactly the form 'yyyy-MM-dd HH:mm:ss', or of one of ``formats``; else null."""
+
+    def by_pattern(pattern: str) -> Column:
+        # Spark parses leniently only to instants, so the text is read as UTC and its zone dropped again.
+        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+        return _epoch() + F.unix_seconds(instant).cast("interval second")
+
+    return F.coalesce(F.when(text.rlike(_COLLECTION_TIME), text.try_cast(TIME)), *map(by_pattern, formats))
 
 
 def format_collection_time(time: Column) -> Column:
@@ -31,9 +39,13 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """The whole seconds since the start of 1970."""
-    return seconds_between(F.lit("1970-01-01").cast(TIME), time)
+    return seconds_between(_epoch(), time)
 
 
 def delivery_days(text: Column) -> Column:
     """The days promised by a delivery text: 6 for '3 a 6 dias', null for 'amanhã'."""
     return first_match(text, rf"(?i)(\d+){SPACE}*dia", 1).cast("double")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast(TIME)

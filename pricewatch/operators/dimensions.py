@@ -13,16 +13,11 @@ from pricewatch import schemas
 from pricewatch.functions.times import calendar_columns
 from pricewatch.functions.titles import product_brand, product_model, product_variant
 from pricewatch.operators.numbering import Numbered, number_rows
-from pricewatch.operators.skew import lookup
+from pricewatch.operators.skew import fits_broadcast, lookup
 from pricewatch.operators.snapshots import IDENTITY
 from pricewatch.sources.warehouse import Star
 
 
-def highest_id(table: DataFrame, column: str) -> DataFrame:
-    """One row with the highest id in use, 0 for an empty table."""
-    return table.agg(F.coalesce(F.max(column), F.lit(0)))
-
-
 def new_stores(observations: DataFrame, stores: DataFrame, order: str = "row_id") -> Numbered:
     """A store row for each store code that is not stored yet, named by its first spelling."""
     known = stores.select(F.col("code").alias("store_code"))
@@ -35,7 +30,7 @@ def new_sellers(
     observations: DataFrame, stores: DataFrame, sellers: DataFrame, order: str = "row_id"
 ) -> Numbered:
     """A seller row for each new pair of name and store. ``stores`` must hold the observations' stores."""
-    with_store = lookup(observations, _store_ids(stores), ["store_code"], row_id=order)
+    with_store = _with_store(observations, stores, order)
     known = sellers.select(F.col("name").alias("seller_name"), "fk_fornecedor")
     added, count = _with_new_ids(_first_unknown(with_store, known, order), sellers)
     return Numbered(added.select("id_seller", F.col("seller_name").alias("name"), "fk_fornecedor"), count)
@@ -63,13 +58,11 @@ def resolve_foreign_keys(
 
     Each is null for an unknown natural key, and the lowest id for one that is stored more than once.
     """
-    seller_ids = sellers.groupBy(F.col("name").alias("seller_name"), "fk_fornecedor").agg(
-        F.min("id_seller").alias("fk_seller")
-    )
-    product_ids = products.groupBy(F.col("code").alias("product_code")).agg(
-        F.min("id_product").alias("fk_product")
-    )
-    resolved = lookup(observations, _store_ids(stores), ["store_code"], "left", row_id=row_id)
+    seller_keys = sellers.select("id_seller", F.col("name").alias("seller_name"), "fk_fornecedor")
+    product_keys = products.select("id_product", F.col("code").alias("product_code"))
+    resolved = _with_store(observations, stores, row_id)
+    seller_ids = _lowest_ids(seller_keys, "fk_seller", resolved)
+    product_ids = _lowest_ids(product_keys, "fk_product", observations)
     resolved = lookup(resolved, seller_ids, ["seller_name", "fk_fornecedor"], "left", row_id=row_id)
     return lookup(resolved, product_ids, ["product_code"], "left", row_id=row_id, like=observations)
 
@@ -103,8 +96,20 @@ def not_yet_stored(observations: DataFrame, star: Star) -> DataFrame:
     return observations.join(identities.distinct(), F.struct(*IDENTITY) == F.col("held"), "left_anti")
 
 
-def _store_ids(stores: DataFrame) -> DataFrame:
-    return stores.groupBy(F.col("code").alias("store_code")).agg(F.min("id_fornecedor").alias("fk_fornecedor"))
+def _with_store(observations: DataFrame, stores: DataFrame, row_id: str) -> DataFrame:
+    store_keys = stores.select("id_fornecedor", F.col("code").alias("store_code"))
+    store_ids = _lowest_ids(store_keys, "fk_fornecedor", observations)
+    return lookup(observations, store_ids, ["store_code"], "left", row_id=row_id)
+
+
+def _lowest_ids(dimension: DataFrame, name: str, observations: DataFrame) -> DataFrame:
+    """From a dimension's id and natural key, the lowest id per key.
+
+    A large dimension is first cut to the observations' keys, which a day's load can usually broadcast.
+    """
+    id_column, *keys = dimension.columns
+    ids = dimension.groupBy(*keys).agg(F.min(id_column).alias(name))
+    return ids if fits_broadcast(ids) else ids.join(observations.select(*keys).distinct(), keys, "left_semi")
 
 
 def _first_unknown(observations: DataFrame, known: DataFrame, order: str, *columns: str) -> DataFrame:
@@ -117,4 +122,5 @@ def _first_unknown(observations: DataFrame, known: DataFrame, order: str, *colum
 
 def _with_new_ids(ordered: DataFrame, dimension: DataFrame) -> Numbered:
     id_column = dimension.columns[0]
-    return number_rows(ordered, id_column, after=highest_id(dimension, id_column).scalar())
+    highest = dimension.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+    return number_rows(ordered, id_column, after=highest)

@@ -27,14 +27,18 @@ def drop_incomplete(snapshot: DataFrame) -> DataFrame:
 
 
 def conform_snapshot(
-    snapshot: DataFrame, keep: Sequence[str] = ("row_id",), default_time: Column | None = None
+    snapshot: DataFrame,
+    keep: Sequence[str] = ("row_id",),
+    default_time: Column | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The complete rows of a snapshot as observations, after the columns named in ``keep``.
 
     Three columns have a stand-in: the text ``preco`` for ``preco_num``, the link's watchlist header for
     ``fornecedor``, and ``default_time`` (the UTC time now, unless given) for ``data_coleta``. A stand-in
     is used where the column is absent, never for a null cell. Rows from files with different headers can
-    say which columns they had in an array column ``file_columns``.
+    say which columns they had in an array column ``file_columns``. ``time_formats`` are further patterns in
+    which a collection time may be written.
     """
     if default_time is None:
         default_time = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}").cast(schemas.TIME)
@@ -44,7 +48,7 @@ def conform_snapshot(
 
     store = store_name(_raw_store(snapshot))
     price = _either(snapshot, "preco_num", price_from_number(cell("preco_num")), price_from_text(cell("preco")))
-    time = _either(snapshot, "data_coleta", parse_collection_time(cell("data_coleta")), default_time)
+    time = _either(snapshot, "data_coleta", parse_collection_time(cell("data_coleta"), time_formats), default_time)
     return drop_incomplete(snapshot).select(
         *keep,
         F.substring(F.coalesce(cell("url"), F.lit("")), 1, schemas.URL_LENGTH).alias("url"),
@@ -138,9 +142,9 @@ def review_growth(snapshot: DataFrame) -> DataFrame:
 
 
 def _cell(snapshot: DataFrame, name: str) -> Column:
-    """A snapshot column in its usual type; null if the snapshot lacks it."""
+    """A snapshot column, as text unless it is one of the numeric ones; null if the snapshot lacks it."""
     column = F.col(name) if name in snapshot.columns else F.lit(None)
-    return column.try_cast(schemas.SNAPSHOT[name].dataType)
+    return column.cast("string") if schemas.SNAPSHOT[name].dataType == schemas.TEXT else column
 
 
 def _either(snapshot: DataFrame, name: str, value: Column, stand_in: Column) -> Column:

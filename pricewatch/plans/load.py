@@ -75,15 +75,17 @@ def load_snapshot(
     *,
     keep: Sequence[str] = (),
     default_time: Column | None = None,
+    time_formats: Sequence[str] = (),
     batch: str | None = None,
 ) -> LoadResult:
     """Append one listing for each complete snapshot row, repeats included.
 
     ``order`` decides which spelling comes first and how ids rise. Columns named in ``keep`` are stored
     with the listings, to trace them to their source. A ``batch`` name makes a repeated call add nothing.
+    The other arguments are those of ``conform_snapshot``.
     """
     # Sorting before cleaning lets the sort sample plain columns, and cleans each row only once.
-    observations = conform_snapshot(snapshot.orderBy(*order), keep, default_time)
+    observations = conform_snapshot(snapshot.orderBy(*order), keep, default_time, time_formats)
     result, rows_read = concurrently(
         warehouse.spark,
         lambda: _append_observations(warehouse, with_natural_keys(observations), keep, batch),
@@ -92,13 +94,15 @@ def load_snapshot(
     return _reported(replace(result, read=rows_read))
 
 
-def load_folder(warehouse: AnyWarehouse, folder: str, patterns: Sequence[str] = SNAPSHOT_PATTERNS) -> LoadResult:
+def load_folder(
+    warehouse: AnyWarehouse, folder: str, patterns: Sequence[str] = SNAPSHOT_PATTERNS, time_formats: Sequence[str] = ()
+) -> LoadResult:
     """Load all of a folder's CSV and workbook snapshots, stacked by column name, in order of file name.
 
     A column's stand-in is used only if no file at all has that column.
     """
     rows, absent_columns = union_snapshots(warehouse.spark, folder, patterns)
-    return load_snapshot(warehouse, rows.drop(*absent_columns), ["file_name", "row_no"])
+    return load_snapshot(warehouse, rows.drop(*absent_columns), ["file_name", "row_no"], time_formats=time_formats)
 
 
 def load_missing_observations(warehouse: AnyWarehouse, snapshot: DataFrame) -> LoadResult:
@@ -119,8 +123,7 @@ def _append_observations(
     warehouse: AnyWarehouse, ordered: DataFrame, keep: Sequence[str], batch: str | None = None
 ) -> LoadResult:
     """Load keyed observations that are sorted in the order in which they are to count."""
-    last_id = dimensions.highest_id(warehouse.listings.read(), "id_list").first()[0]
-    observations, kept = number_rows(ordered, "id_list", after=last_id)
+    observations, kept = number_rows(ordered, "id_list", after=warehouse.listings.highest_id())
     concurrently(
         warehouse.spark,
         lambda: upsert_sellers(warehouse, observations, "id_list"),

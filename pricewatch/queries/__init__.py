@@ -4,3 +4,20 @@
 copy of the warehouse. A module ``<name>_sql`` restates the queries of ``<name>`` in DuckDB's SQL, as an
 independent statement of their results that the tests compare them with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+AREAS = ("collection", "files", "cleaning", "loading", "reports", "market", "learning", "streams")
+
+
+def all_queries() -> dict[str, Callable]:
+    """Every query by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

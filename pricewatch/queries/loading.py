@@ -113,7 +113,7 @@ def deduplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link's current price: started from the warehouse, with the new observations merged in."""
-    listings = read_table(spark, data_dir, "listings")
+    listings = read_star(spark, data_dir).listings
     return upkeep.merge_current_offers(listings, _rows(spark, data_dir), output_folder(spark))
 
 

@@ -8,7 +8,6 @@ from pricewatch.plans.product_report import run_product_report
 from pricewatch.plans.store_report import run_store_report
 from pricewatch.queries.inputs import output_folder, read_star, read_tracked, read_tracked_and_products
 from pricewatch.sources.outputs import write_ranking
-from pricewatch.sources.tables import read_table
 
 
 def denormalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +114,7 @@ def searched_product_timelines(
 
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's report title and output slug, and whether that slug is shared."""
-    return timelines.product_labels(read_table(spark, data_dir, "products"))
+    return timelines.product_labels(read_star(spark, data_dir).products)
 
 
 def product_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,15 @@ from pyspark.sql import SparkSession
 # A file stream looks up each batch's files with one task per file, up to this many.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Applied only where the deployment has not chosen otherwise. No result depends on them.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    LISTING_TASKS: "128",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    LISTING_TASKS: "128",
 }
 
 

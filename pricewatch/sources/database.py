@@ -93,13 +93,13 @@ class JdbcTable:
         with self._statement() as statement:
             statement.execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._dialect.quoteIdentifier(self._id)})")
 
+    def highest_id(self) -> int:
+        """The highest id in use; 0 for an empty table."""
+        return self._id_bound("MAX")
+
     def read(self) -> DataFrame:
         """The rows stored now, read in parallel by ranges of ids. Values that don't fit the schema are null."""
-        quoted = self._dialect.quoteIdentifier(self._id)
-        with self._statement() as statement:
-            bounds = statement.executeQuery(f"SELECT MIN({quoted}), MAX({quoted}) FROM {self.name}")
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
+        lowest, highest = self._id_bound("MIN"), self.highest_id()
         rows = self.spark.read.format("jdbc").load(
             **self._options,
             partitionColumn=self._id,
@@ -133,6 +133,13 @@ class JdbcTable:
                 missing = rows.select(*self.schema.names).join(self.read(), self._id, "left_anti")
         return rows
 
+    def _id_bound(self, aggregate: str) -> int:
+        quoted = self._dialect.quoteIdentifier(self._id)
+        with self._statement() as statement:
+            result = statement.executeQuery(f"SELECT {aggregate}({quoted}) FROM {self.name}")
+            result.next()
+            return result.getLong(1)
+
     @contextmanager
     def _statement(self) -> Iterator:
         jvm = self.spark._jvm

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch import schemas
@@ -88,6 +89,17 @@ class Table:
         inherited = self._with_calendar(reader.parquet(*self._inherited))
         return inherited.unionByName(self._read_own(0, batches, self.schema)) if batches else inherited
 
+    def highest_id(self) -> int:
+        """The highest value in the first column; 0 for an empty table.
+
+        The latest batch gives a floor. Above that, Parquet's statistics leave no rows of history to read.
+        """
+        id_column, (version, batches) = F.col(self.schema.names[0]), self._committed()
+        latest = sorted(batches, key=lambda name: self._completed_at(version, name))[-1:]
+        floor = self.read_batches(latest).agg(F.max(id_column)).first()[0] if latest else None
+        rows = self.read() if floor is None else self.read().where(id_column >= floor)
+        return rows.agg(F.max(id_column)).first()[0] or 0
+
     def read_batches(self, names: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
         """The rows of some ``batches``. ``schema`` may name further columns that they were written with."""
         return self._read_own(self.version(), names, schema or self.schema)

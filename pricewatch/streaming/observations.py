@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricewatch.operators import offers
 from pricewatch.operators.snapshots import IDENTITY, conform_snapshot, with_natural_keys
 from pricewatch.operators.star import priced
+from pricewatch.session import ON_DISK_STATE_STORE, STATE_STORE, settings
 from pricewatch.sources.location import Location
 from pricewatch.sources.tables import Table
 from pricewatch.streaming.batches import StreamJob, start_batches, update_once
@@ -34,7 +35,10 @@ def start_distinct_observations(snapshot: DataFrame, output: str, every: str | N
             batch.write.format("noop").mode("append").save()
         table.append(batch, str(batch_id))
 
-    return StreamJob(start_batches(new, process, home, every, "update"), table)
+    # The state has a row per observation ever seen, too much for the heap. A query keeps its first store.
+    spark = snapshot.sparkSession
+    with settings(spark, {STATE_STORE: spark.conf.get(STATE_STORE, ON_DISK_STATE_STORE)}):
+        return StreamJob(start_batches(new, process, home, every, "update"), table)
 
 
 def start_price_drop_alerts(

@@ -50,6 +50,7 @@ STRUCTURED = [
     {"@graph": [{"offers": {"price": 3}}]},
     [None, 7, "fim", False, [{"offers": {"price": 4}}], {"offers": {"price": "R$ 1.999,00"}}],
     *('{"offers": {"price": 5}} trailing', '{"a": 1}, {"b": 2}', "{'a': 1}", "[1]]", " ", "null"),
+    '{"aggregateRating": {"ratingValue": 4e0, "reviewCount": 1.5e2}}',
 ]
 BODIES = [
     '<div class="priceCard">10x de R$ 309,90 <p><strong>R$ <b>2.899,00</b></strong></div><strong>1,00</strong>',
