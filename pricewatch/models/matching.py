@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions.stores import canonical_store, url_host
-from pricewatch.functions.text import SPACE, any_of, clean_whitespace, word_set
+from pricewatch.functions.text import any_of, clean_whitespace, word_set
 from pricewatch.functions.titles import product_code
 from pricewatch.operators.components import link_by_key, with_component
 from pricewatch.operators.medians import median_prices
@@ -32,15 +32,19 @@ EDITIONS = ("pro", "max", "lite", "plus", "ultra", "mini", "slim")
 def match_titles(observations: DataFrame, min_similarity: Fraction = Fraction(2, 3)) -> DataFrame:
     """One row per ``product_code``, with its ``title`` and its ``good_id``: the good's first ``row_id``."""
     spellings = observations.groupBy("produto").agg(F.min("row_id").alias("id"))
+    units_attached = F.regexp_replace("title", r"(?i)(?<=\d) (?=[GT]B\b)", "")
     titles = materialize(
-        spellings.groupBy(product_code(F.col("produto")).alias("product_code")).agg(
-            F.min("id").alias("id"), clean_whitespace(F.min_by("produto", "id")).alias("title")
-        )
+        spellings.groupBy(product_code(F.col("produto")).alias("product_code"))
+        .agg(F.min("id").alias("id"), clean_whitespace(F.min_by("produto", "id")).alias("title"))
+        .withColumn("words", F.sort_array(word_set(units_attached)))
     )
-    units_attached = F.regexp_replace("title", rf"(?i)(?<=\d){SPACE}(?=[GT]B\b)", "")
-    pairs = similar_sets(titles.select("id", word_set(units_attached).alias("words")), min_similarity)
-    matches = pairs.where(_is_same_good(F.col("words_a"), F.col("words_b"))).select("id_a", "id_b")
-    return with_component(titles, "id", matches, "good_id").drop("id")
+    # Titles with the very same words are tied to the first of them, which alone is compared with others.
+    wordings = titles.groupBy("words").agg(F.min("id").alias("id"))
+    pairs = similar_sets(wordings, min_similarity, block=_specifying_words)
+    words, others = F.col("words_a"), F.col("words_b")
+    matches = pairs.where(F.array_contains(others, words[0]) | F.array_contains(words, others[0]))
+    edges = matches.select("id_a", "id_b").union(link_by_key(titles.where(F.size("words") > 0), "id", "words"))
+    return with_component(titles, "id", edges, "good_id").drop("id", "words")
 
 
 def watchlist_recall(goods: DataFrame, links: DataFrame) -> tuple[int, float | None]:
@@ -93,12 +97,9 @@ def compare_same_goods(observations: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _is_same_good(words: Column, others: Column) -> Column:
-    """Judge two similar word lists, each with its rarest word first."""
-    unshared = F.concat(F.array_except(words, others), F.array_except(others, words))
+def _specifying_words(words: Column) -> Column:
     specifies = rf"(?i)\d|\A(?:{any_of(BRANDS + COLOURS + EDITIONS)})\z"
-    share_a_rarest = F.array_contains(others, words[0]) | F.array_contains(words, others[0])
-    return share_a_rarest & ~F.exists(unshared, lambda word: word.rlike(specifies))
+    return F.filter(words, lambda word: word.rlike(specifies))
 
 
 def _varies(column: str) -> Column:

@@ -8,8 +8,8 @@ common. This is prefix filtering (Chaudhuri et al., 2006) with longer prefixes (
 stays small even when the catalog grows and the vocabulary does not.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
-from itertools import count, takewhile
 from math import ceil, comb
 
 from pyspark.sql import Column, DataFrame
@@ -19,23 +19,28 @@ from pricewatch.operators.skew import lookup, spread
 from pricewatch.sources.scratch import materialize
 
 _SIGNATURES_PER_SET = 36
+_LONGEST_PLANNED_SET = 100
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, threshold: Fraction, block: Callable[[Column], Column] = lambda _: F.lit(0)
+) -> DataFrame:
     """All pairs of rows (``id``, ``words``) whose word sets have a Jaccard similarity of at least ``threshold``.
 
-    Returns ``id_a`` below ``id_b``, their ``words_a`` and ``words_b``, and the ``similarity``.
+    Returns ``id_a`` below ``id_b``, their ``words_a`` and ``words_b``, and the ``similarity``. Words come
+    rarest first. ``block`` may map such a word list to a value in which both sets of a pair must agree.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1")
-    ordered = materialize(_rarest_first(sets))
+    ordered = materialize(_rarest_first(sets).withColumn("block", F.xxhash64(block(F.col("words")))))
     candidates = _candidate_pairs(spread(ordered), threshold)
     for side, other in (("a", "b"), ("b", "a")):
         words = ordered.select(F.col("id").alias(f"id_{side}"), F.col("words").alias(f"words_{side}"))
         candidates = lookup(candidates, words, [f"id_{side}"], row_id=f"id_{other}")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
-    return candidates.where(shared * threshold.denominator >= either * threshold.numerator).select(
+    is_similar = shared * threshold.denominator >= either * threshold.numerator
+    return candidates.where(is_similar & (block(F.col("words_a")) == block(F.col("words_b")))).select(
         "id_a", "id_b", "words_a", "words_b", (shared / either).alias("similarity")
     )
 
@@ -77,19 +82,21 @@ def _candidate_pairs(ordered: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _signature_lengths(threshold: Fraction) -> list[int]:
-    """The longest signature within the budget for sets of 1, 2, ... words. Beyond the list it is 1."""
+    """The signature length for sets of 1, 2, ... words: the longest within the budget, but at least two words.
+
+    Beyond the list it is one word, which keeps the signatures of a huge set in proportion to its size.
+    """
 
     def longest(size: int) -> int:
         shared = ceil(size * threshold)
         affordable = [k for k in range(1, shared + 1) if comb(size - shared + k, k) <= _SIGNATURES_PER_SET]
-        return max(affordable, default=1)
+        return max([*affordable, min(2, shared)])
 
-    sizes = takewhile(lambda size: size <= 4 * _SIGNATURES_PER_SET, count(1))
-    return [longest(size) for size in sizes]
+    return [longest(size) for size in range(1, _LONGEST_PLANNED_SET + 1)]
 
 
 def _signatures(length: Column, spare: Column) -> Column:
-    """One row per hash of ``length`` words, in order, among the first ``length + spare`` of ``words``."""
+    """One row per hash of the block and of ``length`` words, in order, among the first ``length + spare``."""
 
     def choice(signature: Column, following: Column) -> Column:
         return F.struct(signature.alias("signature"), following.alias("following"))
@@ -101,6 +108,6 @@ def _signatures(length: Column, spare: Column) -> Column:
 
         return F.flatten(F.transform(choices, extensions))
 
-    nothing_chosen = F.array(choice(F.lit(0).cast("long"), F.lit(0)))
+    nothing_chosen = F.array(choice(F.col("block"), F.lit(0)))
     choices = F.aggregate(F.sequence(F.lit(0), length - 1), nothing_chosen, add_word)
     return F.explode(choices["signature"]).alias("signature")

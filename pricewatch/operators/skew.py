@@ -160,7 +160,7 @@ def _pieces(rows: DataFrame) -> int:
 
 def _sample(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """A uniform sample of bounded size, in one pass: rows fall into lots by hash, and each lot gives one."""
-    draw = F.xxhash64(*identity)
+    draw = F.xxhash64(*keys, *identity)
     columns = {_KEY_HASH: F.xxhash64(*keys), **{name: F.col(name) for name in identity}}
     return (
         rows.coalesce(shuffle_partitions(rows.sparkSession))

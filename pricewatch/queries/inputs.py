@@ -36,7 +36,8 @@ def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def restored_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
-    """A new folder that holds the files of an archive table."""
-    folder = new_folder(spark, "files").path
-    unpack_files(read_table(spark, data_dir, archive), folder)
-    return folder
+    """A new folder that holds the files of an archive table until the application ends."""
+    folder = new_folder(spark, "files")
+    folder.remove_at_exit()
+    unpack_files(read_table(spark, data_dir, archive), folder.path)
+    return folder.path

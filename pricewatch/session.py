@@ -6,15 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # A file stream looks up each batch's files with one task per file, up to this many.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Applied only where the deployment has not chosen otherwise. No result depends on them.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +26,8 @@ def get_session(app_name: str = "pricewatch") -> SparkSession:
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
+    # Only once the JVM is up does a SparkConf show what spark-submit and spark-defaults.conf have set.
+    SparkContext._ensure_initialized()
     conf = SparkConf()
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)

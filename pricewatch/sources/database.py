@@ -58,10 +58,12 @@ class Connection:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Connection:
-        """A new Derby database inside this process, for trials. It opens no port, so no other process sees it."""
+        """A Derby database that lives and ends with this process, for trials. It opens no port."""
         if not is_single_process(spark):
             raise ConfigurationError("Executors cannot reach an embedded database; set spark.pricewatch.jdbc.url")
-        folder = urlparse(new_folder(spark, "database").uri).path
+        home = new_folder(spark, "database")
+        home.remove_at_exit()
+        folder = urlparse(home.uri).path
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         return cls(f"jdbc:derby:{folder}/warehouse;create=true")
 

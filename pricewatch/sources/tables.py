@@ -58,15 +58,15 @@ class Table:
 
     def version(self) -> int:
         """The number of the last completed ``replace``; 0 before the first."""
-        marks = self.location.glob(f"version=*/batch={_REPLACEMENT}/{_MARK}")
-        return max((int(_folder_value(mark, "version")) for mark in marks), default=0)
+        return self._version_with(_REPLACEMENT) or 0
 
     def batches(self) -> list[str]:
         """The names of the batches that the table consists of."""
         return self._committed()[1]
 
     def has_batch(self, name: str) -> bool:
-        return (self._batch(self.version(), name) / _MARK).exists()
+        """Whether a batch of this name was appended, also if the table has been rewritten since."""
+        return self._version_with(name) is not None
 
     def paths(self) -> list[str]:
         """Where the table's rows lie now. Later appends don't change what is found there."""
@@ -106,9 +106,9 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows``, unless a batch of that name is there already, and return the batch as stored."""
-        version = self.version()
-        if batch is None or not self.has_batch(batch):
-            batch = batch or uuid.uuid4().hex
+        version = self._version_with(batch) if batch else None
+        if version is None:
+            version, batch = self.version(), batch or uuid.uuid4().hex
             self._write(rows, self._batch(version, batch))
         return self._read_own(version, [batch], rows.schema)
 
@@ -130,6 +130,10 @@ class Table:
     def _batch(self, version: int, name: str) -> Location:
         return self.location / f"version={version}/batch={name}"
 
+    def _version_with(self, batch: str) -> int | None:
+        marks = self.location.glob(f"version=*/batch={batch}/{_MARK}")
+        return max((int(_folder_value(mark, "version")) for mark in marks), default=None)
+
     def _completed_at(self, version: int, name: str) -> int:
         return (self._batch(version, name) / _MARK).modified_at()
 

@@ -3,14 +3,18 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from pricewatch.session import is_single_process, settings, shuffle_partitions
 from pricewatch.sources.location import Location
 from pricewatch.sources.scratch import scratch_scope
 from pricewatch.sources.tables import Table
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(NamedTuple):
     """A started query, and the table that it keeps current."""
@@ -38,7 +42,8 @@ def start_batches(
 
     writer = stream.writeStream.foreachBatch(process_and_tidy).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", (home / "progress").path).start()
+    with settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+        return writer.option("checkpointLocation", (home / "progress").path).start()
 
 
 def update_once(table: Table, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> None:
@@ -62,3 +67,16 @@ def keep_merged(
         update_once(table, batch_id, lambda current: merge(current, batch))
 
     return StreamJob(start_batches(stream, process, home, every), table)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that a query takes at its first start and keeps for good.
+
+    State is never evicted, so it goes to disk unless the deployment chose a store. Each shuffle partition
+    has a store of its own, and a single machine gains nothing from more of them than it has cores.
+    """
+    chosen = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}
+    if is_single_process(spark):
+        cores = spark.sparkContext.defaultParallelism
+        chosen["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(spark)))
+    return chosen

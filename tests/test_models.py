@@ -213,6 +213,7 @@ def test_titles_match_across_wording_but_not_across_variants(spark):
             "Smartphone Samsung Galaxy S24 XKQPT 256 GB Preto com Estojo",
             "SMARTPHONE Samsung Galaxy S24 XKQPT (Preto, 256GB) com estojo - Oferta",
             "Smartphone Samsung Galaxy S24 XKQPT 256gb Preto Lacrado com Estojo",
+            "Lacrado! Smartphone Samsung Galaxy S24 XKQPT Preto 256gb com Estojo",
         ],
         ["Smartphone Samsung Galaxy S24 XKQPT 512GB Preto com Estojo"],
         ["Smartphone Samsung Galaxy S24 XKQPT 256GB Azul com Estojo"],
@@ -220,6 +221,7 @@ def test_titles_match_across_wording_but_not_across_variants(spark):
         ["Fone Sony Onda ABCDE Branco sem Fio Bivolt"],
         ["Fone Sony Onda VWXYZ Branco sem Fio Bivolt"],
         [""],
+        ["!!!"],
     ]
     titles = frame(spark, "row_id long, produto string", enumerate(title for good in goods for title in good))
     found = matching.match_titles(titles).groupBy("good_id").agg(F.collect_set("title")).collect()

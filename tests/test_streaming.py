@@ -115,3 +115,18 @@ def test_landed_files_are_loaded_once_despite_crashes_and_old_times(spark, tmp_p
     assert_same_rows(loaded, [(1, first, 1, None, 1), (2, first, 2, None, 1), (3, second, 1, landed_at, 2)])
     assert_same_rows(warehouse.stores.read(), [(1, "Loja", "loja")])
     assert_same_rows(warehouse.sellers.read(), [(1, "Loja", 1), (2, "loja", 1), (3, "LOJA", 1)])
+
+
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = spark.readStream.schema(schemas.PAGE_FETCHES).parquet(str(inbox))
+    job = pages.start_failure_episodes(stream, str(tmp_path / "output"), every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            failure = frame(spark, schemas.PAGE_FETCHES, [(number, "https://a.example/", None, "2025-07-20 10:00:00")])
+            failure.write.mode("append").parquet(str(inbox))
+            job.query.processAllAvailable()
+            assert job.query.isActive and job.table.read().first().failures == number
+    finally:
+        job.query.stop()

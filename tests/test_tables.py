@@ -34,6 +34,17 @@ def test_a_batch_is_added_once(spark, tmp_path):
     assert_same_rows(table.append(spark.range(5, 9), "first"), [(0,), (1,)])
     table.append(spark.range(2))
     assert numbers_in(table) == [0, 0, 1, 1]
+    table.replace(table.read().distinct())
+    table.append(spark.range(2), "first")
+    assert numbers_in(table) == [0, 1]
+
+
+def test_the_highest_id_need_not_be_in_the_latest_batch(spark, tmp_path):
+    table = Table(Location(spark, str(tmp_path)), NUMBERS)
+    assert table.highest_id() == 0
+    for count in (9, 3, 0):
+        table.append(spark.range(count))
+        assert table.highest_id() == 8
 
 
 @pytest.mark.parametrize("write", [lambda table, rows: table.append(rows, "second"), Table.replace])
