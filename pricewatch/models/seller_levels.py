@@ -7,12 +7,12 @@ built: conjugate gradients only apply it to a vector, which takes two joins and
 vectors are tables too, so neither products nor sellers have to fit on one machine.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.errors import PricewatchError
 from pricewatch.operators.medians import median_prices
-from pricewatch.operators.skew import lookup
+from pricewatch.operators.skew import prepare_lookup
 from pricewatch.operators.star import priced
 from pricewatch.sources.scratch import materialize
 
@@ -26,23 +26,23 @@ def seller_price_levels(listings: DataFrame, tolerance: float = 1e-8) -> DataFra
     would move by more than ``tolerance`` if it alone were fitted again.
     """
     medians = median_prices(priced(listings), "fk_product", "fk_seller")
-    pairs = materialize(medians.select("fk_product", "fk_seller", F.log("median_price").alias("y")))
-    residual, scaled = F.col("residual"), F.col("residual") / F.col("diagonal")
-    sellers = _start(pairs)
+    system = _System(materialize(medians.select("fk_product", "fk_seller", F.log("median_price").alias("y"))))
+    sellers = system.sellers.withColumns(dict.fromkeys(["level", "direction", "direction_image"], F.lit(0.0)))
+    residual, image = F.col("residual"), F.col("image")
+    scaled = residual / F.col("diagonal")
 
     # Conjugate gradients as arranged by Chronopoulos and Gear (1989), with one table written per step.
-    step = previous_norm = None
+    step, previous_norm = 1.0, float("inf")
     for _ in range(_MAX_STEPS):
-        sellers = materialize(_with_image(sellers, pairs))
-        norm, curvature, largest = sellers.agg(
-            F.sum(residual * scaled), F.sum(F.col("image") * scaled), F.max(F.abs(scaled))
-        ).first()
-        if not largest or largest <= tolerance:
+        sellers = materialize(system.with_image(sellers, scaled))
+        sums = sellers.agg(F.sum(residual * scaled), F.sum(image * scaled), F.max(F.abs(scaled)))
+        norm, curvature, largest_move = sums.first()
+        if largest_move is None or largest_move <= tolerance:
             return sellers.select("fk_seller", "products", F.exp("level").alias("price_level"))
-        momentum = norm / previous_norm if step else 0.0
-        step, previous_norm = norm / (curvature - (momentum * norm / step if step else 0.0)), norm
+        momentum = norm / previous_norm
+        step, previous_norm = norm / (curvature - momentum * norm / step), norm
         direction = scaled + momentum * F.col("direction")
-        direction_image = F.col("image") + momentum * F.col("direction_image")
+        direction_image = image + momentum * F.col("direction_image")
         sellers = sellers.withColumns(
             {
                 "direction": direction,
@@ -54,27 +54,27 @@ def seller_price_levels(listings: DataFrame, tolerance: float = 1e-8) -> DataFra
     raise PricewatchError(f"The seller price levels did not settle within {_MAX_STEPS} steps")
 
 
-def _start(pairs: DataFrame) -> DataFrame:
-    """Per seller, the system's right-hand side and diagonal, with all levels at 0."""
-    products = pairs.groupBy("fk_product").agg(F.avg("y").alias("mean"), F.count("*").alias("sellers"))
-    sellers = (
-        lookup(pairs, products, ["fk_product"], row_id="fk_seller")
-        .groupBy("fk_seller")
-        .agg(
-            F.count("*").alias("products"),
-            (1 + F.sum(1 - 1 / F.col("sellers"))).alias("diagonal"),
-            F.sum(F.col("y") - F.col("mean")).alias("residual"),
-        )
-    )
-    return materialize(sellers.withColumns(dict.fromkeys(["level", "direction", "direction_image"], F.lit(0.0))))
+class _System:
+    """The linear system for ``b``. ``sellers`` holds its ``diagonal`` and, as ``residual``, its right-hand side."""
 
+    def __init__(self, pairs: DataFrame) -> None:
+        products = materialize(pairs.groupBy("fk_product").agg(F.avg("y").alias("mean"), F.count("*").alias("sellers")))
+        self._by_product = prepare_lookup(pairs, products, ["fk_product"], row_id="fk_seller")
+        self.sellers = materialize(
+            self._by_product(products)
+            .groupBy("fk_seller")
+            .agg(
+                F.count("*").alias("products"),
+                (1 + F.sum(1 - 1 / F.col("sellers"))).alias("diagonal"),
+                F.sum(F.col("y") - F.col("mean")).alias("residual"),
+            )
+        )
+        self._by_seller = prepare_lookup(pairs, self.sellers, ["fk_seller"], row_id="fk_product")
 
-def _with_image(sellers: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Set ``image`` to the system's matrix times the scaled residual."""
-    scaled = F.col("residual") / F.col("diagonal")
-    spread_out = lookup(pairs, sellers.select("fk_seller", scaled.alias("entry")), ["fk_seller"], row_id="fk_product")
-    means = spread_out.groupBy("fk_product").agg(F.avg("entry").alias("mean"))
-    gathered = lookup(pairs, means, ["fk_product"], row_id="fk_seller")
-    gathered = gathered.groupBy("fk_seller").agg(F.sum("mean").alias("shared"))
-    image = (F.col("products") + 1) * scaled - F.col("shared")
-    return sellers.join(gathered, "fk_seller").withColumn("image", image).drop("shared")
+    def with_image(self, sellers: DataFrame, vector: Column) -> DataFrame:
+        """Set ``image`` to the system's matrix times ``vector``."""
+        entries = self._by_seller(sellers.select("fk_seller", vector.alias("entry")))
+        means = entries.groupBy("fk_product").agg(F.avg("entry").alias("mean"))
+        shared = self._by_product(means).groupBy("fk_seller").agg(F.sum("mean").alias("shared"))
+        image = (F.col("products") + 1) * vector - F.col("shared")
+        return sellers.join(shared, "fk_seller").withColumn("image", image).drop("shared")

@@ -7,7 +7,7 @@ never what the result is, and rows are spread by their values, so a task that is
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,15 +65,27 @@ def lookup(
     column that tells them apart, and only those keys' table rows are copied to each salt. ``like`` may
     give a DataFrame with the same hot keys that is cheaper to sample than ``rows``; a stream needs one.
     """
-    keys = list(keys)
-    if fits_broadcast(table) or fits_broadcast(table := _measured(table)):
-        return rows.join(F.broadcast(table), keys, how)
+    table = table if fits_broadcast(table) else _measured(table)
+    return prepare_lookup(rows, table, keys, how, row_id=row_id, like=like)(table)
 
+
+def prepare_lookup(
+    rows: DataFrame,
+    example: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    row_id: str,
+    like: DataFrame | None = None,
+) -> Callable[[DataFrame], DataFrame]:
+    """``lookup`` as a function of any table no larger than ``example``, so that a loop decides only once."""
+    if fits_broadcast(example):
+        return lambda table: rows.join(F.broadcast(table), list(keys), how)
     sample = _sample(rows if like is None else like, keys, [row_id]).collect()
     salts = _salt_counts(keys, _hot_hashes(sample, _pieces(rows)))
-    salt, each_salt = F.pmod(F.hash(row_id), salts), F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, each_salt), [*keys, _SALT], how)
-    return salted.drop(_SALT)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(row_id), salts))
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return lambda table: salted.join(table.withColumn(_SALT, each_salt), [*keys, _SALT], how).drop(_SALT)
 
 
 def keep_known(

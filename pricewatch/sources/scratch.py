@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

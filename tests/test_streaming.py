@@ -104,14 +104,14 @@ def test_landed_files_are_loaded_once_despite_crashes_and_old_times(spark, tmp_p
     run()
     assert "produtos_scrape_empty.csv" in caplog.text and "produtos_scrape_cut.xlsx" in caplog.text
 
-    late: Path = folder / "produtos_scrape_b.csv"
+    late: Path = folder / "produtos_scrape_b 03:04.csv"
     late.write_text("produto,fonte_coluna\nRádio,LOJA")
     landed_at = datetime(2020, 1, 2, 3, 4, 5)
     os.utime(late, (0, landed_at.replace(tzinfo=ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))).timestamp()))
     run()
     run()
     loaded = landing.streamed_listings(warehouse).select("id_list", "file_name", "row_no", "created_at", "fk_product")
-    first, second = "produtos_scrape_a.csv", "produtos_scrape_b.csv"
+    first, second = "produtos_scrape_a.csv", "produtos_scrape_b 03:04.csv"
     assert_same_rows(loaded, [(1, first, 1, None, 1), (2, first, 2, None, 1), (3, second, 1, landed_at, 2)])
     assert_same_rows(warehouse.stores.read(), [(1, "Loja", "loja")])
     assert_same_rows(warehouse.sellers.read(), [(1, "Loja", 1), (2, "loja", 1), (3, "LOJA", 1)])
