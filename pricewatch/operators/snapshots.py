@@ -118,18 +118,14 @@ def review_growth(snapshot: DataFrame) -> DataFrame:
     """Each link's rating and review count at its first and at its last observation that has both."""
     reviews = F.col("avaliacoes_qtd")
     counted = snapshot.where(reviews.between(0, MAX_REVIEWS) & (reviews == F.rint(reviews)))
-    rated = (
-        conform_snapshot(counted, keep=("row_id", "avaliacoes_qtd"))
-        .where(F.col("url") != "")
-        .dropna(subset=["created_at_ts", "avaliacao_val"])
+    linked = conform_snapshot(counted, keep=("row_id", "avaliacoes_qtd")).where(F.col("url") != "")
+    time, rating = F.col("created_at_ts"), F.col("avaliacao_val")
+    # Unusable rows become nulls for the aggregation to skip; a filter would have their texts parsed twice.
+    reading = F.when(
+        time.isNotNull() & rating.isNotNull(),
+        F.struct(time.alias("at"), "row_id", rating.alias("rating"), reviews.cast("long").alias("reviews")),
     )
-    reading = F.struct(
-        F.col("created_at_ts").alias("at"),
-        "row_id",
-        F.col("avaliacao_val").alias("rating"),
-        reviews.cast("long").alias("reviews"),
-    )
-    ends = rated.groupBy("url").agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
+    ends = linked.groupBy("url").agg(F.min(reading).alias("first"), F.max(reading).alias("last")).dropna()
     return ends.select(
         "url",
         *[

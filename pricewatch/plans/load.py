@@ -5,11 +5,13 @@ all. A load that is stopped therefore leaves at most some dimension rows, which
 """
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
+from pricewatch.errors import ConfigurationError
 from pricewatch.operators import dimensions
 from pricewatch.operators.numbering import Numbered, number_rows
 from pricewatch.operators.snapshots import conform_snapshot, first_deliveries, with_natural_keys
@@ -18,7 +20,7 @@ from pricewatch.sources.database import DatabaseWarehouse, JdbcTable
 from pricewatch.sources.scratch import materialize
 from pricewatch.sources.snapshot_files import union_snapshots
 from pricewatch.sources.tables import Table
-from pricewatch.sources.warehouse import Warehouse
+from pricewatch.sources.warehouse import Warehouse, load_label
 from pricewatch.vocabulary import SNAPSHOT_PATTERNS
 
 log = logging.getLogger(__name__)
@@ -51,21 +53,24 @@ class LoadResult:
         )
 
 
-def upsert_stores(warehouse: AnyWarehouse, observations: DataFrame, order: str = "row_id") -> int:
-    """Add the stores that keyed observations name and the warehouse lacks; return how many."""
-    return _add(warehouse.stores, dimensions.new_stores(observations, warehouse.stores.read(), order))
+def upsert_stores(warehouse: AnyWarehouse, observations: DataFrame, order: str = "row_id", label: str = "") -> int:
+    """Add the stores that keyed observations name and the warehouse lacks; return how many.
+
+    ``order`` is the column that says which observation comes first, and ``label`` starts the batch's name.
+    """
+    return _add(warehouse.stores, dimensions.new_stores(observations, warehouse.stores.read(), order), label)
 
 
-def upsert_sellers(warehouse: AnyWarehouse, observations: DataFrame, order: str = "row_id") -> int:
+def upsert_sellers(warehouse: AnyWarehouse, observations: DataFrame, order: str = "row_id", label: str = "") -> int:
     """Add the missing stores and then the missing sellers; return how many sellers."""
-    upsert_stores(warehouse, observations, order)
+    upsert_stores(warehouse, observations, order, label)
     stores, sellers = warehouse.stores.read(), warehouse.sellers.read()
-    return _add(warehouse.sellers, dimensions.new_sellers(observations, stores, sellers, order))
+    return _add(warehouse.sellers, dimensions.new_sellers(observations, stores, sellers, order), label)
 
 
-def upsert_products(warehouse: AnyWarehouse, observations: DataFrame, order: str = "row_id") -> int:
+def upsert_products(warehouse: AnyWarehouse, observations: DataFrame, order: str = "row_id", label: str = "") -> int:
     """Add the products that keyed observations name and the warehouse lacks; return how many."""
-    return _add(warehouse.products, dimensions.new_products(observations, warehouse.products.read(), order))
+    return _add(warehouse.products, dimensions.new_products(observations, warehouse.products.read(), order), label)
 
 
 def load_snapshot(
@@ -84,6 +89,8 @@ def load_snapshot(
     with the listings, to trace them to their source. A ``batch`` name makes a repeated call add nothing.
     The other arguments are those of ``conform_snapshot``.
     """
+    if batch and isinstance(warehouse, DatabaseWarehouse):
+        raise ConfigurationError("Only a warehouse in a folder can recognise a repeated batch")
     # Sorting before cleaning lets the sort sample plain columns, and cleans each row only once.
     observations = conform_snapshot(snapshot.orderBy(*order), keep, default_time, time_formats)
     result, rows_read = concurrently(
@@ -123,11 +130,12 @@ def _append_observations(
     warehouse: AnyWarehouse, ordered: DataFrame, keep: Sequence[str], batch: str | None = None
 ) -> LoadResult:
     """Load keyed observations that are sorted in the order in which they are to count."""
-    observations, kept = number_rows(ordered, "id_list", after=warehouse.listings.highest_id())
+    last_id = warehouse.listings.highest_id()
+    observations, kept = number_rows(ordered, "id_list", after=last_id)
     concurrently(
         warehouse.spark,
-        lambda: upsert_sellers(warehouse, observations, "id_list"),
-        lambda: upsert_products(warehouse, observations, "id_list"),
+        lambda: upsert_sellers(warehouse, observations, "id_list", load_label(last_id)),
+        lambda: upsert_products(warehouse, observations, "id_list", load_label(last_id)),
     )
     resolved = dimensions.resolve_foreign_keys(
         observations, warehouse.stores.read(), warehouse.sellers.read(), warehouse.products.read(), "id_list"
@@ -137,9 +145,9 @@ def _append_observations(
     return LoadResult(stored, kept, kept, stored.count())
 
 
-def _add(table: Table | JdbcTable, new: Numbered) -> int:
+def _add(table: Table | JdbcTable, new: Numbered, label: str) -> int:
     if new.count:
-        table.append(new.rows)
+        table.append(new.rows, label + uuid.uuid4().hex)
     return new.count
 
 

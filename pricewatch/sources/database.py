@@ -115,13 +115,11 @@ class JdbcTable:
         return rows.where(F.col(self._id) <= highest).select(*typed)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Insert rows that have new ids, each exactly once, and return them.
+        """Insert rows that have new ids, each exactly once, and return them. A database keeps no ``batch`` names.
 
         A task that is run again after its transaction went through is stopped by the primary key. The write
         then resumes with the rows that are still missing.
         """
-        if batch is not None:
-            raise ConfigurationError("Named batches need a warehouse in a folder")
         missing = rows.select(*self.schema.names)
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             try:

@@ -74,15 +74,10 @@ class Table:
         own = [self._batch(version, name).uri for name in batches]
         return own if version else self._inherited + own
 
-    def written_at(self) -> int:
-        """When the latest batch was completed; 0 without any."""
+    def read(self, without: str | None = None) -> DataFrame:
+        """The rows that the table holds now, less any batches whose names start with ``without``."""
         version, batches = self._committed()
-        return max((self._completed_at(version, name) for name in batches), default=0)
-
-    def read(self, until: int | None = None) -> DataFrame:
-        """The rows that the table holds now, less any batches completed after the time ``until``."""
-        version, batches = self._committed()
-        batches = [name for name in batches if until is None or self._completed_at(version, name) <= until]
+        batches = [name for name in batches if not (without and name.startswith(without))]
         if version or not self._inherited:
             return self._read_own(version, batches, self.schema)
         reader = self.location.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -95,7 +90,7 @@ class Table:
         The latest batch gives a floor. Above that, Parquet's statistics leave no rows of history to read.
         """
         id_column, (version, batches) = F.col(self.schema.names[0]), self._committed()
-        latest = sorted(batches, key=lambda name: self._completed_at(version, name))[-1:]
+        latest = sorted(batches, key=lambda name: self._batch(version, name).modified_at())[-1:]
         floor = self.read_batches(latest).agg(F.max(id_column)).first()[0] if latest else None
         rows = self.read() if floor is None else self.read().where(id_column >= floor)
         return rows.agg(F.max(id_column)).first()[0] or 0
@@ -134,9 +129,6 @@ class Table:
         marks = self.location.glob(f"version=*/batch={batch}/{_MARK}")
         return max((int(_folder_value(mark, "version")) for mark in marks), default=None)
 
-    def _completed_at(self, version: int, name: str) -> int:
-        return (self._batch(version, name) / _MARK).modified_at()
-
     def _committed(self) -> tuple[int, list[str]]:
         version = self.version()
         marks = self.location.glob(f"version={version}/batch=*/{_MARK}")

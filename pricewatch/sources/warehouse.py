@@ -30,6 +30,11 @@ class Star:
     listings: DataFrame
 
 
+def load_label(last_listing_id: int) -> str:
+    """How a load starts the names of its dimension batches: by the last listing that was there before it."""
+    return f"after-{last_listing_id}."
+
+
 class Warehouse:
     """The four tables in a folder, with the listings partitioned by month.
 
@@ -71,8 +76,8 @@ class Warehouse:
 
         No listing can mean such a row, but a dangling foreign key may happen to equal its id.
         """
-        until = self.listings.written_at()
-        return Star(*[table.read(until) for table in self._tables.values()])
+        unfinished = load_label(self.listings.highest_id())
+        return Star(*[table.read(without=unfinished) for table in self._tables.values()])
 
     def copy_to(self, path: str) -> Warehouse:
         """A copy-on-write copy, which can be loaded or rewritten while this warehouse stays as it is.
