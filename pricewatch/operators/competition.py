@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
@@ -11,6 +11,7 @@ from pricewatch.functions.stores import canonical_store
 from pricewatch.functions.times import delivery_days, seconds_between
 from pricewatch.operators.skew import keep_known, lookup, with_earlier_max
 from pricewatch.operators.star import dated, priced, total_price
+from pricewatch.sources.scratch import materialize
 from pricewatch.vocabulary import KABUM, MAGALU, TRACKED_STORES, Store
 
 
@@ -72,23 +73,25 @@ def rival_price_as_of(
 def best_offer_wins(listings: DataFrame, sellers: DataFrame) -> DataFrame:
     """How often each seller's last total of the day, shipping included, was the lowest for a contested product.
 
-    Takes the stored listings of all stores. They shrink to one bid per seller before contests are formed.
+    Takes the stored listings of all stores. A contest, one product on one day, is settled by aggregation, so
+    it may have any number of sellers.
     """
     offers = priced(dated(listings)).withColumnRenamed("fk_seller", "id_seller")
-    bids = (
+    contest, bid, seller = ["fk_product", "date"], F.col("bid"), F.col("id_seller")
+    bids = materialize(
         keep_known(offers, sellers, "id_seller", row_id="id_list")
-        .groupBy("fk_product", "date", "id_seller")
-        .agg(F.max_by(total_price(), F.struct("created_at", "id_list")).alias("bid"))
+        .groupBy(*contest, seller)
+        .agg(F.max_by(hundredths(total_price()), F.struct("created_at", "id_list")).alias("bid"))
     )
-    contest = (
-        Window.partitionBy("fk_product", "date")
-        .orderBy("bid")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The lowest bid is shared exactly if breaking ties by rising and by falling id gives different sellers.
+    first, last = (F.min_by(seller, F.struct(bid, tie_break)) for tie_break in (seller, F.bitwise_not(seller)))
+    outcomes = (
+        bids.groupBy(*contest)
+        .agg(F.min(bid).alias("lowest"), (first != last).alias("is_tied"), F.count("*").alias("bidders"))
+        .where(F.col("bidders") > 1)
     )
-    contested = bids.withColumns(
-        {"lowest": F.nth_value("bid", 1).over(contest), "runner_up": F.nth_value("bid", 2).over(contest)}
-    ).where(F.col("runner_up").isNotNull())
-    wins, is_tied = F.col("bid") == F.col("lowest"), F.col("lowest") == F.col("runner_up")
+    contested = lookup(bids, outcomes, contest, row_id="id_seller")
+    wins, is_tied = bid == F.col("lowest"), F.col("is_tied")
     records = contested.groupBy("id_seller").agg(
         F.count("*").alias("contests"),
         F.count_if(wins & ~is_tied).alias("sole_wins"),

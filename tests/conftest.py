@@ -7,7 +7,7 @@ import pytest
 
 from pricewatch.session import settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import local_session
+from tests.support import NO_BROADCAST, local_session
 
 
 @pytest.fixture(scope="session")
@@ -27,9 +27,7 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Plan as if every table were too large to broadcast, and keep shuffles spread over several tasks."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, NO_BROADCAST):
         yield
 
 

@@ -20,6 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricewatch import schemas
 
+# Plan as if every table were too large to broadcast, and keep shuffles spread over several tasks.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def local_session(shared_folder: Path) -> SparkSession:
     """The tests' session. Its time zone has daylight saving, on which no result may depend."""
