@@ -3,6 +3,7 @@
 Data flows watchlist -> stored pages -> snapshots -> warehouse -> reports.
 
 - ``functions``: column expressions for money, ratings, titles, stores and page markup.
+- ``runtime``: the session, shared storage, and choices by size.
 - ``operators``: DataFrame to DataFrame transformations.
 - ``models``: operators that learn from the data.
 - ``sources``: files, tables and databases.

@@ -6,16 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewatch.functions.text import (
-    SPACE,
-    any_of,
-    clean_whitespace,
-    first_match,
-    non_empty,
-    slugify,
-    trim,
-    whole_word,
-)
+from pricewatch.functions.text import SPACE, any_of, clean_whitespace, first_match, non_empty, slugify, trim, whole_word
 from pricewatch.schemas import NAME_LENGTH
 from pricewatch.vocabulary import BRANDS, COLOURS, UNKNOWN_BRAND
 

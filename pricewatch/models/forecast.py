@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricewatch.operators.history import SERIES
 from pricewatch.operators.star import priced
 from pricewatch.operators.trends import daily_price_trend
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 

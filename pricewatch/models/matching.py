@@ -19,8 +19,8 @@ from pricewatch.operators.medians import median_prices
 from pricewatch.operators.similarity import similar_sets
 from pricewatch.operators.skew import lookup
 from pricewatch.operators.star import priced
-from pricewatch.session import concurrently
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.scratch import materialize
+from pricewatch.runtime.session import concurrently
 from pricewatch.vocabulary import BRANDS, COLOURS
 
 log = logging.getLogger(__name__)
@@ -91,7 +91,11 @@ def compare_same_goods(observations: DataFrame, links: DataFrame) -> DataFrame:
         .where("comparable")
     )
     return lookup(rows, cheapest, ["good_id"], row_id="product_code").select(
-        *("good_id", "product_code", "title", "fornecedor", "prices"),
+        "good_id",
+        "product_code",
+        "title",
+        "fornecedor",
+        "prices",
         price.alias("median_price"),
         (price / F.col("cheapest")).alias("ratio_to_cheapest"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricewatch.functions.money import AMOUNT
 from pricewatch.functions.stores import url_site
 from pricewatch.operators.pages import with_candidates
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricewatch.errors import PricewatchError
 from pricewatch.operators.star import priced
 from pricewatch.operators.trends import price_rating_points
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.scratch import materialize
 
 _MAX_PASSES = 200
 _GRADIENT_TOLERANCE = 1e-9

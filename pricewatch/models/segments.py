@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.errors import PricewatchError
 from pricewatch.operators.tallies import mean_price, mean_rating, tally
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.scratch import materialize
 
 # Starting centres are found on a histogram of at most (2 * reach / cell + 1) ** 2 cells.
 _CELL = 0.1

@@ -14,7 +14,7 @@ from pricewatch.errors import PricewatchError
 from pricewatch.operators.medians import median_prices
 from pricewatch.operators.skew import prepare_lookup
 from pricewatch.operators.star import priced
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.scratch import materialize
 
 _MAX_STEPS = 1000
 

@@ -11,7 +11,7 @@ from pricewatch.functions.stores import canonical_store
 from pricewatch.functions.times import delivery_days, seconds_between
 from pricewatch.operators.skew import keep_known, lookup, with_earlier_max
 from pricewatch.operators.star import dated, priced, total_price
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.scratch import materialize
 from pricewatch.vocabulary import KABUM, MAGALU, TRACKED_STORES, Store
 
 

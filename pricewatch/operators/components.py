@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.operators.skew import lookup
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.scratch import materialize
 
 
 def link_by_key(members: DataFrame, node: str, *key: str) -> DataFrame:

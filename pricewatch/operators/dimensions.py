@@ -13,9 +13,10 @@ from pricewatch import schemas
 from pricewatch.functions.times import calendar_columns
 from pricewatch.functions.titles import product_brand, product_model, product_variant
 from pricewatch.operators.numbering import Numbered, number_rows
-from pricewatch.operators.skew import fits_broadcast, lookup
+from pricewatch.operators.skew import lookup
 from pricewatch.operators.snapshots import IDENTITY
-from pricewatch.sources.warehouse import Star
+from pricewatch.runtime.sizes import fits_broadcast
+from pricewatch.schemas import Star
 
 
 def new_stores(observations: DataFrame, stores: DataFrame, order: str = "row_id") -> Numbered:

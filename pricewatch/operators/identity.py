@@ -10,7 +10,7 @@ from pricewatch.functions.titles import product_code
 from pricewatch.operators.components import connected_components, link_by_key
 from pricewatch.operators.similarity import similar_sets
 from pricewatch.operators.skew import keep_known, lookup
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.scratch import materialize
 
 
 def product_identity_groups(listings: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.scratch import materialize
 
 # ``monotonically_increasing_id`` puts the partition above this many bits and the place within it below.
 _PLACE_BITS = 33

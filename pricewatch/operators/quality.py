@@ -10,7 +10,7 @@ from pricewatch import schemas
 from pricewatch.operators.medians import median_prices
 from pricewatch.operators.skew import lookup
 from pricewatch.operators.star import priced
-from pricewatch.sources.warehouse import Star
+from pricewatch.schemas import Star
 
 
 def distinct_listings(listings: DataFrame) -> DataFrame:

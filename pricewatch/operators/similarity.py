@@ -15,8 +15,9 @@ from math import ceil, comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.operators.skew import lookup, spread
-from pricewatch.sources.scratch import materialize
+from pricewatch.operators.skew import lookup
+from pricewatch.runtime.scratch import materialize
+from pricewatch.runtime.sizes import spread
 
 _SIGNATURES_PER_SET = 36
 _LONGEST_PLANNED_SET = 100

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewatch.session import shuffle_partitions
-from pricewatch.sources.scratch import materialize
+from pricewatch.runtime.session import shuffle_partitions
+from pricewatch.runtime.sizes import fits_broadcast, measured
 
 HOT = "_hot"
 SLICE = "_slice"
@@ -26,28 +26,6 @@ _SALT = "_salt"
 _PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_PIECE = 24
 _MAX_SAMPLE_ROWS = 200_000
-_SMALL_INPUT_BYTES_PER_CORE = 2 << 20
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a DataFrame's size. It is good for scans and far too high after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a DataFrame is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is too small to split, ahead of costly work on each row.
-
-    Larger inputs are split by their scan already and are not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores)
 
 
 def lookup(
@@ -65,7 +43,7 @@ def lookup(
     column that tells them apart, and only those keys' table rows are copied to each salt. ``like`` may
     give a DataFrame with the same hot keys that is cheaper to sample than ``rows``; a stream needs one.
     """
-    table = table if fits_broadcast(table) else _measured(table)
+    table = measured(table)
     return prepare_lookup(rows, table, keys, how, row_id=row_id, like=like)(table)
 
 
@@ -99,7 +77,8 @@ def keep_known(
     known = table.select(key)
     if rows.isStreaming:
         return lookup(rows, known, [key], "left_semi", row_id=row_id, like=like)
-    if fits_broadcast(known) or fits_broadcast(known := _measured(known)):
+    known = measured(known)
+    if fits_broadcast(known):
         return rows.join(F.broadcast(known), key, "left_semi")
     unknown = (rows if like is None else like).select(key).distinct().join(known, key, "left_anti")
     return lookup(rows.where(F.col(key).isNotNull()), unknown, [key], "left_anti", row_id=row_id, like=like)
@@ -156,15 +135,6 @@ def with_earlier_max(
     )
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _measured(table: DataFrame) -> DataFrame:
-    """The table with a size that can be trusted, which for a derived table takes writing it."""
-    return materialize(table) if _broadcast_limit(table) > 0 else table
-
-
 def _pieces(rows: DataFrame) -> int:
     wanted = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     return min(wanted, _MAX_SAMPLE_ROWS // _SAMPLE_ROWS_PER_PIECE)

@@ -10,7 +10,7 @@ from pricewatch import schemas
 from pricewatch.functions.ratings import valid_rating
 from pricewatch.functions.stores import tracked_store
 from pricewatch.operators.skew import keep_known, lookup
-from pricewatch.sources.warehouse import Star
+from pricewatch.schemas import Star
 from pricewatch.vocabulary import TRACKED_STORES, Store
 
 OBSERVED = ("url", "price", "avaliacao", "frete_price", "prazo_entrega", "created_at")
@@ -19,8 +19,15 @@ PRODUCT = ("id_product", "brand", "model", "product_code")
 _JOINED = (
     "id_list",
     *OBSERVED,
-    *("id_fornecedor", "fornecedor", "id_seller", "seller"),
-    *("id_product", "brand", "product_code", "model", "variante"),
+    "id_fornecedor",
+    "fornecedor",
+    "id_seller",
+    "seller",
+    "id_product",
+    "brand",
+    "product_code",
+    "model",
+    "variante",
 )
 _IDS = {"fk_fornecedor": "id_fornecedor", "fk_seller": "id_seller", "fk_product": "id_product"}
 
@@ -65,7 +72,10 @@ def describe_listings(star: Star, keep: Sequence[str] = ()) -> DataFrame:
         "store_code",
         F.col("fornecedor").alias("store_name"),
         F.col("seller").alias("seller_name"),
-        *("product_code", "brand", "model", "variante"),
+        "product_code",
+        "brand",
+        "model",
+        "variante",
     )
 
 

@@ -115,9 +115,14 @@ def brand_store_summary(listings: DataFrame, products: DataFrame) -> DataFrame:
         F.max("max_price").alias("max_price"),
     )
     return groups.fillna("*", ["brand", "fornecedor"]).select(
-        *("level", "brand", "fornecedor", "listings", "products"),
+        "level",
+        "brand",
+        "fornecedor",
+        "listings",
+        "products",
         mean_price().alias("mean_price"),
-        *("min_price", "max_price"),
+        "min_price",
+        "max_price",
         mean_rating().alias("mean_rating"),
     )
 

@@ -9,7 +9,7 @@ from pricewatch import schemas
 from pricewatch.errors import NoInputError
 from pricewatch.functions.text import any_of, clean_whitespace, contains_any, trim
 from pricewatch.operators.skew import lookup
-from pricewatch.sources.tables import empty_frame
+from pricewatch.schemas import empty_frame
 from pricewatch.vocabulary import LINK_HEADER_PARTS, NAME_HEADERS
 
 LINKS = schemas.schema(produto=schemas.TEXT, url=schemas.TEXT, fonte_coluna=schemas.TEXT)

@@ -15,9 +15,9 @@ from pricewatch.errors import ConfigurationError
 from pricewatch.operators import dimensions
 from pricewatch.operators.numbering import Numbered, number_rows
 from pricewatch.operators.snapshots import conform_snapshot, first_deliveries, with_natural_keys
-from pricewatch.session import concurrently
+from pricewatch.runtime.scratch import materialize
+from pricewatch.runtime.session import concurrently
 from pricewatch.sources.database import DatabaseWarehouse, JdbcTable
-from pricewatch.sources.scratch import materialize
 from pricewatch.sources.snapshot_files import union_snapshots
 from pricewatch.sources.tables import Table
 from pricewatch.sources.warehouse import Warehouse, load_label

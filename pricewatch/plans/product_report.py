@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pricewatch.operators import timelines
 from pricewatch.operators.star import filter_products, tracked_listings
 from pricewatch.operators.tallies import count_listings, tally
-from pricewatch.session import concurrently
+from pricewatch.runtime.scratch import materialize, scratch_scope
+from pricewatch.runtime.session import concurrently
+from pricewatch.schemas import Star, empty_frame
 from pricewatch.sources.outputs import write_output, write_product_series
-from pricewatch.sources.scratch import materialize, scratch_scope
-from pricewatch.sources.tables import empty_frame
-from pricewatch.sources.warehouse import Star
 from pricewatch.vocabulary import TRACKED_STORES, Store
 
 log = logging.getLogger(__name__)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
-from pricewatch.operators.skew import spread
 from pricewatch.operators.watchlist import detect_sheet_columns
 from pricewatch.queries.inputs import output_folder, restored_folder
+from pricewatch.runtime.sizes import spread
 from pricewatch.sources import snapshot_files, workbooks
 from pricewatch.sources.folders import read_files
 from pricewatch.sources.tables import read_table

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewatch.operators.star import tracked_listings
+from pricewatch.runtime.scratch import new_folder
+from pricewatch.schemas import Star
 from pricewatch.sources.folders import unpack_files
-from pricewatch.sources.scratch import new_folder
 from pricewatch.sources.tables import read_table
-from pricewatch.sources.warehouse import Star, Warehouse
+from pricewatch.sources.warehouse import Warehouse
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

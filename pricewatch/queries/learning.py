@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewatch.models import brands, forecast, matching, page_price, robust_fit, segments, seller_levels
-from pricewatch.operators.skew import spread
 from pricewatch.operators.snapshots import conform_snapshot
 from pricewatch.operators.watchlist import unpivot_links
 from pricewatch.queries.inputs import read_star, read_tracked
+from pricewatch.runtime.sizes import spread
 from pricewatch.sources.tables import read_table
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators import dimensions
-from pricewatch.operators.skew import spread
 from pricewatch.operators.snapshots import conform_snapshot, with_natural_keys
 from pricewatch.operators.star import OBSERVED, PRODUCT, denormalize_listings, describe_listings
 from pricewatch.plans import collect, load, upkeep
 from pricewatch.queries.inputs import output_folder, read_star, restored_folder, warehouse_copy
+from pricewatch.runtime.sizes import spread
 from pricewatch.sources.database import Connection, DatabaseWarehouse
 from pricewatch.sources.tables import Table, read_table
 from pricewatch.sources.warehouse import TABLE_NAMES, Warehouse

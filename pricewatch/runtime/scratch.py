@@ -13,8 +13,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewatch.errors import ConfigurationError
-from pricewatch.session import is_single_process
-from pricewatch.sources.location import Location, OwnFolder
+from pricewatch.runtime.location import Location, OwnFolder
+from pricewatch.runtime.session import is_single_process
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 

@@ -5,6 +5,9 @@ produto the product title, preco the price, avaliacao the rating, frete the ship
 time and data_coleta the collection time. Times are local and carry no zone.
 """
 
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 ID = T.LongType()
@@ -27,6 +30,11 @@ def schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def empty_frame(spark: SparkSession, columns: T.StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], columns).limit(0)
+
+
 PAGE_FETCHES = schema(fetch_id=ID, url=TEXT, html=TEXT, fetched_at=TIME, duracao_s=NUMBER, erro=TEXT)
 PRICE_CHECKS = schema(fetch_id=ID, checked_price=MONEY)
 
@@ -83,3 +91,16 @@ TABLES = {
     "products": PRODUCTS,
     "listings": LISTINGS,
 }
+
+
+@dataclass(frozen=True)
+class Star:
+    """The four tables as they stood at one moment. ``listings`` also has ``date`` and ``month``.
+
+    Ids are unique. Nothing else is enforced: natural keys may repeat and foreign keys may dangle.
+    """
+
+    stores: DataFrame
+    sellers: DataFrame
+    products: DataFrame
+    listings: DataFrame

@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 from pricewatch import schemas
 from pricewatch.errors import ConfigurationError, NoInputError, WriteError
 from pricewatch.functions.times import calendar_columns
-from pricewatch.session import concurrently, is_single_process
-from pricewatch.sources.scratch import new_folder
-from pricewatch.sources.tables import empty_frame
-from pricewatch.sources.warehouse import TABLE_NAMES, Star
+from pricewatch.runtime.scratch import new_folder
+from pricewatch.runtime.session import concurrently, is_single_process
+from pricewatch.schemas import Star, empty_frame
+from pricewatch.sources.warehouse import TABLE_NAMES
 
 log = logging.getLogger(__name__)
 

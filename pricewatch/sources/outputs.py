@@ -6,7 +6,7 @@ Nothing else in the output folder is touched.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.sources.location import Location
+from pricewatch.runtime.location import Location
 
 # CSV as spreadsheets expect it: a header, doubled quotes, and cells exactly as they are.
 CSV_FORMAT = {

@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from pricewatch import schemas
 from pricewatch.functions.times import calendar_columns
-from pricewatch.sources.location import Location, OwnFolder
+from pricewatch.runtime.location import Location, OwnFolder
+from pricewatch.schemas import empty_frame
 
 _MARK = "_SUCCESS"
 _REPLACEMENT = "all"
@@ -25,11 +26,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 class Table:
     """Parquet files under ``<location>/version=<n>/batch=<name>/``, for one writer at a time.
 

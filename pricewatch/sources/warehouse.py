@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pricewatch import schemas
 from pricewatch.errors import NoInputError
-from pricewatch.sources.location import Location
+from pricewatch.runtime.location import Location
+from pricewatch.schemas import Star
 from pricewatch.sources.tables import Table
 
 TABLE_NAMES = ("fornecedores", "sellers", "products", "listings")
@@ -17,19 +17,6 @@ TABLE_NAMES = ("fornecedores", "sellers", "products", "listings")
 _ORIGIN_FILE = "_origin.json"
 
 
-@dataclass(frozen=True)
-class Star:
-    """The four tables as they stood at one moment. ``listings`` also has ``date`` and ``month``.
-
-    Ids are unique. Nothing else is enforced: natural keys may repeat and foreign keys may dangle.
-    """
-
-    stores: DataFrame
-    sellers: DataFrame
-    products: DataFrame
-    listings: DataFrame
-
-
 def load_label(last_listing_id: int) -> str:
     """How a load starts the names of its dimension batches: by the last listing that was there before it."""
     return f"after-{last_listing_id}."

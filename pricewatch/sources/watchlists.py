@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.operators.watchlist import LINKS, sheet_links, unpivot_links
+from pricewatch.runtime.location import Location
+from pricewatch.runtime.scratch import materialize
 from pricewatch.sources.folders import read_files, warn_of_problems
-from pricewatch.sources.location import Location
-from pricewatch.sources.scratch import materialize
 from pricewatch.sources.workbooks import decode_workbooks, readable_cells
 
 

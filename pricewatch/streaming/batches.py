@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewatch.session import is_single_process, settings, shuffle_partitions
-from pricewatch.sources.location import Location
-from pricewatch.sources.scratch import scratch_scope
+from pricewatch.runtime.location import Location
+from pricewatch.runtime.scratch import scratch_scope
+from pricewatch.runtime.session import is_single_process, settings, shuffle_partitions
 from pricewatch.sources.tables import Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"

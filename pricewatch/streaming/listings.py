@@ -10,9 +10,9 @@ from pricewatch.functions.times import calendar_columns
 from pricewatch.operators.rankings import cheapest_products, latest_day_tally
 from pricewatch.operators.star import dated, tracked_listings
 from pricewatch.operators.tallies import MEASURES, mean_price, tally
-from pricewatch.sources.location import Location
+from pricewatch.runtime.location import Location
+from pricewatch.schemas import Star
 from pricewatch.sources.tables import Table
-from pricewatch.sources.warehouse import Star
 from pricewatch.streaming.batches import StreamJob, start_batches, update_once
 
 _LATEST_DAYS = schemas.schema(schemas.schema(id_product=schemas.ID, date=T.DateType()), MEASURES)

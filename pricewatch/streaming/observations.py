@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricewatch.operators import offers
 from pricewatch.operators.snapshots import IDENTITY, conform_snapshot, with_natural_keys
 from pricewatch.operators.star import priced
-from pricewatch.sources.location import Location
+from pricewatch.runtime.location import Location
 from pricewatch.sources.tables import Table
 from pricewatch.streaming.batches import StreamJob, start_batches, update_once
 

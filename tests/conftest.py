@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from pricewatch.session import settings
+from pricewatch.runtime.session import settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import NO_BROADCAST, local_session
 

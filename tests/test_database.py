@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricewatch.errors import ConfigurationError, NoInputError, WriteError
 from pricewatch.plans.upkeep import load_and_rank
 from pricewatch.queries import loading_sql
-from pricewatch.session import settings
+from pricewatch.runtime.session import settings
 from pricewatch.sources.database import Connection, DatabaseWarehouse
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.warehouse import Warehouse

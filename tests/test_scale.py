@@ -14,7 +14,7 @@ from pricewatch.operators.medians import median_prices
 from pricewatch.operators.numbering import number_rows
 from pricewatch.operators.similarity import similar_sets
 from pricewatch.queries import cleaning, market, reports
-from pricewatch.session import settings
+from pricewatch.runtime.session import settings
 from tests.support import assert_same_rows, frame, physical_plan
 
 ROWS = 30_000
