@@ -2,70 +2,81 @@
 
 Observations come with their natural keys and a unique column that gives their order. The first one with
 a new key decides the new row, ids continue from the highest stored one, and stored rows never change.
+A natural key that is stored more than once stands for its lowest id.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
 from pricewatch.functions.times import calendar_columns
 from pricewatch.functions.titles import product_brand, product_model, product_variant
-from pricewatch.operators.numbering import Numbered, number_rows
+from pricewatch.operators.numbering import number_rows
 from pricewatch.operators.skew import lookup
 from pricewatch.operators.snapshots import IDENTITY
-from pricewatch.runtime.sizes import fits_broadcast
 from pricewatch.schemas import Star
 
 
-def new_stores(observations: DataFrame, stores: DataFrame, order: str = "row_id") -> Numbered:
-    """A store row for each store code that is not stored yet, named by its first spelling."""
-    known = stores.select(F.col("code").alias("store_code"))
-    added, count = _with_new_ids(_first_unknown(observations, known, order, "fornecedor_name"), stores)
+class Assignment(NamedTuple):
+    """The foreign key for each natural key among some observations, and the dimension rows that this adds."""
+
+    ids: DataFrame
+    new_rows: DataFrame
+    new_count: int
+
+
+def assign_stores(observations: DataFrame, stores: DataFrame, order: str = "row_id") -> Assignment:
+    """An id for each store code. A new store is named by its first spelling."""
     name = F.substring("fornecedor_name", 1, schemas.NAME_LENGTH)
-    return Numbered(added.select("id_fornecedor", name.alias("name"), F.col("store_code").alias("code")), count)
+    columns = {"name": name, "code": F.col("store_code")}
+    return _assign(observations, stores, store_ids(stores), order, ["fornecedor_name"], columns)
 
 
-def new_sellers(
-    observations: DataFrame, stores: DataFrame, sellers: DataFrame, order: str = "row_id"
-) -> Numbered:
-    """A seller row for each new pair of name and store. ``stores`` must hold the observations' stores."""
-    with_store = _with_store(observations, stores, order)
-    known = sellers.select(F.col("name").alias("seller_name"), "fk_fornecedor")
-    added, count = _with_new_ids(_first_unknown(with_store, known, order), sellers)
-    return Numbered(added.select("id_seller", F.col("seller_name").alias("name"), "fk_fornecedor"), count)
+def assign_sellers(observations: DataFrame, sellers: DataFrame, order: str = "row_id") -> Assignment:
+    """An id for each pair of seller name and store. The observations must have their ``fk_fornecedor``."""
+    columns = {"name": F.col("seller_name"), "fk_fornecedor": F.col("fk_fornecedor")}
+    return _assign(observations, sellers, seller_ids(sellers), order, [], columns)
 
 
-def new_products(observations: DataFrame, products: DataFrame, order: str = "row_id") -> Numbered:
-    """A product row for each new product code, described by the first title that has it."""
-    known = products.select(F.col("code").alias("product_code"))
-    added, count = _with_new_ids(_first_unknown(observations, known, order, "produto"), products)
+def assign_products(observations: DataFrame, products: DataFrame, order: str = "row_id") -> Assignment:
+    """An id for each product code. A new product is described by the first title that has its code."""
     title = F.col("produto")
-    described = added.select(
-        "id_product",
-        product_brand(title).alias("brand"),
-        F.col("product_code").alias("code"),
-        product_model(title).alias("model"),
-        product_variant(title).alias("variante"),
-    )
-    return Numbered(described, count)
+    columns = {
+        "brand": product_brand(title),
+        "code": F.col("product_code"),
+        "model": product_model(title),
+        "variante": product_variant(title),
+    }
+    return _assign(observations, products, product_ids(products), order, ["produto"], columns)
 
 
-def resolve_foreign_keys(
-    observations: DataFrame, stores: DataFrame, sellers: DataFrame, products: DataFrame, row_id: str = "row_id"
-) -> DataFrame:
-    """Add ``fk_fornecedor``, ``fk_seller`` and ``fk_product``.
+def store_ids(stores: DataFrame) -> DataFrame:
+    """The ``fk_fornecedor`` of each stored ``store_code``."""
+    return stores.groupBy(F.col("code").alias("store_code")).agg(F.min("id_fornecedor").alias("fk_fornecedor"))
 
-    Each is null for an unknown natural key, and the lowest id for one that is stored more than once.
-    """
-    seller_keys = sellers.select("id_seller", F.col("name").alias("seller_name"), "fk_fornecedor")
-    product_keys = products.select("id_product", F.col("code").alias("product_code"))
-    resolved = _with_store(observations, stores, row_id)
-    seller_ids = _lowest_ids(seller_keys, "fk_seller", resolved)
-    product_ids = _lowest_ids(product_keys, "fk_product", observations)
-    resolved = lookup(resolved, seller_ids, ["seller_name", "fk_fornecedor"], "left", row_id=row_id)
-    return lookup(resolved, product_ids, ["product_code"], "left", row_id=row_id, like=observations)
+
+def seller_ids(sellers: DataFrame) -> DataFrame:
+    """The ``fk_seller`` of each stored pair of ``seller_name`` and ``fk_fornecedor``."""
+    by_key = sellers.groupBy(F.col("name").alias("seller_name"), "fk_fornecedor")
+    return by_key.agg(F.min("id_seller").alias("fk_seller"))
+
+
+def product_ids(products: DataFrame) -> DataFrame:
+    """The ``fk_product`` of each stored ``product_code``."""
+    return products.groupBy(F.col("code").alias("product_code")).agg(F.min("id_product").alias("fk_product"))
+
+
+def resolve_foreign_keys(observations: DataFrame, *ids: DataFrame, row_id: str = "row_id") -> DataFrame:
+    """Add the foreign key from each table of ``ids``, the stores' first; null for an unknown natural key."""
+    resolved = observations
+    for table in ids:
+        keys = table.columns[:-1]
+        like = observations if set(keys) <= set(observations.columns) else None
+        resolved = lookup(resolved, table, keys, "left", row_id=row_id, like=like)
+    return resolved
 
 
 def shape_listings(resolved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -97,31 +108,26 @@ def not_yet_stored(observations: DataFrame, star: Star) -> DataFrame:
     return observations.join(identities.distinct(), F.struct(*IDENTITY) == F.col("held"), "left_anti")
 
 
-def _with_store(observations: DataFrame, stores: DataFrame, row_id: str) -> DataFrame:
-    store_keys = stores.select("id_fornecedor", F.col("code").alias("store_code"))
-    store_ids = _lowest_ids(store_keys, "fk_fornecedor", observations)
-    return lookup(observations, store_ids, ["store_code"], "left", row_id=row_id)
-
-
-def _lowest_ids(dimension: DataFrame, name: str, observations: DataFrame) -> DataFrame:
-    """From a dimension's id and natural key, the lowest id per key.
-
-    A large dimension is first cut to the observations' keys, which a day's load can usually broadcast.
-    """
-    id_column, *keys = dimension.columns
-    ids = dimension.groupBy(*keys).agg(F.min(id_column).alias(name))
-    return ids if fits_broadcast(ids) else ids.join(observations.select(*keys).distinct(), keys, "left_semi")
-
-
-def _first_unknown(observations: DataFrame, known: DataFrame, order: str, *columns: str) -> DataFrame:
-    """The keys that ``known`` lacks, in order of their first observation and with its ``columns``."""
-    firsts = observations.groupBy(*known.columns).agg(
-        F.min(order).alias("first_seen"), *[F.min_by(name, order).alias(name) for name in columns]
+def _assign(
+    observations: DataFrame,
+    dimension: DataFrame,
+    stored_ids: DataFrame,
+    order: str,
+    from_first: Sequence[str],
+    new_columns: dict[str, Column],
+) -> Assignment:
+    """``new_columns`` make a new row from its key and from the columns ``from_first`` of its first observation."""
+    id_column, (*keys, foreign_key) = dimension.columns[0], stored_ids.columns
+    firsts = observations.groupBy(*keys).agg(
+        F.min(order).alias("first_seen"), *[F.min_by(name, order).alias(name) for name in from_first]
     )
-    return firsts.join(known.distinct(), known.columns, "left_anti").orderBy("first_seen")
-
-
-def _with_new_ids(ordered: DataFrame, dimension: DataFrame) -> Numbered:
-    id_column = dimension.columns[0]
+    is_new = F.col(foreign_key).isNull()
+    new_first = firsts.join(stored_ids, keys, "left").orderBy(is_new.desc(), "first_seen")
     highest = dimension.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
-    return number_rows(ordered, id_column, after=highest)
+    # The highest id is written with the rows, so their ids stay the same once the dimension has grown.
+    numbered, count = number_rows(new_first.withColumn("highest", highest), id_column, F.col("highest"), is_new)
+    return Assignment(
+        numbered.select(*keys, F.coalesce(foreign_key, id_column).alias(foreign_key)),
+        numbered.where(is_new).select(id_column, *[value.alias(name) for name, value in new_columns.items()]),
+        count,
+    )

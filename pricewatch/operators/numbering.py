@@ -18,19 +18,22 @@ class Numbered(NamedTuple):
     count: int
 
 
-def number_rows(ordered: DataFrame, name: str, after: Column | int = 0) -> Numbered:
+def number_rows(ordered: DataFrame, name: str, after: Column | int = 0, only: Column | None = None) -> Numbered:
     """Add ``name``, counting from ``after + 1`` through a DataFrame that comes from ``orderBy``.
 
+    With ``only``, just the rows that meet it are numbered and counted; they must sort first.
+
     Each partition counts its own rows and is then shifted by the sizes of those before it. The rows are
     written in between, so their numbers hold whatever is recomputed later.
     """
+    only = F.lit(True) if only is None else only
     slotted = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(slotted.groupBy(partition).count().collect())
+    sizes = dict(slotted.where(only).groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first_numbers = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
-    place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
-    return Numbered(slotted.withColumn(name, first_numbers[partition] + place + after), sum(sizes.values()))
+    number = first_numbers[partition] + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1) + after
+    return Numbered(slotted.withColumn(name, F.when(only, number)), sum(sizes.values()))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:

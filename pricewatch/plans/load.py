@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 
 from pricewatch.errors import ConfigurationError
 from pricewatch.operators import dimensions
-from pricewatch.operators.numbering import Numbered, number_rows
+from pricewatch.operators.dimensions import Assignment
+from pricewatch.operators.numbering import number_rows
 from pricewatch.operators.snapshots import conform_snapshot, first_deliveries, with_natural_keys
 from pricewatch.runtime.scratch import materialize
 from pricewatch.runtime.session import concurrently
@@ -53,24 +54,20 @@ class LoadResult:
         )
 
 
-def upsert_stores(warehouse: AnyWarehouse, observations: DataFrame, order: str = "row_id", label: str = "") -> int:
-    """Add the stores that keyed observations name and the warehouse lacks; return how many.
-
-    ``order`` is the column that says which observation comes first, and ``label`` starts the batch's name.
-    """
-    return _add(warehouse.stores, dimensions.new_stores(observations, warehouse.stores.read(), order), label)
+def upsert_stores(warehouse: AnyWarehouse, observations: DataFrame) -> int:
+    """Add the stores that keyed observations name and the warehouse lacks; return how many."""
+    return _add(warehouse.stores, dimensions.assign_stores(observations, warehouse.stores.read())).new_count
 
 
-def upsert_sellers(warehouse: AnyWarehouse, observations: DataFrame, order: str = "row_id", label: str = "") -> int:
+def upsert_sellers(warehouse: AnyWarehouse, observations: DataFrame) -> int:
     """Add the missing stores and then the missing sellers; return how many sellers."""
-    upsert_stores(warehouse, observations, order, label)
-    stores, sellers = warehouse.stores.read(), warehouse.sellers.read()
-    return _add(warehouse.sellers, dimensions.new_sellers(observations, stores, sellers, order), label)
+    _, sellers = _add_stores_and_sellers(warehouse, observations, "row_id")
+    return sellers.new_count
 
 
-def upsert_products(warehouse: AnyWarehouse, observations: DataFrame, order: str = "row_id", label: str = "") -> int:
+def upsert_products(warehouse: AnyWarehouse, observations: DataFrame) -> int:
     """Add the products that keyed observations name and the warehouse lacks; return how many."""
-    return _add(warehouse.products, dimensions.new_products(observations, warehouse.products.read(), order), label)
+    return _add(warehouse.products, dimensions.assign_products(observations, warehouse.products.read())).new_count
 
 
 def load_snapshot(
@@ -132,23 +129,35 @@ def _append_observations(
     """Load keyed observations that are sorted in the order in which they are to count."""
     last_id = warehouse.listings.highest_id()
     observations, kept = number_rows(ordered, "id_list", after=last_id)
-    concurrently(
+    label, stored_products = load_label(last_id), warehouse.products.read()
+    (stores, sellers), products = concurrently(
         warehouse.spark,
-        lambda: upsert_sellers(warehouse, observations, "id_list", load_label(last_id)),
-        lambda: upsert_products(warehouse, observations, "id_list", load_label(last_id)),
-    )
-    resolved = dimensions.resolve_foreign_keys(
-        observations, warehouse.stores.read(), warehouse.sellers.read(), warehouse.products.read(), "id_list"
+        lambda: _add_stores_and_sellers(warehouse, observations, "id_list", label),
+        lambda: _add(warehouse.products, dimensions.assign_products(observations, stored_products, "id_list"), label),
     )
+    resolved = dimensions.resolve_foreign_keys(observations, stores.ids, sellers.ids, products.ids, row_id="id_list")
     listings = dimensions.shape_listings(resolved, keep)
     stored = warehouse.listings.append(listings, batch) if kept else listings
     return LoadResult(stored, kept, kept, stored.count())
 
 
-def _add(table: Table | JdbcTable, new: Numbered, label: str) -> int:
-    if new.count:
-        table.append(new.rows, label + uuid.uuid4().hex)
-    return new.count
+def _add_stores_and_sellers(
+    warehouse: AnyWarehouse, observations: DataFrame, order: str, label: str = ""
+) -> tuple[Assignment, Assignment]:
+    stores = dimensions.assign_stores(observations, warehouse.stores.read(), order)
+    in_stores = dimensions.resolve_foreign_keys(observations, stores.ids, row_id=order)
+    _, sellers = concurrently(
+        warehouse.spark,
+        lambda: _add(warehouse.stores, stores, label),
+        lambda: dimensions.assign_sellers(in_stores, warehouse.sellers.read(), order),
+    )
+    return stores, _add(warehouse.sellers, sellers, label)
+
+
+def _add(table: Table | JdbcTable, assignment: Assignment, label: str = "") -> Assignment:
+    if assignment.new_count:
+        table.append(assignment.new_rows, label + uuid.uuid4().hex)
+    return assignment
 
 
 def _reported(result: LoadResult) -> LoadResult:

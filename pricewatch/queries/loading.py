@@ -90,7 +90,12 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's store, seller and product id before any load; null where a load would add one."""
     star = read_star(spark, data_dir)
-    resolved = dimensions.resolve_foreign_keys(_observations(spark, data_dir), star.stores, star.sellers, star.products)
+    resolved = dimensions.resolve_foreign_keys(
+        _observations(spark, data_dir),
+        dimensions.store_ids(star.stores),
+        dimensions.seller_ids(star.sellers),
+        dimensions.product_ids(star.products),
+    )
     return resolved.select("row_id", "fk_fornecedor", "fk_seller", "fk_product")
 
 

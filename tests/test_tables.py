@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pricewatch import schemas
 from pricewatch.errors import ConfigurationError, NoInputError
+from pricewatch.runtime import scratch
 from pricewatch.runtime.location import Location, OwnFolder
-from pricewatch.sources import scratch
 from pricewatch.sources.tables import Table
 from pricewatch.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, physical_plan
