@@ -6,6 +6,7 @@ never what the result is, and rows are spread by their values, so a task that is
 """
 
 import json
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
@@ -22,11 +23,15 @@ SLICE = "_slice"
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
-# A key is hot, and a slice is full, at a quarter of one task's even share of the rows.
+# A key is hot from a quarter of one task's even share of the rows.
 _PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_PIECE = 24
 _MAX_SAMPLE_ROWS = 200_000
 
+# Salts and slices reach their tasks by hash, so they must be much smaller than a task for loads to even out.
+_SAMPLE_ROWS_PER_SPLIT = 4
+_MAX_SLICES = 8192
+
 
 def lookup(
     rows: DataFrame,
@@ -88,13 +93,13 @@ def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """Add ``HOT`` and ``SLICE``, which cuts each hot group into stretches of about equal size.
 
     A group's slices follow one another in ``order``, whose columns must tell its rows apart. Other groups
-    are one slice. The number of hot slices depends on the session's shuffle partitions, not on the data.
+    are one slice. There are never more than some thousands of hot slices, whatever the data.
     """
-    pieces = _pieces(rows)
     sample = _sample(rows, keys, order)
     drawn = sample.collect()
-    hot = _hot_hashes(drawn, pieces)
-    cuts = sorted(row for row in drawn if row[_KEY_HASH] in hot)[:: max(1, len(drawn) // pieces)]
+    hot = _hot_hashes(drawn, _pieces(rows))
+    stride = max(_SAMPLE_ROWS_PER_SPLIT, math.ceil(len(drawn) / _MAX_SLICES))
+    cuts = sorted(row for row in drawn if row[_KEY_HASH] in hot)[::stride]
     cuts_json = json.dumps([cut.asDict() for cut in cuts], default=lambda time: time.isoformat())
     bounds = F.from_json(F.lit(cuts_json), T.ArrayType(sample.schema))
     place = F.struct(F.xxhash64(*keys).alias(_KEY_HASH), *order)
@@ -162,7 +167,7 @@ def _salt_counts(keys: Sequence[str], hot: dict[int, int]) -> Column:
     """The number of salts of a row's key: in proportion to its share, so their total is bounded too."""
     tiers = defaultdict(list)
     for key_hash, count in hot.items():
-        tiers[1 << (count // 4).bit_length()].append(key_hash)
+        tiers[1 << (count // _SAMPLE_ROWS_PER_SPLIT).bit_length()].append(key_hash)
     return F.coalesce(*[F.when(_has_hash(keys, tier), salts) for salts, tier in tiers.items()], F.lit(1))
 
 
