@@ -5,6 +5,7 @@ MapReduce and Beyond", 2014). The number of steps grows with the logarithm of th
 number of edges never grows, and no task needs to hold a whole component.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.operators.skew import lookup
-from pricewatch.runtime.scratch import materialize
+from pricewatch.runtime.scratch import rolling
 
 
 def link_by_key(members: DataFrame, node: str, *key: str) -> DataFrame:
@@ -23,17 +24,32 @@ def link_by_key(members: DataFrame, node: str, *key: str) -> DataFrame:
     return lookup(members, shared, key, row_id=node).select(node, "hub")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = 1 << 19) -> DataFrame:
     """From a DataFrame of node pairs, each ``node`` with its ``root``, the lowest node it is connected to.
 
-    Roots themselves, and nodes without an edge, have no row.
+    Roots themselves, and nodes without an edge, have no row. Between steps, tasks flatten the chains
+    within blocks of ``edges_per_block``, which saves most steps and bounds a task's memory.
     """
-    ends = [F.col(name).cast("long") for name in edges.columns]
+    ends, step = [F.col(name).cast("long") for name in edges.columns], rolling()
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    forest = _contracted(downward.where(F.col("node") > F.col("root")))
-    while not _is_settled(forest):
-        forest = _contracted(_small_star(materialize(_large_star(forest))))
-    return forest
+    forest = step(downward.where(F.col("node") > F.col("root")))
+    while True:
+        blocks = max(1, math.ceil(forest.count() / edges_per_block))
+        forest = step(_flattened(forest.coalesce(blocks), edges_per_block))
+        if blocks == 1 or _is_settled(forest):
+            return forest
+        forest = step(_small_star(step(_large_star(forest))).distinct())
+
+
+def as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a block of edges in memory: its distinct nodes, and the lowest node that each is connected to."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
+    while (parent[ends[0]] != parent[ends[1]]).any():
+        np.minimum.at(parent, parent[ends].max(axis=0), parent[ends].min(axis=0))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    return nodes, nodes[parent]
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
@@ -63,18 +79,19 @@ def _is_settled(edges: DataFrame) -> bool:
     return degrees.where((F.col("points") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    """The distinct edges, with the chains inside each Arrow batch flattened to save steps across tasks."""
-    return materialize(edges.distinct().mapInArrow(_flatten_chains, "node long, root long"))
+def _flattened(edges: DataFrame, edges_per_block: int) -> DataFrame:
+    def stars_of(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+        nodes, roots = as_stars(*(end.to_numpy() for end in pa.Table.from_batches(block).columns))
+        return pa.record_batch([nodes[nodes != roots], roots[nodes != roots]], names=["node", "root"])
 
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= edges_per_block:
+                yield stars_of(block)
+                block = []
+        if block:
+            yield stars_of(block)
 
-def _flatten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes, ends = np.unique(np.concatenate([batch["node"], batch["root"]]), return_inverse=True)
-        ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
-        while (parent[ends[0]] != parent[ends[1]]).any():
-            np.minimum.at(parent, parent[ends].max(axis=0), parent[ends].min(axis=0))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-        is_child = nodes[parent] != nodes
-        yield pa.record_batch([nodes[is_child], nodes[parent][is_child]], names=["node", "root"])
+    return edges.mapInArrow(flatten, "node long, root long")

@@ -6,7 +6,7 @@ executor, and gives later steps their true size and only the columns they ask fo
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -41,24 +41,48 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The files last until the enclosing ``scratch_scope`` ends or, outside any, until the application does.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    scope = _scope.get()
-    if scope is None:
-        folder.remove_at_exit()
-    else:
-        scope.append(folder)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return _write(rows, _step_folder(rows.sparkSession, _scope.get()))
+
+
+def rolling(kept: int = 1) -> Callable[[DataFrame], DataFrame]:
+    """A form of ``materialize`` for the steps of a loop. Only its last ``kept`` results stay on storage."""
+    scope, folders = _scope.get(), []
+
+    def step(rows: DataFrame) -> DataFrame:
+        folders.append(_step_folder(rows.sparkSession, scope))
+        stored = _write(rows, folders[-1])
+        if len(folders) > kept:
+            folders.pop(0).remove()
+        return stored
+
+    return step
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove on exit what ``materialize`` wrote inside, so that long-running jobs don't pile it up."""
-    folders: list[OwnFolder] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove on exit what ``materialize`` wrote inside, so that long-running jobs don't pile it up.
+
+    Gives a form of ``materialize`` for the results that must outlast the scope.
+    """
+    outer, folders = _scope.get(), []
     token = _scope.set(folders)
     try:
-        yield
+        yield lambda rows: _write(rows, _step_folder(rows.sparkSession, outer))
     finally:
         _scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _step_folder(spark: SparkSession, scope: list[OwnFolder] | None) -> OwnFolder:
+    folder = new_folder(spark, "step")
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    return folder
+
+
+def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -87,7 +87,8 @@ def test_components_follow_long_chains_across_tasks(spark):
     edges += [(nodes[502], node) for node in nodes[502:]] + edges[:20]
     expected = [(node, min(group)) for group in [*groups, nodes[502:]] for node in group if node != min(group)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_same_rows(connected_components(frame(spark, "a long, b long", edges)), expected)
+        for edges_per_block in (50, len(edges)):
+            assert_same_rows(connected_components(frame(spark, "a long, b long", edges), edges_per_block), expected)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(2, 3), Fraction(4, 5), Fraction(1)])
