@@ -12,6 +12,9 @@ CURRENCY = "R$"
 # An amount inside free text. It is not anchored, so '2075,30', which lacks its dot, reads as '075,30'.
 AMOUNT = r"\d{1,3}(?:\.\d{3})*,\d{2}"
 
+# The same as a group, for scanning whole pages: it steps over a long run of thousands instead of retrying in each.
+AMOUNT_SCAN = rf"({AMOUNT})|\d{{1,3}}(?:\.\d{{3}})*(?=\.\d{{3}})"
+
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _EXPONENT = r"(?:[eE][+-]?\d{1,3})?"
 

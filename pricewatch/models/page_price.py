@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 CUE_BUCKETS = 1 << 18
 
+# The wording of an amount is its element's text within this many characters on either side.
+WORDING_MARGIN = 80
+
 
 def page_labels(checks: DataFrame) -> DataFrame:
     """Each checked fetch's ``label``: its price where all who read one agree, else null."""
@@ -29,12 +32,14 @@ def page_labels(checks: DataFrame) -> DataFrame:
 
 def describe_pages(fetches: DataFrame) -> DataFrame:
     """Per fetch, its ``options``: each distinct candidate ``value``, lowest first, with its ``cues``."""
-    ranked, amounts = F.col("ranked"), F.col("amounts")
+    ranked, starts = F.col("ranked"), F.col("starts")
 
-    def option(value: Column, place: Column) -> Column:
-        own = F.filter(ranked, lambda candidate: candidate["value"] == value)
+    # Candidates are sorted, so those of one value are a run that begins at one of the starts.
+    def option(start: Column, place: Column) -> Column:
+        value, end = ranked[start]["value"], F.coalesce(F.get(starts, place + 1), F.size(ranked))
+        own = F.transform(F.sequence(start, end - 1), lambda at: ranked[at])
         reasons = F.array_distinct(own["reason"])
-        share_of_next = F.try_divide(value.cast("double"), F.get(amounts, place + 1).cast("double"))
+        share_of_next = F.try_divide(value.cast("double"), F.get(ranked, end)["value"].cast("double"))
         step_up = F.coalesce(F.floor(F.log2(share_of_next)).cast("string"), F.lit("none"))
         cues = F.concat(
             F.array(_cue("found by", F.col("site"), reasons), _cue("below the next", step_up, F.size(reasons) > 1)),
@@ -42,10 +47,13 @@ def describe_pages(fetches: DataFrame) -> DataFrame:
         )
         return F.struct(value.alias("value"), cues.alias("cues"))
 
-    pages = with_candidates(fetches.where(F.col("html").isNotNull())).withColumns(
-        {"site": url_site(F.col("url")), "amounts": F.array_distinct(ranked["value"])}
+    def start_of_run(candidate: Column, at: Column) -> Column:
+        return F.when(~candidate["value"].eqNullSafe(F.get(ranked, at - 1)["value"]), at)
+
+    pages = with_candidates(fetches.where(F.col("html").isNotNull()), margin=WORDING_MARGIN).withColumns(
+        {"site": url_site(F.col("url")), "starts": F.array_compact(F.transform(ranked, start_of_run))}
     )
-    return pages.select("fetch_id", "fetched_at", F.transform(amounts, option).alias("options"))
+    return pages.select("fetch_id", "fetched_at", F.transform(starts, option).alias("options"))
 
 
 def train(labelled: DataFrame) -> DataFrame:

@@ -113,14 +113,19 @@ class Page(HTMLParser):
 
     def rating(self) -> tuple[str, int | None]:
         ratings = [member for member in self.members("aggregateRating") if isinstance(member, dict)]
-        value = next((rating["ratingValue"] for rating in ratings if rating.get("ratingValue")), "")
+        value = next((rating["ratingValue"] for rating in ratings if is_set(rating.get("ratingValue"))), "")
         text = tidy(value) if isinstance(value, str) else str(value).removesuffix(".0")
         score = re.fullmatch(r"(\d+[.,]\d+)", text) or re.search(r"(\d+[.,]\d+)\s*(?:/|de)?\s*5", text)
-        counts = [whole_count(rating.get("reviewCount") or rating.get("ratingCount")) for rating in ratings]
+        members = [("reviewCount" if is_set(rating.get("reviewCount")) else "ratingCount") for rating in ratings]
+        counts = [whole_count(rating.get(member)) for rating, member in zip(ratings, members)]
         label = f"{score[1].replace('.', ',')} de 5" if score else text
         return label, next((count for count in counts if count is not None), None)
 
 
+def is_set(member) -> bool:
+    return member not in (None, False, 0, "")
+
+
 def value_of(text: str) -> Decimal:
     return Decimal(re.sub(r"\D", "", AMOUNT.search(text)[0])) / 100
 

@@ -6,11 +6,15 @@ from decimal import Decimal
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricewatch import schemas
 from pricewatch.errors import ConfigurationError
+from pricewatch.functions import markup
+from pricewatch.models.page_price import describe_pages
 from pricewatch.operators import pages
 from pricewatch.queries import collection, streams
+from pricewatch.runtime.session import settings
 from pricewatch.vocabulary import Store
 from tests.brute_force import Page, value_of
 from tests.support import assert_same_rows, frame, page, physical_plan, stored_rows
@@ -168,6 +172,46 @@ def test_a_price_at_the_end_of_a_huge_deep_page_is_found(spark):
     assert pages.best_page_price(fetches_of(spark, html)).first()[2::2] == (Decimal("1.00"), 2)
 
 
+def test_an_endless_entity_costs_a_page_nothing(spark):
+    # Made-up, deliberately broken markup.
+    html = f'<p class="price" title="&#{"9" * 5000};">&#{"9" * 5000}; R$ &#{"0" * 5000}55;,50</p>'
+    found = pages.dom_price_candidates(fetches_of(spark, html)).select("element_text", "value")
+    assert_same_rows(found, [("\N{REPLACEMENT CHARACTER} R$ 7,50", Decimal("7.50"))])
+
+
+def test_unclosed_price_elements_carry_no_more_text_than_closed_ones(spark):
+    # Made-up, deliberately broken markup.
+    items = "".join(f'<li class="price">R$ {number // 100},{number % 100:02d}' for number in range(8000, 0, -1))
+    fetches = fetches_of(spark, items + " 1" + ".111" * 40_000)
+    assert pages.best_page_price(fetches).select("preco", "candidates").first() == ("R$ 0,01", 8000)
+    assert pages.with_candidates(fetches).select(F.length(F.array_join("ranked.text", ""))).first()[0] <= 5 * 8000
+    assert describe_pages(fetches).select(F.size("options")).first()[0] == 8000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1"])
+def test_a_page_that_cannot_be_read_keeps_its_row_and_unwatched_ones_are_skipped(spark, monkeypatch, broadcast_limit):
+    def fail(text: str) -> str:
+        raise (MemoryError if "unwatched" in text else RuntimeError)("made-up fault")
+
+    monkeypatch.setattr(markup, "_unescape", fail)
+    watched = fetches_of(spark, page({"offers": {"price": 5}}, body='<p class="price">4,00'), url="http://a.example")
+    unwatched = fetches_of(spark, '<p id="unwatched">', url="http://b.example")
+    links = frame(spark, "produto string, url string, fonte_coluna string", [("TV", "http://a.example", "link")])
+    shown = ("preco_num", "status", "erro")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert pages.extract_offers(watched).select(*shown).collect() == [(5, "erro", "RuntimeError: made-up fault")]
+        assert pages.build_snapshot(links, watched.union(unwatched)).select(*shown).collect() == [(5, "ok", "")]
+
+
+def test_structured_data_at_its_edges(spark):
+    rating = {"aggregateRating": {"ratingValue": [], "reviewCount": {}, "ratingCount": 3}}
+    fetches = fetches_of(spark, page("1e400", '"Infinity"', '1,"end of script"]', rating))
+    values = pages.jsonld_objects(fetches).orderBy("position").collect()
+    expected = [("number", float("inf")), ("string", "Infinity"), ("object", rating)]
+    assert [(row.kind, json.loads(row.json_text)) for row in values] == expected
+    assert pages.page_ratings(fetches).first()[1:] == ("[]", None)
+
+
 def test_another_store_brings_its_own_selectors(spark):
     fetches = fetches_of(spark, '<main id="buy"><em>5,00</em></main><em>1,00</em>', url="https://feira.example")
     store = Store("Feira", "feira", ("feira",), ('main[id="buy"] em',))
