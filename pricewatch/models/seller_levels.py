@@ -7,14 +7,16 @@ built: conjugate gradients only apply it to a vector, which takes two joins and
 vectors are tables too, so neither products nor sellers have to fit on one machine.
 """
 
-from pyspark.sql import Column, DataFrame
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricewatch.errors import PricewatchError
 from pricewatch.operators.medians import median_prices
-from pricewatch.operators.skew import prepare_lookup
+from pricewatch.operators.skew import repeated_lookup
 from pricewatch.operators.star import priced
-from pricewatch.runtime.scratch import materialize
+from pricewatch.runtime.scratch import materialize, rolling, scratch_scope
 
 _MAX_STEPS = 1000
 
@@ -26,19 +28,27 @@ def seller_price_levels(listings: DataFrame, tolerance: float = 1e-8) -> DataFra
     would move by more than ``tolerance`` if it alone were fitted again.
     """
     medians = median_prices(priced(listings), "fk_product", "fk_seller")
-    system = _System(materialize(medians.select("fk_product", "fk_seller", F.log("median_price").alias("y"))))
+    with scratch_scope() as keep, ExitStack() as joins:
+        pairs = materialize(medians.select("fk_product", "fk_seller", F.log("median_price").alias("y")))
+        sellers = _solve(_System(pairs, joins), tolerance)
+        return keep(sellers.select("fk_seller", "products", F.exp("level").alias("price_level")))
+
+
+def _solve(system: "_System", tolerance: float) -> DataFrame:
+    """The system's sellers with their ``level``, which is ``b``."""
     sellers = system.sellers.withColumns(dict.fromkeys(["level", "direction", "direction_image"], F.lit(0.0)))
     residual, image = F.col("residual"), F.col("image")
     scaled = residual / F.col("diagonal")
 
     # Conjugate gradients as arranged by Chronopoulos and Gear (1989), with one table written per step.
-    step, previous_norm = 1.0, float("inf")
+    step, previous_norm, store = 1.0, float("inf"), rolling()
+    sums = {"norm": F.sum(residual * scaled), "curvature": F.sum(image * scaled), "move": F.max(F.abs(scaled))}
     for _ in range(_MAX_STEPS):
-        sellers = materialize(system.with_image(sellers, scaled))
-        sums = sellers.agg(F.sum(residual * scaled), F.sum(image * scaled), F.max(F.abs(scaled)))
-        norm, curvature, largest_move = sums.first()
+        seen, named = Observation(), [total.alias(name) for name, total in sums.items()]
+        sellers = store(system.with_image(sellers, scaled).observe(seen, *named))
+        norm, curvature, largest_move = map(seen.get.get, sums)
         if largest_move is None or largest_move <= tolerance:
-            return sellers.select("fk_seller", "products", F.exp("level").alias("price_level"))
+            return sellers
         momentum = norm / previous_norm
         step, previous_norm = norm / (curvature - momentum * norm / step), norm
         direction = scaled + momentum * F.col("direction")
@@ -57,9 +67,9 @@ def seller_price_levels(listings: DataFrame, tolerance: float = 1e-8) -> DataFra
 class _System:
     """The linear system for ``b``. ``sellers`` holds its ``diagonal`` and, as ``residual``, its right-hand side."""
 
-    def __init__(self, pairs: DataFrame) -> None:
+    def __init__(self, pairs: DataFrame, joins: ExitStack) -> None:
         products = materialize(pairs.groupBy("fk_product").agg(F.avg("y").alias("mean"), F.count("*").alias("sellers")))
-        self._by_product = prepare_lookup(pairs, products, ["fk_product"], row_id="fk_seller")
+        self._by_product = joins.enter_context(repeated_lookup(pairs, products, ["fk_product"], row_id="fk_seller"))
         self.sellers = materialize(
             self._by_product(products)
             .groupBy("fk_seller")
@@ -69,7 +79,7 @@ class _System:
                 F.sum(F.col("y") - F.col("mean")).alias("residual"),
             )
         )
-        self._by_seller = prepare_lookup(pairs, self.sellers, ["fk_seller"], row_id="fk_product")
+        self._by_seller = joins.enter_context(repeated_lookup(pairs, self.sellers, ["fk_seller"], row_id="fk_product"))
 
     def with_image(self, sellers: DataFrame, vector: Column) -> DataFrame:
         """Set ``image`` to the system's matrix times ``vector``."""

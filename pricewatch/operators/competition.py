@@ -9,7 +9,7 @@ from pricewatch import schemas
 from pricewatch.functions.money import hundredths
 from pricewatch.functions.stores import canonical_store
 from pricewatch.functions.times import delivery_days, seconds_between
-from pricewatch.operators.skew import keep_known, lookup, with_earlier_max
+from pricewatch.operators.skew import lookup, with_earlier_max
 from pricewatch.operators.star import dated, priced, total_price
 from pricewatch.runtime.scratch import materialize
 from pricewatch.vocabulary import KABUM, MAGALU, TRACKED_STORES, Store
@@ -18,24 +18,24 @@ from pricewatch.vocabulary import KABUM, MAGALU, TRACKED_STORES, Store
 def store_price_gap(listings: DataFrame, first: Store = MAGALU, second: Store = KABUM) -> DataFrame:
     """Two stores' mean prices, their ratio and the cheaper store, per product and day on which both had one."""
 
-    def cents_in(store: Store) -> Column:
-        return F.when(F.col("fornecedor") == store.name, hundredths(F.col("price")))
+    def price_in(store: Store) -> Column:
+        return F.when(F.col("fornecedor") == store.name, F.col("price"))
 
     days = priced(dated(listings)).groupBy("id_product", "date")
     both = days.agg(
-        F.sum(cents_in(first)).alias("first_cents"),
-        F.count(cents_in(first)).alias("first_count"),
-        F.sum(cents_in(second)).alias("second_cents"),
-        F.count(cents_in(second)).alias("second_count"),
+        F.sum(price_in(first)).alias("first_sum"),
+        F.count(price_in(first)).alias("first_count"),
+        F.sum(price_in(second)).alias("second_sum"),
+        F.count(price_in(second)).alias("second_count"),
     ).dropna()
-    # The two means over a common denominator, so that equal means tie exactly.
-    left, right = F.col("first_cents") * F.col("second_count"), F.col("second_cents") * F.col("first_count")
+    # The two means over a common denominator, in decimals, so that they compare exactly at any price.
+    left, right = F.col("first_sum") * F.col("second_count"), F.col("second_sum") * F.col("first_count")
     return both.select(
         "id_product",
         "date",
-        (F.col("first_cents") / (100 * F.col("first_count"))).alias(f"{first.site}_price"),
-        (F.col("second_cents") / (100 * F.col("second_count"))).alias(f"{second.site}_price"),
-        (left / right).alias("ratio"),
+        (hundredths(F.col("first_sum")) / (100 * F.col("first_count"))).alias(f"{first.site}_price"),
+        (hundredths(F.col("second_sum")) / (100 * F.col("second_count"))).alias(f"{second.site}_price"),
+        (hundredths(left) / hundredths(right)).alias("ratio"),
         F.when(left < right, first.name).when(left > right, second.name).otherwise("tie").alias("cheaper"),
     )
 
@@ -79,9 +79,9 @@ def best_offer_wins(listings: DataFrame, sellers: DataFrame) -> DataFrame:
     offers = priced(dated(listings)).withColumnRenamed("fk_seller", "id_seller")
     contest, bid, seller = ["fk_product", "date"], F.col("bid"), F.col("id_seller")
     bids = materialize(
-        keep_known(offers, sellers, "id_seller", row_id="id_list")
-        .groupBy(*contest, seller)
+        offers.groupBy(*contest, seller)
         .agg(F.max_by(hundredths(total_price()), F.struct("created_at", "id_list")).alias("bid"))
+        .join(sellers, "id_seller", "left_semi")
     )
     # The lowest bid is shared exactly if breaking ties by rising and by falling id gives different sellers.
     first, last = (F.min_by(seller, F.struct(bid, tie_break)) for tie_break in (seller, F.bitwise_not(seller)))

@@ -9,7 +9,7 @@ from pricewatch.functions.text import word_set
 from pricewatch.functions.titles import product_code
 from pricewatch.operators.components import connected_components, link_by_key
 from pricewatch.operators.similarity import similar_sets
-from pricewatch.operators.skew import keep_known, lookup
+from pricewatch.operators.skew import lookup
 from pricewatch.runtime.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def product_identity_groups(listings: DataFrame, products: DataFrame) -> DataFra
     ``group_id`` is the group's lowest product id.
     """
     links = listings.where(F.col("url") != "").select("url", F.col("fk_product").alias("id_product")).distinct()
-    links = materialize(keep_known(links, products, "id_product", row_id="url"))
+    links = materialize(links.join(products, "id_product", "left_semi"))
     edges = link_by_key(links, "id_product", "url").unionByName(link_by_key(products, "id_product", "code"))
     roots = connected_components(edges).toDF("id_product", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

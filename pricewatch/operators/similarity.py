@@ -35,9 +35,9 @@ def similar_sets(
         raise ValueError("The similarity threshold must be above 0 and at most 1")
     ordered = materialize(_rarest_first(sets).withColumn("block", F.xxhash64(block(F.col("words")))))
     candidates = _candidate_pairs(spread(ordered), threshold)
-    for side, other in (("a", "b"), ("b", "a")):
+    for side in "ab":
         words = ordered.select(F.col("id").alias(f"id_{side}"), F.col("words").alias(f"words_{side}"))
-        candidates = lookup(candidates, words, [f"id_{side}"], row_id=f"id_{other}")
+        candidates = candidates.join(words, f"id_{side}")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
     is_similar = shared * threshold.denominator >= either * threshold.numerator
@@ -77,8 +77,7 @@ def _candidate_pairs(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     )
     is_smaller = F.struct("partner_size", "partner") < F.struct("size", "id")
     is_close = F.col("partner_size") * threshold.denominator >= F.col("size") * threshold.numerator
-    # Written first, because size estimates take no account of exploded rows.
-    met = lookup(as_larger, materialize(as_smaller), ["signature"], row_id="id").where(is_smaller & is_close)
+    met = lookup(as_larger, as_smaller, ["signature"], row_id="id").where(is_smaller & is_close)
     return met.select(F.least("id", "partner").alias("id_a"), F.greatest("id", "partner").alias("id_b")).distinct()
 
 

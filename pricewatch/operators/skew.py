@@ -8,14 +8,15 @@ never what the result is, and rows are spread by their values, so a task that is
 import json
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch.runtime.session import shuffle_partitions
-from pricewatch.runtime.sizes import fits_broadcast, measured
+from pricewatch.runtime.sizes import fits_broadcast, measured, scanned_bytes, seems_small
 
 HOT = "_hot"
 SLICE = "_slice"
@@ -27,6 +28,7 @@ _SALT = "_salt"
 _PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_PIECE = 24
 _MAX_SAMPLE_ROWS = 200_000
+_TASKS_PER_LOT = 64
 
 # Salts and slices reach their tasks by hash, so they must be much smaller than a task for loads to even out.
 _SAMPLE_ROWS_PER_SPLIT = 4
@@ -49,44 +51,29 @@ def lookup(
     give a DataFrame with the same hot keys that is cheaper to sample than ``rows``; a stream needs one.
     """
     table = measured(table)
-    return prepare_lookup(rows, table, keys, how, row_id=row_id, like=like)(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted, copy_to_salts = _salted(rows, keys, row_id, like)
+    return salted.join(copy_to_salts(table), [*keys, _SALT], how).drop(_SALT)
 
 
-def prepare_lookup(
-    rows: DataFrame,
-    example: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    row_id: str,
-    like: DataFrame | None = None,
-) -> Callable[[DataFrame], DataFrame]:
-    """``lookup`` as a function of any table no larger than ``example``, so that a loop decides only once."""
-    if fits_broadcast(example):
-        return lambda table: rows.join(F.broadcast(table), list(keys), how)
-    sample = _sample(rows if like is None else like, keys, [row_id]).collect()
-    salts = _salt_counts(keys, _hot_hashes(sample, _pieces(rows)))
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(row_id), salts))
-    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return lambda table: salted.join(table.withColumn(_SALT, each_salt), [*keys, _SALT], how).drop(_SALT)
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, example: DataFrame, keys: Sequence[str], *, row_id: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` as a function of any table no larger than the stored ``example``, for loops.
 
-
-def keep_known(
-    rows: DataFrame, table: DataFrame, key: str, *, row_id: str, like: DataFrame | None = None
-) -> DataFrame:
-    """The rows whose ``key`` is in ``table``; the other arguments are as for ``lookup``.
-
-    Where the table is too large to broadcast, the keys that it lacks usually are not. Filtering by those
-    spares the rows a shuffle. Unless ``rows`` is a stream, ``like`` must therefore hold all of its keys.
+    If such a table is too large to broadcast, ``rows`` are shuffled once and cached, and only the tables move.
     """
-    known = table.select(key)
-    if rows.isStreaming:
-        return lookup(rows, known, [key], "left_semi", row_id=row_id, like=like)
-    known = measured(known)
-    if fits_broadcast(known):
-        return rows.join(F.broadcast(known), key, "left_semi")
-    unknown = (rows if like is None else like).select(key).distinct().join(known, key, "left_anti")
-    return lookup(rows.where(F.col(key).isNotNull()), unknown, [key], "left_anti", row_id=row_id, like=like)
+    if fits_broadcast(example):
+        yield lambda table: rows.join(F.broadcast(table), list(keys))
+        return
+    (salted, copy_to_salts), on = _salted(rows, keys, row_id), [*keys, _SALT]
+    placed = salted.repartition(shuffle_partitions(rows.sparkSession), *on).sortWithinPartitions(*on).persist()
+    try:
+        yield lambda table: placed.join(copy_to_salts(table), on).drop(_SALT)
+    finally:
+        placed.unpersist()
 
 
 def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -140,18 +127,40 @@ def with_earlier_max(
     )
 
 
+def _salted(
+    rows: DataFrame, keys: Sequence[str], row_id: str, like: DataFrame | None = None
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The rows with a salt each, and a function that copies a table's rows to every salt of their key."""
+    sample = _sample(rows if like is None else like, keys, [row_id]).select(_KEY_HASH).collect()
+    salts = _salt_counts(keys, _hot_hashes(sample, _pieces(rows)))
+
+    def copy_to_salts(table: DataFrame) -> DataFrame:
+        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        # Left alone, Spark would broadcast a table that only its compressed files make look small.
+        return copies.hint("merge") if seems_small(table) else copies
+
+    return rows.withColumn(_SALT, F.pmod(F.hash(row_id), salts)), copy_to_salts
+
+
 def _pieces(rows: DataFrame) -> int:
     wanted = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     return min(wanted, _MAX_SAMPLE_ROWS // _SAMPLE_ROWS_PER_PIECE)
 
 
 def _sample(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """A uniform sample of bounded size, in one pass: rows fall into lots by hash, and each lot gives one."""
-    draw = F.xxhash64(*keys, *identity)
+    """A sample of bounded size, in one pass: rows fall into lots by hash, and each lot gives one.
+
+    The more tasks a scan has, the fewer lots each of them draws for, so the shuffle stays bounded as well.
+    """
+    lots, draw = _pieces(rows) * _SAMPLE_ROWS_PER_PIECE, F.xxhash64(*keys, *identity)
+    tasks = 1 + scanned_bytes(rows) // rows.sparkSession._jconf.filesMaxPartitionBytes()
+    lots_per_task = min(lots, math.ceil(lots * _TASKS_PER_LOT / tasks))
+    lot = (F.spark_partition_id().cast("long") * lots_per_task + F.pmod(draw, F.lit(lots_per_task))) % lots
     columns = {_KEY_HASH: F.xxhash64(*keys), **{name: F.col(name) for name in identity}}
     return (
-        rows.coalesce(shuffle_partitions(rows.sparkSession))
-        .groupBy(F.pmod(draw, F.lit(_pieces(rows) * _SAMPLE_ROWS_PER_PIECE)).alias("_lot"))
+        rows.select(*dict.fromkeys([*keys, *identity]))
+        .withColumn("_lot", lot)
+        .groupBy("_lot")
         .agg(*[F.min_by(column, draw).alias(name) for name, column in columns.items()])
         .drop("_lot")
     )

@@ -1,4 +1,8 @@
-"""Joining listings to their dimensions, and choosing the stores and products that a report covers."""
+"""Joining listings to their dimensions, and choosing the stores and products that a report covers.
+
+These joins are lazy and scan the listings once, so a caller's filters reach that scan. Spark broadcasts a dimension
+whose size allows it, and otherwise adaptive execution splits the partitions of hot keys.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,7 +13,9 @@ from pyspark.sql import functions as F
 from pricewatch import schemas
 from pricewatch.functions.ratings import valid_rating
 from pricewatch.functions.stores import tracked_store
-from pricewatch.operators.skew import keep_known, lookup
+from pricewatch.operators.skew import lookup
+from pricewatch.operators.tallies import tally
+from pricewatch.runtime.sizes import measured, seems_small
 from pricewatch.schemas import Star
 from pricewatch.vocabulary import TRACKED_STORES, Store
 
@@ -82,24 +88,40 @@ def describe_listings(star: Star, keep: Sequence[str] = ()) -> DataFrame:
 def report_view(star: Star, stores: Sequence[Store] = TRACKED_STORES) -> DataFrame:
     """The joined listings of the tracked stores, with valid ratings, ``date`` and ``total_price``."""
     joined = mask_invalid_ratings(_join_dimensions(filter_stores(star, stores)))
-    return joined.select(*_JOINED, "date", total_price().try_cast(schemas.MONEY).alias("total_price"))
+    return joined.select(*_JOINED, "date", total_price().alias("total_price"))
 
 
-def tracked_listings(
-    star: Star, stores: Sequence[Store] = TRACKED_STORES, stream: DataFrame | None = None
-) -> DataFrame:
+def tracked_listings(star: Star, stores: Sequence[Store] = TRACKED_STORES) -> DataFrame:
     """The rows of ``report_view`` without the seller's and product's texts.
 
-    Reports aggregate these narrow rows and fetch texts afterwards, for the few rows that remain. Given a
-    ``stream`` of listings, the rows come from there, and the stored ones only show which keys are hot.
+    Reports aggregate these narrow rows and fetch texts afterwards, for the few rows that remain.
+    """
+    products, sellers = _known_ids(star)
+    return _in_stores(star, stores).join(products, "id_product", "left_semi").join(sellers, "id_seller", "left_semi")
+
+
+def tracked_by(star: Star, *keys: str, stores: Sequence[Store] = TRACKED_STORES) -> DataFrame:
+    """Rows that give the same tallies by ``keys``, or by some of them, as ``tracked_listings``.
+
+    Where a dimension is too large to broadcast, they are tallied by the foreign keys first. Only sums are then
+    shuffled, in which a hot product weighs no more than any other.
     """
-    stored = star.listings.withColumnsRenamed(_IDS)
-    listings = stored if stream is None else stream.withColumnsRenamed(_IDS)
-    names = filter_stores(star, stores).stores.select("id_fornecedor", F.col("name").alias("fornecedor"))
-    listings = lookup(listings, names, ["id_fornecedor"], row_id="id_list", like=stored)
-    listings = keep_known(listings, star.products, "id_product", row_id="id_list", like=stored)
-    listings = keep_known(listings, star.sellers, "id_seller", row_id="id_list", like=stored)
-    return mask_invalid_ratings(listings)
+    (products, sellers), rows = _known_ids(star), _in_stores(star, stores)
+    if not (seems_small(products) and seems_small(sellers)):
+        rows = tally(rows, *dict.fromkeys([*keys, "id_product", "id_seller"]))
+    rows = rows.join(products, "id_product", "left_semi")
+    if not seems_small(sellers) and "id_product" not in keys:
+        rows = tally(rows, *dict.fromkeys([*keys, "id_seller"]))
+    return rows.join(sellers, "id_seller", "left_semi")
+
+
+def tracked_stream(stream: DataFrame, star: Star, stores: Sequence[Store] = TRACKED_STORES) -> DataFrame:
+    """``tracked_listings`` of a stream. That has no adaptive execution, so the stored ones show which keys are hot."""
+    stored, rows = (listings.withColumnsRenamed(_IDS) for listings in (star.listings, stream))
+    rows = lookup(rows, _store_names(star, stores), ["id_fornecedor"], row_id="id_list", like=stored)
+    for ids in _known_ids(star):
+        rows = lookup(rows, ids, ids.columns, "left_semi", row_id="id_list", like=stored)
+    return mask_invalid_ratings(rows)
 
 
 def mask_invalid_ratings(listings: DataFrame) -> DataFrame:
@@ -123,14 +145,27 @@ def priced(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("price") > 0)
 
 
+def _store_names(star: Star, stores: Sequence[Store]) -> DataFrame:
+    return measured(filter_stores(star, stores).stores.select("id_fornecedor", F.col("name").alias("fornecedor")))
+
+
+def _known_ids(star: Star) -> tuple[DataFrame, DataFrame]:
+    return measured(star.products.select("id_product")), measured(star.sellers.select("id_seller"))
+
+
+def _in_stores(star: Star, stores: Sequence[Store]) -> DataFrame:
+    named = star.listings.withColumnsRenamed(_IDS).join(_store_names(star, stores), "id_fornecedor")
+    return mask_invalid_ratings(named)
+
+
 def _join_dimensions(star: Star) -> DataFrame:
-    facts = star.listings.withColumnsRenamed(_IDS)
+    # Products come last, so that no shuffle carries their long texts along with the listings.
     dimensions = {
         "id_fornecedor": star.stores.withColumnsRenamed({"name": "fornecedor", "code": "store_code"}),
-        "id_product": star.products.withColumnRenamed("code", "product_code"),
         "id_seller": star.sellers.select("id_seller", F.col("name").alias("seller")),
+        "id_product": star.products.withColumnRenamed("code", "product_code"),
     }
-    joined = facts
+    joined = star.listings.withColumnsRenamed(_IDS)
     for key, dimension in dimensions.items():
-        joined = lookup(joined, dimension, [key], row_id="id_list", like=facts)
+        joined = joined.join(measured(dimension), key)
     return joined

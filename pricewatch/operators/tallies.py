@@ -5,11 +5,15 @@ alike on listings, on a rollup that several reports share, and on totals that a
 Spark computes only the measures that a query goes on to use.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
 from pricewatch.functions.money import hundredths
+from pricewatch.runtime.scratch import materialize
+
+# The grain from which nearly all of both reports follows.
+DAILY = ("id_product", "fornecedor", "date")
 
 MEASURES = schemas.schema(
     listings=schemas.ID,
@@ -56,6 +60,8 @@ def mean_total_price() -> Column:
     return cents / (F.col("listings") * 100)
 
 
-def count_listings(tallied: DataFrame) -> int:
-    """The number of listings behind a tally."""
-    return tallied.agg(F.coalesce(F.sum("listings"), F.lit(0))).first()[0]
+def stored_tally(rows: DataFrame, *keys: str) -> tuple[DataFrame, int]:
+    """A tally that is written for several uses, and the number of listings behind it, counted on the way."""
+    seen = Observation()
+    stored = materialize(tally(rows, *keys).observe(seen, F.sum("listings").alias("listings")))
+    return stored, seen.get["listings"] or 0

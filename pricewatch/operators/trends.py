@@ -12,6 +12,8 @@ from pricewatch.operators.skew import lookup
 from pricewatch.operators.star import dated, product_attributes
 from pricewatch.operators.tallies import mean_price, mean_rating, mean_total_price, measures, tally
 
+POINT = ("fornecedor", "avaliacao", "price")
+
 
 def daily_price_trend(listings: DataFrame, *by: str) -> DataFrame:
     """The mean ``price`` per day and store, or per day and the columns ``by``."""
@@ -47,7 +49,7 @@ def total_price_share(listings: DataFrame) -> DataFrame:
 
 def price_rating_points(listings: DataFrame) -> DataFrame:
     """The distinct points of price against rating in each store, with the number of ``listings`` at each."""
-    return _rated(listings).groupBy("fornecedor", "avaliacao", "price").agg(F.count("*").alias("listings"))
+    return tally(_rated(listings), *POINT).select(*POINT, "listings")
 
 
 def price_rating_fit(listings: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.operators import timelines
-from pricewatch.operators.star import filter_products, tracked_listings
-from pricewatch.operators.tallies import count_listings, tally
+from pricewatch.operators.star import filter_products, tracked_by
+from pricewatch.operators.tallies import DAILY, stored_tally
 from pricewatch.runtime.scratch import materialize, scratch_scope
 from pricewatch.runtime.session import concurrently
 from pricewatch.schemas import Star, empty_frame
@@ -46,13 +46,9 @@ def run_product_report(
     """
     spark = star.listings.sparkSession
     with scratch_scope():
-        listings = tracked_listings(filter_products(star, code, like, search=("brand", "model")), stores)
-        daily = materialize(tally(listings, "id_product", "fornecedor", "date"))
-        used, catalog = concurrently(
-            spark,
-            lambda: count_listings(daily),
-            lambda: materialize(timelines.product_catalog(daily, star.products)),
-        )
+        chosen = filter_products(star, code, like, search=("brand", "model"))
+        daily, used = stored_tally(tracked_by(chosen, *DAILY, stores=stores), *DAILY)
+        catalog = materialize(timelines.product_catalog(daily, star.products))
         log.info("The product report uses %d listings", used)
 
         top = timelines.best_covered_products(catalog, 5, min_days).select("id_product", "position")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewatch.operators.star import tracked_listings
+from pricewatch.operators.star import tracked_by, tracked_listings
 from pricewatch.runtime.scratch import new_folder
 from pricewatch.schemas import Star
 from pricewatch.sources.folders import unpack_files
@@ -26,6 +26,17 @@ def read_tracked_and_products(spark: SparkSession, data_dir: str) -> tuple[DataF
     return tracked_listings(star), star.products
 
 
+def read_tracked_by(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """The listings of the tracked stores, in a form that is good only for tallies by ``keys``."""
+    return tracked_by(read_star(spark, data_dir), *keys)
+
+
+def read_by_product(spark: SparkSession, data_dir: str, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The same for tallies by product and ``keys``, and the product dimension."""
+    star = read_star(spark, data_dir)
+    return tracked_by(star, "id_product", *keys), star.products
+
+
 def output_folder(spark: SparkSession) -> str:
     """A new folder for a job's outputs."""
     return new_folder(spark, "output").path

@@ -128,7 +128,7 @@ SELECT * FROM (
             {canonical_store("fornecedor")} AS fornecedor,
             CASE WHEN avaliacao BETWEEN 0 AND 5 THEN avaliacao END AS avaliacao),
         CAST(created_at AS DATE) AS date,
-        CAST(coalesce(price, 0) + coalesce(frete_price, 0) AS DECIMAL(18, 2)) AS total_price
+        coalesce(price, 0)::DECIMAL(19, 2) + coalesce(frete_price, 0) AS total_price
     FROM ({joined_listings(prefix)}))
 WHERE fornecedor IN ('Magalu', 'KaBuM!')
 """

@@ -6,7 +6,7 @@ from pricewatch.operators import rankings, timelines, trends
 from pricewatch.operators import star as joins
 from pricewatch.plans.product_report import run_product_report
 from pricewatch.plans.store_report import run_store_report
-from pricewatch.queries.inputs import output_folder, read_star, read_tracked, read_tracked_and_products
+from pricewatch.queries.inputs import output_folder, read_by_product, read_star, read_tracked, read_tracked_by
 from pricewatch.sources.outputs import write_ranking
 
 
@@ -34,47 +34,47 @@ def filtered_store_report(
 
 def daily_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean price per tracked store and day."""
-    return trends.daily_price_trend(read_tracked(spark, data_dir))
+    return trends.daily_price_trend(read_tracked_by(spark, data_dir, "fornecedor", "date"))
 
 
 def daily_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-to-day percentage change of each tracked store's mean price."""
-    return trends.daily_pct_change(read_tracked(spark, data_dir))
+    return trends.daily_pct_change(read_tracked_by(spark, data_dir, "fornecedor", "date"))
 
 
 def store_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked stores by their mean price over all history, cheapest first."""
-    return trends.store_mean_price(read_tracked(spark, data_dir))
+    return trends.store_mean_price(read_tracked_by(spark, data_dir, "fornecedor"))
 
 
 def total_price_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked store's mean price with shipping, and its share of the sum of those means."""
-    return trends.total_price_share(read_tracked(spark, data_dir))
+    return trends.total_price_share(read_tracked_by(spark, data_dir, "fornecedor"))
 
 
 def price_rating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter of price against rating in each tracked store."""
-    return trends.price_rating_points(read_tracked(spark, data_dir))
+    return trends.price_rating_points(read_tracked_by(spark, data_dir, *trends.POINT))
 
 
 def price_rating_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One straight line of price against rating over the tracked stores."""
-    return trends.price_rating_fit(read_tracked(spark, data_dir))
+    return trends.price_rating_fit(read_tracked_by(spark, data_dir, *trends.POINT))
 
 
 def product_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product code was observed in each tracked store."""
-    return trends.product_frequency(*read_tracked_and_products(spark, data_dir))
+    return trends.product_frequency(*read_by_product(spark, data_dir, "fornecedor"))
 
 
 def most_listed_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked store's five most often observed products."""
-    return trends.most_listed_per_store(*read_tracked_and_products(spark, data_dir))
+    return trends.most_listed_per_store(*read_by_product(spark, data_dir, "fornecedor"))
 
 
 def frequent_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mean price of each tracked store's five most often observed products, by model."""
-    return trends.frequent_product_trend(*read_tracked_and_products(spark, data_dir))
+    return trends.frequent_product_trend(*read_by_product(spark, data_dir, "fornecedor", "date"))
 
 
 def latest_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +85,14 @@ def latest_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cheapest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written ranking of the five products with the lowest mean price on their last observed day."""
-    listings, products = read_tracked_and_products(spark, data_dir)
+    listings, products = read_by_product(spark, data_dir, "date")
     ranking = rankings.cheapest_products(rankings.latest_day_tally(listings), products)
     return write_ranking(ranking, output_folder(spark), "cheapest_products")
 
 
 def best_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written ranking of the five products with the highest mean rating on their last observed day."""
-    listings, products = read_tracked_and_products(spark, data_dir)
+    listings, products = read_by_product(spark, data_dir, "date")
     ranking = rankings.best_rated_products(rankings.latest_day_tally(listings), products)
     return write_ranking(ranking, output_folder(spark), "best_rated_products")
 
@@ -119,17 +119,17 @@ def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered catalog of the tracked stores' products, with the days on which each was observed."""
-    return timelines.number_catalog(timelines.product_catalog(*read_tracked_and_products(spark, data_dir)))
+    return timelines.number_catalog(timelines.product_catalog(*read_by_product(spark, data_dir, "date")))
 
 
 def best_covered_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products observed on the most days."""
-    return timelines.best_covered_products(timelines.product_catalog(*read_tracked_and_products(spark, data_dir)))
+    return timelines.best_covered_products(timelines.product_catalog(*read_by_product(spark, data_dir, "date")))
 
 
 def best_covered_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price series per store of the five products observed on the most days."""
-    listings, products = read_tracked_and_products(spark, data_dir)
+    listings, products = read_by_product(spark, data_dir, "fornecedor", "date")
     return timelines.best_covered_timelines(listings, timelines.product_catalog(listings, products))
 
 

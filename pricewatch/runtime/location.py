@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,7 +19,7 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    @property
+    @cached_property
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
@@ -26,10 +27,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def modified_at(self) -> int:
-        """The time of the last change, in milliseconds by the file system's clock."""
-        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-
     def make_folder(self) -> Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
@@ -39,6 +36,11 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
         return [Location(self.spark, path) for path in sorted(m.getPath().toString() for m in matches)]
 
+    def last(self, pattern: str) -> Location | None:
+        """The last of ``glob``, without fetching the other names."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return Location(self.spark, matches[-1].getPath().toString()) if matches else None
+
     def rename(self, target: Location) -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
@@ -50,9 +52,11 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Write a new file. Fails if one is already there."""
-        stream = self._file_system.create(self._hadoop_path, False)
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        """Write a small file. On a mounted folder it gets no checksum file, so other programs may edit it."""
+        checksummed = getattr(self.spark._jvm, "org.apache.hadoop.fs.ChecksumFileSystem")._java_lang_class
+        files = self._file_system.getRawFileSystem() if checksummed.isInstance(self._file_system) else self._file_system
+        stream = files.create(self._hadoop_path, overwrite)
         try:
             stream.write(text.encode())
         finally:
@@ -68,7 +72,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder that this run has created. It is the only kind of location that can be removed."""
+    """A folder that this run has created. Apart from an ``OwnFile``, nothing else can be removed."""
 
     @classmethod
     def create(cls, location: Location) -> OwnFolder:
@@ -76,8 +80,29 @@ class OwnFolder(Location):
             raise FileExistsError(location.path)
         return cls(location.spark, location.make_folder().path)
 
+    def inside(self, name: str) -> OwnFolder:
+        if ".." in name.split("/"):
+            raise ValueError(f"{name} leads out of {self.path}")
+        return OwnFolder(self.spark, (self / name).path)
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._hadoop_path)
+
+
+class OwnFile(Location):
+    """A small file that this run has created, and that appeared whole or not at all."""
+
+    @classmethod
+    def create(cls, location: Location, text: str) -> OwnFile:
+        if location.exists():
+            raise FileExistsError(location.path)
+        partial = Location(location.spark, f"{location.path}.{uuid.uuid4().hex}.partial")
+        partial.write_text(text)
+        partial.rename(location)
+        return cls(location.spark, location.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, False)

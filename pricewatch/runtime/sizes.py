@@ -1,25 +1,53 @@
-"""Choices that depend on how large a DataFrame is."""
+"""Choices that depend on how large a DataFrame is. They change plans, never results."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewatch.runtime.scratch import materialize
 
 _SMALL_INPUT_BYTES_PER_CORE = 2 << 20
 
+# Estimates go by file sizes. Unless one is this many times below a limit, the rows themselves are measured.
+_COMPRESSION = 8
+# Sources that don't know their size, such as a database, report more than this.
+_UNKNOWN_BYTES = 1 << 56
+_SCAN_STEPS = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Union"}
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a DataFrame's size. It is good for scans and far too high after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return _bytes_of(_plan(rows))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a DataFrame is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the sources behind a DataFrame, as far as it is known."""
+    leaves = _plan(rows).collectLeaves()
+    sizes = (_bytes_of(leaves.apply(index)) for index in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def seems_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast a DataFrame of its own accord."""
     return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a ``measured`` DataFrame's values, uncompressed, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    if _is_plainly_small(rows):
+        return True
+    if _broadcast_limit(rows) <= 0 or not (seems_small(rows) or "Filter" in _steps(_plan(rows))):
+        return False
+    sizes = rows.agg(*[F.zeroifnull(F.sum(_value_bytes(field))) for field in rows.schema]).first()
+    return sum(sizes) <= _broadcast_limit(rows)
+
+
 def measured(table: DataFrame) -> DataFrame:
-    """The table in a form that ``fits_broadcast`` can judge fairly. If it seems too large, that takes writing it."""
-    return table if _broadcast_limit(table) <= 0 or fits_broadcast(table) else materialize(table)
+    """The table in a form whose size is cheap to judge. A computed one is written; a stored one is never copied."""
+    is_stored = estimated_bytes(table) < _UNKNOWN_BYTES and _SCAN_STEPS.issuperset(_steps(_plan(table)))
+    return table if is_stored or _is_plainly_small(table) else materialize(table)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -33,5 +61,34 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def _is_plainly_small(rows: DataFrame) -> bool:
+    """Estimates take no account of exploded rows, so they prove nothing about a plan that has any."""
+    return estimated_bytes(rows) * _COMPRESSION <= _broadcast_limit(rows) and "Generate" not in _steps(_plan(rows))
+
+
+def _value_bytes(field: T.StructField) -> Column:
+    value, kind = F.col(f"`{field.name}`"), field.dataType
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return F.zeroifnull(F.octet_length(value)) + 8
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return F.zeroifnull(F.array_size(value)) * 8 + 8
+    return F.lit(8) if isinstance(kind, T.AtomicType) else F.octet_length(F.to_json(value))
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes_of(plan) -> int:
+    return int(plan.stats().sizeInBytes())
+
+
+def _steps(plan) -> Iterator[str]:
+    yield plan.nodeName()
+    children = plan.children()
+    for index in range(children.size()):
+        yield from _steps(children.apply(index))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,8 +1,11 @@
-"""What jobs hand to their readers. Each output has its own subfolder, which a rerun replaces.
+"""What jobs hand to their readers. Each output has its own subfolder or file, which a rerun replaces.
 
 Nothing else in the output folder is touched.
 """
 
+import csv
+import io
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ CSV_FORMAT = {
     "lineSep": "\n",
 }
 
+# The names under which spreadsheets link to the two rankings.
+RANKING_FILES = {
+    "cheapest_products": "rank_top{top}_mais_baratos.csv",
+    "best_rated_products": "rank_top{top}_melhor_avaliados.csv",
+}
+
 _SERIES = "product_series"
 _SERIES_SHARDS = 16
 _SERIES_COLUMNS = (
@@ -33,15 +42,17 @@ def write_output(rows: DataFrame, output: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_ranking(ranking: DataFrame, output: str, name: str) -> DataFrame:
-    """Write a top-k table as one CSV file in ``<output>/<name>``, best first, and return it as read back.
+def write_ranking(ranking: DataFrame, output: str, name: str, top: int = 5) -> DataFrame:
+    """Write a ranking of ``top`` rows, best first, to its one of the ``RANKING_FILES``; return it as read back.
 
-    ``position`` is not written; it is the line's place in the file.
+    ``position``, its first column, is not written; it is the line's place in the file.
     """
-    path = (Location(ranking.sparkSession, output) / name).path
-    lines = ranking.coalesce(1).sortWithinPartitions("position").drop("position")
-    lines.write.options(**CSV_FORMAT).mode("overwrite").csv(path)
-    written = ranking.sparkSession.read.schema(lines.schema).options(**CSV_FORMAT, multiLine=True).csv(path)
+    file = Location(ranking.sparkSession, output) / RANKING_FILES[name].format(top=top)
+    columns, text = ranking.drop("position").schema, io.StringIO()
+    lines = [row[1:] for row in sorted(ranking.limit(top).collect())]
+    csv.writer(text, lineterminator="\n").writerows([columns.names, *lines])
+    file.write_text(text.getvalue(), overwrite=True)
+    written = ranking.sparkSession.read.schema(columns).options(**CSV_FORMAT, multiLine=True).csv(file.path)
     return written.fillna("").select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 

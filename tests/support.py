@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pricewatch import schemas
 
 # Plan as if every table were too large to broadcast, and keep shuffles spread over several tasks.
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def local_session(shared_folder: Path) -> SparkSession:
@@ -125,7 +125,7 @@ def page(*structured, body: str = "") -> str:
     return f"<html><head>{head}</head><body>{body}</body></html>"
 
 
-def workbook(*rows: list, sheet_xml: str | None = None, shared_xml: str = "") -> bytes:
+def workbook(*rows: list, sheet_xml: str | None = None, shared_xml: str = "", styles_xml: str = "") -> bytes:
     """A made-up workbook whose first tab, stored as the second part, holds ``rows`` or ``sheet_xml``."""
 
     def cell(row: int, column: int, value) -> str:
@@ -149,7 +149,9 @@ def workbook(*rows: list, sheet_xml: str | None = None, shared_xml: str = "") ->
         f'<Relationship Id="rId1" Type="{links}/worksheet" Target="worksheets/sheet1.xml"/>'
         f'<Relationship Id="rId2" Type="{links}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
         f'<Relationship Id="rId3" Type="{links}/sharedStrings" Target="sharedStrings.xml"/>'
+        f'<Relationship Id="rId4" Type="{links}/styles" Target="styles.xml"/>'
         "</Relationships>",
+        "xl/styles.xml": f"<styleSheet {main}>{styles_xml}</styleSheet>",
         "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {main}>{shared_xml}</sst>",

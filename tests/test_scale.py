@@ -9,11 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricewatch.operators import skew
+from pricewatch.operators.bloom import cannot_match, may_match
 from pricewatch.operators.components import connected_components
 from pricewatch.operators.medians import median_prices
 from pricewatch.operators.numbering import number_rows
 from pricewatch.operators.similarity import similar_sets
 from pricewatch.queries import cleaning, market, reports
+from pricewatch.runtime import sizes
+from pricewatch.runtime.scratch import materialize
 from pricewatch.runtime.session import settings
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -45,12 +48,47 @@ def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, skewed, no_br
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
-def test_known_keys_are_kept_without_shuffling_the_rows(spark, skewed):
-    table = spark.range(5, 200_000).select(F.col("id").alias("key"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        kept = skew.keep_known(skewed, table, "key", row_id="id")
-        assert "hashpartitioning" not in physical_plan(kept)
-        assert_same_rows(kept.select("id"), skewed.where("key >= 5").select("id"))
+@pytest.mark.parametrize("query", [reports.daily_price_trend, reports.report_view, reports.price_rating_points])
+def test_large_dimensions_cost_one_lazy_scan_of_the_listings(spark, data_dir, query):
+    shown = {"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.maxMetadataStringLength": "2000"}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    with settings(spark, shown):
+        before = set(jobs())
+        plan = physical_plan(query(spark, data_dir))
+        assert set(jobs()) <= before
+    assert plan.count("listings.parquet") == 1 and "SortMergeJoin" in plan
+
+
+def test_sizes_are_judged_by_values_and_stored_tables_are_not_copied(spark):
+    compressible = materialize(spark.range(2000, numPartitions=1).withColumn("text", F.lit("x" * 1000)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(4 * sizes.estimated_bytes(compressible))}):
+        assert sizes.measured(compressible) is compressible
+        assert not sizes.fits_broadcast(compressible) and sizes.fits_broadcast(compressible.where("id < 3"))
+        assert "Broadcast" not in physical_plan(skew.lookup(spark.range(10**5), compressible, ["id"], row_id="id"))
+        assert not sizes.fits_broadcast(spark.range(1).select(F.explode(F.sequence("id", F.lit(10**5)))))
+
+
+def test_sampling_keeps_every_scan_task_and_still_finds_the_hot_key(spark, skewed):
+    stored = materialize(skewed.repartition(100))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        sample = skew._sample(stored, ["key"], ["id"])
+        assert "Coalesce" not in physical_plan(sample)
+        drawn = [row.id % 3 == 0 for row in sample.collect()]
+    assert 0.25 < sum(drawn) / len(drawn) < 0.42
+
+
+def test_a_loop_shuffles_its_large_side_once(spark, skewed, no_broadcast):
+    table = materialize(spark.range(900).toDF("key"))
+    with skew.repeated_lookup(skewed, table, ["key"], row_id="id") as join:
+        assert join(table).count() == skewed.where("key < 900").count()
+        assert physical_plan(join(table)).count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_a_bloom_filter_splits_rows_without_losing_a_match(spark, skewed, no_broadcast):
+    keys = spark.range(0, ROWS, 10)
+    passed, others = may_match(skewed, keys), cannot_match(skewed, keys)
+    assert others.where("id % 10 = 0").isEmpty() and passed.count() < 0.101 * ROWS
+    assert passed.count() + others.count() == ROWS and "SortMergeJoin" not in physical_plan(passed)
 
 
 def test_a_hot_group_is_cut_into_small_slices_that_follow_one_another(skewed):
