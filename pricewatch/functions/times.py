@@ -1,5 +1,6 @@
 """Zone-less collection times. Nothing here depends on the session's time zone."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,7 +18,7 @@ def parse_collection_time(text: Column, formats: Sequence[str] = ()) -> Column:
     def by_pattern(pattern: str) -> Column:
         # Spark parses leniently only to instants, so the text is read as UTC and its zone dropped again.
         instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-        return _epoch() + F.unix_seconds(instant).cast("interval second")
+        return F.when(text.rlike(_shape_of(pattern)), _epoch() + F.unix_seconds(instant).cast("interval second"))
 
     return F.coalesce(F.when(text.rlike(_COLLECTION_TIME), text.try_cast(TIME)), *map(by_pattern, formats))
 
@@ -47,5 +48,18 @@ def delivery_days(text: Column) -> Column:
     return first_match(text, rf"(?i)(\d+){SPACE}*dia", 1).cast("double")
 
 
+def _shape_of(pattern: str) -> str:
+    """A regular expression for a time pattern's texts. Spark alone also takes signed years and either case."""
+
+    def shape(part: re.Match) -> str:
+        if part[1] is not None:
+            return re.escape(part[1] or "'")
+        if part[0] in ("MM", "dd", "HH", "mm", "ss"):
+            return r"\d\d"
+        return {"yyyy": r"(?!0000)\d{4}", "[": "(?:", "]": ")?"}.get(part[0], ".+" if part[2] else re.escape(part[0]))
+
+    return r"\A" + re.sub(r"'([^']*)'|([A-Za-z])\2*|.", shape, pattern) + r"\z"
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast(TIME)

@@ -27,6 +27,9 @@ WORKBOOK_SNAPSHOTS = f"{SNAPSHOT_PREFIX}*.xlsx"
 SNAPSHOT_PATTERNS = (CSV_SNAPSHOTS, WORKBOOK_SNAPSHOTS)
 NULL_WORDS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
+# The ways in which people and spreadsheets commonly write a collection time.
+TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy HH:mm")
+
 
 @dataclass(frozen=True)
 class Store:
