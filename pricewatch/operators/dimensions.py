@@ -1,8 +1,8 @@
 """The rows that observations add to the store, seller and product dimensions, and their foreign keys.
 
 Observations come with their natural keys and a unique column that gives their order. The first one with
-a new key decides the new row, ids continue from the highest stored one, and stored rows never change.
-A natural key that is stored more than once stands for its lowest id.
+a new key decides the new row, ids continue from ``after``, the highest one in use, and stored rows
+never change. A natural key that is stored more than once stands for its lowest id.
 """
 
 from collections.abc import Sequence
@@ -28,20 +28,20 @@ class Assignment(NamedTuple):
     new_count: int
 
 
-def assign_stores(observations: DataFrame, stores: DataFrame, order: str = "row_id") -> Assignment:
+def assign_stores(observations: DataFrame, stores: DataFrame, after: int, order: str = "row_id") -> Assignment:
     """An id for each store code. A new store is named by its first spelling."""
     name = F.substring("fornecedor_name", 1, schemas.NAME_LENGTH)
     columns = {"name": name, "code": F.col("store_code")}
-    return _assign(observations, stores, store_ids(stores), order, ["fornecedor_name"], columns)
+    return _assign(observations, stores.columns[0], store_ids(stores), after, order, ["fornecedor_name"], columns)
 
 
-def assign_sellers(observations: DataFrame, sellers: DataFrame, order: str = "row_id") -> Assignment:
+def assign_sellers(observations: DataFrame, sellers: DataFrame, after: int, order: str = "row_id") -> Assignment:
     """An id for each pair of seller name and store. The observations must have their ``fk_fornecedor``."""
     columns = {"name": F.col("seller_name"), "fk_fornecedor": F.col("fk_fornecedor")}
-    return _assign(observations, sellers, seller_ids(sellers), order, [], columns)
+    return _assign(observations, sellers.columns[0], seller_ids(sellers), after, order, [], columns)
 
 
-def assign_products(observations: DataFrame, products: DataFrame, order: str = "row_id") -> Assignment:
+def assign_products(observations: DataFrame, products: DataFrame, after: int, order: str = "row_id") -> Assignment:
     """An id for each product code. A new product is described by the first title that has its code."""
     title = F.col("produto")
     columns = {
@@ -50,7 +50,7 @@ def assign_products(observations: DataFrame, products: DataFrame, order: str = "
         "model": product_model(title),
         "variante": product_variant(title),
     }
-    return _assign(observations, products, product_ids(products), order, ["produto"], columns)
+    return _assign(observations, products.columns[0], product_ids(products), after, order, ["produto"], columns)
 
 
 def store_ids(stores: DataFrame) -> DataFrame:
@@ -110,22 +110,21 @@ def not_yet_stored(observations: DataFrame, star: Star) -> DataFrame:
 
 def _assign(
     observations: DataFrame,
-    dimension: DataFrame,
+    id_column: str,
     stored_ids: DataFrame,
+    after: int,
     order: str,
     from_first: Sequence[str],
     new_columns: dict[str, Column],
 ) -> Assignment:
     """``new_columns`` make a new row from its key and from the columns ``from_first`` of its first observation."""
-    id_column, (*keys, foreign_key) = dimension.columns[0], stored_ids.columns
+    *keys, foreign_key = stored_ids.columns
     firsts = observations.groupBy(*keys).agg(
         F.min(order).alias("first_seen"), *[F.min_by(name, order).alias(name) for name in from_first]
     )
     is_new = F.col(foreign_key).isNull()
     new_first = firsts.join(stored_ids, keys, "left").orderBy(is_new.desc(), "first_seen")
-    highest = dimension.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
-    # The highest id is written with the rows, so their ids stay the same once the dimension has grown.
-    numbered, count = number_rows(new_first.withColumn("highest", highest), id_column, F.col("highest"), is_new)
+    numbered, count = number_rows(new_first, id_column, after, is_new)
     return Assignment(
         numbered.select(*keys, F.coalesce(foreign_key, id_column).alias(foreign_key)),
         numbered.where(is_new).select(id_column, *[value.alias(name) for name, value in new_columns.items()]),

@@ -5,20 +5,19 @@ all. A load that is stopped therefore leaves at most some dimension rows, which
 """
 
 import logging
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from pricewatch.errors import ConfigurationError
 from pricewatch.operators import dimensions
 from pricewatch.operators.dimensions import Assignment
 from pricewatch.operators.numbering import number_rows
 from pricewatch.operators.snapshots import conform_snapshot, first_deliveries, with_natural_keys
 from pricewatch.runtime.scratch import materialize
 from pricewatch.runtime.session import concurrently
-from pricewatch.sources.database import DatabaseWarehouse, JdbcTable
+from pricewatch.sources.database import DatabaseTable, DatabaseWarehouse
 from pricewatch.sources.snapshot_files import union_snapshots
 from pricewatch.sources.tables import Table
 from pricewatch.sources.warehouse import Warehouse, load_label
@@ -34,7 +33,7 @@ class LoadResult:
     """The listings that a load appended, and what became of its rows.
 
     Of the rows ``read``, those with a title and a store are ``kept``. Each of these is ``inserted``,
-    ``skipped`` as known already, or has ``failed`` because no key could be found for it.
+    ``skipped`` as known already, or has ``failed``: a database refused it, or its store, seller or product.
     """
 
     listings: DataFrame
@@ -56,7 +55,7 @@ class LoadResult:
 
 def upsert_stores(warehouse: AnyWarehouse, observations: DataFrame) -> int:
     """Add the stores that keyed observations name and the warehouse lacks; return how many."""
-    return _add(warehouse.stores, dimensions.assign_stores(observations, warehouse.stores.read())).new_count
+    return _add(warehouse.stores, dimensions.assign_stores, observations, "row_id").new_count
 
 
 def upsert_sellers(warehouse: AnyWarehouse, observations: DataFrame) -> int:
@@ -67,7 +66,7 @@ def upsert_sellers(warehouse: AnyWarehouse, observations: DataFrame) -> int:
 
 def upsert_products(warehouse: AnyWarehouse, observations: DataFrame) -> int:
     """Add the products that keyed observations name and the warehouse lacks; return how many."""
-    return _add(warehouse.products, dimensions.assign_products(observations, warehouse.products.read())).new_count
+    return _add(warehouse.products, dimensions.assign_products, observations, "row_id").new_count
 
 
 def load_snapshot(
@@ -86,16 +85,12 @@ def load_snapshot(
     with the listings, to trace them to their source. A ``batch`` name makes a repeated call add nothing.
     The other arguments are those of ``conform_snapshot``.
     """
-    if batch and isinstance(warehouse, DatabaseWarehouse):
-        raise ConfigurationError("Only a warehouse in a folder can recognise a repeated batch")
-    # Sorting before cleaning lets the sort sample plain columns, and cleans each row only once.
-    observations = conform_snapshot(snapshot.orderBy(*order), keep, default_time, time_formats)
-    result, rows_read = concurrently(
-        warehouse.spark,
-        lambda: _append_observations(warehouse, with_natural_keys(observations), keep, batch),
-        snapshot.count,
-    )
-    return _reported(replace(result, read=rows_read))
+    if batch and warehouse.listings.has_batch(batch):
+        return LoadResult(warehouse.listings.read().limit(0), read=0, kept=0, inserted=0)
+    # Sorting before cleaning lets the sort sample plain columns, and cleans and counts each row only once.
+    ordered, read = _counted(snapshot.orderBy(*order))
+    observations = with_natural_keys(conform_snapshot(ordered, keep, default_time, time_formats))
+    return _reported(replace(_append_observations(warehouse, observations, keep, batch), read=read()))
 
 
 def load_folder(
@@ -103,9 +98,10 @@ def load_folder(
 ) -> LoadResult:
     """Load all of a folder's CSV and workbook snapshots, stacked by column name, in order of file name.
 
-    A column's stand-in is used only if no file at all has that column.
+    A column's stand-in is used only if no file at all has that column. With ``time_formats``, a collection time
+    may also be written in one of those, or be a workbook's date cell.
     """
-    rows, absent_columns = union_snapshots(warehouse.spark, folder, patterns)
+    rows, absent_columns = union_snapshots(warehouse.spark, folder, patterns, date_cells=bool(time_formats))
     return load_snapshot(warehouse, rows.drop(*absent_columns), ["file_name", "row_no"], time_formats=time_formats)
 
 
@@ -127,37 +123,46 @@ def _append_observations(
     warehouse: AnyWarehouse, ordered: DataFrame, keep: Sequence[str], batch: str | None = None
 ) -> LoadResult:
     """Load keyed observations that are sorted in the order in which they are to count."""
+    warehouse.merge_batches()
     last_id = warehouse.listings.highest_id()
-    observations, kept = number_rows(ordered, "id_list", after=last_id)
-    label, stored_products = load_label(last_id), warehouse.products.read()
+    (observations, kept), label = number_rows(ordered, "id_list", after=last_id), load_label(last_id)
     (stores, sellers), products = concurrently(
         warehouse.spark,
         lambda: _add_stores_and_sellers(warehouse, observations, "id_list", label),
-        lambda: _add(warehouse.products, dimensions.assign_products(observations, stored_products, "id_list"), label),
+        lambda: _add(warehouse.products, dimensions.assign_products, observations, "id_list", label),
     )
     resolved = dimensions.resolve_foreign_keys(observations, stores.ids, sellers.ids, products.ids, row_id="id_list")
     listings = dimensions.shape_listings(resolved, keep)
-    stored = warehouse.listings.append(listings, batch) if kept else listings
-    return LoadResult(stored, kept, kept, stored.count())
+    stored, inserted = warehouse.listings.append(listings, batch) if kept or batch else (listings, 0)
+    return LoadResult(stored, kept, kept, inserted)
 
 
 def _add_stores_and_sellers(
     warehouse: AnyWarehouse, observations: DataFrame, order: str, label: str = ""
 ) -> tuple[Assignment, Assignment]:
-    stores = dimensions.assign_stores(observations, warehouse.stores.read(), order)
-    in_stores = dimensions.resolve_foreign_keys(observations, stores.ids, row_id=order)
-    _, sellers = concurrently(
-        warehouse.spark,
-        lambda: _add(warehouse.stores, stores, label),
-        lambda: dimensions.assign_sellers(in_stores, warehouse.sellers.read(), order),
-    )
-    return stores, _add(warehouse.sellers, sellers, label)
-
-
-def _add(table: Table | JdbcTable, assignment: Assignment, label: str = "") -> Assignment:
-    if assignment.new_count:
-        table.append(assignment.new_rows, label + uuid.uuid4().hex)
-    return assignment
+    stores = _add(warehouse.stores, dimensions.assign_stores, observations, order, label)
+    in_stores = dimensions.resolve_foreign_keys(observations, stores.ids, row_id=order).dropna(subset="fk_fornecedor")
+    return stores, _add(warehouse.sellers, dimensions.assign_sellers, in_stores, order, label)
+
+
+def _add(
+    table: Table | DatabaseTable, assign: Callable[..., Assignment], rows: DataFrame, order: str, label: str = ""
+) -> Assignment:
+    """Add the dimension rows that ``assign`` finds. A row that a database refuses gives its key no id."""
+    ids, new_rows, new_count = assignment = assign(rows, table.read(), table.highest_id(), order)
+    if not new_count:
+        return assignment
+    added, count = table.append(new_rows, label=label)
+    if count < new_count:
+        refused = new_rows.subtract(added).select(F.col(new_rows.columns[0]).alias(ids.columns[-1]))
+        ids = ids.join(refused, refused.columns, "left_anti").select(*ids.columns)
+    return Assignment(ids, added, count)
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that gives their number once a job has consumed them."""
+    seen = Observation()
+    return rows.observe(seen, F.count(F.lit(1)).alias("rows")), lambda: seen.get["rows"]
 
 
 def _reported(result: LoadResult) -> LoadResult:

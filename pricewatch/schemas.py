@@ -79,6 +79,11 @@ LISTINGS = schema(
     fk_fornecedor=ID,
 )
 
+# Stored with a streamed listing, to trace it back to its record.
+SOURCE = schema(file_name=TEXT, row_no=T.IntegerType())
+
+TITLE_CHECKS = schema(check_id=ID, title_a=TEXT, title_b=TEXT, same_good=T.BooleanType())
+
 # The watchlist is absent on purpose: its columns are whatever its keeper chose.
 TABLES = {
     "watchlist_files": WATCHLIST_FILES,
@@ -86,6 +91,7 @@ TABLES = {
     "price_checks": PRICE_CHECKS,
     "snapshot_files": SNAPSHOT_FILES,
     "snapshot_rows": SNAPSHOT_ROWS,
+    "title_checks": TITLE_CHECKS,
     "fornecedores": STORES,
     "sellers": SELLERS,
     "products": PRODUCTS,

@@ -1,152 +1,153 @@
-"""The warehouse in a relational database, over JDBC. Loads and reports use it just like one in a folder."""
+"""The warehouse in a relational database. Loads and reports use it just like one in a folder.
+
+Spark's JDBC writer can only fail a whole task. A load that must survive refused rows, or count exactly once, is
+therefore written by the executors to a staging table without constraints. One transaction inside the database
+then moves the rows on, sets the refused ones aside, and notes the batch's name.
+"""
 
 from __future__ import annotations
 
-import logging
-import os
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import partial
-from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch import schemas
-from pricewatch.errors import ConfigurationError, NoInputError, WriteError
+from pricewatch.errors import NoInputError, WriteError
 from pricewatch.functions.times import calendar_columns
-from pricewatch.runtime.scratch import new_folder
-from pricewatch.runtime.session import concurrently, is_single_process
+from pricewatch.runtime.scratch import materialize
+from pricewatch.runtime.session import concurrently
 from pricewatch.schemas import Star, empty_frame
+from pricewatch.sources.jdbc import Connection, JdbcTable, Statements
+from pricewatch.sources.tables import Appended
 from pricewatch.sources.warehouse import TABLE_NAMES
 
-log = logging.getLogger(__name__)
-
-_WRITE_ATTEMPTS = 3
-_ROWS_PER_TRIP = 10_000
-_IDS_PER_READ_TASK = 50_000
-
-
-@dataclass(frozen=True)
-class Connection:
-    """A JDBC URL, further options such as ``user`` and ``password``, and the most connections to open."""
-
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
-
-    @classmethod
-    def from_settings(cls, spark: SparkSession) -> Connection | None:
-        """The configured database, or None.
-
-        ``url``, ``user`` and ``password`` come from ``spark.pricewatch.jdbc.<name>`` or, failing that, from
-        the environment variable ``PRICEWATCH_JDBC_<NAME>``.
-        """
-
-        def setting(name: str) -> str | None:
-            fallback = os.environ.get(f"PRICEWATCH_JDBC_{name.upper()}")
-            return spark.conf.get(f"spark.pricewatch.jdbc.{name}", None) or fallback
-
-        if not setting("url"):
-            return None
-        options = {name: setting(name) for name in ("user", "password") if setting(name)}
-        return cls(setting("url"), options, int(setting("connections") or cls.max_connections))
+# The SQLSTATE classes that blame a row: bad data, a violated constraint, or a trigger's own error.
+_REFUSING_STATES = ("22", "23", "27", "45", "P0")
+# MySQL reports a violated check under a general state, with this error code.
+_MYSQL_CHECK_VIOLATED = 3819
 
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> Connection:
-        """A Derby database that lives and ends with this process, for trials. It opens no port."""
-        if not is_single_process(spark):
-            raise ConfigurationError("Executors cannot reach an embedded database; set spark.pricewatch.jdbc.url")
-        home = new_folder(spark, "database")
-        home.remove_at_exit()
-        folder = urlparse(home.uri).path
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(f"jdbc:derby:{folder}/warehouse;create=true")
+# Where the SQL standard, and where Derby, list the conditions of a table's checks.
+_CHECK_CATALOGS = (
+    """SELECT k.check_clause FROM information_schema.check_constraints k JOIN information_schema.table_constraints c
+       ON c.constraint_schema = k.constraint_schema AND c.constraint_name = k.constraint_name
+       WHERE UPPER(c.table_name) = ?""",
+    """SELECT k.checkdefinition FROM sys.syschecks k JOIN sys.sysconstraints c ON c.constraintid = k.constraintid
+       JOIN sys.systables t ON t.tableid = c.tableid WHERE UPPER(t.tablename) = ?""",
+)
 
 
-class JdbcTable:
-    """A database table whose first column is its primary key."""
+class DatabaseTable(JdbcTable):
+    """A warehouse table. Beside it, loads keep ``<name>_refused``, ``<name>_sources`` and ``<name>_batches``."""
 
     def __init__(self, spark: SparkSession, connection: Connection, name: str, schema: T.StructType) -> None:
-        self.spark, self.name, self.schema = spark, name, schema
-        self._connection = connection
-        self._id = schema.names[0]
-        self._options = {**connection.options, "url": connection.url, "dbtable": name}
-        self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(connection.url)
-
-    def exists(self) -> bool:
-        with self._statement() as statement:
-            try:
-                statement.execute(self._dialect.getTableExistsQuery(self.name))
-            except Py4JJavaError as error:
-                if self._dialect.isObjectNotFoundException(error.java_exception):
-                    return False
-                raise
-        return True
-
-    def create(self) -> None:
-        """Create the table with the database's own types. Fails if it exists."""
-        columns = T.StructType([T.StructField(self._id, schemas.ID, nullable=False), *self.schema[1:]])
-        empty_frame(self.spark, columns).write.format("jdbc").options(**self._options).save()
-        with self._statement() as statement:
-            statement.execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._dialect.quoteIdentifier(self._id)})")
-
-    def highest_id(self) -> int:
-        """The highest id in use; 0 for an empty table."""
-        return self._id_bound("MAX")
-
-    def read(self) -> DataFrame:
-        """The rows stored now, read in parallel by ranges of ids. Values that don't fit the schema are null."""
-        lowest, highest = self._id_bound("MIN"), self.highest_id()
-        rows = self.spark.read.format("jdbc").load(
-            **self._options,
-            partitionColumn=self._id,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=min(self._connection.max_connections, 1 + (highest - lowest) // _IDS_PER_READ_TASK),
-            fetchsize=_ROWS_PER_TRIP,
-            preferTimestampNTZ=True,
-        )
-        typed = [F.col(column.name).try_cast(column.dataType).alias(column.name) for column in self.schema]
-        return rows.where(F.col(self._id) <= highest).select(*typed)
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Insert rows that have new ids, each exactly once, and return them. A database keeps no ``batch`` names.
-
-        A task that is run again after its transaction went through is stopped by the primary key. The write
-        then resumes with the rows that are still missing.
+        super().__init__(spark, connection, name, schema)
+        self._refused = self._beside("refused", schemas.schema(schema, schemas.SOURCE, message=schemas.TEXT))
+        self._sources = self._beside("sources", schemas.schema(schema[:1], schemas.SOURCE))
+        self._batches = self._beside("batches", schemas.schema(name_hash=schemas.ID, name=schemas.TEXT))
+
+    def has_batch(self, name: str) -> bool:
+        """Whether a batch of this name was appended."""
+        query = f"SELECT 1 FROM {self._batches.name} WHERE {self.quoted('name_hash')} = ?"
+        with self.statements() as sql:
+            return self._batches.exists() and bool(sql.texts(query, _name_hash(name)))
+
+    def append(self, rows: DataFrame, batch: str | None = None, label: str = "") -> Appended:
+        """Insert the rows that the database accepts, unless a ``batch`` of that name was appended before.
+
+        The rows must have new ids. Each one that is refused goes to ``refused`` and costs no other row. A database
+        has no use for a ``label``.
         """
-        missing = rows.select(*self.schema.names)
-        for attempt in range(1, _WRITE_ATTEMPTS + 1):
-            try:
-                writer = missing.write.format("jdbc").options(**self._options, batchsize=_ROWS_PER_TRIP)
-                writer.option("numPartitions", self._connection.max_connections).mode("append").save()
-                break
-            except (Py4JJavaError, PySparkException) as error:
-                if attempt == _WRITE_ATTEMPTS:
-                    raise WriteError(f"Could not write to the database table {self.name}") from error
-                log.warning("Writing to %s failed; resuming with the rows still missing", self.name)
-                missing = rows.select(*self.schema.names).join(self.read(), self._id, "left_anti")
-        return rows
-
-    def _id_bound(self, aggregate: str) -> int:
-        quoted = self._dialect.quoteIdentifier(self._id)
-        with self._statement() as statement:
-            result = statement.executeQuery(f"SELECT {aggregate}({quoted}) FROM {self.name}")
-            result.next()
-            return result.getLong(1)
-
-    @contextmanager
-    def _statement(self) -> Iterator:
-        jvm = self.spark._jvm
-        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
-        connect = self._dialect.createConnectionFactory(options(jvm.PythonUtils.toScalaMap(self._options)))
-        with closing(connect.apply(-1)) as connection, closing(connection.createStatement()) as statement:
-            yield statement
+        if batch is None:
+            with suppress(WriteError):
+                self.fill(rows, attempts=1)
+                return Appended(rows, rows.count())
+        elif self.has_batch(batch):
+            return Appended(empty_frame(self.spark, rows.schema), 0)
+
+        for table in (self._refused, self._sources, self._batches):
+            if not table.exists():
+                table.create(unique_ids=table is self._batches)
+        staging = self._beside(f"in_{uuid.uuid4().hex[:8]}", self._refused.schema)
+        with _dropped_afterwards(staging):
+            staging.create()
+            staging.fill(empty_frame(self.spark, staging.schema).unionByName(rows, allowMissingColumns=True))
+            self._admit(staging, batch)
+            refused = materialize(staging.read().where(F.col("message").isNotNull()).select(self.id_column))
+        accepted = rows.join(refused, self.id_column, "left_anti")
+        return Appended(accepted, accepted.count())
+
+    def refused(self) -> DataFrame:
+        """The rows that the database has refused, with their ``SOURCE``, if known, and its ``message``."""
+        return self._read_if_any(self._refused)
+
+    def traced(self) -> DataFrame:
+        """The stored rows whose ``SOURCE`` is known, with that."""
+        return self.read().join(self._read_if_any(self._sources), self.id_column)
+
+    def all_tables(self) -> list[JdbcTable]:
+        return [self, self._refused, self._sources, self._batches]
+
+    def _beside(self, suffix: str, schema: T.StructType) -> JdbcTable:
+        return JdbcTable(self.spark, self.connection, f"{self.name}_{suffix}", schema)
+
+    def _read_if_any(self, table: JdbcTable) -> DataFrame:
+        return table.read() if table.exists() else empty_frame(self.spark, table.schema)
+
+    def _admit(self, staging: JdbcTable, batch: str | None) -> None:
+        """Move staged rows into the table, and the refused ones beside it, all or nothing.
+
+        All rows that break one declared rule are set aside by one statement, once the database has refused one of
+        them. Any other refusal, such as by a unique key, is found by halving the range of ids.
+        """
+        row_id, message = self.quoted(self.id_column), self.quoted("message")
+
+        def copy_to(table: JdbcTable, condition: str) -> str:
+            columns = self.quoted(*table.schema.names)
+            return f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging.name} WHERE {condition}"
+
+        move = copy_to(self, f"{message} IS NULL AND {row_id} BETWEEN ? AND ?")
+        set_aside = f"UPDATE {staging.name} SET {message} = ? WHERE {message} IS NULL AND "
+        ranges = [staging.id_range()]
+        with self.statements() as sql:
+            went_in = f"SELECT 1 FROM {self.name} t WHERE t.{row_id} = {staging.name}.{row_id}"
+            sql.run(f"DELETE FROM {staging.name} WHERE EXISTS ({went_in})")
+            breaches = self._breaches(sql, staging)
+            with sql.transaction():
+                for breach in breaches:
+                    example = f"SELECT MIN({row_id}) FROM {staging.name} WHERE {message} IS NULL AND {breach}"
+                    if reason := _refusal(sql, copy_to(self, f"{row_id} = ({example})"), keep=False):
+                        sql.run(set_aside + breach, reason)
+                while ranges:
+                    low, high = ranges.pop()
+                    reason, middle = _refusal(sql, move, low, high), (low + high) // 2
+                    if reason and low == high:
+                        sql.run(f"{set_aside}{row_id} = ?", reason, low)
+                    elif reason:
+                        ranges += [(middle + 1, high), (low, middle)]
+                sql.run(copy_to(self._refused, f"{message} IS NOT NULL"))
+                sql.run(copy_to(self._sources, f"{message} IS NULL AND {self.quoted('row_no')} IS NOT NULL"))
+                if batch:
+                    sql.run(f"INSERT INTO {self._batches.name} VALUES (?, ?)", _name_hash(batch), batch)
+
+    def _breaches(self, sql: Statements, staging: JdbcTable) -> list[str]:
+        """Conditions under which a staged row breaks a declared rule, as far as the database tells of its rules."""
+        breaches = [f"{self.quoted(name)} IS NULL" for name in sql.required_columns(self.name)]
+        for catalog in _CHECK_CATALOGS:
+            with suppress(Py4JJavaError):
+                breaches += [f"NOT ({rule})" for rule in sql.texts(catalog, self.name.upper())]
+        usable = []
+        for breach in breaches:
+            with suppress(Py4JJavaError):
+                sql.run(f"SELECT 1 FROM {staging.name} WHERE 1 = 0 AND {breach}")
+                usable.append(breach)
+        return usable
 
 
 class DatabaseWarehouse:
@@ -155,20 +156,40 @@ class DatabaseWarehouse:
     def __init__(self, spark: SparkSession, connection: Connection, names: tuple[str, ...] = TABLE_NAMES) -> None:
         self.spark = spark
         self._tables = [
-            JdbcTable(spark, connection, name, schemas.TABLES[kind])
+            DatabaseTable(spark, connection, name, schemas.TABLES[kind])
             for name, kind in zip(names, TABLE_NAMES, strict=True)
         ]
         self.stores, self.sellers, self.products, self.listings = self._tables
 
+    @classmethod
+    @contextmanager
+    def trial(cls, content: Star) -> Iterator[DatabaseWarehouse]:
+        """A copy of ``content`` in tables with new names, which are dropped again on exit.
+
+        It lies in the configured database or else in one inside this process.
+        """
+        spark, suffix = content.listings.sparkSession, uuid.uuid4().hex[:8]
+        connection = Connection.from_settings(spark) or Connection.embedded(spark)
+        database = cls(spark, connection, tuple(f"{name}_{suffix}" for name in TABLE_NAMES))
+        with _dropped_afterwards(*(table for main in database._tables for table in main.all_tables())):
+            yield database.create(content)
+
     def create(self, content: Star | None = None) -> DatabaseWarehouse:
         """Create the tables, which must not exist yet, and fill them with ``content`` if given."""
         for table in self._tables:
             table.create()
         if content:
             rows = (content.stores, content.sellers, content.products, content.listings)
-            concurrently(self.spark, *[partial(table.append, part) for table, part in zip(self._tables, rows)])
+            concurrently(self.spark, *[partial(table.fill, part) for table, part in zip(self._tables, rows)])
         return self
 
+    def require_times(self) -> None:
+        """Make the database refuse any further listing without a collection time. Stored ones stay."""
+        table = self.listings
+        rule = f"{table.quoted('id_list')} <= {table.highest_id()} OR {table.quoted('created_at')} IS NOT NULL"
+        with table.statements() as sql:
+            sql.run(f"ALTER TABLE {table.name} ADD CONSTRAINT {table.name.split('.')[-1]}_has_time CHECK ({rule})")
+
     def read(self) -> Star:
         """The four tables as they stand now."""
         if not self.listings.exists():
@@ -179,3 +200,38 @@ class DatabaseWarehouse:
     def read_settled(self) -> Star:
         """The same as ``read``: a database does not tell which rows came from a load that was stopped."""
         return self.read()
+
+    def merge_batches(self) -> None:
+        """Nothing to do: a database looks after its own storage."""
+
+
+@contextmanager
+def _dropped_afterwards(*tables: JdbcTable) -> Iterator[None]:
+    """Drop on exit those of the tables that were made inside."""
+    absent = [table for table in tables if not table.exists()]
+    try:
+        yield
+    finally:
+        for table in filter(JdbcTable.exists, absent):
+            with table.statements() as sql:
+                sql.run(f"DROP TABLE {table.name}")
+
+
+def _refusal(sql: Statements, insert: str, *values: int, keep: bool = True) -> str | None:
+    """Try an insert within a transaction. If the database refuses a row, undo the insert and give its message."""
+    savepoint, message = sql.connection.setSavepoint(), None
+    try:
+        sql.run(insert, *values)
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        if str(cause.getSQLState())[:2] not in _REFUSING_STATES and cause.getErrorCode() != _MYSQL_CHECK_VIOLATED:
+            raise
+        message = cause.getMessage()
+    if message or not keep:
+        sql.connection.rollback(savepoint)
+    sql.connection.releaseSavepoint(savepoint)
+    return message
+
+
+def _name_hash(name: str) -> int:
+    return int.from_bytes(hashlib.sha1(name.encode()).digest()[:8], signed=True)

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from string import digits
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch import schemas
 from pricewatch.functions.times import calendar_columns
-from pricewatch.runtime.location import Location, OwnFolder
+from pricewatch.runtime.location import Location, OwnFile, OwnFolder
 from pricewatch.schemas import empty_frame
 
-_MARK = "_SUCCESS"
-_REPLACEMENT = "all"
-_KEPT_VERSIONS = 3
+_MERGED_AT_ONCE = 8
+_KEPT_FOR_READERS = 2
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,17 +31,71 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
+class Appended(NamedTuple):
+    """The rows that an append has added, and their number."""
+
+    rows: DataFrame
+    count: int
+
+
+@dataclass
+class _Contents:
+    """What a table consists of after a write."""
+
+    writes: int = 0
+    version: int = 0
+    rows_by_folder: dict[str, int] = field(default_factory=dict)
+    folder_by_day: dict[str, str] = field(default_factory=dict)
+    extra_columns: dict[str, str] = field(default_factory=dict)
+    highest_id: int | None = None
+    # Batch names are remembered for good. Of those that count up from 0, as a stream's do, only the count is.
+    names: list[str] = field(default_factory=list)
+    count_by_stem: dict[str, int] = field(default_factory=dict)
+
+    def folders(self) -> list[str]:
+        return [*self.folder_by_day.values(), *self.rows_by_folder]
+
+    def top_folders(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders()}
+
+    def knows(self, name: str) -> bool:
+        stem = name.rstrip(digits)
+        number = int(name[len(stem) :] or 0)
+        return name in self.names or (name == f"{stem}{number}" and number < self.count_by_stem.get(stem, 0))
+
+    def remember(self, name: str) -> None:
+        self.names.append(name)
+        stem = name.rstrip(digits)
+        while (following := f"{stem}{self.count_by_stem.get(stem, 0)}") in self.names:
+            self.names.remove(following)
+            self.count_by_stem[stem] = self.count_by_stem.get(stem, 0) + 1
+
+
+@dataclass
+class _OwnWrites:
+    """What this run has written to a table, which is all that it may remove."""
+
+    folders: dict[str, OwnFolder] = field(default_factory=dict)
+    records: list[OwnFile] = field(default_factory=list)
+    replaced: list[list[OwnFolder]] = field(default_factory=list)
+
+
+_own_writes: dict[str, _OwnWrites] = defaultdict(_OwnWrites)
+
+
 class Table:
-    """Parquet files under ``<location>/version=<n>/batch=<name>/``, for one writer at a time.
+    """Folders of Parquet files under one location, for one writer at a time.
+
+    Each write goes to a new folder, and counts once a small record in ``_contents`` lists it. A job that is
+    stopped midway therefore changes nothing, also on object stores, and a batch that is written again under its
+    name is not added twice. Opening a table reads one record, however many batches it has had.
 
-    A batch counts once Spark has put its ``_SUCCESS`` mark there, and the table is the batches of the
-    highest version. A job that is stopped midway therefore changes nothing, also on object stores, and a
-    batch that is written again under its name is not added twice.
+    Replaced folders are removed, after a grace for readers, if this run wrote them. Those of earlier runs are never
+    removed; ``leftovers`` lists them.
 
-    ``inherited`` names Parquet data elsewhere that version 0 starts from; it is only ever read. With
-    a ``time_column``, rows also have its ``month``, by which the files are partitioned, and its ``date``,
-    by which Parquet's statistics skip the rest. Folders per day would give every batch a tiny file for
-    each day from which a few rows come late.
+    ``inherited`` names Parquet data elsewhere that version 0 starts from; it is only ever read. With a
+    ``time_column``, rows also have its ``date`` and ``month``. Batches are partitioned by month, because late rows
+    would give each a tiny file for many a day. ``compact`` stores them by day.
     """
 
     def __init__(
@@ -50,106 +109,186 @@ class Table:
         self.schema = schema
         self._inherited = list(inherited)
         self._time_column = time_column
-        self._own_versions: list[OwnFolder] = []
+        self._highest_inherited = None if inherited else 0
 
     def version(self) -> int:
-        """The number of the last completed ``replace``; 0 before the first."""
-        return self._version_with(_REPLACEMENT) or 0
+        """How often the table has been replaced or compacted."""
+        return self._contents().version
 
     def batches(self) -> list[str]:
-        """The names of the batches that the table consists of."""
-        return self._committed()[1]
+        """The folders that have been written since the table was last compacted."""
+        return list(self._contents().rows_by_folder)
 
     def has_batch(self, name: str) -> bool:
-        """Whether a batch of this name was appended, also if the table has been rewritten since."""
-        return self._version_with(name) is not None
+        """Whether a batch of this name was written, also if the table has been rewritten since."""
+        return self._contents().knows(name)
 
     def paths(self) -> list[str]:
-        """Where the table's rows lie now. Later appends don't change what is found there."""
-        version, batches = self._committed()
-        own = [self._batch(version, name).uri for name in batches]
-        return own if version else self._inherited + own
-
-    def read(self, without: str | None = None) -> DataFrame:
-        """The rows that the table holds now, less any batches whose names start with ``without``."""
-        version, batches = self._committed()
-        batches = [name for name in batches if not (without and name.startswith(without))]
-        if version or not self._inherited:
-            return self._read_own(version, batches, self.schema)
-        reader = self.location.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        inherited = self._with_calendar(reader.parquet(*self._inherited))
-        return inherited.unionByName(self._read_own(0, batches, self.schema)) if batches else inherited
+        """Where the table's rows lie now. This run will neither change nor remove what is found there."""
+        contents = self._contents()
+        for folder in contents.top_folders():
+            self._own.folders.pop(folder, None)
+        own = [f"{self.location.uri}/{folder}" for folder in contents.folders()]
+        return own if contents.version else self._inherited + own
+
+    def leftovers(self) -> list[str]:
+        """The folders that earlier or stopped writes have left and that the table no longer reads."""
+        used = self._contents().top_folders()
+        return [found.path for found in self.location.glob("{batch,days}=*") if found.path.split("/")[-1] not in used]
+
+    def read(self, without: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """The rows that the table holds now, less any batches with the label ``without``.
+
+        ``schema`` may name further columns; they are null in the rows that were written without them.
+        """
+        contents, schema = self._contents(), schema or self.schema
+        batches = [name for name in contents.rows_by_folder if not (without and name.startswith(f"batch={without}"))]
+        return self._read(schema, batches, contents.folder_by_day.values(), inherited=not contents.version)
+
+    def read_batches(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some of the ``batches``."""
+        return self._read(self.schema, folders)
 
     def highest_id(self) -> int:
-        """The highest value in the first column; 0 for an empty table.
+        """The highest value that the first column has held; 0 for a new table. Only inherited rows are ever scanned."""
+        contents = self._contents()
+        if contents.highest_id is not None:
+            return contents.highest_id
+        self._highest_inherited = self.read().agg(F.max(self.schema.names[0])).first()[0] or 0
+        return self._highest_inherited
+
+    def append(self, rows: DataFrame, batch: str | None = None, label: str = "") -> Appended:
+        """Add ``rows``, unless a ``batch`` of that name was written before. ``read`` can leave out a ``label``."""
+        contents = self._contents()
+        if batch and contents.knows(batch):
+            return Appended(self._read(rows.schema, []), 0)
+        added = self._add_batch(contents, rows, label)
+        self._commit(contents, batch)
+        return added
+
+    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Make ``rows``, which may be computed from this table, its whole content; return them as stored."""
+        contents = self._contents()
+        # The ids of rows that are left out must not be given to new ones.
+        contents.highest_id = self.highest_id()
+        contents.version += 1
+        contents.rows_by_folder, contents.folder_by_day, contents.extra_columns = {}, {}, {}
+        added = self._add_batch(contents, rows)
+        self._commit(contents, batch)
+        return added.rows
 
-        The latest batch gives a floor. Above that, Parquet's statistics leave no rows of history to read.
+    def merge_batches(self) -> None:
+        """Merge batches of about the same size once there are several, so that folders stay few.
+
+        A small batch never causes a large one to be rewritten, and a row is rewritten only a few times in all.
         """
-        id_column, (version, batches) = F.col(self.schema.names[0]), self._committed()
-        latest = sorted(batches, key=lambda name: self._batch(version, name).modified_at())[-1:]
-        floor = self.read_batches(latest).agg(F.max(id_column)).first()[0] if latest else None
-        rows = self.read() if floor is None else self.read().where(id_column >= floor)
-        return rows.agg(F.max(id_column)).first()[0] or 0
-
-    def read_batches(self, names: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
-        """The rows of some ``batches``. ``schema`` may name further columns that they were written with."""
-        return self._read_own(self.version(), names, schema or self.schema)
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows``, unless a batch of that name is there already, and return the batch as stored."""
-        version = self._version_with(batch) if batch else None
-        if version is None:
-            version, batch = self.version(), batch or uuid.uuid4().hex
-            self._write(rows, self._batch(version, batch))
-        return self._read_own(version, [batch], rows.schema)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make ``rows``, which may be computed from this table, its whole content; return them as stored.
-
-        Earlier versions stay for readers that are still at work. Of those that this object wrote itself,
-        only the last few are kept.
+        while True:
+            contents, by_size = self._contents(), defaultdict(list)
+            for folder, rows in contents.rows_by_folder.items():
+                by_size[rows.bit_length() // 3].append(folder)
+            alike = max(by_size.values(), key=len, default=[])
+            if len(alike) < _MERGED_AT_ONCE:
+                return
+            for folder in alike:
+                del contents.rows_by_folder[folder]
+            self._add_batch(contents, self._merged(self._read(self.stored_schema(), alike)))
+            self._commit(contents)
+
+    def compact(self) -> int:
+        """Store all rows by day, free at once what this run had written before, and return the days rewritten.
+
+        Only the days that have had rows since the last compaction are read and written again.
         """
-        version = self.version() + 1 if version is None else version
-        folder = self.location / f"version={version}"
-        made = [] if folder.exists() else [OwnFolder.create(folder)]
-        self._write(rows, self._batch(version, _REPLACEMENT))
-        self._own_versions += made
-        while len(self._own_versions) > _KEPT_VERSIONS:
-            self._own_versions.pop(0).remove()
-        return self._read_own(version, [_REPLACEMENT], rows.schema)
-
-    def _batch(self, version: int, name: str) -> Location:
-        return self.location / f"version={version}/batch={name}"
-
-    def _version_with(self, batch: str) -> int | None:
-        marks = self.location.glob(f"version=*/batch={batch}/{_MARK}")
-        return max((int(_folder_value(mark, "version")) for mark in marks), default=None)
-
-    def _committed(self) -> tuple[int, list[str]]:
-        version = self.version()
-        marks = self.location.glob(f"version={version}/batch=*/{_MARK}")
-        return version, [_folder_value(mark, "batch") for mark in marks]
+        contents, schema = self._contents(), self.stored_schema()
+        loose = self._read(schema, contents.rows_by_folder, inherited=not contents.version)
+        names = [F.coalesce(F.col(unit).cast("string"), F.lit(_NULL_FOLDER)) for unit in ("month", "date")]
+        days = [f"month={month}/date={date}" for month, date in loose.select(*names).distinct().collect()]
+        if days:
+            earlier = [contents.folder_by_day[day] for day in days if day in contents.folder_by_day]
+            rows = loose.unionByName(self._read(schema, [], earlier)).hint("rebalance", "date")
+            folder, _ = self._write(contents, rows, "days=", ["month", "date"])
+            contents.rows_by_folder = {}
+            contents.folder_by_day |= {day: f"{folder}/{day}" for day in days}
+            contents.version += 1
+            self._commit(contents, replaced_days=earlier)
+        self._remove_replaced(kept=0)
+        return len(days)
+
+    def stored_schema(self) -> T.StructType:
+        """The table's columns, and the further ones that some of its rows were written with."""
+        extra = {name: T.DataType.fromDDL(kind) for name, kind in self._contents().extra_columns.items()}
+        return schemas.schema(self.schema, **extra)
+
+    @property
+    def _own(self) -> _OwnWrites:
+        return _own_writes[self.location.uri]
+
+    def _contents(self) -> _Contents:
+        record = self.location.last("_contents/*.json")
+        return _Contents(**json.loads(record.read_text())) if record else _Contents(highest_id=self._highest_inherited)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "month") if self._time_column else rows.hint("rebalance")
+
+    def _add_batch(self, contents: _Contents, rows: DataFrame, label: str = "") -> Appended:
+        partitions = ["month"] if self._time_column else []
+        folder, count = self._write(contents, self._with_calendar(rows), f"batch={label}", partitions)
+        contents.rows_by_folder[folder] = count
+        return Appended(self._read(self._without_calendar(rows).schema, [folder]), count)
+
+    def _write(self, contents: _Contents, rows: DataFrame, prefix: str, partitions: list[str]) -> tuple[str, int]:
+        """Write a new folder, note its columns and ids in ``contents``, and return its name and number of rows."""
+        name, first, seen = prefix + uuid.uuid4().hex, self.schema[0], Observation()
+        highest = F.max(first.name if first.dataType == schemas.ID else F.lit(0))
+        observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), highest.alias("highest"))
+        folder = self._own.folders[name] = OwnFolder.create(self.location / name)
+        try:
+            observed.write.partitionBy(*partitions).mode("append").parquet(folder.path)
+        except BaseException:
+            folder.remove()
+            raise
+        if contents.highest_id is not None:
+            contents.highest_id = max(contents.highest_id, seen.get["highest"] or 0)
+        contents.extra_columns |= dict(self._without_calendar(rows).drop(*self.schema.names).dtypes)
+        return name, seen.get["rows"]
+
+    def _commit(self, contents: _Contents, batch: str | None = None, replaced_days: Sequence[str] = ()) -> None:
+        own, contents.writes = self._own, contents.writes + 1
+        if batch:
+            contents.remember(batch)
+        record = self.location / f"_contents/{contents.writes:012d}.json"
+        own.records.append(OwnFile.create(record, json.dumps(asdict(contents))))
+        while len(own.records) > _KEPT_FOR_READERS:
+            own.records.pop(0).remove()
+
+        unused = [own.folders.pop(name) for name in own.folders.keys() - contents.top_folders()]
+        days = (folder.partition("/") for folder in replaced_days)
+        unused += [own.folders[top].inside(day) for top, _, day in days if top in own.folders]
+        if unused:
+            own.replaced.append(unused)
+            self._remove_replaced(_KEPT_FOR_READERS)
+
+    def _remove_replaced(self, kept: int) -> None:
+        while len(self._own.replaced) > kept:
+            for folder in self._own.replaced.pop(0):
+                folder.remove()
 
     def _with_calendar(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(calendar_columns(self._time_column)) if self._time_column else rows
 
-    def _write(self, rows: DataFrame, batch: Location) -> None:
-        writer = self._with_calendar(rows).write.partitionBy("month") if self._time_column else rows.write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(batch.path)
-
-    def _read_own(self, version: int, batches: Sequence[str], schema: T.StructType) -> DataFrame:
-        spark = self.location.spark
-        paths = [self._batch(version, name).path for name in batches]
-        if not paths:
-            return self._with_calendar(empty_frame(spark, schema))
-        if not self._time_column:
-            return spark.read.schema(schema).parquet(*paths)
-        stored = schemas.schema(schema, date=T.DateType(), batch=schemas.TEXT, month=T.DateType())
-        base = self.location / f"version={version}"
-        return spark.read.schema(stored).option("basePath", base.path).parquet(*paths).drop("batch")
-
-
-def _folder_value(mark: Location, key: str) -> str:
-    """The value in the innermost ``key=value`` folder on the way to a mark."""
-    return re.findall(f"/{key}=([^/]+)", mark.path)[-1]
+    def _without_calendar(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("date", "month") if self._time_column else rows
+
+    def _read(
+        self, schema: T.StructType, batches: Iterable[str], days: Iterable[str] = (), inherited: bool = False
+    ) -> DataFrame:
+        spark, parts = self.location.spark, []
+        if inherited and self._inherited:
+            reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+            parts.append(self._with_calendar(reader.parquet(*self._inherited)))
+        stored = schemas.schema(schema, date=T.DateType(), month=T.DateType()) if self._time_column else schema
+        for kind, folders in (("batch", batches), ("days", days)):
+            if paths := [(self.location / folder).path for folder in folders]:
+                reader = spark.read.schema(schemas.schema(stored, **{kind: schemas.TEXT}))
+                parts.append(reader.option("basePath", self.location.path).parquet(*paths).select(*stored.names))
+        return reduce(DataFrame.unionByName, parts) if parts else self._with_calendar(empty_frame(spark, schema))

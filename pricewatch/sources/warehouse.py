@@ -23,7 +23,7 @@ def load_label(last_listing_id: int) -> str:
 
 
 class Warehouse:
-    """The four tables in a folder, with the listings partitioned by month.
+    """The four tables in a folder, with the listings partitioned by month, or by day once compacted.
 
     A table starts from ``<path>/<name>.parquet`` where that exists, so a plain export of the four tables
     is a warehouse already. What jobs add goes to ``<path>/<name>/``. A new path is an empty warehouse.
@@ -66,13 +66,20 @@ class Warehouse:
         unfinished = load_label(self.listings.highest_id())
         return Star(*[table.read(without=unfinished) for table in self._tables.values()])
 
+    def merge_batches(self) -> None:
+        """Merge the small batches that frequent loads leave. Those of a stopped load stay recognisable."""
+        unfinished = f"batch={load_label(self.listings.highest_id())}"
+        for table in self._tables.values():
+            if not any(folder.startswith(unfinished) for folder in table.batches()):
+                table.merge_batches()
+
     def copy_to(self, path: str) -> Warehouse:
         """A copy-on-write copy, which can be loaded or rewritten while this warehouse stays as it is.
 
         The copy notes which files it starts from and shares them, so its cost does not grow with the data.
         """
         origin = {name: table.paths() for name, table in reversed(self._tables.items())}
-        (Location(self.spark, path) / _ORIGIN_FILE).create_text(json.dumps(origin, indent=1))
+        (Location(self.spark, path) / _ORIGIN_FILE).write_text(json.dumps(origin, indent=1))
         return Warehouse(self.spark, path)
 
     def _exports(self) -> dict[str, list[str]]:

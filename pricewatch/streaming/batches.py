@@ -47,9 +47,9 @@ def start_batches(
 
 
 def update_once(table: Table, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace a table by ``update`` of its rows, unless its version shows that it has had this batch."""
-    if table.version() <= batch_id:
-        table.replace(update(table.read()), version=batch_id + 1)
+    """Replace a small table by ``update`` of its rows, unless it has had this batch."""
+    if not table.has_batch(str(batch_id)):
+        table.replace(update(table.read()), str(batch_id))
 
 
 def keep_merged(

@@ -8,12 +8,13 @@ from pyspark.sql import types as T
 from pricewatch import schemas
 from pricewatch.functions.times import calendar_columns
 from pricewatch.operators.rankings import cheapest_products, latest_day_tally
-from pricewatch.operators.star import dated, tracked_listings
+from pricewatch.operators.star import dated, tracked_by, tracked_stream
 from pricewatch.operators.tallies import MEASURES, mean_price, tally
 from pricewatch.runtime.location import Location
 from pricewatch.schemas import Star
 from pricewatch.sources.tables import Table
 from pricewatch.streaming.batches import StreamJob, start_batches, update_once
+from pricewatch.streaming.state import KeyedTable
 
 _LATEST_DAYS = schemas.schema(schemas.schema(id_product=schemas.ID, date=T.DateType()), MEASURES)
 
@@ -24,7 +25,7 @@ def start_daily_price_trend(listings: DataFrame, output: str, star: Star, every:
     Spark's state store holds the sums. They are one row per store and day, so each batch writes them all.
     """
     home = Location(listings.sparkSession, output)
-    daily = tally(dated(tracked_listings(star, stream=_narrow(listings))), "fornecedor", "date")
+    daily = tally(dated(tracked_stream(_narrow(listings), star)), "fornecedor", "date")
     trend = daily.select("fornecedor", "date", "listings", mean_price().alias("price"))
     table = Table(home / "table", trend.schema)
 
@@ -39,15 +40,15 @@ def start_cheapest_products(
 ) -> StreamJob:
     """Keep the ranking of the ``k`` products that are cheapest on their own last observed day.
 
-    A leader can become dearer, so the ranking is drawn anew from a table with each product's last day.
+    A leader can become dearer, so the ranking is drawn anew from a table with each product's last day. A batch
+    appends its own products to that; the others are only scanned.
     """
     home = Location(listings.sparkSession, output)
-    latest = Table(home / "latest_days", _LATEST_DAYS)
-    ranking = Table(home / "table", cheapest_products(latest.read(), star.products, k).schema)
+    latest = KeyedTable(home / "latest_days", _LATEST_DAYS, "id_product", latest_day_tally)
+    ranking = Table(home / "table", cheapest_products(latest.read_batches([]), star.products, k).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = tally(dated(tracked_listings(replace(star, listings=batch))), "id_product", "date")
-        update_once(latest, batch_id, lambda known: latest_day_tally(known.unionByName(arrived)))
+        latest.update(tracked_by(replace(star, listings=batch), "id_product", "date"), batch_id)
         update_once(ranking, batch_id, lambda _: cheapest_products(latest.read(), star.products, k))
 
     return StreamJob(start_batches(_narrow(listings), process, home, every), ranking)

@@ -7,8 +7,10 @@ from pricewatch.operators import offers
 from pricewatch.operators.snapshots import IDENTITY, conform_snapshot, with_natural_keys
 from pricewatch.operators.star import priced
 from pricewatch.runtime.location import Location
+from pricewatch.runtime.scratch import materialize
 from pricewatch.sources.tables import Table
-from pricewatch.streaming.batches import StreamJob, start_batches, update_once
+from pricewatch.streaming.batches import StreamJob, start_batches
+from pricewatch.streaming.state import KeyedTable
 
 
 def start_distinct_observations(snapshot: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -33,6 +35,7 @@ def start_distinct_observations(snapshot: DataFrame, output: str, every: str | N
             # The state store takes a batch in only while its rows are being read.
             batch.write.format("noop").mode("append").save()
         table.append(batch, str(batch_id))
+        table.merge_batches()
 
     return StreamJob(start_batches(new, process, home, every, "update"), table)
 
@@ -42,16 +45,19 @@ def start_price_drop_alerts(
 ) -> StreamJob:
     """Append an alert whenever a link's new price is ``min_drop_pct`` percent or more below its last one.
 
-    The last prices are a table rather than state per group, so that a hot link is shared among tasks.
+    The last prices are a table rather than state per group, so that a hot link is shared among tasks. A batch
+    takes only its own links from that table, and appends only those.
     """
     home = Location(snapshot.sparkSession, output)
-    last_known = Table(home / "last_prices", offers.SIGHTINGS)
+    last_known = KeyedTable(home / "last_prices", offers.SIGHTINGS, "url", offers.newest_sightings)
     alerts = Table(home / "table", offers.PRICE_DROPS)
 
-    def process(seen: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        seen = materialize(batch)
         # Alerts come first: they need the prices as they were before this batch.
-        alerts.append(offers.price_drops(seen, last_known.read(), min_drop_pct), str(batch_id))
-        update_once(last_known, batch_id, lambda known: offers.newest_sightings(known.unionByName(seen)))
+        alerts.append(offers.price_drops(seen, materialize(last_known.read_for(seen)), min_drop_pct), str(batch_id))
+        alerts.merge_batches()
+        last_known.update(seen, batch_id)
 
     sightings = priced(offers.sightings(conform_snapshot(snapshot)))
     return StreamJob(start_batches(sightings, process, home, every), alerts)

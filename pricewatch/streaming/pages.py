@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.operators.episodes import EPISODES, failure_bursts, merge_episodes
-from pricewatch.operators.pages import LATEST_OFFERS, merge_latest_offers
-from pricewatch.streaming.batches import StreamJob, keep_merged
+from pricewatch.operators.pages import LATEST_OFFERS, latest_offers, recent_offers
+from pricewatch.runtime.location import Location
+from pricewatch.streaming.batches import StreamJob, keep_merged, start_batches
+from pricewatch.streaming.state import KeyedTable
 
 
 def start_page_offers(fetches: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Keep each link's price, seller and rating from its latest page. A late page never replaces a newer one."""
-    return keep_merged(fetches, merge_latest_offers, LATEST_OFFERS, output, every)
+    home = Location(fetches.sparkSession, output)
+    table = KeyedTable(home / "table", LATEST_OFFERS, "url", latest_offers)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        table.update(recent_offers(batch), batch_id)
+
+    return StreamJob(start_batches(fetches, process, home, every), table)
 
 
 def start_failure_episodes(

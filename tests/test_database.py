@@ -1,16 +1,24 @@
 """The warehouse in a relational database, tried on the Derby that Spark embeds."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pricewatch import schemas
 from pricewatch.errors import ConfigurationError, NoInputError, WriteError
+from pricewatch.plans.load import load_snapshot
 from pricewatch.plans.upkeep import load_and_rank
 from pricewatch.queries import loading_sql
 from pricewatch.runtime.session import settings
-from pricewatch.sources.database import Connection, DatabaseWarehouse
+from pricewatch.sources.database import DatabaseTable, DatabaseWarehouse
+from pricewatch.sources.jdbc import Connection
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, run_sql
+from pricewatch.streaming.landing import refresh_from_folder
+from pricewatch.vocabulary import TIME_FORMATS
+from tests.support import assert_same_rows, frame, run_sql
 
 
 @pytest.fixture
@@ -35,6 +43,55 @@ def test_a_write_resumes_when_some_of_its_rows_went_through_before(spark, databa
         database.stores.append(stores.withColumn("id_fornecedor", F.lit(None).cast("long")))
 
 
+def test_a_load_counts_refused_rows_and_goes_on(spark, database):
+    with database.create().listings.statements() as sql:
+        sql.run('ALTER TABLE listings ADD CONSTRAINT positive CHECK ("price" > 0)')
+        sql.run('ALTER TABLE listings ALTER COLUMN "price" NOT NULL')
+        sql.run('CREATE UNIQUE INDEX one_per_price ON listings ("price")')
+        sql.run('ALTER TABLE products ADD CONSTRAINT short_model CHECK (LENGTH("model") < 10)')
+    prices = [1.0, -1.0, None, 2.0, 1.0, 0.0, 3.0]
+    rows = [{"row_id": n, "produto": "TV", "fornecedor": "Loja", "preco_num": price} for n, price in enumerate(prices)]
+    rows[-1]["produto"] = "A very long title"
+    result = load_snapshot(database, frame(spark, schemas.SNAPSHOT_ROWS, rows))
+    assert (result.read, result.kept, result.inserted, result.failed) == (7, 7, 2, 5)
+    assert sorted(row.price for row in database.listings.read().collect()) == [1, 2]
+    reasons = {row.price: row.message for row in database.listings.refused().collect()}
+    assert set(reasons) == {-1, 0, None, 1}
+    assert "POSITIVE" in reasons[-1] == reasons[0] and "NULL" in reasons[None] and "ONE_PER_PRICE" in reasons[1]
+    assert "SHORT_MODEL" in database.products.refused().first().message
+
+
+def test_periodic_loads_count_once_despite_a_crash_and_keep_the_rankings(database, tmp_path, monkeypatch):
+    def run(name: str, *lines: str) -> None:
+        (tmp_path / f"produtos_scrape_{name}.csv").write_text("\n".join([header, *lines]))
+        refresh_from_folder(database, str(tmp_path), str(tmp_path / "_output"), time_formats=TIME_FORMATS)
+
+    def admit_and_crash(*arguments) -> None:
+        admit(*arguments)
+        raise RuntimeError("made-up crash")
+
+    header, admit = "produto,fornecedor,preco_num,data_coleta", DatabaseTable._admit
+    database.create().require_times()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(DatabaseTable, "_admit", admit_and_crash)
+        run("a", "TV,kabum,9.0,2025-07-13", "Fone,kabum,5.0,yesterday")
+    run("b", "TV,kabum,8.0,14/07/2025 10:30")
+
+    first, second = "produtos_scrape_a.csv", "produtos_scrape_b.csv"
+    traced = database.listings.traced().select("file_name", "row_no", "created_at")
+    assert_same_rows(traced, [(first, 1, datetime(2025, 7, 13)), (second, 1, datetime(2025, 7, 14, 10, 30))])
+    assert_same_rows(database.listings.refused().select("file_name", "row_no"), [(first, 2)])
+    assert database.products.read().count() == 2
+    assert (tmp_path / "_output/rank_top5_mais_baratos.csv").read_text().endswith(",8.0\n")
+
+
+def test_a_trial_leaves_a_configured_database_as_it_was(spark, database, empty_dir):
+    with settings(spark, {"spark.pricewatch.jdbc.url": database.create().listings.connection.url}):
+        with DatabaseWarehouse.trial(Warehouse(spark, empty_dir).read()) as trial:
+            assert trial.listings.exists()
+    assert database.listings.exists() and not trial.listings.exists()
+
+
 def test_tables_are_neither_assumed_nor_overwritten(database):
     with pytest.raises(NoInputError, match="no table"):
         database.read()

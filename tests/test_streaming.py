@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -21,18 +22,24 @@ from tests.support import assert_same_rows, frame, run_sql
 
 
 def crashing_after_each_write(start, monkeypatch):
-    """``start``, but each batch fails right after every one of its writes and is then replayed."""
-    written = set()
-    write = Table._write
-
-    def write_and_crash(table, rows, batch):
-        write(table, rows, batch)
-        if table.location.path not in written:
-            written.add(table.location.path)
+    """``start``, but each batch fails at every one of its writes and is then replayed.
+
+    The first run fails just after a write has counted, the next one just before, and so on.
+    """
+    written, runs = set(), []
+    commit = Table._commit
+
+    def commit_and_crash(table, *arguments, **options):
+        is_first = table.location.path not in written
+        written.add(table.location.path)
+        if not is_first or len(runs) % 2:
+            commit(table, *arguments, **options)
+        if is_first:
             raise RuntimeError("made-up crash")
 
     def start_until_it_passes(*arguments):
         written.clear()
+        runs.append(arguments)
         while True:
             job = start(*arguments)
             try:
@@ -41,7 +48,7 @@ def crashing_after_each_write(start, monkeypatch):
             except StreamingQueryException as error:
                 assert "made-up crash" in str(error)
 
-    monkeypatch.setattr(Table, "_write", write_and_crash)
+    monkeypatch.setattr(Table, "_commit", commit_and_crash)
     return start_until_it_passes
 
 
@@ -117,6 +124,20 @@ def test_landed_files_are_loaded_once_despite_crashes_and_old_times(spark, tmp_p
     assert_same_rows(warehouse.sellers.read(), [(1, "Loja", 1), (2, "loja", 1), (3, "LOJA", 1)])
 
 
+def test_a_small_batch_leaves_a_large_state_as_it_is(spark, tmp_path):
+    def run(first_id: int, links: int, day: int, price: float) -> dict[Path, int]:
+        cells = {"produto": "TV", "fornecedor": "Loja", "preco_num": price, "data_coleta": f"2025-07-0{day} 08:00:00"}
+        rows = [cells | {"row_id": first_id + link, "url": f"https://a.example/{link}"} for link in range(links)]
+        frame(spark, schemas.SNAPSHOT_ROWS, rows).write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream = spark.readStream.schema(schemas.SNAPSHOT_ROWS).parquet(str(tmp_path / "inbox"))
+        observations.start_price_drop_alerts(stream, str(tmp_path)).query.awaitTermination()
+        return {path: pq.read_metadata(path).num_rows for path in (tmp_path / "last_prices").rglob("*.parquet")}
+
+    before, after = run(0, 5000, 1, 100.0), run(5000, 10, 2, 50.0)
+    assert before.items() <= after.items() and sum(after.values()) == 5010
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 10
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -10,6 +10,7 @@ from pricewatch import schemas
 from pricewatch.errors import ConfigurationError, NoInputError
 from pricewatch.runtime import scratch
 from pricewatch.runtime.location import Location, OwnFolder
+from pricewatch.sources import tables
 from pricewatch.sources.tables import Table
 from pricewatch.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, physical_plan
@@ -21,6 +22,10 @@ def numbers_in(table: Table) -> list[int]:
     return sorted(row.id for row in table.read().collect())
 
 
+def start_another_run() -> None:
+    tables._own_writes.clear()
+
+
 def failing_midway(spark):
     return spark.range(100, 108, numPartitions=8).withColumn(
         "id", F.when(F.col("id") < 107, F.col("id")).otherwise(F.raise_error("stopped"))
@@ -31,7 +36,7 @@ def test_a_batch_is_added_once(spark, tmp_path):
     table = Table(Location(spark, str(tmp_path)), NUMBERS)
     assert numbers_in(table) == []
     table.append(spark.range(2), "first")
-    assert_same_rows(table.append(spark.range(5, 9), "first"), [(0,), (1,)])
+    assert table.append(spark.range(5, 9), "first").count == 0 and numbers_in(table) == [0, 1]
     table.append(spark.range(2))
     assert numbers_in(table) == [0, 0, 1, 1]
     table.replace(table.read().distinct())
@@ -60,11 +65,57 @@ def test_a_stopped_write_changes_nothing_and_can_be_repeated(spark, tmp_path, wr
 
 def test_only_versions_of_the_same_run_are_pruned(spark, tmp_path):
     Table(Location(spark, str(tmp_path)), NUMBERS).replace(spark.range(1))
-    table = Table(Location(spark, str(tmp_path)), NUMBERS)
+    (earlier,) = tmp_path.glob("batch=*")
+    start_another_run()
     for _ in range(5):
+        table = Table(Location(spark, str(tmp_path)), NUMBERS)
         table.replace(table.read().withColumn("id", F.col("id") + 1))
     assert numbers_in(table) == [5]
-    assert sorted(path.name for path in tmp_path.iterdir()) == [f"version={n}" for n in (1, 4, 5, 6)]
+    assert sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect()) == [0, 3, 4, 5]
+    assert f"file:{earlier}" in table.leftovers() and len(table.leftovers()) == 3
+
+
+def test_small_batches_are_merged_without_touching_a_large_one(spark, tmp_path):
+    table = Table(Location(spark, str(tmp_path)), NUMBERS)
+    table.append(spark.range(100, 5000))
+    (large,) = table.batches()
+    for number in [9, *range(9)]:
+        table.append(spark.range(number, number + 1, numPartitions=1), f"load.{number}")
+        assert not table.has_batch("load.10") and table.has_batch("load.8") == (number == 8)
+        table.merge_batches()
+    assert large in table.batches() and len(table.batches()) == 4
+    assert numbers_in(table) == [*range(10), *range(100, 5000)] and table.has_batch("load.3")
+
+
+def test_compaction_stores_days_together_and_disturbs_no_later_load(spark, tmp_path, monkeypatch):
+    def load(number: int, *times: str | None) -> None:
+        rows = [{"id_list": 10 * number + at, "created_at": time} for at, time in enumerate(times)]
+        table.append(frame(spark, schemas.LISTINGS, rows).withColumn("origin", F.lit(number)), f"load.{number}")
+
+    def files() -> dict[str, Path]:
+        found = list(tmp_path.rglob("*.parquet"))
+        assert len(found) == len({path.parent.name for path in found})
+        return {path.parent.name: path for path in found}
+
+    table = Warehouse(spark, str(tmp_path)).listings
+    for number in range(3):
+        load(number, "2025-03-01 10:00:00", "2025-04-02 10:00:00", None)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_commit", lambda *_, **__: 1 / 0)
+        table.compact()
+    assert table.read().count() == 9 and len(table.leftovers()) == 1
+
+    assert table.compact() == 3 and table.leftovers() == []
+    compacted = files()
+    assert table.compact() == 0 and files() == compacted and len(compacted) == 3
+    assert "PartitionFilters: [isnotnull(date" in physical_plan(table.read().where("date = '2025-03-01'"))
+
+    load(1, "2025-03-01 10:00:00")
+    load(3, "2025-03-01 11:00:00")
+    assert table.read().count() == 10 and table.compact() == 1
+    assert [day for day, path in files().items() if path != compacted[day]] == ["date=2025-03-01"]
+    kept = table.read(schema=table.stored_schema()).select("id_list", "origin")
+    assert_same_rows(kept, [(10 * number + at, number) for number in range(3) for at in range(3)] + [(30, 3)])
 
 
 def test_a_copy_and_its_original_change_apart(spark, tmp_path):
@@ -76,6 +127,7 @@ def test_a_copy_and_its_original_change_apart(spark, tmp_path):
     copy = original.copy_to(str(tmp_path / "copy"))
     original.listings.append(listing(2))
     copy.listings.append(listing(3))
+    original.listings.compact()
     reopened = Warehouse(spark, str(tmp_path / "copy")).read().listings
     assert_same_rows(reopened.select("id_list", "date"), [(1, date(2025, 3, 1)), (3, date(2025, 3, 3))])
     assert_same_rows(original.read().listings.select("id_list"), [(1,), (2,)])
