@@ -1,23 +1,27 @@
 """Loading and maintaining the warehouse. Each query works on its own copy and reads back what it wrote."""
 
-import uuid
 from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch import schemas
 from pricewatch.operators import dimensions
 from pricewatch.operators.snapshots import conform_snapshot, with_natural_keys
 from pricewatch.operators.star import OBSERVED, PRODUCT, denormalize_listings, describe_listings
-from pricewatch.plans import collect, load, upkeep
+from pricewatch.plans import collect, load, repair, upkeep
 from pricewatch.queries.inputs import output_folder, read_star, restored_folder, warehouse_copy
+from pricewatch.runtime.scratch import materialize
 from pricewatch.runtime.sizes import spread
-from pricewatch.sources.database import Connection, DatabaseWarehouse
+from pricewatch.sources.database import DatabaseWarehouse
 from pricewatch.sources.tables import Table, read_table
-from pricewatch.sources.warehouse import TABLE_NAMES, Warehouse
-from pricewatch.streaming.landing import SOURCE, streamed_listings
-from pricewatch.streaming.replay import replay_archive
+from pricewatch.sources.warehouse import Warehouse
+from pricewatch.streaming.landing import refresh_from_folder, start_folder_load, streamed_listings
+from pricewatch.streaming.replay import replay_archive, replay_loads
+from pricewatch.vocabulary import TIME_FORMATS
+
+_LOADED = (*OBSERVED, "store_code", "seller_name", "product_code")
 
 
 def load_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +48,27 @@ def bulk_load_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings appended as snapshot files land in waves, with the loader stopped between the waves."""
-    warehouse = warehouse_copy(spark, data_dir)
-    replay_archive(read_table(spark, data_dir, "snapshot_files"), output_folder(spark), warehouse)
-    described = _described(warehouse, streamed_listings(warehouse), *SOURCE.names)
-    return described.select(*SOURCE.names, *OBSERVED, "store_code", "seller_name", "product_code")
+    warehouse, archive = warehouse_copy(spark, data_dir), read_table(spark, data_dir, "snapshot_files")
+    for folder in replay_archive(archive, output_folder(spark)):
+        start_folder_load(warehouse, folder, arrivals=archive).query.awaitTermination()
+    source = schemas.SOURCE.names
+    return _described(warehouse, streamed_listings(warehouse), *source).select(*source, *_LOADED)
+
+
+def periodic_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row that landing files bring to a database which refuses undated listings, 'inserted' or 'refused'.
+
+    The database is a copy of the warehouse. Each wave of files is followed by a run, which also rewrites the rankings.
+    """
+    archive, output = read_table(spark, data_dir, "snapshot_files"), output_folder(spark)
+    with DatabaseWarehouse.trial(read_star(spark, data_dir)) as database:
+        database.require_times()
+        for folder in replay_archive(archive, output_folder(spark)):
+            refresh_from_folder(database, folder, output, time_formats=TIME_FORMATS, arrivals=archive)
+        inserted = database.listings.traced().withColumn("outcome", F.lit("inserted"))
+        refused = database.listings.refused().drop("message").withColumn("outcome", F.lit("refused"))
+        leading = (*schemas.SOURCE.names, "outcome")
+        return materialize(_described(database, inserted.unionByName(refused), *leading).select(*leading, *_LOADED))
 
 
 def load_missing_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +123,26 @@ def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined listings of all stores, after copying the warehouse into a relational database.
 
-    That is the configured database or else one inside this process. The tables get names of their own,
-    so nothing that the database already holds is touched.
+    That is the configured database or else one inside this process. The tables get names of their own and are
+    dropped afterwards, so the database is left as it was.
     """
-    connection = Connection.from_settings(spark) or Connection.embedded(spark)
-    suffix = uuid.uuid4().hex[:8]
-    database = DatabaseWarehouse(spark, connection, tuple(f"{name}_{suffix}" for name in TABLE_NAMES))
-    return denormalize_listings(database.create(read_star(spark, data_dir)).read())
+    with DatabaseWarehouse.trial(read_star(spark, data_dir)) as database:
+        return materialize(denormalize_listings(database.read()))
+
+
+def compact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings, stored by day, after loading them into an empty warehouse bit by bit and compacting that."""
+    warehouse = Warehouse(spark, output_folder(spark))
+    replay_loads(read_table(spark, data_dir, "listings"), warehouse.listings, loads=20)
+    return upkeep.compact_listings(warehouse)
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing after a repair of the warehouse, and whether it was 'kept', 'repointed' or 'quarantined'."""
+    warehouse = warehouse_copy(spark, data_dir)
+    set_aside = repair.repair_warehouse(warehouse).quarantined_listings.read()
+    sound = warehouse.listings.read(schema=repair.REPAIRED_LISTINGS).drop("date", "month").fillna({"action": "kept"})
+    return sound.union(set_aside.drop("reason").withColumn("action", F.lit("quarantined")))
 
 
 def deduplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +164,7 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_natural_keys(conform_snapshot(spread(_rows(spark, data_dir))))
 
 
-def _described(warehouse: Warehouse, listings: DataFrame, *keep: str) -> DataFrame:
+def _described(warehouse: load.AnyWarehouse, listings: DataFrame, *keep: str) -> DataFrame:
     return describe_listings(replace(warehouse.read(), listings=listings), keep)
 
 

@@ -118,3 +118,28 @@ FROM (
         AS action
     FROM held FULL JOIN incoming USING (url))
 """
+
+COMPACT_LISTINGS = "SELECT *, created_at::DATE AS date FROM listings"
+
+REPAIR_WAREHOUSE = """
+WITH store_ids AS (
+    SELECT id_fornecedor AS fk_fornecedor, min(id_fornecedor) OVER (PARTITION BY code) AS store FROM fornecedores
+), product_ids AS (
+    SELECT id_product AS fk_product, min(id_product) OVER (PARTITION BY code) AS product FROM products
+), seller_ids AS (
+    SELECT id_seller AS fk_seller, min(id_seller) OVER (PARTITION BY name, store) AS seller
+    FROM sellers JOIN store_ids USING (fk_fornecedor)
+), judged AS (
+    SELECT *, CASE WHEN product IS NULL OR seller IS NULL OR store IS NULL THEN 'quarantined'
+                   WHEN (product, seller, store) = (fk_product, fk_seller, fk_fornecedor) THEN 'kept'
+                   ELSE 'repointed' END AS action
+    FROM listings
+    LEFT JOIN product_ids USING (fk_product)
+    LEFT JOIN seller_ids USING (fk_seller)
+    LEFT JOIN store_ids USING (fk_fornecedor))
+SELECT id_list, url, price, avaliacao, frete_price, prazo_entrega, created_at,
+       if(action = 'repointed', product, fk_product) AS fk_product,
+       if(action = 'repointed', seller, fk_seller) AS fk_seller,
+       if(action = 'repointed', store, fk_fornecedor) AS fk_fornecedor,
+       action
+FROM judged"""
