@@ -3,13 +3,13 @@
 Prices move in steps, with short promotions and the odd misreading in between. The last price is thus the
 best guess unless it is such a stray, and how far to trust it fades with the days ahead. The model is a
 family of rules, "the last price, unless it strays from the recent median by more than a tolerance",
-and training replays earlier weeks to learn the best rule for each day ahead.
+and training replays every earlier week to learn the best rule for each day ahead.
 """
 
 import logging
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.operators.history import SERIES
@@ -25,45 +25,37 @@ WEEK = 7
 RULES = tuple(product((3, 5, 9, 15), (0.0, 0.1, 0.35)))
 
 
-def forecast_last_week(listings: DataFrame, training_weeks: int = 6, min_history: int = 7) -> DataFrame:
+def forecast_last_week(listings: DataFrame, min_history: int = 7) -> DataFrame:
     """Hold out the last week of ``tracked_listings`` and forecast its daily mean prices from what came before.
 
     One row per held-out value of a series with at least ``min_history`` earlier ones: the ``actual`` value,
     the ``naive`` last value before the week, and the ``forecast``. Both errors are logged.
     """
-    cases = materialize(_cases(daily_price_trend(priced(listings), *SERIES), training_weeks, min_history))
+    cases = _cases(materialize(daily_price_trend(priced(listings), *SERIES)), min_history)
     best_rules = F.lit(_train(cases.where(F.col("weeks_back") > 0)))
-    tested = cases.where(F.col("weeks_back") == 0).select(
-        *SERIES, "date", "actual", "naive", F.col("guesses")[best_rules[F.col("days_ahead")]].alias("forecast")
-    )
+    chosen = F.col("guesses")[best_rules[F.col("days_ahead")]].alias("forecast")
+    tested = materialize(cases.where(F.col("weeks_back") == 0).select(*SERIES, "date", "actual", "naive", chosen))
     errors = [F.avg(_error(F.col(guess))) for guess in ("forecast", "naive")]
     count, model, naive = tested.agg(F.count("*"), *errors).first()
     log.info("Mean |ln(guess / actual)| on %d held-out values: forecast %s, naive %s", count, model, naive)
     return tested
 
 
-def _cases(daily: DataFrame, training_weeks: int, min_history: int) -> DataFrame:
-    """Each value of the last weeks, with what every rule would have guessed at the start of its week."""
-    # A series has one value per day however often it was observed, so its history fits in one row.
-    newest_first = F.sort_array(F.collect_list(F.struct("date", "price")), asc=False)
-    histories = materialize(daily.groupBy(*SERIES).agg(newest_first.alias("days")))
-    last_day = histories.agg(F.max(F.col("days")[0]["date"])).scalar()
-    start, days, past = F.col("week_start"), F.col("days"), F.col("past")
+def _cases(daily: DataFrame, min_history: int) -> DataFrame:
+    """Each value of every week, with what each rule would have guessed at the start of that week."""
+    days_back, past = F.datediff(daily.agg(F.max("date")).scalar(), "date"), F.col("past")
+    # A series has one value per day however often it was observed, so no window is large.
+    earlier = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(-max(min_history, *dict(RULES)), -1)
     weeks = (
-        histories.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(training_weeks))))
-        .withColumn("week_start", F.date_sub(last_day, WEEK * F.col("weeks_back") + WEEK - 1))
-        .withColumn("past", F.filter(days, lambda day: day["date"] < start)["price"])
+        daily.withColumns({"weeks_back": F.floor(days_back / WEEK), "days_ahead": WEEK - 1 - days_back % WEEK})
+        .withColumn("past", F.reverse(F.collect_list("price").over(earlier)))
+        .withColumn("past", F.first(past).over(Window.partitionBy(*SERIES, "weeks_back").orderBy("date")))
         .where(F.size(past) >= min_history)
     )
     medians = {f"median_{length}": _median(F.slice(past, 1, length)) for length in dict(RULES)}
     guesses = [_guess(past[0], F.col(f"median_{length}"), tolerance) for length, tolerance in RULES]
-    in_week = F.filter(days, lambda day: F.datediff(day["date"], start).between(0, WEEK - 1))
-    return (
-        weeks.withColumns(medians)
-        .withColumns({"naive": past[0], "guesses": F.array(*guesses)})
-        .select(*SERIES, "weeks_back", "week_start", "naive", "guesses", F.inline(in_week).alias("date", "actual"))
-        .withColumn("days_ahead", F.datediff("date", start))
-    )
+    cases = weeks.withColumns(medians).withColumns({"naive": past[0], "guesses": F.array(*guesses)})
+    return cases.withColumnRenamed("price", "actual")
 
 
 def _train(cases: DataFrame) -> list[int]:

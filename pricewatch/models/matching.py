@@ -1,50 +1,97 @@
 """Deciding from titles alone which differently worded offers are the same good.
 
-Two titles match if they share most of their words, agree in every word that specifies a good (numbers,
-sizes, brand, colour, edition), and do not each have a rarest word, usually a part number, that the other
-lacks. A good is a chain of such matches. The watchlist plays no part in this; it only scores the result.
+Titles are reduced to words without accents, sales talk and side features, and with one name per colour. Two titles
+can be one good only if they agree in every word that specifies it: model number, storage, colour and edition.
+
+Titles that have a part number are one good if that agrees too. Those without are chained by their shared words, and
+a chain joins a numbered good only if it resembles no other. So no good ever holds two different part numbers.
+Neither the watchlist nor the checked pairs play any part in this; they only score the result.
 """
 
 import logging
+import unicodedata
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions.stores import canonical_store, url_host
-from pricewatch.functions.text import any_of, clean_whitespace, word_set
+from pricewatch.functions.text import ALPHANUMERIC, any_of, clean_whitespace, word_set
 from pricewatch.functions.titles import product_code
-from pricewatch.operators.components import link_by_key, with_component
+from pricewatch.operators.components import connected_components, link_by_key
 from pricewatch.operators.medians import median_prices
 from pricewatch.operators.similarity import similar_sets
 from pricewatch.operators.skew import lookup
 from pricewatch.operators.star import priced
-from pricewatch.runtime.scratch import materialize
+from pricewatch.runtime.scratch import materialize, scratch_scope
 from pricewatch.runtime.session import concurrently
-from pricewatch.vocabulary import BRANDS, COLOURS
+from pricewatch.vocabulary import BRANDS
 
 log = logging.getLogger(__name__)
 
-# Words that set one edition of a model apart from another.
-EDITIONS = ("pro", "max", "lite", "plus", "ultra", "mini", "slim")
-
-
-def match_titles(observations: DataFrame, min_similarity: Fraction = Fraction(2, 3)) -> DataFrame:
+# Words that set one edition of a model apart from another, and the one that marks an accessory for it.
+EDITIONS = ("pro", "max", "lite", "plus", "ultra", "mini", "slim", "para")
+
+# Each colour under its Portuguese name, with its other names.
+COLOUR_NAMES = {
+    "preto": ("preta", "black"),
+    "branco": ("branca", "white"),
+    "azul": ("blue",),
+    "verde": ("green",),
+    "vermelho": ("vermelha", "red"),
+    "amarelo": ("amarela", "yellow"),
+    "cinza": ("gray", "grey"),
+    "grafite": ("graphite",),
+    "violeta": ("violet",),
+    "roxo": ("roxa", "purple"),
+    "rosa": ("pink",),
+    "lilas": ("lilac",),
+    "prata": ("silver",),
+    "dourado": ("dourada", "gold"),
+    "cobre": ("copper",),
+    "ambar": ("amber",),
+}
+
+# Words by which stores praise or label a good, and features that some titles mention and others leave out.
+SALES_WORDS = ("novo", "oferta", "promocao", "original", "lacrado", "nacional", "vitrine", "com", "nota", "ref")
+SIDE_FEATURES = r"""\d+ ?gb ram\b|\b\d chips?\b|(?:tela )?\d+(?:,\d+)?["”]"""
+
+_ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
+_PART_NUMBER_LENGTH = 5
+_MEASURE = r"\A\d+(?:[gt]b|mah|hz|w)\z"
+
+
+def match_titles(observations: DataFrame, min_similarity: Fraction = Fraction(1, 2)) -> DataFrame:
     """One row per ``product_code``, with its ``title`` and its ``good_id``: the good's first ``row_id``."""
-    spellings = observations.groupBy("produto").agg(F.min("row_id").alias("id"))
-    units_attached = F.regexp_replace("title", r"(?i)(?<=\d) (?=[GT]B\b)", "")
-    titles = materialize(
-        spellings.groupBy(product_code(F.col("produto")).alias("product_code"))
-        .agg(F.min("id").alias("id"), clean_whitespace(F.min_by("produto", "id")).alias("title"))
-        .withColumn("words", F.sort_array(word_set(units_attached)))
-    )
-    # Titles with the very same words are tied to the first of them, which alone is compared with others.
-    wordings = titles.groupBy("words").agg(F.min("id").alias("id"))
-    pairs = similar_sets(wordings, min_similarity, block=_specifying_words)
-    words, others = F.col("words_a"), F.col("words_b")
-    matches = pairs.where(F.array_contains(others, words[0]) | F.array_contains(words, others[0]))
-    edges = matches.select("id_a", "id_b").union(link_by_key(titles.where(F.size("words") > 0), "id", "words"))
-    return with_component(titles, "id", edges, "good_id").drop("id", "words")
+    with scratch_scope() as keep:
+        titles = materialize(_described_titles(observations))
+        worded = titles.where((F.size("words") > 0) | (F.size("parts") > 0))
+        # Numbered titles are one good by their number and specifying words, and others if all their words agree.
+        identity = F.when(F.size("parts") > 0, _specifying_words(F.col("words"))).otherwise(F.col("words"))
+        same = materialize(link_by_key(worded.withColumn("identity", identity), "id", "parts", "identity"))
+        nodes = worded.join(same, "id", "left").withColumn("hub", F.coalesce("hub", "id"))
+        wordings = materialize(nodes.groupBy("words", "parts", "hub").agg(F.min("id").alias("id")))
+        goods = connected_components(same.union(_resemblances(wordings, min_similarity))).toDF("id", "good_id")
+        good_id = F.coalesce("good_id", "id").alias("good_id")
+        return keep(titles.join(goods, "id", "left").select("product_code", "title", good_id))
+
+
+def score_checked_pairs(checks: DataFrame) -> DataFrame:
+    """Each pair of titles that a person compared, with their verdict ``same_good`` and whether it is ``matched`` here.
+
+    Precision and recall over the pairs with a verdict are logged.
+    """
+    sides = checks.select("check_id", F.posexplode(F.array("title_a", "title_b")).alias("side", "produto")).dropna()
+    goods = match_titles(sides.withColumn("row_id", F.xxhash64("produto")))
+    coded = sides.withColumn("product_code", product_code(F.col("produto")))
+    agree = ((F.count("*") == 2) & ~_varies("good_id")).alias("matched")
+    found = lookup(coded, goods, ["product_code"], row_id="check_id").groupBy("check_id").agg(agree)
+    verdicts = checks.select("check_id", "same_good")
+    scored = materialize(verdicts.join(found, "check_id", "left").fillna({"matched": False}))
+    is_same, is_matched = F.col("same_good"), F.col("matched")
+    shares = scored.agg(F.avg(F.when(is_matched, is_same.cast("int"))), F.avg(F.when(is_same, is_matched.cast("int"))))
+    log.info("On the checked pairs of titles, precision is %s and recall %s", *shares.first())
+    return scored
 
 
 def watchlist_recall(goods: DataFrame, links: DataFrame) -> tuple[int, float | None]:
@@ -101,9 +148,72 @@ def compare_same_goods(observations: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _described_titles(observations: DataFrame) -> DataFrame:
+    """Per product code: an ``id``, the first ``title``, its part numbers as ``parts``, and its other ``words``."""
+    spellings = observations.groupBy("produto").agg(F.min("row_id").alias("id"))
+    titles = spellings.groupBy(product_code(F.col("produto")).alias("product_code")).agg(
+        F.min("id").alias("id"), clean_whitespace(F.min_by("produto", "id")).alias("title")
+    )
+    titles = materialize(titles.withColumn("words", _plain_words(F.col("title"))))
+    held = lookup(titles.select("id", F.explode("words").alias("word")), _part_numbers(titles), ["word"], row_id="id")
+    numbered = titles.join(held.groupBy("id").agg(F.sort_array(F.collect_list("word")).alias("parts")), "id", "left")
+    parts = F.coalesce("parts", F.array().cast("array<string>"))
+    return numbered.withColumns({"parts": parts, "words": F.array_except("words", parts)})
+
+
+def _plain_words(title: Column) -> Column:
+    unaccented = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+    plain = F.regexp_replace(F.translate(F.lower(title), _ACCENTED, unaccented), SIDE_FEATURES, " ")
+    words = word_set(F.regexp_replace(plain, r"(?<=\d) (?=[gt]b\b)", ""))
+    synonyms = {other: colour for colour, others in COLOUR_NAMES.items() for other in others}
+    colours = F.map_from_arrays(F.lit(list(synonyms)), F.lit(list(synonyms.values())))
+    renamed = F.transform(words, lambda word: F.coalesce(colours[word], word))
+    return F.sort_array(F.array_except(renamed, F.lit(list(SALES_WORDS))))
+
+
+def _part_numbers(titles: DataFrame) -> DataFrame:
+    """The long words that hold a digit, or that titles write in capitals but never as an ordinary name."""
+    long_words = F.regexp_extract_all("title", F.lit(f"[{ALPHANUMERIC}]{{{_PART_NUMBER_LENGTH},}}"), 0)
+    is_mixed = (F.upper("title") != F.col("title")).alias("mixed")
+    spelled = titles.select(F.explode(long_words).alias("spelling"), is_mixed)
+    spelling, word = F.col("spelling"), F.col("word")
+    habits = spelled.groupBy(F.lower(spelling).alias("word")).agg(
+        F.bool_or(F.col("mixed") & (spelling == F.upper(spelling))).alias("in_capitals"),
+        F.bool_or(spelling.rlike(r"\A\p{Lu}\p{Ll}")).alias("as_name"),
+    )
+    is_code = word.rlike(r"\d") | (F.col("in_capitals") & ~F.col("as_name"))
+    return habits.where(is_code & ~word.rlike(_MEASURE) & ~_is_one_of(word, BRANDS)).select("word")
+
+
+def _resemblances(wordings: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """Links among the hubs without a part number, and from each chain of those to its only numbered look-alike."""
+    pairs = similar_sets(wordings, min_similarity, block=_specifying_words)
+    for side in "ab":
+        ends = wordings.select("id", F.struct((F.size("parts") > 0).alias("numbered"), "hub"))
+        pairs = pairs.join(ends.toDF(f"id_{side}", f"end_{side}"), f"id_{side}")
+
+    def names_in(words: str, others: str) -> Column:
+        """Whether a title's rarest name, usually that of its model, is in the other."""
+        return F.array_contains(others, F.get(F.array_except(words, _specifying_words(F.col(words))), 0))
+
+    brands = [F.filter(f"words_{side}", lambda word: _is_one_of(word, BRANDS)) for side in "ab"]
+    brands_agree = F.size(F.array_union(*brands)) == F.greatest(*map(F.size, brands))
+    is_open = ~(F.col("end_a.numbered") & F.col("end_b.numbered"))
+    alike = pairs.where(is_open & brands_agree & (names_in("words_a", "words_b") | names_in("words_b", "words_a")))
+    bare, other = F.least("end_a", "end_b"), F.greatest("end_a", "end_b")
+    links = materialize(alike.select(bare["hub"], other["hub"], other["numbered"]).toDF("bare", "other", "numbered"))
+
+    chains = connected_components(links.where(~F.col("numbered")).drop("numbered")).toDF("bare", "chain")
+    claims = links.where("numbered").join(chains, "bare", "left").groupBy(F.coalesce("chain", "bare"))
+    return chains.union(claims.agg(F.when(~_varies("other"), F.min("other")).alias("good")).dropna(subset="good"))
+
+
 def _specifying_words(words: Column) -> Column:
-    specifies = rf"(?i)\d|\A(?:{any_of(BRANDS + COLOURS + EDITIONS)})\z"
-    return F.filter(words, lambda word: word.rlike(specifies))
+    return F.filter(words, lambda word: word.rlike(r"\d") | _is_one_of(word, (*COLOUR_NAMES, *EDITIONS)))
+
+
+def _is_one_of(word: Column, listed: tuple[str, ...]) -> Column:
+    return word.rlike(rf"(?i)\A(?:{any_of(listed)})\z")
 
 
 def _varies(column: str) -> Column:

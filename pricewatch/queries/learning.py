@@ -41,6 +41,11 @@ def infer_missing_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return brands.infer_missing_brands(read_star(spark, data_dir).products)
 
 
+def checked_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of titles that a person compared, with their verdict and that of ``match_same_goods``."""
+    return matching.score_checked_pairs(spread(read_table(spark, data_dir, "title_checks")))
+
+
 def match_same_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices side by side for the goods that different stores sell under differently worded titles."""
     observations = conform_snapshot(spread(read_table(spark, data_dir, "snapshot_rows")))

@@ -163,6 +163,7 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         watchlist_files=[*map(watchlist_file, range(15)), ("cut.xlsx", b"PK"), ("blank.xlsx", workbook())],
         page_fetches=numbered("fetch_id", [fetch() for _ in range(200)]),
         price_checks=[],
+        title_checks=[],
         snapshot_files=[*map(snapshot_file, range(15)), *broken],
         snapshot_rows=numbered("row_id", [snapshot_row() | {"source_file": draw.choice("abc")} for _ in range(600)]),
         fornecedores=[(number, *store) for number, store in zip(range(8, 0, -1), zip(stores, codes))],
@@ -176,5 +177,5 @@ def write_odd_tables(folder: Path, seed: int) -> str:
 
 
 def write_empty_tables(folder: Path) -> str:
-    names = "watchlist watchlist_files page_fetches price_checks snapshot_files snapshot_rows".split()
+    names = "watchlist watchlist_files page_fetches price_checks title_checks snapshot_files snapshot_rows".split()
     return write_tables(folder, **dict.fromkeys([*names, "fornecedores", "sellers", "products", "listings"], []))

@@ -3,7 +3,7 @@
 import logging
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -146,6 +146,18 @@ def test_forecast_beats_the_last_value(spark, data_dir, caplog):
     assert "held-out values" in caplog.text
 
 
+def test_the_earliest_weeks_shape_the_forecast(spark):
+    def forecast_after(early_prices: list[int]) -> float:
+        prices = [*early_prices, *[100] * 69, 120, *[120] * 7]
+        rows = [(1, "Magalu", date(2025, 1, 1) + timedelta(day), price) for day, price in enumerate(prices)]
+        columns = "id_product long, fornecedor string, date date, price decimal(18,2), frete_price int, avaliacao int"
+        return forecast.forecast_last_week(frame(spark, columns, rows)).orderBy("date").first().forecast
+
+    # Only the weeks more than ten back show whether a new price on a week's last day is there to stay.
+    assert forecast_after([100] * 20 + [120] * 22) == 120
+    assert forecast_after([100] * 20 + [120] + [100] * 21) == 100
+
+
 def test_the_test_week_does_not_influence_the_forecast(spark, data_dir):
     listings = read_tracked(spark, data_dir)
     in_week = F.col("date") > listings.agg(F.max("date")).first()[0] - timedelta(days=7)
@@ -214,13 +226,16 @@ def test_titles_match_across_wording_but_not_across_variants(spark):
             "SMARTPHONE Samsung Galaxy S24 XKQPT (Preto, 256GB) com estojo - Oferta",
             "Smartphone Samsung Galaxy S24 XKQPT 256gb Preto Lacrado com Estojo",
             "Lacrado! Smartphone Samsung Galaxy S24 XKQPT Preto 256gb com Estojo",
+            "Samsung Galaxy S24 256GB Black 8GB RAM",
         ],
         ["Smartphone Samsung Galaxy S24 XKQPT 512GB Preto com Estojo"],
         ["Smartphone Samsung Galaxy S24 XKQPT 256GB Azul com Estojo"],
         ["Smartphone Samsung Galaxy S24 Ultra XKQPT 256GB Preto com Estojo"],
         ["Fone Sony Onda ABCDE Branco sem Fio Bivolt"],
         ["Fone Sony Onda VWXYZ Branco sem Fio Bivolt"],
-        [""],
+        ["Fone Sony Onda Branco sem Fio Bivolt", "Fone Sony Onda White sem Fio"],
+        ["Fone LG Onda Branco sem Fio Bivolt"],
+        ["Capa para Samsung Galaxy S24 256GB Preto"],
         ["!!!"],
     ]
     titles = frame(spark, "row_id long, produto string", enumerate(title for good in goods for title in good))
@@ -228,6 +243,13 @@ def test_titles_match_across_wording_but_not_across_variants(spark):
     assert sorted(sorted(members) for _, members in found) == sorted(sorted(good) for good in goods)
 
 
+def test_matching_is_precise_on_pairs_that_people_checked(spark, data_dir):
+    outcomes = Counter(row[1:] for row in learning.checked_title_matches(spark, data_dir).collect())
+    assert outcomes.total() == len(stored_rows(data_dir, "title_checks"))
+    assert outcomes[True, True] >= 0.97 * (outcomes[True, True] + outcomes[False, True])
+    assert outcomes[True, True] >= 0.85 * (outcomes[True, True] + outcomes[True, False])
+
+
 def test_matching_recovers_what_the_watchlist_knows(spark, data_dir, caplog):
     caplog.set_level(logging.INFO, "pricewatch")
     by_good = defaultdict(list)
