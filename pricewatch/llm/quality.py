@@ -35,6 +35,7 @@ STATISTICS = (
 
 _PUNCTUATION = ".,;:?!'\"()-’“”、。"
 _SENTENCE_ENDS = ".?!\"”。"
+_WORDS_PER_STRETCH = 200
 _LEARNING_RATE = 0.3
 _SMALLEST_LEAF = 3
 
@@ -96,6 +97,8 @@ def text_statistics(text: str | Column) -> Column:
         digits = F.regexp_count(marks, F.lit(r"\p{N}"))
         unpunctuated = F.length(F.translate(marks, _PUNCTUATION, ""))
         closed_lines = F.filter(lines, lambda line: F.substring(line, -1, 1).isin(*_SENTENCE_ENDS))
+        # Words count as repeats only within a stretch; otherwise any long text would look repetitive.
+        placed_words = F.transform(words, lambda word, at: F.xxhash64(word, F.floor(at / _WORDS_PER_STRETCH)))
         values = {
             "characters": characters.cast("double"),
             "word_length": share(characters, F.size(words)),
@@ -106,7 +109,7 @@ def text_statistics(text: str | Column) -> Column:
             "punctuation_share": share(F.length(marks) - unpunctuated, characters),
             "symbol_share": share(unpunctuated - digits, characters),
             "short_word_share": share(F.size(F.filter(words, lambda word: F.length(word) <= 3)), F.size(words)),
-            "distinct_word_share": share(F.size(F.array_distinct(words)), F.size(words)),
+            "distinct_word_share": share(F.size(F.array_distinct(placed_words)), F.size(words)),
             "distinct_line_share": share(F.size(F.array_distinct(lines)), F.size(lines)),
             "closed_line_share": share(F.size(closed_lines), F.size(lines)),
         }
