@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.arrays import byte_slices, hash_each, list_array, offsets_of, window_hashes
 from pricewatch.llm.common import lean_scope, whole_text
+from pricewatch.operators.bloom import cannot_match, may_match
 from pricewatch.operators.skew import lookup
 from pricewatch.runtime.scratch import materialize
 
@@ -98,7 +99,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
         F.max("coverage").alias("coverage"),
         F.bool_or(~F.col("verbatim")).alias("reparameterised"),
     )
-    return _with_leaks(docs.select("doc_id", "text"), summary, "left").select(
+    return _with_leaks(_hashed(docs.select("doc_id", "text")), summary, "left").select(
         "row.doc_id",
         F.col("coverage").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids"),
@@ -108,12 +109,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows without a leaked passage, repeated ones included, with all their columns."""
-    return _with_leaks(docs, leaked_passages(docs, benchmark, matching), "left_anti").select("row.*")
+    """The rows without a leaked passage, repeated ones included, with all their columns.
+
+    Only the few rows that may have one take part in a join.
+    """
+    rows, leaks = _hashed(docs), leaked_passages(docs, benchmark, matching)
+    suspect = leaks.select(F.col("text_hash").alias("row_hash"))
+    return cannot_match(rows, suspect).union(_with_leaks(may_match(rows, suspect), leaks, "left_anti")).select("row.*")
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("row_hash"))
 
 
-def _with_leaks(docs: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("row_hash"))
+def _with_leaks(rows: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
     is_same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("row_hash") == F.col("text_hash"))
     return rows.join(leaks, is_same, how)
 
