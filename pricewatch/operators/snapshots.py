@@ -75,10 +75,10 @@ def with_natural_keys(observations: DataFrame) -> DataFrame:
 
 
 def first_deliveries(observations: DataFrame) -> DataFrame:
-    """Of the keyed rows that are the same observation, the one with the lowest ``row_id``."""
+    """Of keyed rows that are the same observation, the one with the lowest ``row_id``, and their ``deliveries``."""
     others = [name for name in observations.columns if name not in IDENTITY]
-    firsts = observations.groupBy(*IDENTITY).agg(F.min_by(F.struct(*others), "row_id").alias("first"))
-    return firsts.select(*IDENTITY, "first.*")
+    first, deliveries = F.min_by(F.struct(*others), "row_id").alias("first"), F.count("*").alias("deliveries")
+    return observations.groupBy(*IDENTITY).agg(first, deliveries).select(*IDENTITY, "first.*", "deliveries")
 
 
 def load_summary(snapshot: DataFrame, by: str = "source_file") -> DataFrame:

@@ -88,9 +88,10 @@ def load_snapshot(
     if batch and warehouse.listings.has_batch(batch):
         return LoadResult(warehouse.listings.read().limit(0), read=0, kept=0, inserted=0)
     # Sorting before cleaning lets the sort sample plain columns, and cleans and counts each row only once.
-    ordered, read = _counted(snapshot.orderBy(*order))
+    seen = Observation()
+    ordered = snapshot.orderBy(*order).observe(seen, F.count(F.lit(1)).alias("rows"))
     observations = with_natural_keys(conform_snapshot(ordered, keep, default_time, time_formats))
-    return _reported(replace(_append_observations(warehouse, observations, keep, batch), read=read()))
+    return _reported(replace(_append_observations(warehouse, observations, keep, batch), read=seen.get["rows"]))
 
 
 def load_folder(
@@ -110,10 +111,9 @@ def load_missing_observations(warehouse: AnyWarehouse, snapshot: DataFrame) -> L
 
     This load can be repeated, or started again after a stop, without adding anything twice.
     """
-    observations = with_natural_keys(conform_snapshot(snapshot))
-    distinct, rows_read, rows_kept = concurrently(
-        warehouse.spark, lambda: materialize(first_deliveries(observations)), snapshot.count, observations.count
-    )
+    firsts, seen = first_deliveries(with_natural_keys(conform_snapshot(snapshot))), Observation()
+    distinct = materialize(firsts.observe(seen, F.sum("deliveries").alias("rows")))
+    rows_read, rows_kept = snapshot.count(), seen.get["rows"] or 0
     missing = materialize(dimensions.not_yet_stored(distinct, warehouse.read_settled()))
     result = _append_observations(warehouse, missing.orderBy("row_id"), keep=["row_id"])
     return _reported(replace(result, read=rows_read, kept=rows_kept, skipped=rows_kept - result.kept))
@@ -159,12 +159,6 @@ def _add(
     return Assignment(ids, added, count)
 
 
-def _counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """The same rows, and a function that gives their number once a job has consumed them."""
-    seen = Observation()
-    return rows.observe(seen, F.count(F.lit(1)).alias("rows")), lambda: seen.get["rows"]
-
-
 def _reported(result: LoadResult) -> LoadResult:
     log.info("Load finished: %s", result)
     return result
