@@ -12,6 +12,7 @@ from pricewatch.functions.times import delivery_days, seconds_between
 from pricewatch.operators.skew import lookup, with_earlier_max
 from pricewatch.operators.star import dated, priced, total_price
 from pricewatch.runtime.scratch import materialize
+from pricewatch.runtime.sizes import reusable
 from pricewatch.vocabulary import KABUM, MAGALU, TRACKED_STORES, Store
 
 
@@ -49,6 +50,7 @@ def rival_price_as_of(
     other store's as a question, and a question takes the last quote that sorts before it.
     """
     kept = priced(dated(listings)).where(F.col("fornecedor").isin(first.name, second.name))
+    kept = reusable(kept.select("id_product", "fornecedor", "created_at", "id_list", "price"))
     asks, in_first = F.col("asks"), F.col("fornecedor") == first.name
     timelines = kept.withColumn("asks", F.explode(F.lit([False, True]))).select(
         "id_product", (in_first != asks).alias("side"), "created_at", "asks", "id_list", "price"

@@ -11,6 +11,7 @@ from pricewatch.functions.titles import series_label
 from pricewatch.operators.skew import lookup
 from pricewatch.operators.star import dated, product_attributes
 from pricewatch.operators.tallies import mean_price, mean_rating, mean_total_price, measures, tally
+from pricewatch.runtime.sizes import reusable
 
 POINT = ("fornecedor", "avaliacao", "price")
 
@@ -99,7 +100,7 @@ def keep_most_listed(listings: DataFrame, products: DataFrame, k: int = 5) -> Da
 
 def frequent_product_trend(listings: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The daily mean price of each store's ``k`` most listed products. Equal models share one series."""
-    return daily_price_trend(keep_most_listed(listings, products, k), "fornecedor", "product_label")
+    return daily_price_trend(keep_most_listed(reusable(listings), products, k), "fornecedor", "product_label")
 
 
 def brand_store_summary(listings: DataFrame, products: DataFrame) -> DataFrame:

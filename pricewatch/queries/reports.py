@@ -7,6 +7,7 @@ from pricewatch.operators import star as joins
 from pricewatch.plans.product_report import run_product_report
 from pricewatch.plans.store_report import run_store_report
 from pricewatch.queries.inputs import output_folder, read_by_product, read_star, read_tracked, read_tracked_by
+from pricewatch.runtime.sizes import reusable
 from pricewatch.sources.outputs import write_ranking
 
 
@@ -79,8 +80,8 @@ def frequent_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listings of each product's last observed day: the current state of the market."""
-    latest = rankings.latest_day_rows(read_tracked(spark, data_dir))
-    return latest.select("id_list", "id_product", "fornecedor", "date", "price", "avaliacao")
+    columns = ("id_list", "id_product", "fornecedor", "date", "price", "avaliacao")
+    return rankings.latest_day_rows(reusable(read_tracked(spark, data_dir).select(*columns))).select(*columns)
 
 
 def cheapest_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +131,7 @@ def best_covered_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_covered_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price series per store of the five products observed on the most days."""
     listings, products = read_by_product(spark, data_dir, "fornecedor", "date")
+    listings = reusable(listings)
     return timelines.best_covered_timelines(listings, timelines.product_catalog(listings, products))
 
 

@@ -50,6 +50,12 @@ def measured(table: DataFrame) -> DataFrame:
     return table if is_stored or _is_plainly_small(table) else materialize(table)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read more than once: written if computing them takes a shuffle, else as they are."""
+    takes_shuffle = "Exchange hashpartitioning" in rows._jdf.queryExecution().executedPlan().toString()
+    return materialize(rows) if takes_shuffle else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is too small to split, ahead of costly work on each row.
 
