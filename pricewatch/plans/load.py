@@ -91,7 +91,9 @@ def load_snapshot(
     seen = Observation()
     ordered = snapshot.orderBy(*order).observe(seen, F.count(F.lit(1)).alias("rows"))
     observations = with_natural_keys(conform_snapshot(ordered, keep, default_time, time_formats))
-    return _reported(replace(_append_observations(warehouse, observations, keep, batch), read=seen.get["rows"]))
+    result = _append_observations(warehouse, observations, keep, batch)
+    # Where no row can be complete, the optimizer may have skipped the scan, and the count with it.
+    return _reported(replace(result, read=seen.get["rows"] if result.kept else snapshot.count()))
 
 
 def load_folder(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch import schemas
+from pricewatch.errors import WriteError
 from pricewatch.functions.times import calendar_columns
 from pricewatch.runtime.location import Location, OwnFile, OwnFolder
 from pricewatch.schemas import empty_frame
@@ -109,7 +110,7 @@ class Table:
         self.schema = schema
         self._inherited = list(inherited)
         self._time_column = time_column
-        self._highest_inherited = None if inherited else 0
+        self._highest_after_writes = {} if inherited else {0: 0}
 
     def version(self) -> int:
         """How often the table has been replaced or compacted."""
@@ -152,10 +153,10 @@ class Table:
     def highest_id(self) -> int:
         """The highest value that the first column has held; 0 for a new table. Only inherited rows are ever scanned."""
         contents = self._contents()
-        if contents.highest_id is not None:
-            return contents.highest_id
-        self._highest_inherited = self.read().agg(F.max(self.schema.names[0])).first()[0] or 0
-        return self._highest_inherited
+        if contents.highest_id is None:
+            contents.highest_id = self.read().agg(F.max(self.schema.names[0])).first()[0] or 0
+            self._highest_after_writes[contents.writes] = contents.highest_id
+        return contents.highest_id
 
     def append(self, rows: DataFrame, batch: str | None = None, label: str = "") -> Appended:
         """Add ``rows``, unless a ``batch`` of that name was written before. ``read`` can leave out a ``label``."""
@@ -203,7 +204,7 @@ class Table:
         loose = self._read(schema, contents.rows_by_folder, inherited=not contents.version)
         names = [F.coalesce(F.col(unit).cast("string"), F.lit(_NULL_FOLDER)) for unit in ("month", "date")]
         days = [f"month={month}/date={date}" for month, date in loose.select(*names).distinct().collect()]
-        if days:
+        if days or contents.rows_by_folder:
             earlier = [contents.folder_by_day[day] for day in days if day in contents.folder_by_day]
             rows = loose.unionByName(self._read(schema, [], earlier)).hint("rebalance", "date")
             folder, _ = self._write(contents, rows, "days=", ["month", "date"])
@@ -225,7 +226,10 @@ class Table:
 
     def _contents(self) -> _Contents:
         record = self.location.last("_contents/*.json")
-        return _Contents(**json.loads(record.read_text())) if record else _Contents(highest_id=self._highest_inherited)
+        contents = _Contents(**json.loads(record.read_text())) if record else _Contents()
+        if contents.highest_id is None:
+            contents.highest_id = self._highest_after_writes.get(contents.writes)
+        return contents
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", "month") if self._time_column else rows.hint("rebalance")
@@ -253,10 +257,12 @@ class Table:
         return name, seen.get["rows"]
 
     def _commit(self, contents: _Contents, batch: str | None = None, replaced_days: Sequence[str] = ()) -> None:
+        if self._contents().writes != contents.writes:
+            raise WriteError(f"Another job has written to {self.location.path} meanwhile")
         own, contents.writes = self._own, contents.writes + 1
         if batch:
             contents.remember(batch)
-        record = self.location / f"_contents/{contents.writes:012d}.json"
+        record = self.location / f"_contents/{contents.writes:012d}-{uuid.uuid4().hex}.json"
         own.records.append(OwnFile.create(record, json.dumps(asdict(contents))))
         while len(own.records) > _KEPT_FOR_READERS:
             own.records.pop(0).remove()

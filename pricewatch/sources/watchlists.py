@@ -14,7 +14,7 @@ def read_links(spark: SparkSession, path: str) -> DataFrame:
     """The ``LINKS`` of a workbook, a folder of workbooks, a CSV file or a Parquet table."""
     if path.lower().endswith(".csv"):
         return unpivot_links(spark.read.csv(path, header=True, escape='"', multiLine=True))
-    if path.lower().endswith(".xlsx") or Location(spark, path).glob("*.xlsx"):
+    if path.lower().endswith(".xlsx") or Location(spark, path).last("*.xlsx"):
         return read_workbook_links(spark, path).select(*LINKS.names)
     return unpivot_links(spark.read.parquet(path))
 

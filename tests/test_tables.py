@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
-from pricewatch.errors import ConfigurationError, NoInputError
+from pricewatch.errors import ConfigurationError, NoInputError, WriteError
 from pricewatch.runtime import scratch
 from pricewatch.runtime.location import Location, OwnFolder
 from pricewatch.sources import tables
@@ -63,6 +63,14 @@ def test_a_stopped_write_changes_nothing_and_can_be_repeated(spark, tmp_path, wr
     assert numbers_in(table) == ([7] if write is Table.replace else [0, 7])
 
 
+def test_a_second_writer_is_noticed(spark, tmp_path, monkeypatch):
+    table, other = (Table(Location(spark, str(tmp_path)), NUMBERS) for _ in range(2))
+    monkeypatch.setattr(table, "_with_calendar", lambda rows: other.append(spark.range(1)) and rows)
+    with pytest.raises(WriteError, match="Another job"):
+        table.append(spark.range(5, 7))
+    assert numbers_in(other) == [0]
+
+
 def test_only_versions_of_the_same_run_are_pruned(spark, tmp_path):
     Table(Location(spark, str(tmp_path)), NUMBERS).replace(spark.range(1))
     (earlier,) = tmp_path.glob("batch=*")
