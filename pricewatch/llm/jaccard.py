@@ -23,12 +23,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.llm.arrays import byte_slices, hash_each, list_array, offsets_of, window_hashes
-from pricewatch.llm.common import collapse_copies, lean_scope
-from pricewatch.operators.components import connected_components
+from pricewatch.llm.common import lean_scope
+from pricewatch.operators.bloom import may_match
+from pricewatch.operators.components import connected_components, link_by_key
 from pricewatch.operators.skew import lookup
 from pricewatch.runtime.scratch import materialize
 
@@ -59,12 +61,12 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
     similarity = _exact(threshold)
     with lean_scope(docs.sparkSession) as keep:
         census = _screen(docs, shingle_words, similarity)
-        records, copies = _records(docs, census, shingle_words, similarity)
+        records = _records(docs, census, shingle_words, similarity)
 
         def connected(known: DataFrame, pairs: DataFrame) -> DataFrame:
             return connected_components(known.union(_verified(pairs, records, similarity).drop("similarity")))
 
-        roots = connected(copies, _leader_pairs(records, similarity))
+        roots = connected(_copies(census), _leader_pairs(records, similarity))
         roots = connected(roots, _unconnected_pairs(records, roots, similarity)).toDF("doc_id", "root")
         component = F.coalesce("root", "doc_id").alias("component_id")
         named = census.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component)
@@ -79,11 +81,12 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     """
     similarity = _exact(threshold)
     with lean_scope(docs.sparkSession) as keep:
-        records, copies = _records(docs, _screen(docs, shingle_words, similarity), shingle_words, similarity)
+        census = _screen(docs, shingle_words, similarity)
+        records = _records(docs, census, shingle_words, similarity)
         postings = materialize(_postings(_grouped(records), "group"))
         met = lookup(postings, _as_other(postings, "shingle"), ["shingle"], row_id="group").where(_may_meet(similarity))
         pairs = _expanded(met.where(F.col("group") <= F.col("other_group")), records, ["group"])
-        return SimilarPairs(keep(_verified(pairs, records, similarity)), keep(copies))
+        return SimilarPairs(keep(_verified(pairs, records, similarity)), keep(_copies(census)))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -91,8 +94,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     components = near_duplicate_components(docs, shingle_words, threshold)
     later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    first = _one_per_id(named.join(later, "doc_id", "left_anti"), F.length("row.text"), F.col("row.text"))
-    return first.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    longest_first = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), F.desc("row.text"))
+    numbered = named.join(later, "doc_id", "left_anti").withColumn("place", F.row_number().over(longest_first))
+    return numbered.where("place = 1").select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def _exact(threshold: float) -> Fraction:
@@ -101,18 +105,13 @@ def _exact(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
-def _one_per_id(rows: DataFrame, *greatest: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*(column.desc() for column in greatest)))
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
-
-
 def _shingles(width: int, share: Fraction = Fraction(1)) -> Column:
-    """The ``size`` of a text's set, and its sorted ``hashes`` that lie in the lowest ``share`` of all hashes."""
+    """The ``size`` and ``digest`` of a text's set, and its ``hashes`` that lie in the lowest ``share`` of all."""
     highest = np.uint64(int(min(share, 1) * (2**64 - 1)))
 
-    @F.arrow_udf("size long, hashes array<long>")
+    @F.arrow_udf("size long, digest binary, hashes array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
-        sizes, sets = [], []
+        sizes, digests, sets = [], [], []
         for part in byte_slices(texts):
             pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts[part]))
             is_word = pc.binary_length(pieces.values).to_numpy() > 0
@@ -126,9 +125,10 @@ def _shingles(width: int, share: Fraction = Fraction(1)) -> Column:
                 else:
                     found = window_hashes(hashes[start:end], max(1, end - start))
                 sizes.append(len(found))
+                digests.append(xxhash.xxh3_128_digest(found))
                 sets.append(found[found <= highest])
         kept = list_array(np.concatenate(sets).view(np.int64), [len(found) for found in sets])
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), kept], ["size", "hashes"])
+        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(digests), kept], ["size", "digest", "hashes"])
 
     return shingles(F.coalesce("text", F.lit("")))
 
@@ -144,44 +144,56 @@ def _suffices(overlap: Column, similarity: Fraction) -> Column:
 
 
 def _screen(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """Each ``doc_id`` with ``n_shingles`` and whether it ``may_link``.
+    """Each ``doc_id`` with ``n_shingles``, ``digest``, the ``original`` of a repeated set, and ``may_link``.
 
     A shingle that occurs in one document is in no intersection. Counting, over all documents, the shingles of a
     fixed range of hashes proves enough of those to rule out most documents at a third of the shuffle. Whatever
-    is not ruled out goes on to the join.
+    is not ruled out, and is no copy, goes on to the join.
     """
     with lean_scope(docs.sparkSession) as keep:
         probe = _shingles(width, (1 - similarity) * _SCREEN_MARGIN).alias("set")
         probes = materialize(docs.dropna(subset="doc_id").select("doc_id", probe).select("doc_id", "set.*"))
         holders = probes.select("doc_id", F.explode("hashes").alias("shingle")).groupBy("shingle")
         private = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
-        census = probes.groupBy("doc_id").agg(F.max("size").alias("n_shingles"), F.count("*").alias("rows"))
-        census = census.join(private.groupBy("doc_id").agg(F.count("*").alias("private")), "doc_id", "left")
-        size, private = F.col("n_shingles"), F.when(F.col("rows") == 1, F.zeroifnull("private")).otherwise(0)
+        largest = F.max(F.struct(F.col("size").alias("n_shingles"), "digest")).alias("set")
+        sets = probes.groupBy("doc_id").agg(largest, F.count("*").alias("rows"))
+        counted = sets.join(private.groupBy("doc_id").agg(F.count("*").alias("private")), "doc_id", "left")
+        size, private = F.col("set.n_shingles"), F.when(F.col("rows") == 1, F.zeroifnull("private")).otherwise(0)
         may_link = (size > 0) & _is_share(size - private, size, similarity)
-        return keep(census.select("doc_id", "n_shingles", may_link.alias("may_link")))
+        census = materialize(counted.select("doc_id", "set.*", may_link.alias("may_link")))
+
+        copies = link_by_key(census.where("may_link"), "doc_id", "digest").toDF("doc_id", "original")
+        is_first = F.coalesce("original", "doc_id") == F.col("doc_id")
+        return keep(census.join(copies, "doc_id", "left").withColumn("may_link", F.col("may_link") & is_first))
 
 
-def _records(docs: DataFrame, census: DataFrame, width: int, similarity: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets that may have a partner, and the links from copies to their originals.
+def _copies(census: DataFrame) -> DataFrame:
+    return census.select(F.col("doc_id").alias("id"), "original").dropna()
+
+
+def _records(docs: DataFrame, census: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """The distinct sets that may have a partner.
 
     A record has ``id``, ``size``, ``shared``, ``prefix`` and ``group``. ``shared`` lists the shingles that other
     sets have too, rarest first. A set's own shingles come before them in the order but can match nothing, so
     they only shorten ``prefix``. Near copies that differ in such shingles therefore fall into one group.
     """
     with lean_scope(docs.sparkSession) as keep:
-        suspects = docs.select("doc_id", "text").join(census.where("may_link"), "doc_id", "left_semi")
-        sets = suspects.select("doc_id", _shingles(width)["hashes"].alias("content"))
-        sets = materialize(_one_per_id(sets, F.size("content"), F.col("content")).toDF("id", "content"))
-        originals, copies = collapse_copies(sets)
-        held = originals.select("id", F.size("content").alias("size"), F.explode("content").alias("shingle"))
+        wanted = census.where("may_link").select("doc_id", "digest", "n_shingles").toDF("id", "digest", "size")
+        texts = may_match(docs.select("doc_id", "text").toDF("id", "text"), wanted.select("id")).join(wanted, "id")
+        # A repeated id may have other texts than the one that stands for it.
+        found = texts.withColumn("set", _shingles(width))
+        sets = materialize(found.select("id", F.expr("IF(set.digest = digest, set.hashes, NULL)").alias("hashes")))
+
+        held = sets.select("id", F.explode("hashes").alias("shingle"))
         counts = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-        ordered = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
-        records = lookup(held, counts, ["shingle"], row_id="id").groupBy("id", "size").agg(ordered.alias("shared"))
-        least_overlap = F.ceil(F.col("size").cast("long") * similarity.numerator / similarity.denominator)
+        ordered = F.array_distinct(F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"])
+        records = lookup(held, counts, ["shingle"], row_id="id").groupBy("id").agg(ordered.alias("shared"))
+        least_overlap = F.ceil(F.col("size") * similarity.numerator / similarity.denominator)
         spare = (F.size("shared") - least_overlap).cast("int")
-        records = records.where(spare >= 0).withColumn("prefix", F.slice("shared", 1, spare + 1))
-        return keep(records.withColumn("group", F.xxhash64("size", "prefix"))), keep(copies)
+        records = records.join(wanted.drop("digest"), "id").where(spare >= 0)
+        records = records.withColumns({"n_shared": F.size("shared"), "prefix": F.slice("shared", 1, spare + 1)})
+        return keep(records.withColumn("group", F.xxhash64("size", "prefix")))
 
 
 def _postings(groups: DataFrame, *columns: str) -> DataFrame:
@@ -191,8 +203,7 @@ def _postings(groups: DataFrame, *columns: str) -> DataFrame:
 
 
 def _grouped(records: DataFrame, *keys: str) -> DataFrame:
-    shape = ["group", "size", "prefix", F.size("shared").alias("n_shared")]
-    return records.groupBy(*shape, *keys).agg(F.min("id").alias("leader"))
+    return records.groupBy("group", "size", "prefix", "n_shared", *keys).agg(F.min("id").alias("leader"))
 
 
 def _may_meet(similarity: Fraction) -> Column:
@@ -242,8 +253,8 @@ def _verified(pairs: DataFrame, records: DataFrame, similarity: Fraction) -> Dat
     """Of pairs of ids in any order, those whose whole sets are similar: ``id``, ``other_id`` and ``similarity``."""
     ends = pairs.select(F.least(*pairs.columns).alias("id"), F.greatest(*pairs.columns).alias("other_id"))
     pairs, sets = materialize(ends.where("id < other_id").distinct()), records.select("id", "size", "shared")
-    left = lookup(pairs, sets, ["id"], row_id="other_id")
-    both = lookup(left, _as_other(sets), ["other_id"], row_id="id", like=pairs)
+    left = lookup(pairs, may_match(sets, pairs.select("id")), ["id"], row_id="other_id")
+    both = lookup(left, may_match(_as_other(sets), pairs.select("other_id")), ["other_id"], row_id="id", like=pairs)
     overlap = F.size(F.array_intersect("shared", "other_shared"))
     measured = overlap / (F.col("size") + F.col("other_size") - overlap)
     return both.where(_suffices(overlap, similarity)).select("id", "other_id", measured.alias("similarity"))
