@@ -10,12 +10,14 @@ Three lossless steps keep that affordable:
 - A screen sets aside the documents that have too many shingles of their own to be like any other.
 - Equal sets are collapsed into one.
 - Members are first verified against their group's leader, and leaders against the hub of each prefix shingle.
-  That is linear and connects most of any crowd of near copies. The full join then leaves out the pairs that
-  are connected already, so a crowd is never expanded into all its pairs.
+  While many pairs are still open, each leader then tries a few of its partners. Those passes are linear and
+  connect nearly all of any crowd of near copies. The full join comes last and leaves out only the pairs that
+  are connected already, so no link between components is lost and no crowd is expanded into all its pairs.
 
 Shingles are compared by 64-bit hashes.
 """
 
+import math
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pricewatch.llm.arrays import byte_slices, hash_each, list_array, offsets_of, window_hashes
@@ -36,6 +38,8 @@ from pricewatch.runtime.scratch import materialize
 
 # The screen looks at this many times the share of its shingles that a document may lack in a partner.
 _SCREEN_MARGIN = Fraction(7, 4)
+# The full join runs once there are no more open pairs than this per posting, or trial passes stop halving them.
+_FEW_PARTNERS = 8
 
 
 class SimilarPairs(NamedTuple):
@@ -48,6 +52,14 @@ class SimilarPairs(NamedTuple):
     copies: DataFrame
 
 
+class _Contest(NamedTuple):
+    """The records with their ``root``, and the postings of the shingles under which several components meet."""
+
+    records: DataFrame
+    postings: DataFrame
+    pairs_per_posting: float
+
+
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the lowest id that it reaches by links.
 
@@ -67,7 +79,12 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
             return connected_components(known.union(_verified(pairs, records, similarity).drop("similarity")))
 
         roots = connected(_copies(census), _leader_pairs(records, similarity))
-        roots = connected(roots, _unconnected_pairs(records, roots, similarity)).toDF("doc_id", "root")
+        contest, before, partners = _contest(records, roots, similarity), math.inf, _FEW_PARTNERS
+        while partners < contest.pairs_per_posting <= before / 2:
+            roots = connected(roots, _meetings(contest, similarity, partners).select("leader", "other_leader"))
+            contest, before, partners = _contest(records, roots, similarity), contest.pairs_per_posting, 2 * partners
+        all_open_pairs = _expanded(_meetings(contest, similarity), contest.records, ["group", "root"])
+        roots = connected(roots, all_open_pairs).toDF("doc_id", "root")
         component = F.coalesce("root", "doc_id").alias("component_id")
         named = census.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component)
         nameless = docs.where(F.col("doc_id").isNull()).select("doc_id", _shingles(shingle_words)["size"], "doc_id")
@@ -203,7 +220,8 @@ def _postings(groups: DataFrame, *columns: str) -> DataFrame:
 
 
 def _grouped(records: DataFrame, *keys: str) -> DataFrame:
-    return records.groupBy("group", "size", "prefix", "n_shared", *keys).agg(F.min("id").alias("leader"))
+    groups = records.groupBy("group", "size", "prefix", "n_shared", *keys)
+    return groups.agg(F.min("id").alias("leader"), F.count("*").alias("members"))
 
 
 def _may_meet(similarity: Fraction) -> Column:
@@ -226,20 +244,41 @@ def _leader_pairs(records: DataFrame, similarity: Fraction) -> DataFrame:
     return members.select("id", "leader").union(spokes.select("leader", "other_leader"))
 
 
-def _unconnected_pairs(records: DataFrame, roots: DataFrame, similarity: Fraction) -> DataFrame:
-    """The members of all pairs of groups that pass the filters, unless they have the same root already.
+def _contest(records: DataFrame, roots: DataFrame, similarity: Fraction) -> _Contest:
+    """What is left to decide. Each posting is told its shingle's number of ``groups`` and its ``major`` component.
 
-    Under each shingle only the groups outside its largest component look for partners.
+    A posting ``is_early`` if it has enough left for a partner of its own size. Every similar pair meets in one that is.
     """
     rooted = records.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    postings = materialize(_postings(_grouped(rooted, "root"), "group", "root"))
-    tallies = postings.groupBy("shingle", "root").count().groupBy("shingle")
-    contested = tallies.agg(F.max(F.struct("count", "root"))["root"].alias("major"), F.count("*").alias("roots"))
-    seekers = lookup(postings, contested.where("roots > 1").drop("roots"), ["shingle"], row_id="group")
-    seekers = _as_other(seekers.where(F.col("root") != F.col("major")), "shingle", "major")
+    postings = _postings(materialize(_grouped(rooted, "root")), "group", "root", "leader", "members")
+    postings = postings.withColumn("is_early", _is_share(F.col("rest"), 2 * F.col("size") - F.col("rest"), similarity))
+    by_root = postings.groupBy("shingle", "root").agg(
+        F.count("*").alias("groups"), F.sum("members").alias("members"), F.max("is_early").alias("is_early")
+    )
+    major, members, seen = F.max(F.struct("members", "root")), F.sum("members").cast("double"), Observation()
+    buckets = by_root.groupBy("shingle").agg(
+        major["root"].alias("major"),
+        F.sum("groups").alias("groups"),
+        F.when(F.max("is_early"), (members - major["members"]) * members).alias("pairs"),
+    )
+    observed = buckets.observe(seen, F.try_divide(F.sum("pairs"), F.sum("groups")).alias("ratio"))
+    contested = materialize(observed.where("pairs > 0").drop("pairs"))
+    return _Contest(rooted, lookup(postings, contested, ["shingle"], row_id="leader"), seen.get["ratio"] or 0)
+
+
+def _meetings(contest: _Contest, similarity: Fraction, partners: int | None = None) -> DataFrame:
+    """The pairs of groups of different components that pass the filters: all, or about ``partners`` per posting.
+
+    Under each shingle only the groups outside its major component look for partners.
+    """
+    lot = F.pmod(F.xxhash64("leader", "shingle"), F.ceil(F.col("groups") / partners)) if partners else F.lit(0)
+    postings = materialize(contest.postings.withColumn("lot", lot))
+    seekers = _as_other(postings.where(F.col("root") != F.col("major")), "shingle", "lot")
+    sought = F.when(F.col("other_is_early"), F.lit([True, False])).otherwise(F.lit([True]))
+    seekers = seekers.withColumn("is_early", F.explode(sought))
     is_new = (F.col("root") == F.col("major")) | (F.col("root") < F.col("other_root"))
-    met = lookup(postings, seekers, ["shingle"], row_id="group").where(is_new & _may_meet(similarity))
-    return _expanded(met, rooted, ["group", "root"])
+    met = lookup(postings, seekers, ["shingle", "lot", "is_early"], row_id="leader")
+    return met.where(is_new & _may_meet(similarity))
 
 
 def _expanded(group_pairs: DataFrame, records: DataFrame, keys: list[str]) -> DataFrame:

@@ -81,6 +81,17 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
     assert sum(verified) < 5 * len(texts)
 
 
+def test_trial_passes_over_a_loose_crowd_lose_no_link(spark, monkeypatch):
+    rng, meetings, passes = random.Random(6), jaccard._meetings, []
+    base = invented_words(rng, 40)
+    texts = [" ".join(rng.sample(base, 31)) for _ in range(500)]
+    monkeypatch.setattr(jaccard, "_meetings", lambda *arguments: passes.append(arguments) or meetings(*arguments))
+    sets = {i: shingles(text, 1) for i, text in enumerate(texts)}
+    roots = lowest_reachable(sets, all_links(sets, 0.8))
+    assert_same_rows(jaccard.near_duplicate_components(documents(spark, texts), 1), [(i, 31, roots[i]) for i in sets])
+    assert len(passes) > 1 and 1 < len(set(roots.values())) < 450
+
+
 def test_dropping_keeps_one_row_per_group_with_its_columns(spark):
     text, other = "one two three four five six", "an unrelated and rather longer run of words"
     rows = [(5, text), (3, text), (3, text), (7, None), (8, None), (None, text), (None, text), (9, "a"), (9, other)]
