@@ -23,6 +23,7 @@ SLICE = "_slice"
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
+_WEIGHT = "_weight"
 
 # A key is hot from a quarter of one task's even share of the rows.
 _PIECES_PER_TASK = 4
@@ -33,6 +34,8 @@ _TASKS_PER_LOT = 64
 # Salts and slices reach their tasks by hash, so they must be much smaller than a task for loads to even out.
 _SAMPLE_ROWS_PER_SPLIT = 4
 _MAX_SLICES = 8192
+# Every salt costs a copy of its key's table rows, which is not worth it for a few rows.
+_ROWS_PER_SALT = 512
 
 
 def lookup(
@@ -82,7 +85,7 @@ def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     A group's slices follow one another in ``order``, whose columns must tell its rows apart. Other groups
     are one slice. There are never more than some thousands of hot slices, whatever the data.
     """
-    sample = _sample(rows, keys, order)
+    sample = _sample(rows, keys, order).drop(_WEIGHT)
     drawn = sample.collect()
     hot = _hot_hashes(drawn, _pieces(rows))
     stride = max(_SAMPLE_ROWS_PER_SPLIT, math.ceil(len(drawn) / _MAX_SLICES))
@@ -131,8 +134,11 @@ def _salted(
     rows: DataFrame, keys: Sequence[str], row_id: str, like: DataFrame | None = None
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """The rows with a salt each, and a function that copies a table's rows to every salt of their key."""
-    sample = _sample(rows if like is None else like, keys, [row_id]).select(_KEY_HASH).collect()
-    salts = _salt_counts(keys, _hot_hashes(sample, _pieces(rows)))
+    sample = _sample(rows if like is None else like, keys, [row_id]).select(_KEY_HASH, _WEIGHT).collect()
+    rows_per_draw = sum(row[_WEIGHT] for row in sample) / max(1, len(sample))
+    salts_per_draw = min(1 / _SAMPLE_ROWS_PER_SPLIT, rows_per_draw / _ROWS_PER_SALT)
+    hot = _hot_hashes(sample, _pieces(rows))
+    salts = _salt_counts(keys, {key_hash: int(draws * salts_per_draw) for key_hash, draws in hot.items()})
 
     def copy_to_salts(table: DataFrame) -> DataFrame:
         copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -148,7 +154,7 @@ def _pieces(rows: DataFrame) -> int:
 
 
 def _sample(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """A sample of bounded size, in one pass: rows fall into lots by hash, and each lot gives one.
+    """A sample of bounded size, in one pass: rows fall into lots by hash, and each lot gives one and its size.
 
     The more tasks a scan has, the fewer lots each of them draws for, so the shuffle stays bounded as well.
     """
@@ -161,7 +167,7 @@ def _sample(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Da
         rows.select(*dict.fromkeys([*keys, *identity]))
         .withColumn("_lot", lot)
         .groupBy("_lot")
-        .agg(*[F.min_by(column, draw).alias(name) for name, column in columns.items()])
+        .agg(*[F.min_by(column, draw).alias(name) for name, column in columns.items()], F.count("*").alias(_WEIGHT))
         .drop("_lot")
     )
 
@@ -172,11 +178,12 @@ def _hot_hashes(sample: list, pieces: int) -> dict[int, int]:
     return {key_hash: count for key_hash, count in counts.items() if count > max(1, len(sample) / pieces)}
 
 
-def _salt_counts(keys: Sequence[str], hot: dict[int, int]) -> Column:
-    """The number of salts of a row's key: in proportion to its share, so their total is bounded too."""
+def _salt_counts(keys: Sequence[str], wanted: dict[int, int]) -> Column:
+    """The number of salts of a row's key: the next power of two above what is wanted for its hash."""
     tiers = defaultdict(list)
-    for key_hash, count in hot.items():
-        tiers[1 << (count // _SAMPLE_ROWS_PER_SPLIT).bit_length()].append(key_hash)
+    for key_hash, count in wanted.items():
+        if count:
+            tiers[1 << count.bit_length()].append(key_hash)
     return F.coalesce(*[F.when(_has_hash(keys, tier), salts) for salts, tier in tiers.items()], F.lit(1))
 
 
