@@ -53,8 +53,8 @@ class PieceCodec:
         encoder = self._encoder
 
         @F.arrow_udf("array<int>")
-        def encode_pieces(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([encoder().encode(texts[part]) for part in byte_slices(texts)])
+        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (encoder().encode(texts[part]) for texts in batches for part in byte_slices(texts))
 
         return encode_pieces(whole_text(text))
 
@@ -73,17 +73,28 @@ class PieceCodec:
 
         return decode_pieces(ids)
 
+    def encode_and_check(self, text: str | Column) -> Column:
+        """A struct of a text's ``ids`` and whether it ``comes_back`` from them, found by one worker in one pass."""
+        encoder, decoder = self._encoder, self._decoder
+
+        @F.arrow_udf("ids array<int>, comes_back boolean")
+        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in (batch[part] for batch in batches for part in byte_slices(batch)):
+                lists = encoder().encode(texts)
+                checks = [decoder().decode(ids.values) == one.as_py() for ids, one in zip(lists, texts)]
+                yield pa.StructArray.from_arrays([lists, pa.array(checks)], ["ids", "comes_back"])
+
+        return encode_pieces(whole_text(text))
+
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """Add or replace ``piece_ids``, their number ``n_pieces``, and ``round_trip``: whether they decode to the text.
 
     A null text has no ids and counts as coming back. Every row and every other column stays.
     """
-    codec = PieceCodec(docs.sparkSession, model_path)
-    # Without the generator in between, the optimizer would encode a second time for the decoder.
-    encoded = docs.withColumn("piece_ids", F.explode(F.array(codec.encode("text"))))
-    comes_back = codec.decode("piece_ids") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_pieces": F.size("piece_ids").cast("long"), "round_trip": comes_back})
+    found = PieceCodec(docs.sparkSession, model_path).encode_and_check("text")
+    count = F.size(found["ids"]).cast("long")
+    return docs.withColumns({"piece_ids": found["ids"], "n_pieces": count, "round_trip": found["comes_back"]})
 
 
 def viterbi(

@@ -83,6 +83,11 @@ def test_pieces_are_committed_while_the_text_is_still_being_read(encoder):
     assert committed == len(text)
 
 
+def test_the_two_column_functions_compose(spark):
+    codec = PieceCodec(spark, PATH)
+    assert evaluate(spark, lambda text: codec.decode(codec.encode(text)), ODD_TEXTS) == ["", *ODD_TEXTS[1:]]
+
+
 def test_decoding_odd_ids(spark):
     word, cut_off = LIBRARY.encode("word"), [LIBRARY.piece_to_id(piece) for piece in ("<0xE2>", "<0x82>")]
     lists = [None, [], [1, *word, 2], [*word, *cut_off, *word], [*word, 0], [*word, None], [*word, 10**6]]
