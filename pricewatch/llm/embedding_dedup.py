@@ -31,6 +31,7 @@ from pricewatch.runtime.scratch import materialize
 
 # Half the width of a window, in units of the distance between two unit vectors at the threshold.
 _WINDOW = 1.5
+_DIVISIONS_PER_PASS = 3
 _QUERIES_PER_STRIPE = 128
 _CROWD_SAMPLE = 1024
 _FEWEST_SAMPLED = 4
@@ -76,38 +77,49 @@ def near_duplicate_vectors(
     neither do vectors of different lengths. Rows that repeat an id are one vector, for which the greatest usable
     embedding stands. Rows with a null id are one row without links. Other columns are ignored.
     """
-    content = F.col("embedding")
-    is_usable = F.forall(content, lambda value: F.abs(value) < math.inf) & F.exists(content, lambda value: value != 0)
-    usable = F.when(is_usable & F.col("vec_id").isNotNull(), content)
     with lean_scope(embeddings.sparkSession) as keep:
-        ids = embeddings.groupBy(F.col("vec_id").cast("long").alias("id"))
-        vectors = materialize(ids.agg(F.max(usable).alias("content")))
-        points, copies = collapse_copies(vectors.dropna())
-        count = points.count()
-        plan = calibrate(count, threshold, recall, region_size)
-        points = materialize(_routed(points, plan, _crowd_centres(points, count, threshold, region_size), threshold))
+        with lean_scope(embeddings.sparkSession) as hand_on:
+            vectors = materialize(_usable_vectors(embeddings))
+            points, copies = collapse_copies(vectors.dropna())
+            count = points.count()
+            plan = calibrate(count, threshold, recall, region_size)
+            points = hand_on(_routed(points, plan, _crowd_centres(points, count, threshold, region_size), threshold))
+            members = vectors.select("id").join(copies, "id", "left")
+            members = hand_on(members.withColumn("original", F.coalesce("original", "id")))
 
         def search(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
             return _search_tile(tile, key[0].as_py(), key[2] == key[3], plan, threshold)
 
-        tiles = _tiles(points, 2 * region_size).groupBy("division", "region", "low", "high")
-        found = materialize(tiles.applyInArrow(search, "id long, root long, links long"))
+        # Every division shuffles all vectors, so only a few are on disk at a time.
+        tiles, found = _tiles(points, 2 * region_size), _certain_links(points)
+        for first in range(0, plan.divisions, _DIVISIONS_PER_PASS):
+            some = tiles.where(F.col("division").between(first, first + _DIVISIONS_PER_PASS - 1))
+            searched = some.groupBy("division", "region", "low", "high").applyInArrow(search, found.schema)
+            found = found.union(materialize(searched))
 
-        crowded = points.where(F.col("crowd") > 0).select("id", "crowd", "copies")
-        crowds = crowded.groupBy("crowd").agg(F.sum("copies").alias("peers"), F.min("id").alias("root"))
-        # There are no more crowds than sampled vectors.
-        known = points.join(F.broadcast(crowds), "crowd", "left")
-        found = found.union(known.select("id", "root", F.coalesce("peers", "copies") - 1))
         degrees = found.groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"))
-
-        members = vectors.select("id").join(copies, "id", "left")
-        members = materialize(members.withColumn("original", F.coalesce("original", "id")))
         counted = lookup(members, degrees, ["original"], "left", row_id="id")
         result = with_component(counted, "id", members.union(found.select("id", "root")), "component_id")
         result = result.select("id", F.zeroifnull("links"), "component_id", F.equal_null("id", "component_id"))
         return keep(result.toDF("vec_id", "n_links", "component_id", "kept"))
 
 
+def _usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """Each ``id`` once, with its embedding as ``content``; null if it has none that can link."""
+    content = F.col("embedding")
+    is_usable = F.forall(content, lambda value: F.abs(value) < math.inf) & F.exists(content, lambda value: value != 0)
+    usable = F.when(is_usable & F.col("vec_id").isNotNull(), content)
+    return embeddings.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.max(usable).alias("content"))
+
+
+def _certain_links(points: DataFrame) -> DataFrame:
+    """Each point's ``id``, the ``root`` of its crowd if it has one, and its ``links`` to its copies and that crowd."""
+    crowded = points.where(F.col("crowd") > 0).groupBy("crowd")
+    # There are no more crowds than sampled vectors.
+    crowds = F.broadcast(crowded.agg(F.sum("copies").alias("peers"), F.min("id").alias("root")))
+    return points.join(crowds, "crowd", "left").select("id", "root", (F.coalesce("peers", "copies") - 1).alias("links"))
+
+
 def _directions(dimensions: int, count: int, seed: int) -> np.ndarray:
     """Gaussian directions as columns. Every task draws the same ones."""
     return np.random.RandomState(seed).standard_normal((dimensions, count))
