@@ -38,12 +38,13 @@ def count_tokens(
     No begin or end token is added, and a special string in a text counts as its one token. A null or empty
     text has 0. Every row and every other column stays.
 
-    The broadcast table holds the ``table_size`` most frequent pre-tokens of ``sample_rows`` short texts.
-    What it holds decides only which tier answers, never a count.
+    The broadcast table holds the ``table_size`` most frequent pre-tokens of at most ``sample_rows`` short texts,
+    drawn from the whole corpus. What it holds decides only which tier answers, never a count.
     """
     definition = tokenizer_file(tokenizer_path).decode()
     short_texts = docs.where(F.octet_length("text") <= _LONGEST_SAMPLE_TEXT).select(whole_text())
-    sample = [text for (text,) in short_texts.limit(sample_rows).collect()]
+    drawn = short_texts.sample(sample_rows / max(sample_rows, docs.count(), 1), seed=0)
+    sample = [text for (text,) in drawn.limit(sample_rows).collect()]
     frequent = _TokenCounter(definition, {}).frequent_lengths(sample, table_size)
     counter = per_worker(docs.sparkSession, _TokenCounter, definition, frequent)
 
