@@ -9,6 +9,7 @@ example can be parsed, or encoded again, without a text posing as a turn.
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
+from functools import lru_cache
 from itertools import chain, groupby
 from urllib.parse import quote, unquote
 
@@ -17,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from pricewatch.llm.arrays import batched, offsets_of, rows_of
+from pricewatch.llm.byte_level import ByteLevelSteps
 from pricewatch.llm.common import per_worker, tokenizer_file, whole_text
 
 _KEY = [("conv_id", pa.int64()), ("section", pa.int64()), ("part", pa.int32())]
@@ -29,6 +30,8 @@ _DECODED = pa.schema([*_KEY, ("formatted", pa.string()), ("turns", _TURNS), ("lo
 
 _SEGMENTS_PER_TURN = 6
 _TEXT_SEGMENT = 3
+_CACHED_PRETOKENS = 1 << 18
+_LONGEST_CACHED = 64
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,8 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every row is a turn,
     repeated ones too. They are ordered by ``turn``, nulls last, and on a tie by role and text. A null role or text
-    is empty, and the rows with a null ``conv_id`` are one conversation.
+    is empty, and the rows with a null ``conv_id`` are one conversation. The tokenizer must be byte-level BPE,
+    which gives any text back exactly.
 
     Most conversations are one example. A long one is cut between turns, and nothing is lost: into sections, by
     turn numbers, that different tasks work on, and these into parts of at most ``max_tokens``, or of one turn.
@@ -85,7 +89,7 @@ def decode_examples(examples: DataFrame, tokenizer_path: str, template: ChatTemp
     """Read examples back from their ids and masks alone, to audit what a model would be trained on.
 
     Gives each one's key, its ``formatted`` text with marks and escapes, its unescaped ``turns``, and the unescaped
-    ``loss_text`` under the mask. With a byte-level tokenizer, the turns are exactly those that were formatted.
+    ``loss_text`` under the mask. The turns are exactly those that were formatted.
     """
     assembler = per_worker(examples.sparkSession, _Assembler, tokenizer_file(tokenizer_path), *astuple(template))
 
@@ -102,11 +106,10 @@ def decode_examples(examples: DataFrame, tokenizer_path: str, template: ChatTemp
 
 class _Assembler:
     def __init__(self, definition: bytes, start: str, end: str, trained_roles: tuple, train_on_end: bool) -> None:
-        tokenizer = self._tokenizer = Tokenizer.from_buffer(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self._steps = ByteLevelSteps(definition.decode())
+        tokenizer = self._steps.tokenizer
         tokenizer.add_special_tokens([start, end])
-        tokenizer.encode_special_tokens = True
+        self._bytes_by_id, self._cached_ids = self._steps.bytes_by_id(), lru_cache(_CACHED_PRETOKENS)(self._ids)
         self._start, self._end = tokenizer.token_to_id(start), tokenizer.token_to_id(end)
         self._newline = self._encode("\n")
         self._trained_roles, self._trained_segments = trained_roles, 2 if train_on_end else 1
@@ -150,10 +153,16 @@ class _Assembler:
         return np.fromiter(chain.from_iterable(segments), np.int32), np.cumsum(changes[:-1]) > 0
 
     def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids, cached = [], self._cached_ids
+        for pretoken in self._steps.pretokens(text):
+            ids += cached(pretoken) if len(pretoken) <= _LONGEST_CACHED else self._ids(pretoken)
+        return ids
+
+    def _ids(self, pretoken: str) -> tuple[int, ...]:
+        return tuple([token.id for token in self._steps.tokens(pretoken)])
 
     def _decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(map(self._bytes_by_id.__getitem__, ids.tolist())).decode(errors="replace")
 
     def _unescaped(self, text: str) -> str:
         return self._escape.sub("", text) if self._control_tail.search(text) else text

@@ -5,29 +5,21 @@ lengths. Those come from two tiers inside the scanning task: a broadcast hash ta
 and behind it a bounded cache per worker that encodes the misses. No pre-token is ever shuffled.
 """
 
-import json
 import re
 from collections import Counter
-from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from pricewatch.errors import ConfigurationError
+from pricewatch.llm.byte_level import ByteLevelSteps
 from pricewatch.llm.common import per_worker, tokenizer_file, whole_text
 
 _CACHED_MISSES = 1 << 18
 _LONGEST_CACHED = 64
 _LONGEST_SAMPLE_TEXT = 8192
-_STRETCH_CHARS = 1 << 18
-
-# A space after a character that is not white space always opens a pre-token.
-_SAFE_CUT = re.compile(r"(?<=\S) ")
-_BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 
 def count_tokens(
@@ -61,14 +53,9 @@ class _TokenCounter(dict):
 
     def __init__(self, definition: str, frequent: dict[str, int]) -> None:
         super().__init__(frequent)
-        specials = sorted(_special_strings(json.loads(definition)), key=len, reverse=True)
-        tokenizer = Tokenizer.from_str(definition)
-        tokenize, alphabet, classes = tokenizer.model.tokenize, _byte_alphabet(), _character_classes(tokenizer)
+        self._steps = ByteLevelSteps(definition)
+        specials = sorted(self._steps.special_strings, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._pattern = _pretoken_pattern(classes, "\U0010ffff")
-        # Classes within Unicode's basic plane compile to bitmaps, which match several times faster.
-        self._basic_pattern = _pretoken_pattern(classes, "\uffff")
-        self._length = lambda pretoken: len(tokenize(pretoken.encode().decode("latin-1").translate(alphabet)))
         self._cached_length = lru_cache(_CACHED_MISSES)(self._length)
 
     def __missing__(self, pretoken: str) -> int:
@@ -76,55 +63,11 @@ class _TokenCounter(dict):
 
     def count(self, text: str) -> int:
         parts = self._special.split(text)
-        ordinary = sum(sum(map(self.__getitem__, pretokens)) for part in parts for pretokens in self._stretches(part))
-        return ordinary + len(parts) - 1
+        return sum(sum(map(self.__getitem__, self._steps.pretokens(part))) for part in parts) + len(parts) - 1
 
     def frequent_lengths(self, texts: list[str], size: int) -> dict[str, int]:
-        seen = Counter()
-        for text in texts:
-            for pretokens in self._stretches(text):
-                seen.update(pretokens)
+        seen = Counter(chain.from_iterable(map(self._steps.pretokens, texts)))
         return {key: self._length(key) for key, _ in seen.most_common(size) if len(key) <= _LONGEST_CACHED}
 
-    def _stretches(self, text: str) -> Iterator[list[str]]:
-        """A text's pre-tokens, a stretch at a time, so that a long text never becomes one long list."""
-        pattern = self._pattern if not text.isascii() and _BEYOND_BASIC_PLANE.search(text) else self._basic_pattern
-        start = 0
-        while start < len(text):
-            cut = _SAFE_CUT.search(text, start + _STRETCH_CHARS)
-            end = cut.start() if cut else len(text)
-            yield pattern.findall(text, start, end)
-            start = end
-
-
-def _special_strings(definition: dict) -> list[str]:
-    """The added tokens of a tokenizer, which must be of the kind whose counts add up over pre-tokens."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    has_options = any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
-    if not is_plain or splitter["add_prefix_space"] or definition["normalizer"] or has_options:
-        raise ConfigurationError("Token counts need a byte-level tokenizer that neither normalises nor pads texts")
-    return [token["content"] for token in added]
-
-
-def _byte_alphabet() -> dict[int, str]:
-    """The stand-in characters by which a byte-level vocabulary spells the bytes that don't print."""
-    letters = sorted(ByteLevel.alphabet())
-    unprintable = [byte for byte in range(256) if chr(byte) not in letters]
-    return dict(zip(unprintable, letters[-len(unprintable) :]))
-
-
-def _character_classes(tokenizer: Tokenizer) -> list[list[tuple[str, str]]]:
-    """The ranges of letters, digits and white space, asked of the tokenizer: its Unicode version may not be ours."""
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
-    # Only the first four planes hold any of the three.
-    characters = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x40000)]))
-    runs = [(chr(code), chr(code)) for code in range(0x80)]
-    runs += [(characters[start], characters[end - 1]) for _, (start, end) in split(characters)]
-    return [[run for run in runs if len(split(example + run[0])) == 1] for example in "a1\t"]
-
-
-def _pretoken_pattern(classes: list[list[tuple[str, str]]], highest: str) -> re.Pattern:
-    letter, digit, space = ("".join(f"{first}-{last}" for first, last in runs if last <= highest) for runs in classes)
-    contraction, other = "'(?:[stmd]|re|ve|ll)", f"^{space}{letter}{digit}"
-    return re.compile(f" ?(?:[{letter}]+|[{digit}]+)|{contraction}| ?[{other}]+|[{space}]+(?![^{space}])|[{space}]+")
+    def _length(self, pretoken: str) -> int:
+        return len(self._steps.tokens(pretoken))
