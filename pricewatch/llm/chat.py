@@ -23,6 +23,8 @@ from pricewatch.llm.arrays import batched, offsets_of, rows_of
 from pricewatch.llm.byte_level import ByteLevelSteps
 from pricewatch.llm.common import per_worker, tokenizer_file, whole_text
 
+TURNS_PER_SECTION = 1024
+
 _KEY = [("conv_id", pa.int64()), ("section", pa.int64()), ("part", pa.int32())]
 _EXAMPLES = pa.schema([*_KEY, ("input_ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_()))])
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
@@ -52,7 +54,7 @@ def format_conversations(
     tokenizer_path: str,
     template: ChatTemplate = ChatTemplate(),
     max_tokens: int = 32_768,
-    turns_per_section: int = 1024,
+    turns_per_section: int = TURNS_PER_SECTION,
 ) -> DataFrame:
     """Examples of ``conv_id``, ``section``, ``part``, ``input_ids`` and ``loss_mask`` from rows of turns.
 
@@ -63,6 +65,7 @@ def format_conversations(
 
     Most conversations are one example. A long one is cut between turns, and nothing is lost: into sections, by
     turn numbers, that different tasks work on, and these into parts of at most ``max_tokens``, or of one turn.
+    The parts of a section come out one after another.
     """
     assembler = per_worker(turns.sparkSession, _Assembler, tokenizer_file(tokenizer_path), *astuple(template))
 

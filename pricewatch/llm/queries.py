@@ -23,6 +23,7 @@ from pricewatch.llm.pieces import encode_documents
 from pricewatch.llm.quality import RuleEnsemble, fit_rule_ensemble
 from pricewatch.llm.sharding import assign_shards
 from pricewatch.llm.token_counts import count_tokens
+from pricewatch.operators.bloom import cannot_match, may_match
 from pricewatch.runtime.scratch import new_folder
 from pricewatch.runtime.sizes import spread
 from pricewatch.sources.tables import read_table
@@ -122,7 +123,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_chat_format(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and give digests of each one's turns and of its text under the mask.
 
-    A digest is sequential, so one task sees a conversation's examples in order, holding one at a time.
+    A digest is sequential, so one task sees a conversation's examples in order, holding one at a time. Only
+    conversations that may have several sections are shuffled for that.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -136,21 +138,30 @@ def audit_chat_format(turns: DataFrame) -> DataFrame:
                 formatted_chars += length
             yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    examples = chat.format_conversations(turns, BYTE_LEVEL_TOKENIZER)
-    read_back = chat.decode_examples(examples, BYTE_LEVEL_TOKENIZER).select(
-        "conv_id",
-        "section",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("spelled"),
-        "loss_text",
-        F.length("formatted").alias("formatted_chars"),
-    )
-    ordered = read_back.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return ordered.drop("section", "part").mapInArrow(
-        lambda batches: batched(digests(batches), _CHAT_AUDIT, "turns_sha256"), from_arrow_schema(_CHAT_AUDIT)
-    )
+    def read_back(some_turns: DataFrame) -> DataFrame:
+        lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+        examples = chat.format_conversations(some_turns, BYTE_LEVEL_TOKENIZER)
+        return chat.decode_examples(examples, BYTE_LEVEL_TOKENIZER).select(
+            "conv_id",
+            "section",
+            "part",
+            F.size("turns").alias("n_turns"),
+            F.array_join(lines, "").alias("spelled"),
+            "loss_text",
+            F.length("formatted").alias("formatted_chars"),
+        )
+
+    def audited(examples: DataFrame) -> DataFrame:
+        return examples.drop("section", "part").mapInArrow(
+            lambda batches: batched(digests(batches), _CHAT_AUDIT, "turns_sha256"), from_arrow_schema(_CHAT_AUDIT)
+        )
+
+    in_first_section = F.col("turn").between(0, chat.TURNS_PER_SECTION - 1).eqNullSafe(True)
+    turns = turns.select("conv_id", "turn", "role", "text")
+    long_ones = turns.where(~in_first_section).select("conv_id")
+    gathered = read_back(may_match(turns, long_ones)).repartition("conv_id")
+    gathered = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    return audited(read_back(cannot_match(turns, long_ones))).union(audited(gathered))
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
