@@ -36,7 +36,7 @@ from pricewatch.runtime.task_files import open_file, whole_file
 CHUNK_BYTES = 1 << 16
 
 _MANIFEST = "manifest"
-_LONGEST_HEADER = 1 << 20
+_LONGEST_HEADER = 32 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SHA1_LABEL = re.compile(r"(?i)sha-?1:(?:([0-9a-f]{40})|([a-z2-7]{32}))")
 
