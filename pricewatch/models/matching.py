@@ -1,10 +1,11 @@
 """Deciding from titles alone which differently worded offers are the same good.
 
 Titles are reduced to words without accents, sales talk and side features, and with one name per colour. Two titles
-can be one good only if they agree in every word that specifies it: model number, storage, colour and edition.
+look alike if they share most words, their rarest name among them, name no two brands, and agree in every word that
+specifies a good: model number, storage, colour and edition.
 
-Titles that have a part number are one good if that agrees too. Those without are chained by their shared words, and
-a chain joins a numbered good only if it resembles no other. So no good ever holds two different part numbers.
+A good is a chain of look-alikes with the same part number, or with none. A chain without one joins a numbered good
+only if it looks like no other. So no good ever holds two different part numbers.
 Neither the watchlist nor the checked pairs play any part in this; they only score the result.
 """
 
@@ -58,7 +59,7 @@ SIDE_FEATURES = r"""\d+ ?gb ram\b|\b\d chips?\b|(?:tela )?\d+(?:,\d+)?["”]"""
 
 _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
 _PART_NUMBER_LENGTH = 5
-_MEASURE = r"\A\d+(?:[gt]b|mah|hz|w)\z"
+_MEASURE = r"\A\d+(?:[gt]b|mah|[mg]?hz|btus?|w|p)\z"
 
 
 def match_titles(observations: DataFrame, min_similarity: Fraction = Fraction(1, 2)) -> DataFrame:
@@ -66,11 +67,9 @@ def match_titles(observations: DataFrame, min_similarity: Fraction = Fraction(1,
     with scratch_scope() as keep:
         titles = materialize(_described_titles(observations))
         worded = titles.where((F.size("words") > 0) | (F.size("parts") > 0))
-        # Numbered titles are one good by their number and specifying words, and others if all their words agree.
-        identity = F.when(F.size("parts") > 0, _specifying_words(F.col("words"))).otherwise(F.col("words"))
-        same = materialize(link_by_key(worded.withColumn("identity", identity), "id", "parts", "identity"))
-        nodes = worded.join(same, "id", "left").withColumn("hub", F.coalesce("hub", "id"))
-        wordings = materialize(nodes.groupBy("words", "parts", "hub").agg(F.min("id").alias("id")))
+        # Titles with the very same words are tied to the first of them, which alone is compared with others.
+        same = link_by_key(worded, "id", "words", "parts")
+        wordings = materialize(worded.groupBy("words", "parts").agg(F.min("id").alias("id")))
         goods = connected_components(same.union(_resemblances(wordings, min_similarity))).toDF("id", "good_id")
         good_id = F.coalesce("good_id", "id").alias("good_id")
         return keep(titles.join(goods, "id", "left").select("product_code", "title", good_id))
@@ -186,11 +185,10 @@ def _part_numbers(titles: DataFrame) -> DataFrame:
 
 
 def _resemblances(wordings: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """Links among the hubs without a part number, and from each chain of those to its only numbered look-alike."""
+    """Links within each chain of look-alikes, and from a chain without a part number to its only numbered one."""
     pairs = similar_sets(wordings, min_similarity, block=_specifying_words)
     for side in "ab":
-        ends = wordings.select("id", F.struct((F.size("parts") > 0).alias("numbered"), "hub"))
-        pairs = pairs.join(ends.toDF(f"id_{side}", f"end_{side}"), f"id_{side}")
+        pairs = pairs.join(wordings.select("id", "parts").toDF(f"id_{side}", f"parts_{side}"), f"id_{side}")
 
     def names_in(words: str, others: str) -> Column:
         """Whether a title's rarest name, usually that of its model, is in the other."""
@@ -198,14 +196,17 @@ def _resemblances(wordings: DataFrame, min_similarity: Fraction) -> DataFrame:
 
     brands = [F.filter(f"words_{side}", lambda word: _is_one_of(word, BRANDS)) for side in "ab"]
     brands_agree = F.size(F.array_union(*brands)) == F.greatest(*map(F.size, brands))
-    is_open = ~(F.col("end_a.numbered") & F.col("end_b.numbered"))
-    alike = pairs.where(is_open & brands_agree & (names_in("words_a", "words_b") | names_in("words_b", "words_a")))
-    bare, other = F.least("end_a", "end_b"), F.greatest("end_a", "end_b")
-    links = materialize(alike.select(bare["hub"], other["hub"], other["numbered"]).toDF("bare", "other", "numbered"))
-
-    chains = connected_components(links.where(~F.col("numbered")).drop("numbered")).toDF("bare", "chain")
-    claims = links.where("numbered").join(chains, "bare", "left").groupBy(F.coalesce("chain", "bare"))
-    return chains.union(claims.agg(F.when(~_varies("other"), F.min("other")).alias("good")).dropna(subset="good"))
+    alike = pairs.where(brands_agree & (names_in("words_a", "words_b") | names_in("words_b", "words_a")))
+    alike = materialize(alike.select("id_a", "id_b", "parts_a", "parts_b"))
+    chains = connected_components(alike.where("parts_a = parts_b").select("id_a", "id_b"))
+
+    both_ways = alike.union(alike.select("id_b", "id_a", "parts_b", "parts_a"))
+    claims = both_ways.where("size(parts_a) = 0 AND size(parts_b) > 0")
+    for end in ("id_a", "id_b"):
+        rooted = claims.join(chains.toDF(end, "root"), end, "left")
+        claims = rooted.withColumn(end, F.coalesce("root", end)).drop("root")
+    undisputed = claims.groupBy("id_a").agg(F.when(~_varies("id_b"), F.min("id_b")).alias("id_b")).dropna()
+    return chains.union(undisputed)
 
 
 def _specifying_words(words: Column) -> Column:

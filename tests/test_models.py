@@ -235,6 +235,9 @@ def test_titles_match_across_wording_but_not_across_variants(spark):
         ["Fone Sony Onda VWXYZ Branco sem Fio Bivolt"],
         ["Fone Sony Onda Branco sem Fio Bivolt", "Fone Sony Onda White sem Fio"],
         ["Fone LG Onda Branco sem Fio Bivolt"],
+        ["Notebook Asus Alfa RTX4060 512GB Preto"],
+        ["Notebook Asus Beta RTX4060 512GB Preto"],
+        [""],
         ["Capa para Samsung Galaxy S24 256GB Preto"],
         ["!!!"],
     ]
