@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch import schemas
-from pricewatch.errors import WriteError
+from pricewatch.errors import ConfigurationError, WriteError
 from pricewatch.functions.times import calendar_columns
 from pricewatch.runtime.location import Location, OwnFile, OwnFolder
 from pricewatch.schemas import empty_frame
@@ -226,6 +226,8 @@ class Table:
 
     def _contents(self) -> _Contents:
         record = self.location.last("_contents/*.json")
+        if not record and self.location.last("version=*"):
+            raise ConfigurationError(f"{self.location.path} is in an older layout; export it and start from that")
         contents = _Contents(**json.loads(record.read_text())) if record else _Contents()
         if contents.highest_id is None:
             contents.highest_id = self._highest_after_writes.get(contents.writes)

@@ -142,6 +142,12 @@ def test_a_copy_and_its_original_change_apart(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(month" in physical_plan(original.read().listings.where("month = '2025-03-01'"))
 
 
+def test_a_table_in_the_older_layout_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "version=0/batch=first").mkdir(parents=True)
+    with pytest.raises(ConfigurationError, match="older layout"):
+        Table(Location(spark, str(tmp_path)), NUMBERS).read()
+
+
 def test_a_mistyped_warehouse_path_is_an_error(spark, tmp_path):
     with pytest.raises(NoInputError, match="no warehouse"):
         Warehouse.existing(spark, str(tmp_path / "absent"))
