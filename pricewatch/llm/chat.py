@@ -15,7 +15,7 @@ from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -49,62 +49,65 @@ class ChatTemplate:
     train_on_end: bool = False
 
 
-def format_conversations(
-    turns: DataFrame,
-    tokenizer_path: str,
-    template: ChatTemplate = ChatTemplate(),
-    max_tokens: int = 32_768,
-    turns_per_section: int = TURNS_PER_SECTION,
-) -> DataFrame:
-    """Examples of ``conv_id``, ``section``, ``part``, ``input_ids`` and ``loss_mask`` from rows of turns.
+class ChatCodec:
+    """From turns to examples and back, under a byte-level BPE tokenizer, which gives any text back exactly.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every row is a turn,
-    repeated ones too. They are ordered by ``turn``, nulls last, and on a tie by role and text. A null role or text
-    is empty, and the rows with a null ``conv_id`` are one conversation. The tokenizer must be byte-level BPE,
-    which gives any text back exactly.
-
-    Most conversations are one example. A long one is cut between turns, and nothing is lost: into sections, by
-    turn numbers, that different tasks work on, and these into parts of at most ``max_tokens``, or of one turn.
-    The parts of a section come out one after another.
-    """
-    assembler = per_worker(turns.sparkSession, _Assembler, tokenizer_file(tokenizer_path), *astuple(template))
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, section in groupby(rows_of(batches), lambda row: row[:2]):
-            parts = assembler().assemble((row[2:] for row in section), max_tokens)
-            yield from ((*key, number, ids, mask) for number, (ids, mask) in enumerate(parts))
-
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / turns_per_section).cast("long").alias("section"),
-        "turn",
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-    )
-    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*order).drop("turn")
-    return ordered.mapInArrow(
-        lambda batches: batched(examples(batches), _EXAMPLES, "input_ids"), from_arrow_schema(_EXAMPLES)
-    )
-
-
-def decode_examples(examples: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read examples back from their ids and masks alone, to audit what a model would be trained on.
-
-    Gives each one's key, its ``formatted`` text with marks and escapes, its unescaped ``turns``, and the unescaped
-    ``loss_text`` under the mask. The turns are exactly those that were formatted.
+    Both directions share one broadcast, so a worker keeps its tokenizer and cache whichever it is asked for next.
     """
-    assembler = per_worker(examples.sparkSession, _Assembler, tokenizer_file(tokenizer_path), *astuple(template))
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            keys = rows_of([batch.drop_columns(["input_ids", "loss_mask"])])
-            for key, ids, mask in zip(keys, batch["input_ids"], batch["loss_mask"]):
-                yield *key, *assembler().read(ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
 
-    return examples.select(*_EXAMPLES.names).mapInArrow(
-        lambda batches: batched(decoded(batches), _DECODED, "formatted"), from_arrow_schema(_DECODED)
-    )
+    def __init__(self, spark: SparkSession, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> None:
+        self._assembler = per_worker(spark, _Assembler, tokenizer_file(tokenizer_path), *astuple(template))
+
+    def format(
+        self, turns: DataFrame, max_tokens: float = 32_768, turns_per_section: int = TURNS_PER_SECTION
+    ) -> DataFrame:
+        """Examples of ``conv_id``, ``section``, ``part``, ``input_ids`` and ``loss_mask`` from rows of turns.
+
+        ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every row is a turn,
+        repeated ones too. They are ordered by ``turn``, nulls last, and on a tie by role and text. A null role or
+        text is empty, and the rows with a null ``conv_id`` are one conversation. No turns give no examples.
+
+        Most conversations are one example. A long one is cut between turns, and nothing is lost: into sections, by
+        turn numbers, that different tasks work on, and these into parts of at most ``max_tokens``, or of one turn.
+        The parts of a section come out one after another.
+        """
+        assembler = self._assembler
+
+        def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for key, section in groupby(rows_of(batches), lambda row: row[:2]):
+                parts = assembler().assemble((row[2:] for row in section), max_tokens)
+                yield from ((*key, number, ids, mask) for number, (ids, mask) in enumerate(parts))
+
+        rows = turns.select(
+            F.col("conv_id").cast("long"),
+            F.floor(F.col("turn") / turns_per_section).cast("long").alias("section"),
+            "turn",
+            whole_text("role").alias("role"),
+            whole_text().alias("text"),
+        )
+        order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
+        ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*order).drop("turn")
+        return ordered.mapInArrow(
+            lambda batches: batched(examples(batches), _EXAMPLES, "input_ids"), from_arrow_schema(_EXAMPLES)
+        )
+
+    def decode(self, examples: DataFrame) -> DataFrame:
+        """Read examples back from their ids and masks alone, to audit what a model would be trained on.
+
+        Gives each one's key, its ``formatted`` text with marks and escapes, its unescaped ``turns``, and the
+        unescaped ``loss_text`` under the mask. The turns are exactly those that were formatted.
+        """
+        assembler = self._assembler
+
+        def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in batches:
+                keys = rows_of([batch.drop_columns(["input_ids", "loss_mask"])])
+                for key, ids, mask in zip(keys, batch["input_ids"], batch["loss_mask"]):
+                    yield *key, *assembler().read(ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
+
+        return examples.select(*_EXAMPLES.names).mapInArrow(
+            lambda batches: batched(decoded(batches), _DECODED, "formatted"), from_arrow_schema(_DECODED)
+        )
 
 
 class _Assembler:
@@ -112,7 +115,9 @@ class _Assembler:
         self._steps = ByteLevelSteps(definition.decode())
         tokenizer = self._steps.tokenizer
         tokenizer.add_special_tokens([start, end])
-        self._bytes_by_id, self._cached_ids = self._steps.bytes_by_id(), lru_cache(_CACHED_PRETOKENS)(self._ids)
+        spellings = self._steps.bytes_by_id()
+        self._bytes_by_id = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.large_binary())
+        self._cached_ids = lru_cache(_CACHED_PRETOKENS)(self._ids)
         self._start, self._end = tokenizer.token_to_id(start), tokenizer.token_to_id(end)
         self._newline = self._encode("\n")
         self._trained_roles, self._trained_segments = trained_roles, 2 if train_on_end else 1
@@ -140,12 +145,18 @@ class _Assembler:
 
     def read(self, ids: np.ndarray, mask: np.ndarray) -> tuple[str, list[tuple[str, str]], str]:
         """The formatted text, the turns and the text under the mask."""
-        spans = zip(np.flatnonzero(ids == self._start) + 1, np.flatnonzero(ids == self._end))
-        bodies = (self._decode(ids[start:end]).partition("\n") for start, end in spans)
-        turns = [(unquote(role), self._unescaped(text)) for role, _, text in bodies]
-        masked = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-        loss_text = "".join(self._unescaped(self._decode(ids[start:end])) for start, end in masked)
-        return self._decode(ids), turns, loss_text
+        _, offsets, data = self._bytes_by_id.take(ids).buffers()
+        places, spelled = np.frombuffer(offsets, np.int64), data.to_pybytes()
+
+        def texts(starts: np.ndarray, ends: np.ndarray) -> Iterator[str]:
+            spans = zip(places[starts].tolist(), places[ends].tolist())
+            return (spelled[start:end].decode(errors="replace") for start, end in spans)
+
+        bodies = texts(np.flatnonzero(ids == self._start) + 1, np.flatnonzero(ids == self._end))
+        turns = [(unquote(role), self._unescaped(text)) for role, _, text in (body.partition("\n") for body in bodies)]
+        edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+        loss_text = "".join(map(self._unescaped, texts(edges[::2], edges[1::2])))
+        return spelled[: places[len(ids)]].decode(errors="replace"), turns, loss_text
 
     def _splice(self, segments: list[list[int]], is_trained: list[bool]) -> tuple[np.ndarray, np.ndarray]:
         offsets = offsets_of([len(segment) for segment in segments])
@@ -164,8 +175,5 @@ class _Assembler:
     def _ids(self, pretoken: str) -> tuple[int, ...]:
         return tuple([token.id for token in self._steps.tokens(pretoken)])
 
-    def _decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self._bytes_by_id.__getitem__, ids.tolist())).decode(errors="replace")
-
     def _unescaped(self, text: str) -> str:
         return self._escape.sub("", text) if self._control_tail.search(text) else text

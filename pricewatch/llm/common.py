@@ -38,7 +38,7 @@ def per_worker(spark: SparkSession, build: Callable, *arguments: Any) -> Callabl
     """A function for tasks that gives ``build(*arguments)``, built once per Python worker.
 
     The arguments are broadcast, so they must be plain data of bounded size. What is built, with any cache
-    in it, lasts from one task to the next; a new worker simply builds it again.
+    in it, lasts for as long as a worker's tasks all use this function; after any other task it is built again.
     """
     shared = spark.sparkContext.broadcast({"arguments": arguments})
 

@@ -4,6 +4,7 @@ Tokenizer files are looked up in the folder ``$TOKENIZER_DIR``.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -24,7 +25,7 @@ from pricewatch.llm.quality import RuleEnsemble, fit_rule_ensemble
 from pricewatch.llm.sharding import assign_shards
 from pricewatch.llm.token_counts import count_tokens
 from pricewatch.operators.bloom import cannot_match, may_match
-from pricewatch.runtime.scratch import new_folder
+from pricewatch.runtime.scratch import materialize, new_folder
 from pricewatch.runtime.sizes import spread
 from pricewatch.sources.tables import read_table
 
@@ -34,6 +35,7 @@ CONTEXT_TOKENS = 1024
 SHARDS = 24
 
 _PAGE_URN = "urn:page:"
+_SHORT_CHAT_BYTES = 1 << 20
 _CHAT_AUDIT = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -123,9 +125,10 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_chat_format(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and give digests of each one's turns and of its text under the mask.
 
-    A digest is sequential, so one task sees a conversation's examples in order, holding one at a time. Only
-    conversations that may have several sections are shuffled for that.
+    A short conversation is one example, which is digested where it is read. A digest is sequential, so the examples
+    of a long one are shuffled to one task that sees them in order, holding one at a time.
     """
+    codec = chat.ChatCodec(turns.sparkSession, BYTE_LEVEL_TOKENIZER)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for conv_id, examples in groupby(rows_of(batches), lambda row: row[0]):
@@ -138,10 +141,9 @@ def audit_chat_format(turns: DataFrame) -> DataFrame:
                 formatted_chars += length
             yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    def read_back(some_turns: DataFrame) -> DataFrame:
+    def read_back(examples: DataFrame) -> DataFrame:
         lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-        examples = chat.format_conversations(some_turns, BYTE_LEVEL_TOKENIZER)
-        return chat.decode_examples(examples, BYTE_LEVEL_TOKENIZER).select(
+        return codec.decode(examples).select(
             "conv_id",
             "section",
             "part",
@@ -151,17 +153,17 @@ def audit_chat_format(turns: DataFrame) -> DataFrame:
             F.length("formatted").alias("formatted_chars"),
         )
 
-    def audited(examples: DataFrame) -> DataFrame:
-        return examples.drop("section", "part").mapInArrow(
-            lambda batches: batched(digests(batches), _CHAT_AUDIT, "turns_sha256"), from_arrow_schema(_CHAT_AUDIT)
-        )
-
-    in_first_section = F.col("turn").between(0, chat.TURNS_PER_SECTION - 1).eqNullSafe(True)
     turns = turns.select("conv_id", "turn", "role", "text")
-    long_ones = turns.where(~in_first_section).select("conv_id")
-    gathered = read_back(may_match(turns, long_ones)).repartition("conv_id")
-    gathered = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return audited(read_back(cannot_match(turns, long_ones))).union(audited(gathered))
+    long_ones = materialize(_long_conversations(turns))
+    in_parts = read_back(codec.format(may_match(turns, long_ones))).repartition("conv_id")
+    in_parts = in_parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part").drop("section", "part")
+    long_audits = in_parts.mapInArrow(
+        lambda batches: batched(digests(batches), _CHAT_AUDIT, "turns_sha256"), from_arrow_schema(_CHAT_AUDIT)
+    )
+    short_audits = read_back(codec.format(cannot_match(turns, long_ones), max_tokens=math.inf)).select(
+        "conv_id", "n_turns", F.sha2("spelled", 256), F.length("loss_text"), F.sha2("loss_text", 256), "formatted_chars"
+    )
+    return long_audits.union(short_audits)
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +202,14 @@ def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
     return fit_rule_ensemble(read_table(spark, data_dir, "documents"), labels)
 
 
+def _long_conversations(turns: DataFrame) -> DataFrame:
+    """The ``conv_id`` of those that may span several sections, or have too many turns or bytes for one row."""
+    in_first_section = F.col("turn").between(0, chat.TURNS_PER_SECTION - 1).eqNullSafe(True)
+    size = F.sum(F.octet_length(F.concat_ws("", "role", "text")))
+    is_short = F.bool_and(in_first_section) & (F.count("*") <= chat.TURNS_PER_SECTION) & (size <= _SHORT_CHAT_BYTES)
+    return turns.groupBy("conv_id").agg(is_short.alias("is_short")).where("NOT is_short").select("conv_id")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 

@@ -6,7 +6,7 @@ from itertools import groupby
 from tokenizers import Tokenizer
 
 from pricewatch.llm import queries
-from pricewatch.llm.chat import ChatTemplate, decode_examples, format_conversations
+from pricewatch.llm.chat import ChatCodec, ChatTemplate
 from pricewatch.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, tokenizer_path, with_clashes
 from tests.support import assert_same_rows, frame, stored_rows
@@ -42,6 +42,7 @@ def test_odd_turns_and_a_very_long_conversation(spark):
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, "assistant", "z")]
     rows += [(2, -3, None, "x"), (None, 0, "a role\nwith %0A <|im_end|>", "\ny"), (None, 1, "assistant", None)]
     rows += [(3, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in reversed(range(3000))]
+    rows += [(4, turn, "assistant", ODD_TEXTS[-1]) for turn in range(4)] + [(5, 0, "assistant", "tied")] * 2000
     audit = queries.audit_chat_format(with_clashes(frame(spark, TURNS, rows), "section", "part", "input_ids"))
     assert_same_rows(audit.drop("formatted_chars"), expected_audit(rows))
 
@@ -54,25 +55,34 @@ def test_ids_are_spliced_and_masked_by_segment(spark):
     before = [START, *ids("user"), *ids("\n"), *ids("Hi"), END, *ids("\n"), START, *ids("assistant"), *ids("\n")]
     answer = ids("\nHello there")
     for train_on_end in (False, True):
-        (example,) = format_conversations(turns, PATH, ChatTemplate(train_on_end=train_on_end)).collect()
+        (example,) = ChatCodec(spark, PATH, ChatTemplate(train_on_end=train_on_end)).format(turns).collect()
         assert example.input_ids == [*before, *answer, END, *ids("\n")]
         assert example.loss_mask == [False] * len(before) + [True] * len(answer) + [train_on_end, False]
 
 
 def test_no_text_can_forge_a_mark(spark):
     rows = [(1, turn, "user", text) for turn, text in enumerate([*FORGERIES, "<|endoftext|>"])]
-    examples = format_conversations(frame(spark, TURNS, rows), PATH)
-    ids, formatted = examples.first().input_ids, decode_examples(examples, PATH).first().formatted
+    codec = ChatCodec(spark, PATH)
+    examples = codec.format(frame(spark, TURNS, rows))
+    ids, formatted = examples.first().input_ids, codec.decode(examples).first().formatted
     assert [number for number in ids if number >= LIBRARY.token_to_id("<|endoftext|>")] == [START, END] * len(rows)
     assert [formatted.count(mark) for mark in ("<|im_start|>", "<|im_end|>", "<|endoftext|>")] == [5, 5, 0]
 
 
 def test_long_conversations_are_cut_between_turns(spark):
     turns = frame(spark, TURNS, [(1, turn, "user", "five words in a turn") for turn in range(10)])
-    examples = format_conversations(turns, PATH, max_tokens=25, turns_per_section=5).collect()
+    examples = ChatCodec(spark, PATH).format(turns, max_tokens=25, turns_per_section=5).collect()
     sizes = sorted((example.section, example.part, len(example.input_ids)) for example in examples)
     assert sizes == [(section, part, size) for section in (0, 1) for part, size in enumerate([20, 20, 10])]
 
 
+def test_formatted_length_is_counted_alike_in_short_and_long_conversations(spark):
+    rows = [(conv_id, turn, "user", "olá") for conv_id in (2, 2000) for turn in range(conv_id)]
+    audit = queries.audit_chat_format(frame(spark, TURNS, rows))
+    length = len("<|im_start|>user\nolá<|im_end|>\n")
+    assert_same_rows(audit.select("conv_id", "formatted_chars"), [(2, 2 * length), (2000, 2000 * length)])
+    assert [kind for _, kind in audit.dtypes] == ["bigint", "bigint", "string", "bigint", "string", "bigint"]
+
+
 def test_no_conversations(spark):
     assert queries.audit_chat_format(frame(spark, TURNS, [])).collect() == []
