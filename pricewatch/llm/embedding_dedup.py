@@ -6,8 +6,10 @@ in a window centred on the other. Near pairs collide on most lines and others on
 calibrated for the wanted recall, is verified by its exact cosine.
 
 A window holds a fixed share of whatever is sorted with it, so one list of all vectors would make the counting
-quadratic. Lists are therefore kept per region: the vectors on the same sides of some random planes. Several
-independent divisions into regions make up for the pairs that one of them parts; the calibration covers both.
+quadratic. Lists are therefore kept per region: the vectors that lean most to the same end of one of some random
+axes, at each of a few levels. Such regions part far fewer near pairs than random planes do (Andoni et al.,
+"Practical and Optimal LSH for Angular Distance", 2015). Several independent divisions into regions make up for the
+pairs that one of them does part; the calibration covers both.
 
 Tasks emit link counts and spanning links, never all pairs. Exact copies are collapsed first, an overfull region
 is cut into blocks, and a crowd so tight that the triangle inequality links all of it is not compared with itself.
@@ -31,6 +33,8 @@ from pricewatch.runtime.scratch import materialize
 
 # Half the width of a window, in units of the distance between two unit vectors at the threshold.
 _WINDOW = 1.5
+_MOST_AXES = 128
+_TRIAL_PAIRS = 1 << 15
 _DIVISIONS_PER_PASS = 3
 _QUERIES_PER_STRIPE = 128
 _CROWD_SAMPLE = 1024
@@ -41,12 +45,18 @@ class Calibration(NamedTuple):
     """How a search is laid out, and the chance that it finds a pair whose cosine is exactly the threshold."""
 
     divisions: int
-    planes: int
+    levels: int
+    axes: int
     lines: int
     window: float
     collisions: int
     recall: float
 
+    @property
+    def regions(self) -> int:
+        """The number of regions in a division."""
+        return (2 * self.axes) ** self.levels
+
 
 def calibrate(vectors: int, threshold: float, recall: float, region_size: int, lines: int = 32) -> Calibration:
     """The highest collision count and the fewest divisions that keep ``recall``, from the two binomial laws."""
@@ -57,11 +67,13 @@ def calibrate(vectors: int, threshold: float, recall: float, region_size: int, l
     collisions = max(count for count in range(lines + 1) if sum(chances[count:]) >= math.sqrt(recall))
     counted = sum(chances[collisions:])
 
-    planes = math.ceil(math.log2(max(1, vectors / region_size)))
-    parted = 1 - (1 - math.acos(threshold) / math.pi) ** planes
-    divisions = math.ceil(math.log(1 - recall / counted, parted)) if planes else 1
+    regions = max(1, vectors / region_size)
+    levels = math.ceil(math.log(regions, 2 * _MOST_AXES))
+    axes = math.ceil(regions ** (1 / max(1, levels)) / 2)
+    parted = 1 - _chance_of_one_pole(axes, threshold) ** levels
+    divisions = math.ceil(math.log(1 - recall / counted, parted)) if levels else 1
     window = _WINDOW * math.sqrt(2 - 2 * threshold)
-    return Calibration(divisions, planes, lines, window, collisions, counted * (1 - parted**divisions))
+    return Calibration(divisions, levels, axes, lines, window, collisions, counted * (1 - parted**divisions))
 
 
 def near_duplicate_vectors(
@@ -125,6 +137,29 @@ def _directions(dimensions: int, count: int, seed: int) -> np.ndarray:
     return np.random.RandomState(seed).standard_normal((dimensions, count))
 
 
+def _pole(projections: np.ndarray) -> np.ndarray:
+    """The end to which a vector leans most, from its projections on some axes, which run along the last dimension."""
+    return np.concatenate([projections, -projections], axis=-1).argmax(axis=-1)
+
+
+def _chance_of_one_pole(axes: int, cosine: float) -> float:
+    """How often two vectors at a ``cosine`` have the same pole, less three standard errors of that estimate.
+
+    In any number of dimensions, their projections on a Gaussian axis are normal with that cosine as correlation.
+    """
+    one, aside = np.random.default_rng(0).standard_normal((2, _TRIAL_PAIRS, axes), np.float32)
+    agreed = np.mean(_pole(one) == _pole(cosine * one + math.sqrt(1 - cosine**2) * aside))
+    return max(float(agreed) - 1.5 / math.sqrt(_TRIAL_PAIRS), 1 / (2 * axes))
+
+
+def _regions(units: np.ndarray, plan: Calibration, division: int) -> np.ndarray:
+    """Each vector's region in a division. Vectors of different lengths share none."""
+    count, dimensions = units.shape
+    projections = units @ _directions(dimensions, plan.levels * plan.axes, seed=1 + division)
+    poles = _pole(projections.reshape(count, plan.levels, plan.axes))
+    return dimensions * plan.regions + poles @ (2 * plan.axes) ** np.arange(plan.levels)
+
+
 def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Equally long vectors as rows of doubles, and their norms. Scaling by powers of two is exact and bars overflow."""
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -165,9 +200,7 @@ def _routed(points: DataFrame, plan: Calibration, centres: list[np.ndarray], thr
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, units in (part for batch in batches for part in _unit_vectors_by_length(batch)):
             count, dimensions = units.shape
-            sides = units @ _directions(dimensions, plan.divisions * plan.planes, seed=0) > 0
-            regions = sides.reshape(count, plan.divisions, plan.planes) @ (1 << np.arange(plan.planes))
-            regions += dimensions << plan.planes
+            regions = np.column_stack([_regions(units, plan, division) for division in range(plan.divisions)])
             crowd = np.zeros(count, np.int32)
             for number, centre in enumerate(centres, 1):
                 if len(centre) == dimensions:
@@ -245,7 +278,7 @@ def _search_tile(tile: pa.Table, division: int, is_one_block: bool, plan: Calibr
     ids, copies, crowd, is_low = (tile[name].to_numpy() for name in ("id", "copies", "crowd", "is_low"))
     earlier = pc.list_flatten(tile["earlier"]).to_numpy().reshape(len(ids), division)
     rows, norms = _scaled(tile["content"].combine_chunks())
-    projections = _directions(rows.shape[1], plan.lines, seed=1).T @ rows.T / norms
+    projections = _directions(rows.shape[1], plan.lines, seed=0).T @ rows.T / norms
     low, high = np.flatnonzero(is_low), np.flatnonzero(is_low == is_one_block)
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pricewatch.llm import queries
-from pricewatch.llm.embedding_dedup import calibrate, colliding_pairs, near_duplicate_vectors
+from pricewatch.llm.embedding_dedup import _regions, calibrate, colliding_pairs, near_duplicate_vectors
 from tests.llm.corpus import lowest_reachable, with_clashes
 from tests.support import assert_same_rows, frame, stored_rows
 
@@ -79,4 +79,13 @@ def test_sorted_windows_count_what_direct_comparison_counts():
 @pytest.mark.parametrize("vectors", [0, 10**4, 10**10])
 def test_calibration_keeps_the_recall_at_any_size(vectors):
     plan = calibrate(vectors, 0.9, 0.99, region_size=1024)
-    assert plan.recall >= 0.99 and vectors / 2**plan.planes <= 1024
+    assert plan.recall >= 0.99 and vectors / plan.regions <= 1024
+
+
+@pytest.mark.parametrize("dimensions", [3, 64, 384])
+def test_few_divisions_bring_near_pairs_together_among_a_billion_vectors(dimensions):
+    rng, plan = np.random.default_rng(4), calibrate(10**9, 0.9, 0.99, region_size=1024)
+    rows = rng.normal(size=(4000, dimensions))
+    partners = turned(rng, rows, 0.9)
+    met = [_regions(rows, plan, division) == _regions(partners, plan, division) for division in range(plan.divisions)]
+    assert plan.divisions <= 55 and np.any(met, axis=0).mean() >= 0.99
