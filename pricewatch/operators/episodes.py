@@ -1,6 +1,6 @@
 """Episodes of failed visits per host, which show when a store blocks collection."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
@@ -30,6 +30,25 @@ def failure_bursts(fetches: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def merge_episodes(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Join the pieces of a host that overlap or lie at most ``gap_minutes`` apart."""
+    return _joined(pieces, gap_minutes, F.sum("failures"))
+
+
+def latest_episodes(versions: DataFrame) -> DataFrame:
+    """Of episodes recorded at different times, those that no later one has taken in.
+
+    Episodes only grow, so the latest of some overlapping versions spans the others and has the most failures.
+    """
+    return _joined(versions, 0, F.max("failures"))
+
+
+def is_within_reach(pieces: DataFrame, gap_minutes: int = 30) -> Column:
+    """Whether an episode comes within ``gap_minutes`` of the period that ``pieces`` span, and so may join one."""
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    earliest, latest = (pieces.agg(bound).scalar() for bound in (F.min("started_at") - gap, F.max("ended_at") + gap))
+    return (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+
+
+def _joined(pieces: DataFrame, gap_minutes: int, failures: Column) -> DataFrame:
     in_time = Window.partitionBy("host").orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     follows_gap = F.col("started_at") > reached + F.make_dt_interval(mins=F.lit(gap_minutes))
@@ -37,10 +56,6 @@ def merge_episodes(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
         pieces.withColumn("follows_gap", follows_gap)
         .withColumn("episode", F.count_if("follows_gap").over(in_time))
         .groupBy("host", "episode")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("failures").alias("failures"),
-        )
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), failures.alias("failures"))
         .drop("episode")
     )

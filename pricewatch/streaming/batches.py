@@ -4,7 +4,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewatch.runtime.location import Location
@@ -52,23 +51,6 @@ def update_once(table: Table, batch_id: int, update: Callable[[DataFrame], DataF
         table.replace(update(table.read()), str(batch_id))
 
 
-def keep_merged(
-    stream: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    schema: T.StructType,
-    output: str,
-    every: str | None,
-) -> StreamJob:
-    """Keep a table in ``output`` that each batch replaces by ``merge(table, batch)``."""
-    home = Location(stream.sparkSession, output)
-    table = Table(home / "table", schema)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        update_once(table, batch_id, lambda current: merge(current, batch))
-
-    return StreamJob(start_batches(stream, process, home, every), table)
-
-
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that a query takes at its first start and keeps for good.
 

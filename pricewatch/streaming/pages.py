@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.operators.episodes import EPISODES, failure_bursts, merge_episodes
+from pricewatch.operators.episodes import EPISODES, failure_bursts, is_within_reach, latest_episodes, merge_episodes
 from pricewatch.operators.pages import LATEST_OFFERS, latest_offers, recent_offers
 from pricewatch.runtime.location import Location
-from pricewatch.streaming.batches import StreamJob, keep_merged, start_batches
+from pricewatch.runtime.scratch import materialize
+from pricewatch.streaming.batches import StreamJob, start_batches
 from pricewatch.streaming.state import KeyedTable
 
 
@@ -24,9 +25,17 @@ def start_page_offers(fetches: DataFrame, output: str, every: str | None = None)
 def start_failure_episodes(
     fetches: DataFrame, output: str, gap_minutes: int = 30, every: str | None = None
 ) -> StreamJob:
-    """Keep each host's episodes of failed visits. A late failure may join two episodes into one."""
+    """Keep each host's episodes of failed visits. A late failure may join two episodes into one.
 
-    def merge(episodes: DataFrame, batch: DataFrame) -> DataFrame:
-        return merge_episodes(episodes.unionByName(failure_bursts(batch, gap_minutes)), gap_minutes)
+    A batch takes only the episodes of its own hosts and period from the table, and appends only those it changes.
+    """
+    home = Location(fetches.sparkSession, output)
+    table = KeyedTable(home / "table", EPISODES, "host", latest_episodes)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        bursts = materialize(failure_bursts(batch, gap_minutes))
+        nearby = materialize(table.read_for(bursts, is_within_reach(bursts, gap_minutes)))
+        merged = merge_episodes(nearby.unionByName(bursts), gap_minutes)
+        table.update(merged.join(nearby, EPISODES.names, "left_anti"), batch_id)
 
-    return keep_merged(fetches.where(F.col("html").isNull()), merge, EPISODES, output, every)
+    return StreamJob(start_batches(fetches.where(F.col("html").isNull()), process, home, every), table)

@@ -88,6 +88,23 @@ def test_a_late_failure_joins_two_episodes(spark, tmp_path):
     assert sorted(found) == [("10:00:00", "11:00:00", 3), ("11:30:01", "11:30:01", 1)]
 
 
+def test_a_batch_writes_only_the_episodes_that_it_changes(spark, tmp_path):
+    def arrive(times: list[str]):
+        failures = frame(spark, schemas.PAGE_FETCHES, [(0, "https://a.example/", None, time) for time in times])
+        failures.write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream = spark.readStream.schema(schemas.PAGE_FETCHES).parquet(str(tmp_path / "inbox"))
+        job = pages.start_failure_episodes(stream, str(tmp_path / "output"))
+        job.query.awaitTermination()
+        return job.table
+
+    (history,) = arrive([f"2025-07-{day:02d} 10:00:00" for day in range(1, 31)]).batches()
+    table = arrive(["2025-07-02 09:30:00", "2025-07-15 10:00:00", "2025-07-20 10:30:01", "2025-07-29 10:30:00"])
+    (changes,) = set(table.batches()) - {history}
+    written = table.read_batches([changes]).select(F.day("started_at"), "failures")
+    assert_same_rows(written, [(2, 2), (15, 2), (20, 1), (29, 2)])
+    assert_same_rows(table.read().groupBy("failures").count(), [(1, 28), (2, 3)])
+
+
 def test_an_alert_needs_a_later_row_and_a_full_ten_percent(spark, tmp_path):
     readings = [(1, 100.0), (2, 90.0), (2, 10.0), (1, 10.0), (3, 81.01), (4, 0.0), (4, 40.0)]
     link = {"produto": "TV", "fornecedor": "Loja", "url": "https://a.example/"}
