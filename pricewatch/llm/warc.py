@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from datetime import UTC, datetime
+from http.client import responses
 from string import punctuation
 from typing import NamedTuple
 from urllib.parse import quote
@@ -37,14 +38,18 @@ CHUNK_BYTES = 1 << 16
 
 _MANIFEST = "manifest"
 _LONGEST_HEADER = 32 << 20
+_MOST_BYTES = 2**63 - 1
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})\b")
 _SHA1_LABEL = re.compile(r"(?i)sha-?1:(?:([0-9a-f]{40})|([a-z2-7]{32}))")
 
 
 class Chunk(NamedTuple):
-    """A row of a chunk table. The fields up to ``payload_digest`` describe the record and repeat in each row.
+    """A row of a chunk table. The fields before ``chunk_no`` describe the record and repeat in each row.
 
-    A revisit has one chunk without data; its length and digest are those of the payload that it ``refers_to``.
+    A filter on those therefore keeps whole records. ``content_type`` is the payload's. A revisit has one chunk without
+    data; its length and digest are those of the payload that it ``refers_to``. The first chunk of a record that
+    was read has the ``header``: all bytes before the payload, as they were stored.
     """
 
     record_id: str
@@ -53,10 +58,14 @@ class Chunk(NamedTuple):
     refers_to: str
     payload_bytes: int
     payload_digest: str
+    date: str
+    http_status: int
+    content_type: str
     chunk_no: int = 0
     data: bytes = b""
     running_digest: str = None
     is_last: bool = True
+    header: bytes = None
     problem: str = None
 
 
@@ -98,7 +107,7 @@ def chunk_records(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFra
             for record_id, uri, original, payload in zip(*(field.to_pylist() for field in fields), payloads):
                 content, kind = memoryview(payload.as_buffer()), "response" if original is None else "revisit"
                 digest = hashlib.sha1(content).hexdigest()
-                head = (record_id or uuid.uuid4().urn, kind, uri, original, len(content), digest)
+                head = (record_id or uuid.uuid4().urn, kind, uri, original, len(content), digest, None, None, None)
                 starts = range(0, len(content) if original is None else 0, chunk_bytes)
                 yield from _numbered(head, (bytes(content[start : start + chunk_bytes]) for start in starts))
 
@@ -121,15 +130,18 @@ def write_archives(
     """Write records as ``.warc.gz`` files, and return their manifest: ``path``, ``records`` and ``bytes``.
 
     Each record's chunks must follow one another, as they do from ``chunk_records``, ``read_archives`` and
-    ``in_record_order``; a missing or misplaced chunk fails the job. A record is one gzip member, dated now. A new
-    file starts after ``archive_bytes``. The folder must not hold a manifest yet.
+    ``in_record_order``; a missing or misplaced chunk fails the job. A record is one gzip member. A new file starts
+    after ``archive_bytes``. The folder must not hold a manifest yet.
+
+    A record that was read keeps its ``header`` byte for byte, unless its columns no longer agree with it. Other
+    headers are made from the columns; where those are null, with the time of writing, status 200 and ``content_type``.
     """
     home = Location(chunks.sparkSession, folder).make_folder()
     uri, date = home.uri, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_record(first: Chunk, later: Iterator[Chunk], stream: pa.NativeFile) -> None:
         member = zlib.compressobj(compression_level, wbits=zlib.MAX_WBITS | 16)
-        stream.write(member.compress(_record_head(first, date, content_type)))
+        stream.write(member.compress(_kept_header(first) or _new_header(first, date, content_type)))
         for data in _checked_data(first, later):
             stream.write(member.compress(data))
         stream.write(member.compress(b"\r\n\r\n") + member.flush())
@@ -187,12 +199,12 @@ def _chunk_table(rows: DataFrame, chunks_of: Callable[[Iterator[pa.RecordBatch]]
     return rows.mapInArrow(lambda batches: batched(chunks_of(batches), _CHUNK_SCHEMA, "data"), schema)
 
 
-def _numbered(head: tuple, parts: Iterator[bytes]) -> Iterator[Chunk]:
+def _numbered(head: tuple, parts: Iterator[bytes], header: bytes | None = None) -> Iterator[Chunk]:
     digest, number, data = hashlib.sha1(), 0, next(parts, b"")
     while data is not None:
         following = next(parts, None)
         digest.update(data)
-        yield Chunk(*head, number, data, digest.hexdigest(), following is None)
+        yield Chunk(*head, number, data, digest.hexdigest(), following is None, None if number else header)
         number, data = number + 1, following
 
 
@@ -210,25 +222,36 @@ def _checked_data(first: Chunk, later: Iterator[Chunk]) -> Iterator[bytes]:
     raise ValueError(f"The chunks of record {first.record_id} are incomplete or out of order")
 
 
-def _record_head(record: Chunk, date: str, content_type: str) -> bytes:
+def _kept_header(record: Chunk) -> bytes | None:
+    """The header with which a record was read, if it still describes the record."""
+    if not record.header:
+        return None
+    stream = io.BytesIO(record.header)
+    head, _, _ = _read_header(stream.readline(), stream)
+    return record.header if head == record[: len(head)] else None
+
+
+def _new_header(record: Chunk, date: str, content_type: str) -> bytes:
     """The WARC header and, for responses and revisits, the HTTP header. No value can break out of its line."""
 
     def uri(value: str) -> str:
         return quote(value, safe=punctuation)
 
     is_revisit, is_http = record.record_type == "revisit", record.record_type in ("response", "revisit")
-    http_fields = f"Content-Type: {content_type}\r\nContent-Length: {record.payload_bytes}\r\n"
-    http = f"HTTP/1.1 200 OK\r\n{http_fields}\r\n" if is_http else ""
+    media = " ".join((record.content_type or (content_type if is_http else "application/octet-stream")).split())
+    status = record.http_status or 200
+    http_fields = f"Content-Type: {media}\r\nContent-Length: {record.payload_bytes or 0}\r\n"
+    http = f"HTTP/1.1 {status} {responses.get(status, '')}\r\n{http_fields}\r\n" if is_http else ""
     digest = record.payload_digest and base64.b32encode(bytes.fromhex(record.payload_digest)).decode()
     fields = {
         "WARC-Type": uri(record.record_type or "resource"),
         "WARC-Record-ID": f"<{uri(record.record_id or '')}>",
-        "WARC-Date": date,
+        "WARC-Date": uri(record.date) if record.date else date,
         "WARC-Target-URI": uri(record.target_uri or "about:blank"),
         "WARC-Payload-Digest": digest and f"sha1:{digest}",
         "WARC-Refers-To": record.refers_to and f"<{uri(record.refers_to)}>",
         "WARC-Profile": is_revisit and _REVISIT_PROFILE,
-        "Content-Type": "application/http; msgtype=response" if is_http else "application/octet-stream",
+        "Content-Type": "application/http; msgtype=response" if is_http else media,
         "Content-Length": str(len(http.encode()) + (0 if is_revisit else record.payload_bytes or 0)),
     }
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value)
@@ -237,38 +260,48 @@ def _record_head(record: Chunk, date: str, content_type: str) -> bytes:
 
 def _parse(stream: io.BufferedIOBase, chunk_bytes: int) -> Iterator[Chunk]:
     while line := stream.readline(_LONGEST_HEADER):
-        if line.isspace():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError(f"a record starts with {line[:20]!r}")
-        fields, _ = _read_fields(stream, _LONGEST_HEADER)
-        if not fields.get("content-length", "").isdecimal():
-            raise ValueError("a record has no length")
-        kind, length, http = fields.get("warc-type"), int(fields["content-length"]), {}
-        if fields.get("content-type", "").startswith("application/http"):
-            http, used = _read_fields(stream, min(length, _LONGEST_HEADER))
-            length -= used
-        declared = http.get("content-length", "")
-        size = length if kind != "revisit" else int(declared) if declared.isdecimal() else None
-        label = _SHA1_LABEL.fullmatch(fields.get("warc-payload-digest", ""))
-        digest = label and (label[1] or base64.b32decode(label[2], casefold=True).hex()).lower()
-        record_id, uri, original = (
-            fields.get(f"warc-{name}", "").removeprefix("<").removesuffix(">") or None
-            for name in ("record-id", "target-uri", "refers-to")
-        )
-        yield from _numbered((record_id, kind, uri, original, size, digest), _read_parts(stream, length, chunk_bytes))
-
-
-def _read_fields(stream: io.BufferedIOBase, limit: int) -> tuple[dict[str, str], int]:
-    """The fields up to a blank line, by lower-case name, and the number of bytes read."""
-    fields, used = {}, 0
-    while line := stream.readline(limit - used):
-        used += len(line)
+        if not line.isspace():
+            head, header, length = _read_header(line, stream)
+            yield from _numbered(head, _read_parts(stream, length, chunk_bytes), header)
+
+
+def _read_header(first_line: bytes, stream: io.BufferedIOBase) -> tuple[tuple, bytes, int]:
+    """The fields of ``Chunk`` that describe a record, all its bytes before the payload, and how many follow."""
+    if not first_line.startswith(b"WARC/"):
+        raise ValueError(f"a record starts with {first_line[:20]!r}")
+    fields, warc_lines = _read_fields(stream, _LONGEST_HEADER)
+    if not fields.get("content-length", "").isdecimal():
+        raise ValueError("a record has no length")
+    kind, length, media = fields.get("warc-type"), int(fields["content-length"]), fields.get("content-type", "")
+    if length > _MOST_BYTES:
+        raise ValueError("a record is longer than any file")
+    http, http_lines = {}, b""
+    if media.lower().startswith("application/http"):
+        http, http_lines = _read_fields(stream, min(length, _LONGEST_HEADER))
+        length, media = length - len(http_lines), http.get("content-type")
+    declared = http.get("content-length", "")
+    is_declared = declared.isdecimal() and len(declared) < len(str(_MOST_BYTES))
+    size = length if kind != "revisit" else int(declared) if is_declared else None
+    label, status = _SHA1_LABEL.fullmatch(fields.get("warc-payload-digest", "")), _STATUS_LINE.match(http_lines)
+    digest = label and (label[1] or base64.b32decode(label[2], casefold=True).hex()).lower()
+    record_id, uri, original, date = (
+        fields.get(f"warc-{name}", "").removeprefix("<").removesuffix(">") or None
+        for name in ("record-id", "target-uri", "refers-to", "date")
+    )
+    head = (record_id, kind, uri, original, size, digest, date, status and int(status[1]), media or None)
+    return head, first_line + warc_lines + http_lines, length
+
+
+def _read_fields(stream: io.BufferedIOBase, limit: int) -> tuple[dict[str, str], bytearray]:
+    """The fields up to a blank line, by lower-case name, and the bytes that were read."""
+    fields, lines = {}, bytearray()
+    while line := stream.readline(limit - len(lines)):
+        lines += line
         if line.isspace():
             break
         name, _, value = line.decode(errors="replace").partition(":")
         fields[name.lower()] = value.strip()
-    return fields, used
+    return fields, lines
 
 
 def _read_parts(stream: io.BufferedIOBase, length: int, chunk_bytes: int) -> Iterator[bytes]:

@@ -22,6 +22,26 @@ FOREIGN = (
 )
 
 
+def crawled(number: int, kind: str, block: bytes) -> bytes:
+    return (
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{number}>\r\nWARC-Date: 2020-01-0{number}T00:00:00Z\r\n"
+        f"WARC-IP-Address: 192.0.2.1\r\nContent-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+    ).encode() + block + b"\r\n\r\n"
+
+
+CRAWL = [
+    crawled(1, "request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n"),
+    crawled(2, "response", b"HTTP/1.1 404 Gone Away\r\nContent-Type: text/plain\r\n\r\nno such page"),
+    crawled(3, "response", b"HTTP/2 200\r\nContent-Type: image/png\r\nContent-Encoding: br\r\n\r\n\x00\xff\r\n\r\n!"),
+]
+
+
+def read_crawl(spark, tmp_path, content: bytes = b"".join(CRAWL)):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "crawl.warc").write_bytes(content)
+    return warc.read_archives(warc.list_archives(spark, str(tmp_path / "in")), chunk_bytes=4)
+
+
 def assert_query_matches_sql(spark, folder: str) -> None:
     columns, expected = run_sql(folder, queries_sql.WARC_ROUND_TRIP)
     found = queries.warc_round_trip(spark, folder)
@@ -91,6 +111,28 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
     assert damaged == ["cut.warc.gz", "junk.warc"]
 
 
+def test_a_filtered_crawl_is_written_again_byte_for_byte(spark, tmp_path):
+    chunks = read_crawl(spark, tmp_path)
+    described = chunks.select("record_id", F.substring("date", 1, 10), "http_status", "content_type").distinct()
+    expected = [("urn:2", "2020-01-02", 404, "text/plain"), ("urn:3", "2020-01-03", 200, "image/png")]
+    assert_same_rows(described, [("urn:1", "2020-01-01", None, None), *expected])
+    warc.write_archives(chunks.where("NOT http_status <=> 404"), str(tmp_path / "out"))
+    assert [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz")] == [CRAWL[0] + CRAWL[2]]
+
+
+def test_a_changed_record_gets_a_new_header_with_its_old_date_status_and_type(spark, tmp_path):
+    changed = read_crawl(spark, tmp_path).where("http_status = 404").withColumn("target_uri", F.lit("a:new"))
+    again = warc.read_archives(warc.write_archives(changed, str(tmp_path / "out")), chunk_bytes=4)
+    assert_same_rows(again.drop("header"), changed.drop("header").collect())
+
+
+def test_impossible_lengths_do_not_fail_the_job(spark, tmp_path):
+    # Both lengths are corrupted on purpose.
+    revisit = crawled(1, "revisit", b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % 10**30)
+    rows = read_crawl(spark, tmp_path, revisit + b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % 10**30 + bytes(20))
+    assert [(row.payload_bytes, bool(row.problem)) for row in rows.collect()] == [(None, False), (None, True)]
+
+
 def test_reading_a_large_record_holds_only_a_few_chunks(tmp_path):
     size = 32 << 20
     (tmp_path / "large").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % size + bytes(size), 1))
