@@ -1,18 +1,21 @@
 """Benchmark items inside documents, also where their numbers, names and units have been changed.
 
 Texts are cut into tokens and seen in two ways: literally, with case folded, and as a template in which numbers,
-names and units are typed placeholders. Windows of either kind are hashed and joined with the benchmark's. The
-windows that line up form a passage. A template passage counts only if its slots are consistent: whatever stands
-for one of the item's values must stand for it throughout, as in a question that was asked again with new values.
+names and units are typed placeholders, one for each however many words it has. A template's words and placeholders
+are its terms. Windows of either kind are hashed and joined with the benchmark's. The windows that line up form a
+passage. A template passage counts only if its slots are consistent: whatever stands for one of the item's values
+must stand for it throughout, as in a question that was asked again with new values.
 
 A Bloom filter of the benchmark's windows, of fixed size, discards nearly all other windows within the scanning
 task. The join then decides exactly, so the benchmark may be of any size and no text is shuffled.
 """
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,21 +48,24 @@ UNITS = """
 
 # Chinese and Japanese are written without spaces, so each of their characters is a token.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
-_TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,]\d+)*|[$€£¥%°{_UNSPACED}]")
+# These marks are no tokens, but a name or number does not run on across them.
+_BREAKS = ".,;:?!\n"
+_TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,]\d+)*|[$€£¥%°{_UNSPACED}{_BREAKS}]")
 
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 _FILTER_WORDS = 1 << 20
-_WINDOWS = "source long, text_hash long, tokens long, place long, width long, window long, slots array<long>"
+_WINDOWS = """source long, text_hash long, window long, place long, end long, slots array<long>,
+    tokens long, terms long, width long, first_term long, last_term long"""
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a passage counts as a leak.
 
-    Its windows of ``window`` tokens must cover ``enough_tokens`` of an item, or ``enough_share`` of it. A shorter
-    item must match whole, and one of under ``shortest_item`` tokens is too common to match at all. ``consistency``
-    is the least ratio of the item's slot values to their distinct replacements. Windows line up if insertions
-    and deletions have moved them by at most ``drift`` tokens.
+    Its windows of ``window`` tokens must cover ``enough_tokens`` of an item, or ``enough_share`` of it; in a template,
+    a slot counts as one token. A shorter item must match whole, and one of under ``shortest_item`` tokens is too
+    common to match at all. ``consistency`` is the least ratio of the item's slot values to their distinct
+    replacements. Windows line up if insertions and deletions have moved them by at most ``drift`` tokens.
     """
 
     window: int = 8
@@ -70,6 +76,25 @@ class Matching:
     drift: int = 4
 
 
+class _Tokens(NamedTuple):
+    """The tokens of some texts, folded and hashed, with their types, which open a term, and where each text starts."""
+
+    hashes: np.ndarray
+    types: np.ndarray
+    opens_term: np.ndarray
+    starts: np.ndarray
+
+
+class _View(NamedTuple):
+    """Tokens as ``terms``, with the ``values`` that stand there. ``firsts``: each one's first token, and the end."""
+
+    is_template: bool
+    terms: np.ndarray
+    values: np.ndarray
+    is_slot: np.ndarray
+    firsts: np.ndarray
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per passage of a document that gives away an item of ``benchmark``, which has ``item_id`` and ``text``.
 
@@ -80,11 +105,13 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching =
     with lean_scope(docs.sparkSession) as keep:
         every_width = range(min(matching.shortest_item, matching.window), matching.window + 1)
         items = _windows(benchmark, "item_id", every_width, lambda hashes: np.ones(len(hashes), bool))
-        items = materialize(items.where(F.col("width") == F.least("tokens", F.lit(matching.window))).distinct())
+        items = materialize(items.where(F.col("width") == F.least("terms", F.lit(matching.window))).distinct())
         widths = sorted(width for (width,) in items.select("width").distinct().collect())
-        found = materialize(_windows(docs, "doc_id", widths, _bloom_filter(items)).drop("tokens", "width").distinct())
-        items = items.drop("text_hash").toDF("item_id", "item_tokens", "item_place", "width", "window", "item_slots")
-        matches = lookup(found, items, ["window"], row_id="source").withColumnRenamed("source", "doc_id")
+        found = _windows(docs, "doc_id", widths, _bloom_filter(items)).withColumnRenamed("source", "doc_id")
+        found = materialize(found.select("doc_id", "text_hash", "window", "place", "end", "slots").distinct())
+        of_item = {name: f"item_{name}" for name in ("tokens", "place", "end", "slots")} | {"source": "item_id"}
+        items = items.drop("text_hash", "terms", "width").withColumnsRenamed(of_item)
+        matches = lookup(found, items, ["window"], row_id="doc_id")
         return keep(_passages(matches, matching))
 
 
@@ -141,17 +168,18 @@ def _passages(matches: DataFrame, matching: Matching) -> DataFrame:
     def is_enough(tokens: str) -> Column:
         return F.col(tokens) >= F.least(F.lit(matching.enough_tokens), F.col("item_tokens") * matching.enough_share)
 
-    covered = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
+    covered = F.sequence("item_place", F.col("item_end") - 1)
     passages = numbered.groupBy(*pair, "passage").agg(
         F.min("place").alias("first_token"),
-        F.max(F.col("place") + F.col("width")).alias("end_token"),
+        F.max("end").alias("end_token"),
+        distinct(F.sequence("first_term", "last_term")).alias("terms"),
         distinct(covered).alias("covered"),
         distinct(F.when(F.size("slots") == 0, covered)).alias("copied"),
         distinct(F.col("item_slots")).alias("values"),
         distinct(F.zip_with("item_slots", "slots", lambda old, new: F.xxhash64(old, new))).alias("bindings"),
     )
     is_consistent = F.col("values") >= F.col("bindings") * matching.consistency
-    return passages.where(is_enough("copied") | (is_enough("covered") & is_consistent)).select(
+    return passages.where(is_enough("copied") | (is_enough("terms") & is_consistent)).select(
         *pair[:3],
         "first_token",
         "end_token",
@@ -176,17 +204,20 @@ def _bloom_filter(windows: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return may_contain
 
 
-def _canonical_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all tokens of some texts, the hash of the folded token and its type; and where each text's tokens start."""
-    found = [_TOKEN.findall(text) for text in texts.to_pylist()]
-    starts = offsets_of([len(tokens) for tokens in found])
+def _canonical_tokens(texts: pa.Array) -> _Tokens:
+    """The tokens of some texts. Ligatures, wide forms and separate accents are normalised first."""
+    found = [_TOKEN.findall(unicodedata.normalize("NFKC", text)) for text in texts.to_pylist()]
     tokens = pa.array(list(chain.from_iterable(found)), pa.large_string()).dictionary_encode()
     distinct, which = tokens.dictionary.to_numpy(zero_copy_only=False), tokens.indices.to_numpy()
     hashes = hash_each(map(str.encode, map(str.casefold, distinct)))
 
-    def listed(words: list[str]) -> np.ndarray:
+    def listed(words: Sequence[str]) -> np.ndarray:
         return np.isin(hashes, hash_each(map(str.encode, words)))
 
+    is_break = listed(_BREAKS)[which]
+    tokens_before, which = offsets_of(~is_break), which[~is_break]
+    starts = tokens_before[offsets_of([len(tokens) for tokens in found])]
+
     is_numeral = pc.utf8_is_decimal(pc.utf8_slice_codeunits(tokens.dictionary, 0, 1)).to_numpy(zero_copy_only=False)
     is_number = (is_numeral | listed(NUMBER_WORDS))[which]
     same_text = np.ones(len(which) + 1, bool)
@@ -195,7 +226,21 @@ def _canonical_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     types = np.where(np.fromiter(map(str.istitle, distinct), bool), _NAME, _LITERAL).astype(np.uint8)[which]
     types[listed(UNITS)[which] & beside_number] = _UNIT
     types[is_number] = _NUMBER
-    return hashes[which], types, starts
+
+    after_break = ~same_text
+    after_break[tokens_before[:-1][is_break]] = True
+    return _Tokens(hashes[which], types, after_break[:-1] | (types == _LITERAL) | (types != np.roll(types, 1)), starts)
+
+
+def _views(tokens: _Tokens) -> tuple[_View, _View]:
+    """The literal view, in which every token is a term, and the template."""
+    count, firsts = len(tokens.hashes), np.flatnonzero(tokens.opens_term)
+    types, values = tokens.types[firsts], np.add.reduceat(tokens.hashes, firsts)
+    is_slot = types != _LITERAL
+    return (
+        _View(False, tokens.hashes, tokens.hashes, np.zeros(count, bool), np.arange(count + 1)),
+        _View(True, np.where(is_slot, types, values), values, is_slot, np.append(firsts, count)),
+    )
 
 
 def _windows(
@@ -207,25 +252,29 @@ def _windows(
     """
 
     def windows_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens, types, starts = _canonical_tokens(batch["text"])
-        is_slot = types != _LITERAL
-        views = {False: tokens, True: np.where(is_slot, types, tokens)}
-        for width, is_template in product(widths, views):
-            hashes = window_hashes(views[is_template], width)
+        tokens = _canonical_tokens(batch["text"])
+        starts, term_of = tokens.starts, np.cumsum(tokens.opens_term)
+        for width, view in product(widths, _views(tokens)):
+            hashes, bounds = window_hashes(view.terms, width), np.searchsorted(view.firsts, starts)
             at = np.flatnonzero(is_wanted(hashes))
-            text, spans = np.searchsorted(starts, at, "right") - 1, at[:, None] + np.arange(width)
-            slots = (is_slot[spans] & is_template).sum(axis=1)
-            kept = (at + width <= starts[text + 1]) & (slots >= is_template) & (2 * slots <= width)
+            text, spans = np.searchsorted(bounds, at, "right") - 1, at[:, None] + np.arange(width)
+            slots = view.is_slot[spans].sum(axis=1)
+            kept = (at + width <= bounds[text + 1]) & (slots >= view.is_template) & (2 * slots <= width)
             at, text, spans, slots = at[kept], text[kept], spans[kept], slots[kept]
+            first, end, origin = view.firsts[at], view.firsts[at + width], starts[text]
             yield pa.record_batch(
                 {
                     "source": batch["source"].take(text),
                     "text_hash": batch["text_hash"].take(text),
+                    "window": hashes[at].view(np.int64),
+                    "place": first - origin,
+                    "end": end - origin,
+                    "slots": list_array(view.values[spans[view.is_slot[spans]]].view(np.int64), slots),
                     "tokens": np.diff(starts)[text],
-                    "place": at - starts[text],
+                    "terms": np.diff(bounds)[text],
                     "width": np.full(len(at), width),
-                    "window": hashes[at].view(np.int64),
-                    "slots": list_array(tokens[spans[is_slot[spans] & is_template]].view(np.int64), slots),
+                    "first_term": term_of[first] - term_of[origin],
+                    "last_term": term_of[end - 1] - term_of[origin],
                 }
             )
 

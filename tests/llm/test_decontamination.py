@@ -1,6 +1,7 @@
 """Benchmark items are found verbatim and with new values, and other texts are left alone. The items are made up."""
 
 import re
+import unicodedata
 
 from pricewatch.llm import queries
 from pricewatch.llm.decontamination import contamination, drop_contaminated, leaked_passages
@@ -59,6 +60,26 @@ def test_new_values_are_caught_only_if_their_slots_are_consistent(spark, no_broa
     assert dict(zip(cases, [(row.contaminated, row.reparameterised) for row in sorted(report.collect())])) == cases
 
 
+def test_a_value_may_be_replaced_by_one_of_more_or_fewer_words(spark):
+    story = "{0} sells {2} eggs to {1} and then {1} gives {3} eggs to {0} so that {0} has how many more than {1}?"
+    brief, wordy = ("Ann", "Tom", "9", "4"), ("Mary Jo Lee", "Jean-Luc", "twenty-five", "one hundred")
+    for item, asked in [(brief, wordy), (wordy, brief)]:
+        benchmark = frame(spark, ITEMS, [(1, story.format(*item))])
+        assert_same_rows(contamination(documents(spark, [story.format(*asked)]), benchmark), [(0, True, [1], 1.0, True)])
+
+
+def test_a_long_slot_is_no_more_evidence_than_one_word(spark):
+    benchmark = frame(spark, ITEMS, [(1, f"find the median of {FIGURES} and then write it down in your own words")])
+    assert leaked_passages(documents(spark, ["we had 3 and then write it down in your diary"]), benchmark).isEmpty()
+
+
+def test_ligatures_wide_digits_and_separate_accents_hide_nothing(spark):
+    item = "the final café fills 12 fine crêpes with a flat purée of figs"
+    typeset = unicodedata.normalize("NFD", item).replace("fi", "ﬁ").replace("12", "１２")
+    report = contamination(documents(spark, [typeset]), frame(spark, ITEMS, [(1, item)]))
+    assert_same_rows(report, [(0, True, [1], 1.0, False)])
+
+
 def test_each_passage_of_a_document_has_its_own_span_and_slots(spark):
     text, length = f"a b c {QUESTION} {TEMPLATE.format('Tom', 'Sue', '8', 'grams')}", len(QUESTION.split())
     passages = leaked_passages(documents(spark, [text]), frame(spark, ITEMS, BENCHMARK)).drop("doc_id", "text_hash")
