@@ -7,7 +7,8 @@ passage. A template passage counts only if its slots are consistent: whatever st
 must stand for it throughout, as in a question that was asked again with new values.
 
 A Bloom filter of the benchmark's windows, of fixed size, discards nearly all other windows within the scanning
-task. The join then decides exactly, so the benchmark may be of any size and no text is shuffled.
+task. The join then decides exactly, so the benchmark may be of any size and no text is shuffled. A document meets
+only the items that it has enough matching tokens to give away, so a stock phrase alone pairs it with none.
 """
 
 import re
@@ -108,11 +109,10 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching =
         items = materialize(items.where(F.col("width") == F.least("terms", F.lit(matching.window))).distinct())
         widths = sorted(width for (width,) in items.select("width").distinct().collect())
         found = _windows(docs, "doc_id", widths, _bloom_filter(items)).withColumnRenamed("source", "doc_id")
-        found = materialize(found.select("doc_id", "text_hash", "window", "place", "end", "slots").distinct())
+        found = found.select("doc_id", "text_hash", "window", "place", "end", "slots").distinct()
         of_item = {name: f"item_{name}" for name in ("tokens", "place", "end", "slots")} | {"source": "item_id"}
         items = items.drop("text_hash", "terms", "width").withColumnsRenamed(of_item)
-        matches = lookup(found, items, ["window"], row_id="doc_id")
-        return keep(_passages(matches, matching))
+        return keep(_passages(_matches(found, items, matching), matching))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -154,6 +154,25 @@ def _with_leaks(rows: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
     return rows.join(leaks, is_same, how)
 
 
+def _needed_tokens(matching: Matching) -> Column:
+    """How many tokens give an item away."""
+    return F.least(F.lit(matching.enough_tokens), F.ceil(F.col("item_tokens") * matching.enough_share))
+
+
+def _matches(found: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each window of a document with the equal ones of the items that need no more tokens than its windows span."""
+    items = items.withColumn("needed", _needed_tokens(matching))
+    # No more than enough_tokens of these can differ.
+    needs = [needed for (needed,) in items.select("needed").distinct().collect()]
+    document = Window.partitionBy("doc_id", "text_hash")
+    reached = F.max("end").over(document.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+    spanned = found.withColumn("added", F.greatest(F.col("end") - F.greatest("place", reached), F.lit(0)))
+    spanned = spanned.withColumn("spanned", F.sum("added").over(document))
+    met = F.filter(F.lit(needs).cast("array<long>"), lambda needed: needed <= F.col("spanned"))
+    suspects = materialize(spanned.select(*found.columns, F.explode(met).alias("needed")))
+    return lookup(suspects, items, ["window", "needed"], row_id="doc_id")
+
+
 def _passages(matches: DataFrame, matching: Matching) -> DataFrame:
     """Gather matching windows into passages, and keep those that give an item away."""
     pair, shift = ["doc_id", "text_hash", "item_id", "item_tokens"], F.col("place") - F.col("item_place")
@@ -166,7 +185,7 @@ def _passages(matches: DataFrame, matching: Matching) -> DataFrame:
         return F.size(F.array_distinct(F.flatten(F.collect_set(values))))
 
     def is_enough(tokens: str) -> Column:
-        return F.col(tokens) >= F.least(F.lit(matching.enough_tokens), F.col("item_tokens") * matching.enough_share)
+        return F.col(tokens) >= _needed_tokens(matching)
 
     covered = F.sequence("item_place", F.col("item_end") - 1)
     passages = numbered.groupBy(*pair, "passage").agg(

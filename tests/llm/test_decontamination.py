@@ -1,11 +1,12 @@
 """Benchmark items are found verbatim and with new values, and other texts are left alone. The items are made up."""
 
+import random
 import re
 import unicodedata
 
-from pricewatch.llm import queries
+from pricewatch.llm import decontamination, queries
 from pricewatch.llm.decontamination import contamination, drop_contaminated, leaked_passages
-from tests.llm.corpus import DOCS, ODD_TEXTS, documents, with_clashes
+from tests.llm.corpus import DOCS, ODD_TEXTS, documents, invented_words, with_clashes
 from tests.support import assert_same_rows, frame, stored_rows
 
 ITEMS = "item_id long, text string"
@@ -65,7 +66,8 @@ def test_a_value_may_be_replaced_by_one_of_more_or_fewer_words(spark):
     brief, wordy = ("Ann", "Tom", "9", "4"), ("Mary Jo Lee", "Jean-Luc", "twenty-five", "one hundred")
     for item, asked in [(brief, wordy), (wordy, brief)]:
         benchmark = frame(spark, ITEMS, [(1, story.format(*item))])
-        assert_same_rows(contamination(documents(spark, [story.format(*asked)]), benchmark), [(0, True, [1], 1.0, True)])
+        report = contamination(documents(spark, [story.format(*asked)]), benchmark)
+        assert_same_rows(report, [(0, True, [1], 1.0, True)])
 
 
 def test_a_long_slot_is_no_more_evidence_than_one_word(spark):
@@ -80,6 +82,20 @@ def test_ligatures_wide_digits_and_separate_accents_hide_nothing(spark):
     assert_same_rows(report, [(0, True, [1], 1.0, False)])
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    rng, gather, met = random.Random(3), decontamination._passages, set()
+    texts = [" ".join(["which of the following is the best way to", *invented_words(rng, 20)]) for _ in range(400)]
+
+    def noting(matches, matching):
+        met.update(row.doc_id for row in matches.select("doc_id").distinct().collect())
+        return gather(matches, matching)
+
+    monkeypatch.setattr(decontamination, "_passages", noting)
+    passages = leaked_passages(documents(spark, texts[199:]), frame(spark, ITEMS, enumerate(texts[:200])))
+    assert_same_rows(passages.select("doc_id", "item_id"), [(0, 199)])
+    assert met == {0}
+
+
 def test_each_passage_of_a_document_has_its_own_span_and_slots(spark):
     text, length = f"a b c {QUESTION} {TEMPLATE.format('Tom', 'Sue', '8', 'grams')}", len(QUESTION.split())
     passages = leaked_passages(documents(spark, [text]), frame(spark, ITEMS, BENCHMARK)).drop("doc_id", "text_hash")
