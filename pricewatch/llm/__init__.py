@@ -8,6 +8,7 @@
 - ``token_counts``, ``pieces`` and ``chat``: token counts, SentencePiece ids and masked conversations.
 - ``sharding``: shards of nearly equal size.
 - ``queries``: each of them applied to a folder of Parquet tables.
+- ``cli``: each of them as a command of ``python -m pricewatch.llm``.
 
 Documents are DataFrames with an integer ``doc_id`` and a ``text``. A null text counts as an empty one.
 """
