@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pricewatch.errors import NoInputError
 from pricewatch.llm.arrays import batched, rows_of
 from pricewatch.operators.skew import lookup
 from pricewatch.runtime.location import Location
@@ -164,9 +165,14 @@ def write_archives(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive in a folder: those of its manifest or, without one, all that it holds."""
+    """The ``path`` of each archive in a folder: those of its manifest or, without one, all that it holds.
+
+    A folder whose writing failed, or is still going on, is refused.
+    """
     manifest = Location(spark, folder) / _MANIFEST
     if manifest.exists():
+        if (manifest / "_temporary").exists() or not manifest.last("part-*"):
+            raise NoInputError(f"The archives in {folder} were not written to the end")
         return spark.read.schema("path string, records long, bytes long").parquet(manifest.path)
     return spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}").select("path")
 

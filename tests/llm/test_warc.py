@@ -9,6 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from pricewatch.errors import NoInputError
 from pricewatch.llm import queries, queries_sql, warc
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 from tests.support import assert_same_rows, frame, run_sql
@@ -97,6 +98,8 @@ def test_a_missing_chunk_fails_the_job_and_leaves_no_archive(spark, tmp_path):
     with pytest.raises(Exception, match="incomplete or out of order"):
         warc.write_archives(chunks.where("chunk_no != 1"), str(tmp_path))
     assert not list(tmp_path.glob("*.warc.gz"))
+    with pytest.raises(NoInputError):
+        warc.list_archives(spark, str(tmp_path))
 
 
 def test_foreign_and_damaged_archives(spark, tmp_path):
