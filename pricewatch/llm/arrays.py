@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 2 << 20
+ASCII_WHITE_SPACE = b"\t\n\v\f\r "
 
 _ROW_BYTES = 256
 
@@ -18,9 +19,13 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of consecutive texts that start within ``size`` bytes of each other."""
-    lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
+    return sized_slices(pc.binary_length(texts).to_numpy(), size)
+
+
+def sized_slices(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """The same for any values whose lengths are known."""
     firsts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)]))
+    return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(lengths)]))
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
@@ -28,6 +33,39 @@ def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after another."""
+    offsets = offsets_of(stops - starts)
+    return np.repeat(starts - offsets[:-1], stops - starts) + np.arange(offsets[-1])
+
+
+def bytes_of(values: pa.Array) -> tuple[memoryview, np.ndarray]:
+    """The bytes of some texts or binary values without nulls, one after another, and each one's offset in them."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return memoryview(data or b"").cast("B")[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Bytes as the values between consecutive offsets."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def split_words(texts: pa.Array, separators: bytes = ASCII_WHITE_SPACE) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The longest runs between some ASCII ``separators`` in all texts, and how many each text has."""
+    data, bounds = bytes_of(texts)
+    content = data.tobytes()
+    inside = np.frombuffer(content.translate(bytes(byte not in separators for byte in range(256))), bool)
+    joined = np.zeros(len(content) + 1, bool)
+    joined[1:-1] = inside[:-1] & inside[1:]
+    joined[bounds] = False
+    firsts, lasts = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:])
+    words = binary_array(content.translate(None, separators), offsets_of(lasts + 1 - firsts))
+    return words, np.diff(np.searchsorted(firsts, bounds))
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.ListArray:
     """Consecutive values as lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)

@@ -26,7 +26,7 @@ class ByteLevelSteps:
     def __init__(self, definition: str) -> None:
         self.special_strings = _special_strings(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
-        self._tokenize, self._alphabet = self.tokenizer.model.tokenize, _byte_alphabet()
+        self._tokenize, self._alphabet = self.tokenizer.model.tokenize, byte_alphabet()
         classes = _character_classes(self.tokenizer)
         self._pattern = _pretoken_pattern(classes, chr(0x10FFFF))
         # Classes within Unicode's basic plane compile to bitmaps, which match several times faster.
@@ -67,7 +67,7 @@ def _special_strings(definition: dict) -> list[str]:
     return [token["content"] for token in added]
 
 
-def _byte_alphabet() -> dict[int, str]:
+def byte_alphabet() -> dict[int, str]:
     """The stand-in characters by which a byte-level vocabulary spells the bytes that don't print."""
     letters = sorted(ByteLevel.alphabet())
     unprintable = [byte for byte in range(256) if chr(byte) not in letters]
