@@ -6,7 +6,10 @@
 - ``jaccard`` and ``embedding_dedup``: near duplicates by word shingles and by cosine.
 - ``decontamination``: benchmark items in documents, also with other numbers and names.
 - ``token_counts``, ``pieces`` and ``chat``: token counts, SentencePiece ids and masked conversations.
+- ``periodic_runs``: stretches that repeat the same words, and texts without them.
+- ``inverted_index`` and ``lexical_search``: the best documents for a query, by BM25.
 - ``sharding``: shards of nearly equal size.
+- ``token_records``: token ids as checksummed binary records, with an index for shuffled reads.
 - ``queries``: each of them applied to a folder of Parquet tables.
 - ``cli``: each of them as a command of ``python -m pricewatch.llm``.
 

@@ -18,12 +18,16 @@ from pricewatch.llm.arrays import batched, rows_of
 from pricewatch.llm.common import whole_text
 from pricewatch.llm.decontamination import contamination
 from pricewatch.llm.embedding_dedup import near_duplicate_vectors
+from pricewatch.llm.inverted_index import build_index
 from pricewatch.llm.jaccard import near_duplicate_components
+from pricewatch.llm.lexical_search import search
 from pricewatch.llm.licenses import NAMING_PHRASES, scan_licenses
+from pricewatch.llm.periodic_runs import find_periodic_runs
 from pricewatch.llm.pieces import encode_documents
 from pricewatch.llm.quality import RuleEnsemble, fit_rule_ensemble
 from pricewatch.llm.sharding import assign_shards
 from pricewatch.llm.token_counts import count_tokens
+from pricewatch.llm.token_records import read_token_records, write_token_records
 from pricewatch.operators.bloom import cannot_match, may_match
 from pricewatch.runtime.scratch import materialize, new_folder
 from pricewatch.runtime.sizes import spread
@@ -31,6 +35,8 @@ from pricewatch.sources.tables import read_table
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 CONTEXT_TOKENS = 1024
 SHARDS = 24
 
@@ -59,9 +65,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         whole_text("url").alias("target_uri"),
         F.col("html").cast("binary").alias("payload"),
     )
-    folder = new_folder(spark, "archives")
-    folder.remove_at_exit()
-    archives = warc.write_archives(warc.chunk_records(warc.mark_revisits(records, F.col("page_id"))), folder.path)
+    chunks = warc.chunk_records(warc.mark_revisits(records, F.col("page_id")))
+    archives = warc.write_archives(chunks, _trial_folder(spark, "archives"))
 
     def page_id(urn: str) -> Column:
         return F.substring_index(urn, _PAGE_URN, -1).try_cast("long")
@@ -196,6 +201,41 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and find the 50 that match each benchmark item best by BM25."""
+    index = build_index(_texts(spark, data_dir), _trial_folder(spark, "index"), k1_tenths=20, b_percent=50)
+    return search(index, read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def audit_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the run with the most periods, and digests of all runs and the collapsed text.
+
+    Of runs with equally many periods, the first counts. Without a run, the four columns about it are null.
+    """
+
+    def more_periods(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    found = find_periodic_runs(docs).select("doc_id", "repetition.*")
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_periods)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids as binary records, and list each one's place, length and checksum as read back."""
+    folder = _trial_folder(spark, "records")
+    write_token_records(read_table(spark, data_dir, "documents"), folder, WORD_TOKENIZER, END_OF_DOCUMENT)
+    records = read_token_records(spark, folder, packed=True)
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
     """The rules learned from the labelled documents, of which a third is held out to measure accuracy."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
@@ -214,5 +254,12 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
+def _trial_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts until the application ends."""
+    folder = new_folder(spark, label)
+    folder.remove_at_exit()
+    return folder.path
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents")).select("doc_id", "text")

@@ -45,3 +45,30 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
+
+BENCHMARK_SEARCH = r"""
+WITH texts AS (
+    SELECT 'document' AS kind, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark
+), terms AS MATERIALIZED (
+    SELECT kind, id, term, count(*) AS tf
+    FROM texts, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) found(term)
+    GROUP BY ALL
+), lengths AS (
+    SELECT id AS doc_id, sum(tf) AS n FROM terms WHERE kind = 'document' GROUP BY id
+), norms AS (
+    SELECT doc_id, 50 + (50 * n * count(*) OVER ()) // sum(n) OVER () AS m FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM terms WHERE kind = 'document' GROUP BY term
+), scores AS (
+    SELECT i.id AS item_id, doc_id, sum(w * ((1000000000 * d.tf) // (1000 * d.tf + 20 * m)))::BIGINT AS score
+    FROM terms i JOIN terms d USING (term) JOIN weights USING (term) JOIN norms ON doc_id = d.id
+    WHERE i.kind = 'item' AND d.kind = 'document'
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 50
+"""
