@@ -1,21 +1,27 @@
 """Benchmark items inside documents, also where their numbers, names and units have been changed.
 
 Texts are cut into tokens and seen in two ways: literally, with case folded, and as a template in which numbers,
-names and units are typed placeholders, one for each however many words it has. A template's words and placeholders
-are its terms. Windows of either kind are hashed and joined with the benchmark's. The windows that line up form a
+names and units are typed placeholders, one for each however many words it has. The words and placeholders of a view
+are its terms. Windows of terms are hashed and joined with the benchmark's. The windows that line up form a
 passage. A template passage counts only if its slots are consistent: whatever stands for one of the item's values
 must stand for it throughout, as in a question that was asked again with new values.
 
+Items that look the same in a view are one class. A word is the less evidence the more classes share a window around
+it, and a placeholder is none. So neither an instruction that opens every item nor a table of figures gives anything
+away. Only the windows that a leak cannot do without, a class's anchors, pair it with a document; the others are then
+looked up at their places.
+
 A Bloom filter of the benchmark's windows, of fixed size, discards nearly all other windows within the scanning
-task. The join then decides exactly, so the benchmark may be of any size and no text is shuffled. A document meets
-only the items that it has enough matching tokens to give away, so a stock phrase alone pairs it with none.
+task. The join then decides exactly, so the benchmark may be of any size and no text is shuffled.
 """
 
+import logging
+import math
 import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, product
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +36,8 @@ from pricewatch.operators.bloom import cannot_match, may_match
 from pricewatch.operators.skew import lookup
 from pricewatch.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Words that are numbers.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -50,23 +58,29 @@ UNITS = """
 # Chinese and Japanese are written without spaces, so each of their characters is a token.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 # These marks are no tokens, but a name or number does not run on across them.
-_BREAKS = ".,;:?!\n"
+_SENTENCE_BREAKS = ".:?!\n"
+_BREAKS = f",;{_SENTENCE_BREAKS}"
 _TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,]\d+)*|[$€£¥%°{_UNSPACED}{_BREAKS}]")
+# No token holds a space, so a long text can be cut at one and never becomes one long list of strings.
+_STRETCH = re.compile(r"(?s).{1,262144}[^ ]*")
 
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 _FILTER_WORDS = 1 << 20
-_WINDOWS = """source long, text_hash long, window long, place long, end long, slots array<long>,
-    tokens long, terms long, width long, first_term long, last_term long"""
+_FULL_WEIGHT = 1 << 30
+_DOCUMENT = ["doc_id", "text_hash"]
+_WINDOWS = """source long, text_hash long, is_template boolean, window long, place long, width long, terms long,
+    first_token long, end_token long, slots array<long>, slot_mask long"""
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a passage counts as a leak.
 
-    Its windows of ``window`` tokens must cover ``enough_tokens`` of an item, or ``enough_share`` of it; in a template,
-    a slot counts as one token. A shorter item must match whole, and one of under ``shortest_item`` tokens is too
-    common to match at all. ``consistency`` is the least ratio of the item's slot values to their distinct
-    replacements. Windows line up if insertions and deletions have moved them by at most ``drift`` tokens.
+    Its windows of ``window`` terms must cover ``enough_tokens`` terms of an item, or ``enough_share`` of them. So must
+    the weights of its words, of which a template needs half as many. An item shorter than a window must match whole.
+    One of under ``shortest_item`` tokens could turn up in any sentence, so it must be a sentence or line of its own,
+    word for word. ``consistency`` is the least ratio of the item's slot values to their distinct replacements.
+    Windows line up if insertions and deletions have moved them by at most ``drift`` terms.
     """
 
     window: int = 8
@@ -76,13 +90,18 @@ class Matching:
     consistency: float = 0.8
     drift: int = 4
 
+    def __post_init__(self) -> None:
+        if not (0 < self.window < 64 and 0 < self.enough_share <= 1):
+            raise ValueError("A window has 1 to 63 terms, and the share must be above 0 and at most 1")
+
 
 class _Tokens(NamedTuple):
-    """The tokens of some texts, folded and hashed, with their types, which open a term, and where each text starts."""
+    """Some texts' tokens, folded and hashed, their types, which open a term or a sentence, and the texts' starts."""
 
     hashes: np.ndarray
     types: np.ndarray
     opens_term: np.ndarray
+    opens_sentence: np.ndarray
     starts: np.ndarray
 
 
@@ -97,22 +116,24 @@ class _View(NamedTuple):
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row per passage of a document that gives away an item of ``benchmark``, which has ``item_id`` and ``text``.
+    """One row per passage of a document that gives away items of ``benchmark``, which has ``item_id`` and ``text``.
 
-    A row has the ``doc_id`` and ``text_hash`` of the document, the ``item_id``, the ``first_token`` and ``end_token``
-    in the document, the ``coverage`` of the item, and whether the passage is ``verbatim``. Null and empty texts
-    match nothing. Repeated rows count once, null ids are treated like any other, and other columns are ignored.
+    A row has the ``doc_id`` and ``text_hash`` of the document, the lowest ``item_id`` of a class of ``n_items``, the
+    ``first_token`` and ``end_token`` in the document, the ``coverage`` of the item, and whether the passage is
+    ``verbatim``. Texts of any length are searched whole. Null and empty ones match nothing, and items without a token
+    are counted in a warning. Repeated rows count once, null ids are treated like any other, and other columns are
+    ignored. If either table is empty, so is the result.
     """
     with lean_scope(docs.sparkSession) as keep:
-        every_width = range(min(matching.shortest_item, matching.window), matching.window + 1)
-        items = _windows(benchmark, "item_id", every_width, lambda hashes: np.ones(len(hashes), bool))
-        items = materialize(items.where(F.col("width") == F.least("terms", F.lit(matching.window))).distinct())
-        widths = sorted(width for (width,) in items.select("width").distinct().collect())
-        found = _windows(docs, "doc_id", widths, _bloom_filter(items)).withColumnRenamed("source", "doc_id")
-        found = found.select("doc_id", "text_hash", "window", "place", "end", "slots").distinct()
-        of_item = {name: f"item_{name}" for name in ("tokens", "place", "end", "slots")} | {"source": "item_id"}
-        items = items.drop("text_hash", "terms", "width").withColumnsRenamed(of_item)
-        return keep(_passages(_matches(found, items, matching), matching))
+        items = materialize(_weighed(_class_windows(benchmark, matching), matching))
+        widths, all_anchor = items.agg(F.collect_set("width"), F.bool_and("is_anchor")).first()
+        found = _windows(docs, "doc_id", widths, _bloom_filter(items), matching).withColumnRenamed("source", "doc_id")
+        found = materialize(found.select(*_DOCUMENT, "window", "place", "first_token", "end_token", "slots").distinct())
+        matches = lookup(found, items.where("is_anchor"), ["window"], row_id="doc_id")
+        if not all_anchor:
+            matches = materialize(matches)
+            matches = matches.unionByName(_supporting(matches, found, items.where("NOT is_anchor")))
+        return keep(_outermost(_passages(matches, matching)))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -154,28 +175,62 @@ def _with_leaks(rows: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
     return rows.join(leaks, is_same, how)
 
 
-def _needed_tokens(matching: Matching) -> Column:
-    """How many tokens give an item away."""
-    return F.least(F.lit(matching.enough_tokens), F.ceil(F.col("item_tokens") * matching.enough_share))
-
-
-def _matches(found: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Each window of a document with the equal ones of the items that need no more tokens than its windows span."""
-    items = items.withColumn("needed", _needed_tokens(matching))
-    # No more than enough_tokens of these can differ.
-    needs = [needed for (needed,) in items.select("needed").distinct().collect()]
-    document = Window.partitionBy("doc_id", "text_hash")
-    reached = F.max("end").over(document.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
-    spanned = found.withColumn("added", F.greatest(F.col("end") - F.greatest("place", reached), F.lit(0)))
-    spanned = spanned.withColumn("spanned", F.sum("added").over(document))
-    met = F.filter(F.lit(needs).cast("array<long>"), lambda needed: needed <= F.col("spanned"))
-    suspects = materialize(spanned.select(*found.columns, F.explode(met).alias("needed")))
-    return lookup(suspects, items, ["window", "needed"], row_id="doc_id")
+def _class_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The windows of each class's first item, with its ``form``, which identifies the class, and its ``n_items``."""
+    widths = range(1, matching.window + 1)
+    windows = _windows(benchmark, "item_id", widths, lambda hashes: np.ones(len(hashes), bool), matching)
+    windows = materialize(windows.where(F.col("width") == F.least("terms", F.lit(matching.window))).distinct())
+    texts = benchmark.select(F.xxhash64("text").alias("text_hash"))
+    if unsearchable := texts.join(windows, "text_hash", "left_anti").count():
+        log.warning("%d benchmark items have no word or number, and cannot be searched for", unsearchable)
+
+    item = F.struct("source", "text_hash", "is_template").alias("item")
+    forms = windows.groupBy(item).agg(F.bit_xor(F.xxhash64("window", "place")).alias("form"))
+    classes = forms.groupBy("form").agg(F.min("item").alias("item"), F.count("*").alias("n_items"))
+    names = {"source": "item_id", "place": "item_place", "slots": "item_slots"}
+    firsts = windows.select("*", item).join(classes, "item").withColumnsRenamed(names)
+    return materialize(firsts.drop("item", "text_hash", "first_token", "end_token"))
+
+
+def _weighed(windows: DataFrame, matching: Matching) -> DataFrame:
+    """Add the ``weights`` of each window's terms, the weight ``needed`` for its class, and whether it ``is_anchor``."""
+
+    def weigh(item: pa.Table) -> pa.Table:
+        places, holders, masks = (item[name].to_numpy()[:, None] for name in ("item_place", "holders", "slot_mask"))
+        width, terms, is_template = (item[name][0].as_py() for name in ("width", "terms", "is_template"))
+        spans, is_word = places + np.arange(width), masks >> np.arange(width) & 1 == 0
+        sharers, weights = np.zeros((2, terms), np.int64)
+        np.maximum.at(sharers, spans, holders)
+        weights[spans] = is_word * np.maximum(1, _FULL_WEIGHT // sharers[spans])
+        enough = matching.enough_tokens * _FULL_WEIGHT // (2 if is_template else 1)
+        needed = min(enough, math.ceil(matching.enough_share * weights.sum()))
+
+        # The words that more classes share than this cannot make up what is needed, even all together.
+        most_shared_first = np.argsort(-sharers)
+        most_holders = sharers[most_shared_first[np.searchsorted(np.cumsum(weights[most_shared_first]), needed)]]
+        item = item.append_column("weights", list_array(weights[spans].ravel(), [width] * len(item)))
+        item = item.append_column("needed", pa.repeat(needed, len(item)))
+        return item.append_column("is_anchor", pa.array((is_word & (holders <= most_holders)).any(axis=1)))
+
+    shared = windows.groupBy("window").agg(F.count_distinct("form").alias("holders")).where("holders > 1")
+    held = lookup(windows, shared, ["window"], "left", row_id="form").fillna({"holders": 1})
+    added = "holders long, weights array<long>, needed long, is_anchor boolean"
+    by_class = held.select(*windows.columns, "holders").groupBy("form")
+    return by_class.applyInArrow(weigh, f"{windows.schema.toDDL()}, {added}")
+
+
+def _supporting(anchored: DataFrame, found: DataFrame, others: DataFrame) -> DataFrame:
+    """The matches of those ``others`` of a class's windows that stand in a document just where an anchor implies."""
+    document = F.struct(*_DOCUMENT).alias("document")
+    pairs = anchored.select(document, "form", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+    expected = lookup(pairs, others, ["form"], row_id="document")
+    expected = expected.withColumn("place", F.col("item_place") + F.col("shift")).drop("shift")
+    return found.select("*", document).join(expected, ["document", "window", "place"]).drop("document")
 
 
 def _passages(matches: DataFrame, matching: Matching) -> DataFrame:
     """Gather matching windows into passages, and keep those that give an item away."""
-    pair, shift = ["doc_id", "text_hash", "item_id", "item_tokens"], F.col("place") - F.col("item_place")
+    pair, shift = [*_DOCUMENT, "form"], F.col("place") - F.col("item_place")
     by_shift = Window.partitionBy(*pair).orderBy("shift")
     opens_passage = F.col("shift") - F.lag("shift").over(by_shift) > matching.drift
     numbered = matches.withColumn("shift", shift).withColumn("opens", opens_passage)
@@ -184,29 +239,44 @@ def _passages(matches: DataFrame, matching: Matching) -> DataFrame:
     def distinct(values: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(values))))
 
-    def is_enough(tokens: str) -> Column:
-        return F.col(tokens) >= _needed_tokens(matching)
-
-    covered = F.sequence("item_place", F.col("item_end") - 1)
-    passages = numbered.groupBy(*pair, "passage").agg(
-        F.min("place").alias("first_token"),
-        F.max("end").alias("end_token"),
-        distinct(F.sequence("first_term", "last_term")).alias("terms"),
-        distinct(covered).alias("covered"),
-        distinct(F.when(F.size("slots") == 0, covered)).alias("copied"),
+    # In the item's order, a window adds the terms by which it goes beyond the one before.
+    before = F.lag("item_place").over(Window.partitionBy(*pair, "passage").orderBy("item_place"))
+    numbered = numbered.withColumn("added", F.least("width", F.col("item_place") - before).cast("int"))
+    added_weights = F.slice(F.reverse("weights"), 1, "added")
+    passages = numbered.groupBy(*pair, "passage", "item_id", "n_items", "is_template", "terms", "needed").agg(
+        F.min("first_token").alias("first_token"),
+        F.max("end_token").alias("end_token"),
+        F.sum("added").alias("covered"),
+        F.sum(F.aggregate(added_weights, F.lit(0).cast("long"), lambda total, weight: total + weight)).alias("weight"),
         distinct(F.col("item_slots")).alias("values"),
         distinct(F.zip_with("item_slots", "slots", lambda old, new: F.xxhash64(old, new))).alias("bindings"),
     )
+    is_long = F.col("covered") >= F.least(F.lit(matching.enough_tokens), F.ceil(F.col("terms") * matching.enough_share))
     is_consistent = F.col("values") >= F.col("bindings") * matching.consistency
-    return passages.where(is_enough("copied") | (is_enough("terms") & is_consistent)).select(
-        *pair[:3],
+    return passages.where(is_long & (F.col("weight") >= F.col("needed")) & is_consistent).select(
+        *_DOCUMENT,
+        "item_id",
+        "n_items",
         "first_token",
         "end_token",
-        (F.col("covered") / F.col("item_tokens")).alias("coverage"),
-        (F.col("copied") == F.col("covered")).alias("verbatim"),
+        (F.col("covered") / F.col("terms")).alias("coverage"),
+        (~F.col("is_template")).alias("verbatim"),
     )
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Both views may see one leak. Leave out what lies within a passage of its item, or merely restates a copy."""
+    end, verbatim = F.col("end_token"), F.col("verbatim")
+
+    def is_within(earlier_end: Column, *keys: str) -> Column:
+        outer_first = Window.partitionBy(*keys).orderBy("first_token", end.desc(), verbatim.desc(), "coverage")
+        return F.zeroifnull(F.max(earlier_end).over(outer_first.rowsBetween(Window.unboundedPreceding, -1))) >= end
+
+    restates = ~verbatim & is_within(F.when(verbatim, end), *_DOCUMENT)
+    judged = passages.withColumn("is_inner", restates | is_within(end, *_DOCUMENT, "item_id"))
+    return judged.where("NOT is_inner").drop("is_inner")
+
+
 def _bloom_filter(windows: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A test for tasks that passes every ``window`` and few others. Each sets two bits of one word out of 8 MB."""
     word = F.shiftrightunsigned("window", 12) % _FILTER_WORDS
@@ -225,17 +295,24 @@ def _bloom_filter(windows: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 
 def _canonical_tokens(texts: pa.Array) -> _Tokens:
     """The tokens of some texts. Ligatures, wide forms and separate accents are normalised first."""
-    found = [_TOKEN.findall(unicodedata.normalize("NFKC", text)) for text in texts.to_pylist()]
-    tokens = pa.array(list(chain.from_iterable(found)), pa.large_string()).dictionary_encode()
+    parts, held, counts = [], [], [0] * len(texts)
+    for number, text in enumerate(texts.to_pylist()):
+        for stretch in _STRETCH.finditer(text):
+            found = _TOKEN.findall(unicodedata.normalize("NFKC", stretch[0]))
+            held += found
+            counts[number] += len(found)
+            if len(held) > 1 << 16:
+                parts, held = [*parts, pa.array(held, pa.large_string())], []
+    tokens = pa.concat_arrays([*parts, pa.array(held, pa.large_string())]).dictionary_encode()
     distinct, which = tokens.dictionary.to_numpy(zero_copy_only=False), tokens.indices.to_numpy()
     hashes = hash_each(map(str.encode, map(str.casefold, distinct)))
 
     def listed(words: Sequence[str]) -> np.ndarray:
         return np.isin(hashes, hash_each(map(str.encode, words)))
 
-    is_break = listed(_BREAKS)[which]
+    is_break, ends_sentence = listed(_BREAKS)[which], listed(_SENTENCE_BREAKS)[which]
     tokens_before, which = offsets_of(~is_break), which[~is_break]
-    starts = tokens_before[offsets_of([len(tokens) for tokens in found])]
+    starts = tokens_before[offsets_of(counts)]
 
     is_numeral = pc.utf8_is_decimal(pc.utf8_slice_codeunits(tokens.dictionary, 0, 1)).to_numpy(zero_copy_only=False)
     is_number = (is_numeral | listed(NUMBER_WORDS))[which]
@@ -246,9 +323,10 @@ def _canonical_tokens(texts: pa.Array) -> _Tokens:
     types[listed(UNITS)[which] & beside_number] = _UNIT
     types[is_number] = _NUMBER
 
-    after_break = ~same_text
-    after_break[tokens_before[:-1][is_break]] = True
-    return _Tokens(hashes[which], types, after_break[:-1] | (types == _LITERAL) | (types != np.roll(types, 1)), starts)
+    after_break, opens_sentence = ~same_text, ~same_text
+    after_break[tokens_before[:-1][is_break]] = opens_sentence[tokens_before[:-1][ends_sentence]] = True
+    opens_term = after_break[:-1] | (types == _LITERAL) | (types != np.roll(types, 1))
+    return _Tokens(hashes[which], types, opens_term, opens_sentence, starts)
 
 
 def _views(tokens: _Tokens) -> tuple[_View, _View]:
@@ -263,37 +341,40 @@ def _views(tokens: _Tokens) -> tuple[_View, _View]:
 
 
 def _windows(
-    rows: DataFrame, id_column: str, widths: Sequence[int], is_wanted: Callable[[np.ndarray], np.ndarray]
+    rows: DataFrame,
+    id_column: str,
+    widths: Sequence[int],
+    is_wanted: Callable[[np.ndarray], np.ndarray],
+    matching: Matching,
 ) -> DataFrame:
-    """The wanted windows of each text. A literal one has no ``slots``; a template's hold the replaced tokens.
-
-    A template window that is mostly placeholders would match any table of figures, so it is left out.
-    """
+    """The wanted windows of each text's two views. ``slots`` has the replaced tokens, at the bits of ``slot_mask``."""
 
     def windows_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = _canonical_tokens(batch["text"])
-        starts, term_of = tokens.starts, np.cumsum(tokens.opens_term)
         for width, view in product(widths, _views(tokens)):
-            hashes, bounds = window_hashes(view.terms, width), np.searchsorted(view.firsts, starts)
-            at = np.flatnonzero(is_wanted(hashes))
-            text, spans = np.searchsorted(bounds, at, "right") - 1, at[:, None] + np.arange(width)
-            slots = view.is_slot[spans].sum(axis=1)
-            kept = (at + width <= bounds[text + 1]) & (slots >= view.is_template) & (2 * slots <= width)
-            at, text, spans, slots = at[kept], text[kept], spans[kept], slots[kept]
-            first, end, origin = view.firsts[at], view.firsts[at + width], starts[text]
+            hashes = window_hashes(view.terms, width) + np.uint64(view.is_template)
+            at, bounds = np.flatnonzero(is_wanted(hashes)), np.searchsorted(view.firsts, tokens.starts)
+            text = np.searchsorted(bounds, at, "right") - 1
+            kept = at + width <= bounds[text + 1]
+            if width < min(matching.shortest_item, matching.window):
+                stands_alone = tokens.opens_sentence[view.firsts[at]] & tokens.opens_sentence[view.firsts[at + width]]
+                kept &= stands_alone & (not view.is_template)
+            at, text = at[kept], text[kept]
+            spans = at[:, None] + np.arange(width)
+            is_slot = view.is_slot[spans]
             yield pa.record_batch(
                 {
                     "source": batch["source"].take(text),
                     "text_hash": batch["text_hash"].take(text),
+                    "is_template": np.full(len(at), view.is_template),
                     "window": hashes[at].view(np.int64),
-                    "place": first - origin,
-                    "end": end - origin,
-                    "slots": list_array(view.values[spans[view.is_slot[spans]]].view(np.int64), slots),
-                    "tokens": np.diff(starts)[text],
-                    "terms": np.diff(bounds)[text],
+                    "place": at - bounds[text],
                     "width": np.full(len(at), width),
-                    "first_term": term_of[first] - term_of[origin],
-                    "last_term": term_of[end - 1] - term_of[origin],
+                    "terms": np.diff(bounds)[text],
+                    "first_token": view.firsts[at] - tokens.starts[text],
+                    "end_token": view.firsts[at + width] - tokens.starts[text],
+                    "slots": list_array(view.values[spans[is_slot]].view(np.int64), is_slot.sum(axis=1)),
+                    "slot_mask": is_slot @ (1 << np.arange(width)),
                 }
             )
 

@@ -3,6 +3,9 @@
 import random
 import re
 import unicodedata
+from itertools import product
+
+import pytest
 
 from pricewatch.llm import decontamination, queries
 from pricewatch.llm.decontamination import contamination, drop_contaminated, leaked_passages
@@ -18,6 +21,7 @@ QUESTION = TEMPLATE.format("Alice", "Bob", "12", "kg")
 SHORT = "name the tallest mountain on earth"
 FIGURES = "17 4 99 23 5 81 6 42 7 13 58 2"
 CHINESE = "小明有五个苹果他又买了三个现在一共有多少"
+INSTRUCTION = "read the following question with care and then answer it in as few words as you can"
 BENCHMARK = [(1, QUESTION), (1, QUESTION), (2, SHORT), (3, "what is it"), (4, None), (None, FIGURES), (6, CHINESE)]
 
 
@@ -50,7 +54,9 @@ def test_new_values_are_caught_only_if_their_slots_are_consistent(spark, no_broa
         f"问题{CHINESE}个": (True, False),
         jumbled: (False, False),
         "Alice walks to the market and buys 12 eggs": (False, False),
-        "what is it": (False, False),
+        "what is it": (True, False),
+        "Question one: What is it? Nobody knows.": (True, False),
+        "I wonder what is it that you want": (False, False),
         "name the tallest mountain on mars": (False, False),
         "1 2 3 4 5 6 7 8 9 10 11 12 13 14": (False, False),
         # An item that would appear only if neighbouring texts were read as one.
@@ -82,9 +88,10 @@ def test_ligatures_wide_digits_and_separate_accents_hide_nothing(spark):
     assert_same_rows(report, [(0, True, [1], 1.0, False)])
 
 
-def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+@pytest.mark.parametrize("phrase", ["which of the following is the best way to", INSTRUCTION])
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch, phrase):
     rng, gather, met = random.Random(3), decontamination._passages, set()
-    texts = [" ".join(["which of the following is the best way to", *invented_words(rng, 20)]) for _ in range(400)]
+    texts = [" ".join([phrase, *invented_words(rng, 20)]) for _ in range(400)]
 
     def noting(matches, matching):
         met.update(row.doc_id for row in matches.select("doc_id").distinct().collect())
@@ -99,7 +106,7 @@ def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monk
 def test_each_passage_of_a_document_has_its_own_span_and_slots(spark):
     text, length = f"a b c {QUESTION} {TEMPLATE.format('Tom', 'Sue', '8', 'grams')}", len(QUESTION.split())
     passages = leaked_passages(documents(spark, [text]), frame(spark, ITEMS, BENCHMARK)).drop("doc_id", "text_hash")
-    assert_same_rows(passages, [(1, 3, 3 + length, 1.0, True), (1, 3 + length, 3 + 2 * length, 1.0, False)])
+    assert_same_rows(passages, [(1, 1, 3, 3 + length, 1.0, True), (1, 1, 3 + length, 3 + 2 * length, 1.0, False)])
 
 
 def test_dropping_keeps_odd_and_clean_rows_with_their_columns(spark):
@@ -111,5 +118,51 @@ def test_dropping_keeps_odd_and_clean_rows_with_their_columns(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
-def test_an_empty_benchmark(spark):
+def test_a_question_of_mostly_slots_is_caught_but_no_table_of_figures(spark, caplog):
+    race = "{} runs {} {unit} in {} minutes. {} runs {} {unit} in {} minutes. Who is faster?"
+    numbers = ", ".join(map(str, range(100, 130)))
+    items = [race.format("Ann", 5, 30, "Bob", 8, 40, unit="km"), f"find the median of these: {numbers}", "?!"]
+    texts = [race.format("Joe", 3, 25, "Kim", 7, 55, unit="miles"), ", ".join(map(str, range(200, 700)))]
+    passages = leaked_passages(documents(spark, texts), frame(spark, ITEMS, enumerate(items)))
+    assert_same_rows(passages.select("doc_id", "item_id", "verbatim"), [(0, 0, False)])
+    assert "1 benchmark items have no word" in caplog.text
+
+
+def test_items_of_one_template_are_one_class_and_items_of_shared_parts_are_still_caught(spark):
+    rng = random.Random(4)
+    halves = [[" ".join(invented_words(rng, 12)) for _ in range(10)] for _ in range(2)]
+    items = [TEMPLATE.format("Alice", "Bob", number, "kg") for number in range(100)]
+    items += [f"{INSTRUCTION} {first} and now {second}" for first, second in product(*halves)]
+    texts = [TEMPLATE.format("Tom", "Sue", 555, "grams"), items[157], f"{INSTRUCTION} is all that it says"]
+    passages = leaked_passages(documents(spark, texts), frame(spark, ITEMS, enumerate(items)))
+    assert_same_rows(passages.select("doc_id", "item_id", "n_items"), [(0, 0, 100), (1, 157, 1)])
+
+
+def test_generated_questions_against_one_pattern_per_item(spark):
+    rng = random.Random(5)
+    values = {
+        "name": ["Ann", "Bob", "Mary Jo", "Kim", "Zed", "Lia"],
+        "amount": [f"{number} {unit}" for number in ("7", "2.5", "twenty one", "900") for unit in ("kg", "miles")],
+    }
+    forms = [[part for word in invented_words(rng, 8) for part in (word, rng.choice([*values]))] for _ in range(60)]
+
+    def asked(form: list[str]) -> str:
+        chosen = {kind: rng.choice(options) for kind, options in values.items()}
+        return " ".join(chosen.get(part, part) for part in form)
+
+    def pattern(form: list[str]) -> str:
+        return " ".join(f"(?:{'|'.join(values[part])})" if part in values else part for part in form)
+
+    passages = [asked(form) for form in forms * 3] + [asked(form[:6]) for form in forms]
+    passages += [asked(rng.sample(form, len(form))) for form in forms]
+    texts = [" ".join([*invented_words(rng, 30), passage, *invented_words(rng, 30)]) for passage in passages]
+    patterns = [re.compile(pattern(form)) for form in forms]
+    expected = [(n, [i for i, item in enumerate(patterns) if item.search(text)]) for n, text in enumerate(texts)]
+    report = contamination(documents(spark, texts), frame(spark, ITEMS, enumerate(map(asked, forms))))
+    assert sum(bool(items) for _, items in expected) == 180
+    assert_same_rows(report.select("doc_id", "item_ids"), expected)
+
+
+def test_empty_tables(spark):
+    assert contamination(frame(spark, DOCS, []), frame(spark, ITEMS, BENCHMARK)).collect() == []
     assert drop_contaminated(documents(spark, [QUESTION]), frame(spark, ITEMS, [])).count() == 1
