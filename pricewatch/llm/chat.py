@@ -15,21 +15,26 @@ from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricewatch.llm.arrays import batched, offsets_of, rows_of
 from pricewatch.llm.byte_level import ByteLevelSteps
 from pricewatch.llm.common import per_worker, tokenizer_file, whole_text
+from pricewatch.operators.bloom import cannot_match, may_match
+from pricewatch.operators.numbering import number_rows
+from pricewatch.operators.skew import lookup
+from pricewatch.runtime.scratch import materialize
 
 TURNS_PER_SECTION = 1024
 
-_KEY = [("conv_id", pa.int64()), ("section", pa.int64()), ("part", pa.int32())]
+_KEY = [("conv_id", pa.int64()), ("section", pa.int64()), ("part", pa.int32()), ("is_whole", pa.bool_())]
 _EXAMPLES = pa.schema([*_KEY, ("input_ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_()))])
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 _DECODED = pa.schema([*_KEY, ("formatted", pa.string()), ("turns", _TURNS), ("loss_text", pa.string())])
 
+_SAID = ("role", "text")
 _SEGMENTS_PER_TURN = 6
 _TEXT_SEGMENT = 3
 _CACHED_PRETOKENS = 1 << 18
@@ -57,38 +62,43 @@ class ChatCodec:
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> None:
         self._assembler = per_worker(spark, _Assembler, tokenizer_file(tokenizer_path), *astuple(template))
+        self._trained_roles = template.trained_roles
 
     def format(
-        self, turns: DataFrame, max_tokens: float = 32_768, turns_per_section: int = TURNS_PER_SECTION
+        self,
+        turns: DataFrame,
+        max_tokens: int = 32_768,
+        turns_per_section: int = TURNS_PER_SECTION,
+        read_back: bool = False,
     ) -> DataFrame:
-        """Examples of ``conv_id``, ``section``, ``part``, ``input_ids`` and ``loss_mask`` from rows of turns.
+        """Examples of ``conv_id``, ``section``, ``part``, ``is_whole``, ``input_ids`` and ``loss_mask`` from turns.
 
         ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every row is a turn,
-        repeated ones too. They are ordered by ``turn``, nulls last, and on a tie by role and text. A null role or
-        text is empty, and the rows with a null ``conv_id`` are one conversation. No turns give no examples.
+        repeated ones too. They are ordered by ``turn``, nulls last, and on a tie by role and text; beyond that order
+        the numbers mean nothing. A null role or text is empty, and the rows with a null ``conv_id`` are one
+        conversation. No turns give no examples.
 
-        Most conversations are one example. A long one is cut between turns, and nothing is lost: into sections, by
-        turn numbers, that different tasks work on, and these into parts of at most ``max_tokens``, or of one turn.
-        The parts of a section come out one after another.
+        Most conversations are one example, which ``is_whole``. A long one is cut, and nothing is lost: into sections
+        of about ``turns_per_section`` that different tasks work on, and these into parts of at most ``max_tokens``.
+        Cuts fall between exchanges, each of which is a prompt of one or more turns with the trained turns that answer
+        it. An exchange that is too long for a part has one to itself. Only one that fills a whole section is divided.
+
+        With ``read_back``, the result is that of ``decode`` on the examples, which then need not leave their worker.
         """
-        assembler = self._assembler
+        assembler, schema = self._assembler, _DECODED if read_back else _EXAMPLES
 
         def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for key, section in groupby(rows_of(batches), lambda row: row[:2]):
-                parts = assembler().assemble((row[2:] for row in section), max_tokens)
-                yield from ((*key, number, ids, mask) for number, (ids, mask) in enumerate(parts))
-
-        rows = turns.select(
-            F.col("conv_id").cast("long"),
-            F.floor(F.col("turn") / turns_per_section).cast("long").alias("section"),
-            "turn",
-            whole_text("role").alias("role"),
-            whole_text().alias("text"),
-        )
-        order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
-        ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*order).drop("turn")
-        return ordered.mapInArrow(
-            lambda batches: batched(examples(batches), _EXAMPLES, "input_ids"), from_arrow_schema(_EXAMPLES)
+            for (*key, is_only_section), section in groupby(rows_of(batches), lambda row: row[:3]):
+                parts = assembler().assemble((row[3:] for row in section), max_tokens)
+                for number, (ids, mask, is_last) in enumerate(parts):
+                    content = assembler().read(ids, mask) if read_back else (ids, mask)
+                    yield *key, number, is_only_section and is_last and not number, *content
+
+        rows = turns.select(F.col("conv_id").cast("long"), "turn", *(whole_text(name).alias(name) for name in _SAID))
+        sections = _in_sections(rows, turns_per_section, self._trained_roles).repartition("conv_id", "section")
+        ordered = sections.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), *_SAID)
+        return ordered.select("conv_id", "section", "is_only_section", *_SAID).mapInArrow(
+            lambda batches: batched(examples(batches), schema, schema.names[len(_KEY)]), from_arrow_schema(schema)
         )
 
     def decode(self, examples: DataFrame) -> DataFrame:
@@ -110,6 +120,32 @@ class ChatCodec:
         )
 
 
+def _in_sections(turns: DataFrame, size: int, trained_roles: tuple[str, ...]) -> DataFrame:
+    """Add ``section`` and ``is_only_section``. Only conversations of more than ``size`` turns need to be ranked.
+
+    Their turns fall into blocks of that size. A block's section starts at its first new exchange, and the turns before
+    that finish the previous section.
+    """
+    long_ones = materialize(turns.groupBy("conv_id").count().where(F.col("count") > size).select("conv_id"))
+    as_one = {"section": F.lit(0).cast("long"), "is_only_section": F.lit(True)}
+    if long_ones.isEmpty():
+        return turns.withColumns(as_one)
+
+    ordered = may_match(turns, long_ones).orderBy("conv_id", F.asc_nulls_last("turn"), *_SAID)
+    ranked = number_rows(ordered, "rank").rows.withColumn("key", F.struct("conv_id"))
+    ends = ranked.groupBy("key").agg(F.min("rank").alias("first"), F.count("*").alias("turns"))
+    block = F.floor((F.col("rank") - F.col("first")) / size)
+    blocks = lookup(ranked, ends, ["key"], row_id="rank").withColumn("block", block)
+
+    in_block, is_trained = Window.partitionBy("conv_id", "block"), F.col("role").isin(*trained_roles)
+    blocks = blocks.withColumn("opens", F.lag(is_trained).over(in_block.orderBy("rank")) & ~is_trained)
+    first_opening = F.min(F.when(F.col("opens"), F.col("rank"))).over(in_block)
+    goes_back = F.coalesce(F.col("rank") < first_opening, F.count("*").over(in_block) < size) & (F.col("block") > 0)
+    cut = {"section": F.col("block") - goes_back.cast("int"), "is_only_section": F.col("turns") <= size}
+    short = cannot_match(turns, long_ones).withColumns(as_one)
+    return short.union(blocks.withColumns(cut).select(*short.columns))
+
+
 class _Assembler:
     def __init__(self, definition: bytes, start: str, end: str, trained_roles: tuple, train_on_end: bool) -> None:
         self._steps = ByteLevelSteps(definition.decode())
@@ -128,20 +164,20 @@ class _Assembler:
         self._escape = re.compile(rf"(?:{self._escape_at.pattern})\\")
         self._control_tail = re.compile("|".join(re.escape(control[1:]) for control in controls))
 
-    def assemble(self, turns: Iterable[tuple[str, str]], max_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids and mask of each part."""
+    def assemble(
+        self, turns: Iterable[tuple[str, str]], max_tokens: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """The ids and mask of each part, and whether it is the last."""
         segments, is_trained, tokens = [], [], 0
-        for role, text in turns:
-            content = self._encode(self._escape_at.sub(r"\\", text) if self._control_tail.search(text) else text)
-            turn = [[self._start], self._encode(quote(role)), self._newline, content, [self._end], self._newline]
-            length = sum(map(len, turn))
+        for exchange, answers in self._exchanges(turns):
+            length = sum(map(len, exchange))
             if segments and tokens + length > max_tokens:
-                yield self._splice(segments, is_trained)
+                yield *self._splice(segments, is_trained), False
                 segments, is_trained, tokens = [], [], 0
-            segments += turn
-            is_trained.append(role in self._trained_roles)
+            segments += exchange
+            is_trained += answers
             tokens += length
-        yield self._splice(segments, is_trained)
+        yield *self._splice(segments, is_trained), True
 
     def read(self, ids: np.ndarray, mask: np.ndarray) -> tuple[str, list[tuple[str, str]], str]:
         """The formatted text, the turns and the text under the mask."""
@@ -158,6 +194,18 @@ class _Assembler:
         loss_text = "".join(map(self._unescaped, texts(edges[::2], edges[1::2])))
         return spelled[: places[len(ids)]].decode(errors="replace"), turns, loss_text
 
+    def _exchanges(self, turns: Iterable[tuple[str, str]]) -> Iterator[tuple[list[list[int]], list[bool]]]:
+        """The segments of each prompt with its answers, and which of those turns are trained."""
+        segments, is_trained = [], []
+        for role, text in turns:
+            if is_trained and is_trained[-1] and role not in self._trained_roles:
+                yield segments, is_trained
+                segments, is_trained = [], []
+            content = self._encode(self._escape_at.sub(r"\\", text) if self._control_tail.search(text) else text)
+            segments += [[self._start], self._encode(quote(role)), self._newline, content, [self._end], self._newline]
+            is_trained.append(role in self._trained_roles)
+        yield segments, is_trained
+
     def _splice(self, segments: list[list[int]], is_trained: list[bool]) -> tuple[np.ndarray, np.ndarray]:
         offsets = offsets_of([len(segment) for segment in segments])
         texts = np.flatnonzero(is_trained) * _SEGMENTS_PER_TURN + _TEXT_SEGMENT

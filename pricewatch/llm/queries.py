@@ -4,7 +4,7 @@ Tokenizer files are looked up in the folder ``$TOKENIZER_DIR``.
 """
 
 import hashlib
-import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -28,8 +28,7 @@ from pricewatch.llm.quality import RuleEnsemble, fit_rule_ensemble
 from pricewatch.llm.sharding import assign_shards
 from pricewatch.llm.token_counts import count_tokens
 from pricewatch.llm.token_records import read_token_records, write_token_records
-from pricewatch.operators.bloom import cannot_match, may_match
-from pricewatch.runtime.scratch import materialize, new_folder
+from pricewatch.runtime.scratch import new_folder
 from pricewatch.runtime.sizes import spread
 from pricewatch.sources.tables import read_table
 
@@ -41,7 +40,6 @@ CONTEXT_TOKENS = 1024
 SHARDS = 24
 
 _PAGE_URN = "urn:page:"
-_SHORT_CHAT_BYTES = 1 << 20
 _CHAT_AUDIT = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -130,45 +128,38 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_chat_format(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and give digests of each one's turns and of its text under the mask.
 
-    A short conversation is one example, which is digested where it is read. A digest is sequential, so the examples
-    of a long one are shuffled to one task that sees them in order, holding one at a time.
+    An example that is a whole conversation is digested where it is read. A digest is sequential, so the texts of the
+    other examples are shuffled to one task per conversation, which sees them in order and holds one at a time.
     """
-    codec = chat.ChatCodec(turns.sparkSession, BYTE_LEVEL_TOKENIZER)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, examples in groupby(rows_of(batches), lambda row: row[0]):
-            all_turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-            for _, count, spelled, loss_text, length in examples:
+        for (conv_id, is_whole), examples in groupby(rows_of(batches), lambda row: row[:2]):
+            if is_whole:
+                yield conv_id, *next(examples)[2:]
+                continue
+            all_turns, loss, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+            for *_, n_turns, spelled, loss_chars, loss_text, formatted_chars in examples:
                 all_turns.update(spelled.encode())
                 loss.update(loss_text.encode())
-                n_turns += count
-                loss_chars += len(loss_text)
-                formatted_chars += length
-            yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-    def read_back(examples: DataFrame) -> DataFrame:
-        lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-        return codec.decode(examples).select(
-            "conv_id",
-            "section",
-            "part",
-            F.size("turns").alias("n_turns"),
-            F.array_join(lines, "").alias("spelled"),
-            "loss_text",
-            F.length("formatted").alias("formatted_chars"),
-        )
-
-    turns = turns.select("conv_id", "turn", "role", "text")
-    long_ones = materialize(_long_conversations(turns))
-    in_parts = read_back(codec.format(may_match(turns, long_ones))).repartition("conv_id")
-    in_parts = in_parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part").drop("section", "part")
-    long_audits = in_parts.mapInArrow(
+                counts.update(turns=n_turns, loss=loss_chars, formatted=formatted_chars)
+            yield conv_id, counts["turns"], all_turns.hexdigest(), counts["loss"], loss.hexdigest(), counts["formatted"]
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
+
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    figures = {
+        "n_turns": F.size("turns"),
+        "spelled": digest_if_whole(F.array_join(lines, "")),
+        "loss_chars": F.length("loss_text"),
+        "loss": digest_if_whole(F.col("loss_text")),
+        "formatted_chars": F.length("formatted"),
+    }
+    read_back = chat.ChatCodec(turns.sparkSession, BYTE_LEVEL_TOKENIZER).format(turns, read_back=True)
+    in_order = read_back.withColumns(figures).repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return in_order.select("conv_id", "is_whole", *figures).mapInArrow(
         lambda batches: batched(digests(batches), _CHAT_AUDIT, "turns_sha256"), from_arrow_schema(_CHAT_AUDIT)
     )
-    short_audits = read_back(codec.format(cannot_match(turns, long_ones), max_tokens=math.inf)).select(
-        "conv_id", "n_turns", F.sha2("spelled", 256), F.length("loss_text"), F.sha2("loss_text", 256), "formatted_chars"
-    )
-    return long_audits.union(short_audits)
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,14 +233,6 @@ def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
     return fit_rule_ensemble(read_table(spark, data_dir, "documents"), labels)
 
 
-def _long_conversations(turns: DataFrame) -> DataFrame:
-    """The ``conv_id`` of those that may span several sections, or have too many turns or bytes for one row."""
-    in_first_section = F.col("turn").between(0, chat.TURNS_PER_SECTION - 1).eqNullSafe(True)
-    size = F.sum(F.octet_length(F.concat_ws("", "role", "text")))
-    is_short = F.bool_and(in_first_section) & (F.count("*") <= chat.TURNS_PER_SECTION) & (size <= _SHORT_CHAT_BYTES)
-    return turns.groupBy("conv_id").agg(is_short.alias("is_short")).where("NOT is_short").select("conv_id")
-
-
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
