@@ -9,16 +9,15 @@ manifest that ``write_archives`` returns lists the files of the attempts that su
 """
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
 from datetime import UTC, datetime
 from http.client import responses
+from itertools import groupby
 from string import punctuation
 from typing import NamedTuple
 from urllib.parse import quote
@@ -30,14 +29,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricewatch.errors import NoInputError
 from pricewatch.llm.arrays import batched, rows_of
+from pricewatch.operators.bloom import cannot_match, may_match
 from pricewatch.operators.skew import lookup
 from pricewatch.runtime.location import Location
 from pricewatch.runtime.scratch import materialize, scratch_scope
-from pricewatch.runtime.task_files import open_file, whole_file
+from pricewatch.runtime.task_files import resolve, whole_file
 
 CHUNK_BYTES = 1 << 16
 
 _MANIFEST = "manifest"
+_REFERENCE = ("refers_to", "payload_bytes", "payload_digest")
+_GZIP = zlib.MAX_WBITS | 16
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_READ_BYTES = 1 << 20
 _LONGEST_HEADER = 32 << 20
 _MOST_BYTES = 2**63 - 1
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -75,45 +79,58 @@ _CHUNK_SCHEMA = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in Chunk.__
 
 
 def mark_revisits(records: DataFrame, priority: Column, min_bytes: int = 1000) -> DataFrame:
-    """The ``record_id``, ``target_uri`` and ``payload`` of each row, with the record that it ``refers_to``.
+    """The ``record_id``, ``target_uri`` and ``payload`` of each row, or the record that it ``refers_to`` instead.
 
     Of the records with one payload of at least ``min_bytes``, that of the highest ``priority`` is the original,
-    or on a tie that of the highest id, and the others refer to it. All other rows, and those without an id, refer
-    to nothing. Originals are chosen by an aggregation of digests, so any number of copies is fine.
+    or on a tie that of the highest id, and the others refer to it. They have its ``payload_bytes`` and
+    ``payload_digest`` in place of a payload. Rows without an id, and all that repeat an original's id, refer to
+    nothing. Every row stays, and no rows give none.
+
+    Originals are chosen, and revisits made, from digests alone. Payloads stay in the task that scans them: one Bloom
+    filter picks out the likely revisits, a second the few of those that are none, and only these meet in a join.
     """
-    payload = F.coalesce("payload", F.lit(b""))
-    hashed = records.select("record_id", "target_uri", payload.alias("payload"), priority.alias("priority"))
-    hashed = hashed.withColumn("digest", F.sha1("payload"))
+    key, payload = ["record_id", "payload_hash"], F.coalesce("payload", F.lit(b"")).alias("payload")
+    rows = records.select("record_id", "target_uri", payload, priority.alias("priority"))
+    rows = rows.withColumns({"payload_bytes": F.length("payload").cast("long"), "payload_hash": F.xxhash64("payload")})
+    may_refer = (F.col("payload_bytes") >= min_bytes) & F.col("record_id").isNotNull()
+    digest = {"payload_digest": F.when(may_refer, F.sha1("payload"))}
     with scratch_scope() as keep:
-        large = hashed.where((F.length("payload") >= min_bytes) & F.col("record_id").isNotNull())
-        digests = materialize(large.select("record_id", "priority", "digest"))
-        best = F.max(F.struct("priority", "record_id"))["record_id"].alias("refers_to")
-        originals = digests.groupBy("digest").agg(best, F.count("*").alias("copies")).where("copies > 1")
-        copies = lookup(digests, originals, ["digest"], row_id="record_id").where("record_id != refers_to")
-        revisits = keep(copies.select("record_id", "digest", "refers_to").distinct())
-    return hashed.join(revisits, ["record_id", "digest"], "left").drop("priority", "digest")
+        digests = materialize(rows.withColumns(digest).drop("payload"))
+        best, large = F.max(F.struct("priority", "record_id"))["record_id"].alias("refers_to"), digests.where(may_refer)
+        originals = large.groupBy(*digest).agg(best, F.count("*").alias("copies")).where("copies > 1")
+        revisits = keep(lookup(large, originals, [*digest], row_id="record_id").where("record_id != refers_to"))
+        likely, exactly = revisits.select(*key), ["record_id", *digest]
+        mistaken = keep(may_match(digests, likely).join(revisits, exactly, "left_anti").select(*key))
+
+    whole = cannot_match(rows, likely)
+    if not mistaken.isEmpty():
+        doubtful = may_match(may_match(rows, likely), mistaken).withColumns(digest)
+        whole = whole.union(doubtful.join(revisits, exactly, "left_anti").select(*rows.columns))
+    referring = revisits.select("record_id", "target_uri", *_REFERENCE)
+    return whole.select("record_id", "target_uri", "payload").unionByName(referring, allowMissingColumns=True)
 
 
 def chunk_records(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunk table of rows with ``record_id``, ``target_uri``, ``payload`` and, if any, ``refers_to``.
+    """The chunk table of rows with ``record_id``, ``target_uri`` and ``payload``, or of those of ``mark_revisits``.
 
-    Every row becomes a record: a revisit if it refers to another, else a response. A null payload is empty, and
+    Every row becomes a record: a revisit if it ``refers_to`` another, else a response. A null payload is empty, and
     an empty one has one empty chunk. A null id is replaced by a random UUID.
     """
-    refers_to = F.col("refers_to") if "refers_to" in records.columns else F.lit(None).cast("string")
 
     def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         for batch in batches:
-            *fields, payloads = batch.columns
-            for record_id, uri, original, payload in zip(*(field.to_pylist() for field in fields), payloads):
+            fields = rows_of([batch.drop_columns("payload")])
+            for (record_id, uri, original, size, digest), payload in zip(fields, batch["payload"]):
                 content, kind = memoryview(payload.as_buffer()), "response" if original is None else "revisit"
-                digest = hashlib.sha1(content).hexdigest()
-                head = (record_id or uuid.uuid4().urn, kind, uri, original, len(content), digest, None, None, None)
+                if original is None or digest is None:
+                    size, digest = len(content), hashlib.sha1(content).hexdigest()
+                head = (record_id or uuid.uuid4().urn, kind, uri, original, size, digest, None, None, None)
                 starts = range(0, len(content) if original is None else 0, chunk_bytes)
                 yield from _numbered(head, (bytes(content[start : start + chunk_bytes]) for start in starts))
 
-    rows = records.select("record_id", "target_uri", refers_to, F.coalesce("payload", F.lit(b"")))
-    return _chunk_table(rows.toDF("record_id", "target_uri", "refers_to", "payload"), chunks_of)
+    absent = {name: F.lit(None).cast("string") for name in _REFERENCE if name not in records.columns}
+    rows = records.withColumns(absent | {"payload": F.coalesce("payload", F.lit(b""))})
+    return _chunk_table(rows.select("record_id", "target_uri", *_REFERENCE, "payload"), chunks_of)
 
 
 def in_record_order(chunks: DataFrame) -> DataFrame:
@@ -141,7 +158,7 @@ def write_archives(
     uri, date = home.uri, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_record(first: Chunk, later: Iterator[Chunk], stream: pa.NativeFile) -> None:
-        member = zlib.compressobj(compression_level, wbits=zlib.MAX_WBITS | 16)
+        member = zlib.compressobj(compression_level, wbits=_GZIP)
         stream.write(member.compress(_kept_header(first) or _new_header(first, date, content_type)))
         for data in _checked_data(first, later):
             stream.write(member.compress(data))
@@ -181,20 +198,17 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     """The chunk table of the plain or gzipped archives whose ``path`` is listed. One task streams each file.
 
     An HTTP record's payload is its body as stored; any other record's is its whole block. ``payload_digest`` is
-    the one that the record declares, if that is SHA-1. Where a file is damaged, the chunks before the damage are
-    followed by one row that has nothing but the ``problem``.
+    the one that the record declares, if that is SHA-1. Each stretch of damage in a file gives one row that has nothing
+    but the ``problem``, and reading goes on with the next record or gzip member. A record that the damage cuts short
+    has no chunk that ``is_last``. A header of over 32 MiB counts as damage.
     """
 
     def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         for (path,) in rows_of(batches):
-            with ExitStack() as opened:
-                stream = opened.enter_context(io.BufferedReader(open_file(path), 1 << 20))
-                if stream.peek(2).startswith(b"\x1f\x8b"):
-                    stream = opened.enter_context(gzip.GzipFile(fileobj=stream))
-                try:
-                    yield from _parse(stream, chunk_bytes)
-                except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
-                    yield Chunk(*[None] * (len(Chunk._fields) - 1), problem=f"{path}: {error}")
+            file_system, name = resolve(path)
+            with file_system.open_input_file(name) as file:
+                for is_damage, chunks in groupby(_read_file(file, chunk_bytes), lambda chunk: bool(chunk.problem)):
+                    yield from [_damage(f"{path}: {next(chunks).problem}")] if is_damage else chunks
 
     paths = archives.select("path").dropna()
     return _chunk_table(paths.repartition(max(1, min(paths.count(), 1 << 16))), chunks_of)
@@ -264,10 +278,75 @@ def _new_header(record: Chunk, date: str, content_type: str) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n{http}".encode()
 
 
+class _Members(io.RawIOBase):
+    """The content of a file's gzip members from some offset on. ``start`` is the offset of the one being read."""
+
+    def __init__(self, file: pa.NativeFile, start: int) -> None:
+        self._file, self._member, self._unread = file, None, memoryview(b"")
+        self.start = self._fetched = start
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content:
+            if not self._unread:
+                self._unread = memoryview(self._file.read_at(_READ_BYTES, self._fetched))
+                self._fetched += len(self._unread)
+            if not self._member or self._member.eof:
+                if not self._unread:
+                    return 0
+                self._member, self.start = zlib.decompressobj(_GZIP), self._fetched - len(self._unread)
+            offered = self._unread[: 1 << 14]
+            content = self._member.decompress(offered, len(buffer))
+            if not (content or offered or self._member.eof):
+                raise EOFError("the file ends inside a gzip member")
+            left = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            self._unread = self._unread[len(offered) - len(left) :]
+        buffer[: len(content)] = content
+        return len(content)
+
+
+def _read_file(file: pa.NativeFile, chunk_bytes: int) -> Iterator[Chunk]:
+    start = 0
+    if file.read_at(64, 0).lstrip().startswith(b"WARC/") or _next_member(file, 0) is None:
+        file.seek(0)
+        start = None
+        try:
+            yield from _parse(io.BufferedReader(file, _READ_BYTES), chunk_bytes)
+        except EOFError as error:
+            yield _damage(error)
+    while start is not None:
+        members, start = _Members(file, start), None
+        try:
+            yield from _parse(io.BufferedReader(members, CHUNK_BYTES), chunk_bytes)
+        except (EOFError, zlib.error) as error:
+            yield _damage(error)
+            start = _next_member(file, members.start + 1)
+
+
+def _next_member(file: pa.NativeFile, start: int) -> int | None:
+    """The first offset from ``start`` at which a gzip member seems to begin."""
+    for offset in range(start, file.size(), _READ_BYTES):
+        if (found := file.read_at(_READ_BYTES + len(_GZIP_MAGIC), offset).find(_GZIP_MAGIC)) >= 0:
+            return offset + found
+    return None
+
+
+def _damage(problem: object) -> Chunk:
+    return Chunk(*[None] * (len(Chunk._fields) - 1), problem=str(problem))
+
+
 def _parse(stream: io.BufferedIOBase, chunk_bytes: int) -> Iterator[Chunk]:
     while line := stream.readline(_LONGEST_HEADER):
-        if not line.isspace():
+        if line.isspace():
+            continue
+        try:
             head, header, length = _read_header(line, stream)
+        except ValueError as error:
+            yield _damage(error)
+        else:
             yield from _numbered(head, _read_parts(stream, length, chunk_bytes), header)
 
 
@@ -307,6 +386,8 @@ def _read_fields(stream: io.BufferedIOBase, limit: int) -> tuple[dict[str, str],
             break
         name, _, value = line.decode(errors="replace").partition(":")
         fields[name.lower()] = value.strip()
+    if len(lines) >= _LONGEST_HEADER:
+        raise ValueError("a header is too long")
     return fields, lines
 
 

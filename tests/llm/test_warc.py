@@ -6,13 +6,16 @@ import random
 import tracemalloc
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.errors import NoInputError
 from pricewatch.llm import queries, queries_sql, warc
+from pricewatch.operators import bloom
+from pricewatch.runtime.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, with_clashes
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, executed_metrics, frame, run_sql, stored_rows
 
 PAGES = "page_id long, url string, html string"
 RECORDS = "record_id string, target_uri string, payload binary"
@@ -47,7 +50,15 @@ def assert_query_matches_sql(spark, folder: str) -> None:
     columns, expected = run_sql(folder, queries_sql.WARC_ROUND_TRIP)
     found = queries.warc_round_trip(spark, folder)
     assert found.columns == columns
-    assert_same_rows(found, expected)
+    assert_same_rows(found := found.collect(), expected)
+
+    payloads = {row["page_id"]: (row["html"] or "").encode() for row in stored_rows(folder, "pages")}
+    highest = {payloads[page_id]: page_id for page_id in sorted(payloads) if len(payloads[page_id]) >= 1000}
+    for page_id, *described, _ in found:
+        original = highest.get(payload := payloads.pop(page_id), page_id)
+        kind = ["response", None] if original == page_id else ["revisit", original]
+        assert described == [len(payload), hashlib.sha1(payload).hexdigest(), *kind]
+    assert not payloads
 
 
 def test_sample_pages(spark, data_dir):
@@ -86,6 +97,31 @@ def test_a_revisit_names_its_original_and_stores_no_payload(spark, tmp_path):
     assert b"WARC-Refers-To: <urn:2>\r\n" in stored and b"WARC-Record-ID: <urn:uuid:" in stored
 
 
+def test_payloads_are_not_shuffled_however_many_are_repeated(spark, no_broadcast, monkeypatch):
+    # So small a filter mistakes some originals for revisits.
+    monkeypatch.setattr(bloom, "_WORDS", 100)
+    rows = [(f"urn:{n:04d}", None, random.Random(n // 2).randbytes(10_000)) for n in [*range(1000), 0, 1]]
+    marked = warc.mark_revisits(materialize(frame(spark, RECORDS, rows)), F.lit(0))
+    assert sum(executed_metrics(marked, "Exchange", "shuffleBytesWritten")) < 0.02 * 10_000 * len(rows)
+    numbers = [(int(record_id[4:]), record_id, payload) for record_id, _, payload in rows]
+    expected = [(name, payload, None) if n % 2 else (name, None, f"urn:{n + 1:04d}") for n, name, payload in numbers]
+    assert_same_rows(marked.select("record_id", "payload", "refers_to"), expected)
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, bytes], ids=["gzip", "plain"])
+def test_damage_costs_only_its_own_record(pack):
+    bodies = [bytes(range(256)) * 600 * (number % 2) for number in range(5)]
+    records = [pack(crawled(n, "response", b"HTTP/2 200\r\n\r\n" + body)) for n, body in enumerate(bodies)]
+    for hit, record in enumerate(records):
+        # Corrupted on purpose: at the start and, where a checksum can tell, inside and by losing the end.
+        spoiled = [b"?" + record[1:], record[:40] + b"????" + record[44:], record[: len(record) // 2]]
+        for damaged in spoiled if pack is gzip.compress else spoiled[:1]:
+            content = b"".join([*records[:hit], damaged, *records[hit + 1 :]])
+            chunks = list(warc._read_file(pa.BufferReader(content), warc.CHUNK_BYTES))
+            assert [chunk.record_id for chunk in chunks if chunk.is_last] == [f"urn:{n}" for n in range(5) if n != hit]
+            assert any(chunk.problem for chunk in chunks)
+
+
 def test_files_of_lost_attempts_are_not_in_the_manifest(spark, tmp_path):
     (tmp_path / "orphan.warc.gz").write_bytes(gzip.compress(FOREIGN))
     chunks = warc.chunk_records(frame(spark, RECORDS, [("urn:1", "a:1", b"x")] * 2))
