@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pricewatch.llm.arrays import byte_slices, hash_each, list_array, offsets_of, window_hashes
 from pricewatch.llm.common import lean_scope
 from pricewatch.operators.bloom import may_match
+from pricewatch.operators.bloom import cannot_match, may_match
 from pricewatch.operators.components import connected_components, link_by_key
 from pricewatch.operators.skew import lookup
 from pricewatch.runtime.scratch import materialize
@@ -68,7 +69,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
     intersection is at least ``threshold`` of their union. A text without words, or null, links with nothing.
 
     Rows that repeat an id are one document, for which the largest set stands. Each row with a null id links
-    with nothing and has a null component. Other columns are ignored.
+    with nothing and has a null component. Other columns are ignored. A text of any length counts whole, and no rows
+    give none.
     """
     similarity = _exact(threshold)
     with lean_scope(docs.sparkSession) as keep:
@@ -107,13 +109,18 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row, with all its columns, of the lowest ``doc_id`` in each component. Rows with a null id all stay."""
+    """One row, with all its columns, of the lowest ``doc_id`` in each component. Rows with a null id all stay.
+
+    Only the rows that may have to go, because their id is not the lowest or is repeated, take part in a shuffle.
+    """
     components = near_duplicate_components(docs, shingle_words, threshold)
     later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    suspects = materialize(later.union(named.groupBy("doc_id").count().where("count > 1").select("doc_id")))
     longest_first = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), F.desc("row.text"))
-    numbered = named.join(later, "doc_id", "left_anti").withColumn("place", F.row_number().over(longest_first))
-    return numbered.where("place = 1").select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    firsts = may_match(named, suspects).join(later, "doc_id", "left_anti")
+    cleared = firsts.withColumn("place", F.row_number().over(longest_first)).where("place = 1").drop("place")
+    return cannot_match(named, suspects).union(cleared).select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def _exact(threshold: float) -> Fraction:
