@@ -33,7 +33,11 @@ def product_model(title: Column, brands: Sequence[str] = BRANDS) -> Column:
     """The text between the brand and the first separator; the whole title if that is too short."""
     # Alternatives are tried in order, so this removes the text up to the brand that takes precedence.
     through_brand = "|".join(f".*?{whole_word(re.escape(brand))}" for brand in brands)
-    after_brand = F.regexp_replace(title, rf"(?s)\A(?:{through_brand})", "")
+    return model_after_brand(F.regexp_replace(title, rf"(?s)\A(?:{through_brand})", ""), title)
+
+
+def model_after_brand(after_brand: Column, title: Column) -> Column:
+    """The model of a title, from the text that follows its brand, or all of it if it has none."""
     model = F.regexp_replace(trim(F.split(after_brand, MODEL_END, 2)[0]), f"{SPACE}{{2,}}", " ")
     long_enough = first_match(model, f"(?s).{{{MIN_MODEL_LENGTH},}}")
     return F.substring(F.coalesce(long_enough, trim(title)), 1, NAME_LENGTH)

@@ -2,7 +2,8 @@
 
 Observations come with their natural keys and a unique column that gives their order. The first one with
 a new key decides the new row, ids continue from ``after``, the highest one in use, and stored rows
-never change. A natural key that is stored more than once stands for its lowest id.
+never change. A natural key that is stored more than once stands for its lowest id. Of a stored dimension,
+the ids and natural keys suffice, and only those of the keys at hand.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,27 @@ from pyspark.sql import functions as F
 from pricewatch import schemas
 from pricewatch.functions.times import calendar_columns
 from pricewatch.functions.titles import product_brand, product_model, product_variant
+from pricewatch.operators.bloom import may_match
+from pricewatch.operators.brands import brands_and_models
 from pricewatch.operators.numbering import number_rows
 from pricewatch.operators.skew import lookup
 from pricewatch.operators.snapshots import IDENTITY
+from pricewatch.runtime.scratch import materialize
 from pricewatch.schemas import Star
 
 
+class Rules(NamedTuple):
+    """How a load tells sellers apart, and where it looks for the brands of new products.
+
+    ``seller_collation`` is one of Spark's, such as 'UNICODE_CI_AI' to ignore case and accents as many databases do;
+    without one, names are compared exactly. ``brands`` is a table of ``brand`` and ``rank`` in place of the built-in
+    list.
+    """
+
+    seller_collation: str | None = None
+    brands: DataFrame | None = None
+
+
 class Assignment(NamedTuple):
     """The foreign key for each natural key among some observations, and the dimension rows that this adds."""
 
@@ -32,25 +48,62 @@ def assign_stores(observations: DataFrame, stores: DataFrame, after: int, order:
     """An id for each store code. A new store is named by its first spelling."""
     name = F.substring("fornecedor_name", 1, schemas.NAME_LENGTH)
     columns = {"name": name, "code": F.col("store_code")}
-    return _assign(observations, stores.columns[0], store_ids(stores), after, order, ["fornecedor_name"], columns)
-
+    stored = stores.select("code", "id_fornecedor").toDF("store_code", "fk_fornecedor")
+    return _assign(observations, "id_fornecedor", stored, after, order, ["fornecedor_name"], columns)
 
-def assign_sellers(observations: DataFrame, sellers: DataFrame, after: int, order: str = "row_id") -> Assignment:
-    """An id for each pair of seller name and store. The observations must have their ``fk_fornecedor``."""
-    columns = {"name": F.col("seller_name"), "fk_fornecedor": F.col("fk_fornecedor")}
-    return _assign(observations, sellers.columns[0], seller_ids(sellers), after, order, [], columns)
 
+def assign_sellers(
+    observations: DataFrame, sellers: DataFrame, after: int, order: str = "row_id", collation: str | None = None
+) -> Assignment:
+    """An id for each pair of seller name and store. The observations must have their ``fk_fornecedor``.
 
-def assign_products(observations: DataFrame, products: DataFrame, after: int, order: str = "row_id") -> Assignment:
+    Under a ``collation``, names that it holds equal share an id, and a new seller is named by the first of them. Only
+    the distinct spellings are so compared. The ids come by exact spelling, so the observations, in which two sellers
+    are hot, can be joined and salted as ever.
+    """
+    columns, keys = {"name": F.col("seller_name"), "fk_fornecedor": F.col("fk_fornecedor")}, ["key", "fk_fornecedor"]
+    stored = sellers.select("name", "fk_fornecedor", "id_seller").toDF("seller_name", "fk_fornecedor", "fk_seller")
+    if not collation:
+        return _assign(observations, "id_seller", stored, after, order, [], columns)
+    spellings = materialize(observations.groupBy("seller_name", "fk_fornecedor").agg(F.min(order).alias(order)))
+    spellings, stored = (rows.withColumn("key", F.collate("seller_name", collation)) for rows in (spellings, stored))
+    found = _assign(spellings, "id_seller", stored.select(*keys, "fk_seller"), after, order, ["seller_name"], columns)
+    return found._replace(ids=spellings.join(found.ids, keys).select("seller_name", "fk_fornecedor", "fk_seller"))
+
+
+def assign_products(
+    observations: DataFrame, products: DataFrame, after: int, order: str = "row_id", brands: DataFrame | None = None
+) -> Assignment:
     """An id for each product code. A new product is described by the first title that has its code."""
-    title = F.col("produto")
-    columns = {
-        "brand": product_brand(title),
-        "code": F.col("product_code"),
-        "model": product_model(title),
-        "variante": product_variant(title),
-    }
-    return _assign(observations, products.columns[0], product_ids(products), after, order, ["produto"], columns)
+    title, stored = F.col("produto"), products.select("code", "id_product").toDF("product_code", "fk_product")
+    columns = {"produto": title, "code": F.col("product_code"), "variante": product_variant(title)}
+    found = _assign(observations, "id_product", stored, after, order, ["produto"], columns)
+    if brands is None or not found.new_count:
+        described = found.new_rows.withColumns({"brand": product_brand(title), "model": product_model(title)})
+    else:
+        described = brands_and_models(found.new_rows, brands)
+    return found._replace(new_rows=described.select(*schemas.PRODUCTS.names))
+
+
+def lowest_ids(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lowest id of each natural key of a dimension, and that key."""
+    id_column = dimension.columns[0]
+    return dimension.groupBy(*keys).agg(F.min(id_column).alias(id_column)).select(id_column, *keys)
+
+
+def scan_for_keys(dimension: DataFrame, wanted: DataFrame, collation: str | None = None) -> DataFrame:
+    """``lowest_ids`` of at least the natural keys in ``wanted``, whose first column is a text.
+
+    This is for a dimension without an index. It is scanned, but no more of it is shuffled than the keys call for.
+    """
+    keys = wanted.columns
+    if not collation:
+        return lowest_ids(may_match(dimension, wanted), keys)
+    # Names that are equal under a collation hash differently, so only a join can bring them together.
+    collated = {"key": F.collate(keys[0], collation)}
+    distinct = materialize(wanted.distinct()).withColumns(collated).drop(keys[0])
+    found = dimension.withColumns(collated).join(distinct, distinct.columns, "left_semi")
+    return lowest_ids(found.select(*dimension.columns), keys)
 
 
 def store_ids(stores: DataFrame) -> DataFrame:
@@ -80,10 +133,9 @@ def resolve_foreign_keys(observations: DataFrame, *ids: DataFrame, row_id: str =
 
 
 def shape_listings(resolved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Observations that have an ``id_list`` and all three foreign keys, as rows of the listings table."""
+    """Observations with an ``id_list`` and the three foreign keys, as rows of the listings table."""
     names = {"avaliacao_val": "avaliacao", "frete_price_val": "frete_price", "created_at_ts": "created_at"}
-    complete = resolved.dropna(subset=["fk_fornecedor", "fk_seller", "fk_product"])
-    return complete.withColumnsRenamed(names).select(*schemas.LISTINGS.names, *keep)
+    return resolved.withColumnsRenamed(names).select(*schemas.LISTINGS.names, *keep)
 
 
 def not_yet_stored(observations: DataFrame, star: Star) -> DataFrame:
@@ -123,7 +175,8 @@ def _assign(
         F.min(order).alias("first_seen"), *[F.min_by(name, order).alias(name) for name in from_first]
     )
     is_new = F.col(foreign_key).isNull()
-    new_first = firsts.join(stored_ids, keys, "left").orderBy(is_new.desc(), "first_seen")
+    matched = firsts.join(stored_ids, keys, "left").groupBy(*firsts.columns).agg(F.min(foreign_key).alias(foreign_key))
+    new_first = matched.orderBy(is_new.desc(), "first_seen")
     numbered, count = number_rows(new_first, id_column, after, is_new)
     return Assignment(
         numbered.select(*keys, F.coalesce(foreign_key, id_column).alias(foreign_key)),

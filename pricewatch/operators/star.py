@@ -15,7 +15,7 @@ from pricewatch.functions.ratings import valid_rating
 from pricewatch.functions.stores import tracked_store
 from pricewatch.operators.skew import lookup
 from pricewatch.operators.tallies import tally
-from pricewatch.runtime.sizes import measured, seems_small
+from pricewatch.runtime.sizes import few_values, measured, seems_small
 from pricewatch.schemas import Star
 from pricewatch.vocabulary import TRACKED_STORES, Store
 
@@ -49,7 +49,9 @@ def filter_products(
 ) -> Star:
     """Keep the products with exactly this ``code`` and with a match of ``like`` in a ``search`` column.
 
-    ``like`` is a regular expression; it is trimmed and its case is ignored. An empty filter keeps all.
+    ``like`` is a regular expression; it is trimmed and its case is ignored. An empty filter keeps all. If few
+    products are left, their ids are looked up now and pushed into the scan of the listings, which then skips the row
+    groups, or the database's rows, of all other products.
     """
     products = star.products
     if code:
@@ -57,7 +59,9 @@ def filter_products(
     if like:
         found = [F.col(column).rlike(f"(?iU){like.strip()}") for column in search]
         products = products.where(F.array_contains(F.array(*found), True))
-    return replace(star, products=products)
+    ids = few_values(products.select("id_product")) if code or like else None
+    listings = star.listings if ids is None else star.listings.where(F.col("fk_product").isin(ids))
+    return replace(star, products=products, listings=listings)
 
 
 def product_attributes(products: DataFrame) -> DataFrame:
@@ -96,8 +100,14 @@ def tracked_listings(star: Star, stores: Sequence[Store] = TRACKED_STORES) -> Da
 
     Reports aggregate these narrow rows and fetch texts afterwards, for the few rows that remain.
     """
+    return mask_invalid_ratings(tracked_sums(star.listings, star, stores))
+
+
+def tracked_sums(sums: DataFrame, star: Star, stores: Sequence[Store] = TRACKED_STORES) -> DataFrame:
+    """The same choice among any rows with the three foreign keys, such as sums of listings."""
     products, sellers = _known_ids(star)
-    return _in_stores(star, stores).join(products, "id_product", "left_semi").join(sellers, "id_seller", "left_semi")
+    named = sums.withColumnsRenamed(_IDS).join(_store_names(star, stores), "id_fornecedor")
+    return named.join(products, "id_product", "left_semi").join(sellers, "id_seller", "left_semi")
 
 
 def tracked_by(star: Star, *keys: str, stores: Sequence[Store] = TRACKED_STORES) -> DataFrame:

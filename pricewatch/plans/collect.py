@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
+from pricewatch.operators.dimensions import Rules
 from pricewatch.operators.pages import build_snapshot
 from pricewatch.operators.watchlist import require_links
 from pricewatch.plans.load import AnyWarehouse, LoadResult, load_snapshot
@@ -25,9 +26,11 @@ def collect_snapshot(spark: SparkSession, watchlist: str, pages: str, output: st
     return write_output(build_snapshot(links, fetches), output, "snapshot")
 
 
-def collect_and_load(warehouse: AnyWarehouse, watchlist: str, pages: str, output: str) -> LoadResult:
+def collect_and_load(
+    warehouse: AnyWarehouse, watchlist: str, pages: str, output: str, rules: Rules = Rules()
+) -> LoadResult:
     """Save the snapshot, then load it. Failed visits are loaded too, under the unknown store."""
     snapshot = collect_snapshot(warehouse.spark, watchlist, pages, output)
-    result = load_snapshot(warehouse, snapshot, [F.asc_nulls_last("fetch_id"), "produto", "url"])
+    result = load_snapshot(warehouse, snapshot, [F.asc_nulls_last("fetch_id"), "produto", "url"], rules=rules)
     log.info("%d rows collected, %d inserted, %d failed", result.read, result.inserted, result.failed)
     return result

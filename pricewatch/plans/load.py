@@ -5,14 +5,15 @@ all. A load that is stopped therefore leaves at most some dimension rows, which
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricewatch.operators import dimensions
-from pricewatch.operators.dimensions import Assignment
+from pricewatch.operators.dimensions import Assignment, Rules
 from pricewatch.operators.numbering import number_rows
 from pricewatch.operators.snapshots import conform_snapshot, first_deliveries, with_natural_keys
 from pricewatch.runtime.scratch import materialize
@@ -34,6 +35,7 @@ class LoadResult:
 
     Of the rows ``read``, those with a title and a store are ``kept``. Each of these is ``inserted``,
     ``skipped`` as known already, or has ``failed``: a database refused it, or its store, seller or product.
+    Every failed row is among the listings that the database has ``refused``, with its message.
     """
 
     listings: DataFrame
@@ -53,20 +55,28 @@ class LoadResult:
         )
 
 
+class _Added(NamedTuple):
+    """A dimension's id for each natural key, the rows added, and the message for each key that a database refused."""
+
+    ids: DataFrame
+    count: int
+    refusals: DataFrame | None = None
+
+
 def upsert_stores(warehouse: AnyWarehouse, observations: DataFrame) -> int:
     """Add the stores that keyed observations name and the warehouse lacks; return how many."""
-    return _add(warehouse.stores, dimensions.assign_stores, observations, "row_id").new_count
+    return _add_stores(warehouse, observations, "row_id").count
 
 
-def upsert_sellers(warehouse: AnyWarehouse, observations: DataFrame) -> int:
+def upsert_sellers(warehouse: AnyWarehouse, observations: DataFrame, rules: Rules = Rules()) -> int:
     """Add the missing stores and then the missing sellers; return how many sellers."""
-    _, sellers = _add_stores_and_sellers(warehouse, observations, "row_id")
-    return sellers.new_count
+    _, sellers = _add_stores_and_sellers(warehouse, observations, "row_id", rules)
+    return sellers.count
 
 
-def upsert_products(warehouse: AnyWarehouse, observations: DataFrame) -> int:
+def upsert_products(warehouse: AnyWarehouse, observations: DataFrame, rules: Rules = Rules()) -> int:
     """Add the products that keyed observations name and the warehouse lacks; return how many."""
-    return _add(warehouse.products, dimensions.assign_products, observations, "row_id").new_count
+    return _add_products(warehouse, observations, "row_id", rules).count
 
 
 def load_snapshot(
@@ -78,12 +88,14 @@ def load_snapshot(
     default_time: Column | None = None,
     time_formats: Sequence[str] = (),
     batch: str | None = None,
+    rules: Rules = Rules(),
 ) -> LoadResult:
     """Append one listing for each complete snapshot row, repeats included.
 
     ``order`` decides which spelling comes first and how ids rise. Columns named in ``keep`` are stored
     with the listings, to trace them to their source. A ``batch`` name makes a repeated call add nothing.
-    The other arguments are those of ``conform_snapshot``.
+    ``rules`` tell which names are one seller, and which brands there are. The other arguments are those
+    of ``conform_snapshot``.
     """
     if batch and warehouse.listings.has_batch(batch):
         return LoadResult(warehouse.listings.read().limit(0), read=0, kept=0, inserted=0)
@@ -91,13 +103,17 @@ def load_snapshot(
     seen = Observation()
     ordered = snapshot.orderBy(*order).observe(seen, F.count(F.lit(1)).alias("rows"))
     observations = with_natural_keys(conform_snapshot(ordered, keep, default_time, time_formats))
-    result = _append_observations(warehouse, observations, keep, batch)
+    result = _append_observations(warehouse, observations, keep, rules, batch)
     # Where no row can be complete, the optimizer may have skipped the scan, and the count with it.
     return _reported(replace(result, read=seen.get["rows"] if result.kept else snapshot.count()))
 
 
 def load_folder(
-    warehouse: AnyWarehouse, folder: str, patterns: Sequence[str] = SNAPSHOT_PATTERNS, time_formats: Sequence[str] = ()
+    warehouse: AnyWarehouse,
+    folder: str,
+    patterns: Sequence[str] = SNAPSHOT_PATTERNS,
+    time_formats: Sequence[str] = (),
+    rules: Rules = Rules(),
 ) -> LoadResult:
     """Load all of a folder's CSV and workbook snapshots, stacked by column name, in order of file name.
 
@@ -105,10 +121,11 @@ def load_folder(
     may also be written in one of those, or be a workbook's date cell.
     """
     rows, absent_columns = union_snapshots(warehouse.spark, folder, patterns, date_cells=bool(time_formats))
-    return load_snapshot(warehouse, rows.drop(*absent_columns), ["file_name", "row_no"], time_formats=time_formats)
+    stacked = rows.drop(*absent_columns)
+    return load_snapshot(warehouse, stacked, ["file_name", "row_no"], time_formats=time_formats, rules=rules)
 
 
-def load_missing_observations(warehouse: AnyWarehouse, snapshot: DataFrame) -> LoadResult:
+def load_missing_observations(warehouse: AnyWarehouse, snapshot: DataFrame, rules: Rules = Rules()) -> LoadResult:
     """Append only the observations that the warehouse doesn't hold yet, each from its lowest ``row_id``.
 
     This load can be repeated, or started again after a stop, without adding anything twice.
@@ -117,12 +134,12 @@ def load_missing_observations(warehouse: AnyWarehouse, snapshot: DataFrame) -> L
     distinct = materialize(firsts.observe(seen, F.sum("deliveries").alias("rows")))
     rows_read, rows_kept = snapshot.count(), seen.get["rows"] or 0
     missing = materialize(dimensions.not_yet_stored(distinct, warehouse.read_settled()))
-    result = _append_observations(warehouse, missing.orderBy("row_id"), keep=["row_id"])
+    result = _append_observations(warehouse, missing.orderBy("row_id"), ["row_id"], rules)
     return _reported(replace(result, read=rows_read, kept=rows_kept, skipped=rows_kept - result.kept))
 
 
 def _append_observations(
-    warehouse: AnyWarehouse, ordered: DataFrame, keep: Sequence[str], batch: str | None = None
+    warehouse: AnyWarehouse, ordered: DataFrame, keep: Sequence[str], rules: Rules, batch: str | None = None
 ) -> LoadResult:
     """Load keyed observations that are sorted in the order in which they are to count."""
     warehouse.merge_batches()
@@ -130,35 +147,65 @@ def _append_observations(
     (observations, kept), label = number_rows(ordered, "id_list", after=last_id), load_label(last_id)
     (stores, sellers), products = concurrently(
         warehouse.spark,
-        lambda: _add_stores_and_sellers(warehouse, observations, "id_list", label),
-        lambda: _add(warehouse.products, dimensions.assign_products, observations, "id_list", label),
+        lambda: _add_stores_and_sellers(warehouse, observations, "id_list", rules, label),
+        lambda: _add_products(warehouse, observations, "id_list", rules, label),
     )
-    resolved = dimensions.resolve_foreign_keys(observations, stores.ids, sellers.ids, products.ids, row_id="id_list")
-    listings = dimensions.shape_listings(resolved, keep)
+    refusals = [added.refusals for added in (stores, sellers, products) if added.refusals is not None]
+    tables = stores.ids, sellers.ids, products.ids, *refusals
+    resolved = dimensions.resolve_foreign_keys(observations, *tables, row_id="id_list")
+    if refusals:
+        resolved = resolved.withColumn("message", F.coalesce(*(table.columns[-1] for table in refusals)))
+    listings = dimensions.shape_listings(resolved, [*keep, "message"] if refusals else keep)
     stored, inserted = warehouse.listings.append(listings, batch) if kept or batch else (listings, 0)
     return LoadResult(stored, kept, kept, inserted)
 
 
+def _add_stores(warehouse: AnyWarehouse, observations: DataFrame, order: str, label: str = "") -> _Added:
+    table = warehouse.stores
+    stored = _candidates(warehouse, table, observations.select(F.col("store_code").alias("code")))
+    return _add(table, dimensions.assign_stores(observations, stored, table.highest_id(), order), label)
+
+
 def _add_stores_and_sellers(
-    warehouse: AnyWarehouse, observations: DataFrame, order: str, label: str = ""
-) -> tuple[Assignment, Assignment]:
-    stores = _add(warehouse.stores, dimensions.assign_stores, observations, order, label)
+    warehouse: AnyWarehouse, observations: DataFrame, order: str, rules: Rules, label: str = ""
+) -> tuple[_Added, _Added]:
+    stores, table = _add_stores(warehouse, observations, order, label), warehouse.sellers
     in_stores = dimensions.resolve_foreign_keys(observations, stores.ids, row_id=order).dropna(subset="fk_fornecedor")
-    return stores, _add(warehouse.sellers, dimensions.assign_sellers, in_stores, order, label)
-
-
-def _add(
-    table: Table | DatabaseTable, assign: Callable[..., Assignment], rows: DataFrame, order: str, label: str = ""
-) -> Assignment:
-    """Add the dimension rows that ``assign`` finds. A row that a database refuses gives its key no id."""
-    ids, new_rows, new_count = assignment = assign(rows, table.read(), table.highest_id(), order)
-    if not new_count:
-        return assignment
-    added, count = table.append(new_rows, label=label)
-    if count < new_count:
-        refused = new_rows.subtract(added).select(F.col(new_rows.columns[0]).alias(ids.columns[-1]))
-        ids = ids.join(refused, refused.columns, "left_anti").select(*ids.columns)
-    return Assignment(ids, added, count)
+    wanted = in_stores.select(F.col("seller_name").alias("name"), "fk_fornecedor")
+    stored = _candidates(warehouse, table, wanted, rules.seller_collation)
+    sellers = dimensions.assign_sellers(in_stores, stored, table.highest_id(), order, rules.seller_collation)
+    return stores, _add(table, sellers, label)
+
+
+def _add_products(
+    warehouse: AnyWarehouse, observations: DataFrame, order: str, rules: Rules, label: str = ""
+) -> _Added:
+    table = warehouse.products
+    stored = _candidates(warehouse, table, observations.select(F.col("product_code").alias("code")))
+    return _add(table, dimensions.assign_products(observations, stored, table.highest_id(), order, rules.brands), label)
+
+
+def _candidates(
+    warehouse: AnyWarehouse, table: Table | DatabaseTable, wanted: DataFrame, collation: str | None = None
+) -> DataFrame:
+    """The stored rows of a dimension that may have the wanted natural keys. The others are never shuffled."""
+    if isinstance(warehouse, Warehouse) and not collation:
+        return warehouse.key_indexes[table].candidates(wanted)
+    return dimensions.scan_for_keys(table.read(), wanted, collation)
+
+
+def _add(table: Table | DatabaseTable, assignment: Assignment, label: str) -> _Added:
+    """Add the new rows of an assignment. A row that a database refuses gives its key a message in place of an id."""
+    ids, new_rows, new_count = assignment
+    added, count = table.append(new_rows, label=label) if new_count else (new_rows, 0)
+    if count == new_count:
+        return _Added(ids, count)
+    *keys, foreign_key = ids.columns
+    refused = table.refused().join(new_rows.subtract(added), new_rows.columns, "left_semi")
+    messages = refused.groupBy(F.col(table.id_column).alias(foreign_key)).agg(F.max("message").alias("message"))
+    judged = materialize(ids.join(messages, foreign_key, "left"))
+    refusals = judged.dropna(subset="message").select(*keys, F.col("message").alias(f"{foreign_key}_message"))
+    return _Added(judged.where(F.col("message").isNull()).select(*ids.columns), count, refusals)
 
 
 def _reported(result: LoadResult) -> LoadResult:

@@ -14,6 +14,7 @@ _SMALL_INPUT_BYTES_PER_CORE = 2 << 20
 _COMPRESSION = 8
 # Sources that don't know their size, such as a database, report more than this.
 _UNKNOWN_BYTES = 1 << 56
+_FEW_VALUES = 256
 _SCAN_STEPS = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Union"}
 
 
@@ -44,6 +45,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return sum(sizes) <= _broadcast_limit(rows)
 
 
+def few_values(column: DataFrame) -> list | None:
+    """The values of a DataFrame of one column, if they are few enough to name in a scan's filter; else None."""
+    values = [value for (value,) in column.limit(_FEW_VALUES + 1).collect()]
+    return values if len(values) <= _FEW_VALUES else None
+
+
 def measured(table: DataFrame) -> DataFrame:
     """The table in a form whose size is cheap to judge. A computed one is written; a stored one is never copied."""
     is_stored = estimated_bytes(table) < _UNKNOWN_BYTES and _SCAN_STEPS.issuperset(_steps(_plan(table)))

@@ -61,14 +61,14 @@ class DatabaseTable(JdbcTable):
     def append(self, rows: DataFrame, batch: str | None = None, label: str = "") -> Appended:
         """Insert the rows that the database accepts, unless a ``batch`` of that name was appended before.
 
-        The rows must have new ids. Each one that is refused goes to ``refused`` and costs no other row. A database
-        has no use for a ``label``.
+        The rows must have new ids. Each one that is refused goes to ``refused`` and costs no other row. So does
+        one that comes with a ``message`` already. A database has no use for a ``label``.
         """
-        if batch is None:
+        if batch is None and "message" not in rows.columns:
             with suppress(WriteError):
                 self.fill(rows, attempts=1)
                 return Appended(rows, rows.count())
-        elif self.has_batch(batch):
+        elif batch and self.has_batch(batch):
             return Appended(empty_frame(self.spark, rows.schema), 0)
 
         for table in (self._refused, self._sources, self._batches):
@@ -80,7 +80,7 @@ class DatabaseTable(JdbcTable):
             staging.fill(empty_frame(self.spark, staging.schema).unionByName(rows, allowMissingColumns=True))
             self._admit(staging, batch)
             refused = materialize(staging.read().where(F.col("message").isNotNull()).select(self.id_column))
-        accepted = rows.join(refused, self.id_column, "left_anti")
+        accepted = rows.join(refused, self.id_column, "left_anti").drop("message")
         return Appended(accepted, accepted.count())
 
     def refused(self) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import math
 import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,13 +23,26 @@ from pyspark.sql import types as T
 from pricewatch import schemas
 from pricewatch.errors import ConfigurationError, WriteError
 from pricewatch.runtime.location import Location, OwnFolder
-from pricewatch.runtime.session import is_single_process
+from pricewatch.runtime.session import is_single_process, settings
 from pricewatch.schemas import empty_frame
 
 log = logging.getLogger(__name__)
 
 _ROWS_PER_TRIP = 10_000
-_IDS_PER_READ_TASK = 50_000
+_READING = {"fetchsize": str(_ROWS_PER_TRIP), "preferTimestampNTZ": "true"}
+_ROWS_PER_READ_TASK = 50_000
+_CELLS_PER_HISTOGRAM = 256
+# A histogram's cell is divided further while it has more than this share of one task's rows.
+_COARSEST_CELL = 1 / 8
+_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
+
+class IdRange(NamedTuple):
+    """The lowest and the highest of some consecutive rows' ids, and the number of those rows."""
+
+    low: int
+    high: int
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -80,6 +97,20 @@ class Statements:
             result = statement.executeQuery()
             return [result.getString(1) for _ in iter(result.next, False)]
 
+    def id_ranges(self, sql: str) -> list[IdRange]:
+        """The rows of a query that gives few, each the least id, the greatest id and the size of a group."""
+        with self._prepared(sql, ()) as statement:
+            result = statement.executeQuery()
+            found = [IdRange(*map(result.getLong, (1, 2, 3))) for _ in iter(result.next, False)]
+        return sorted(piece for piece in found if piece.rows)
+
+    def stored_name(self, name: str) -> str:
+        """An unquoted name as the database spells it."""
+        database = self.connection.getMetaData()
+        if database.storesUpperCaseIdentifiers():
+            return name.upper()
+        return name.lower() if database.storesLowerCaseIdentifiers() else name
+
     def required_columns(self, table: str) -> list[str]:
         """The columns of a table that may not be null."""
         with self._prepared(f"SELECT * FROM {table} WHERE 1 = 0", ()) as statement:
@@ -112,6 +143,7 @@ class JdbcTable:
         self.spark, self.connection, self.name, self.schema = spark, connection, name, schema
         self.id_column = schema.names[0]
         self._options = {**connection.options, "url": connection.url, "dbtable": name}
+        self._reading = {**connection.options, **_READING, "url": connection.url}
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(connection.url)
 
     def exists(self) -> bool:
@@ -142,20 +174,56 @@ class JdbcTable:
             queries = (f"SELECT {end}({self.quoted(self.id_column)}) FROM {self.name}" for end in ("MIN", "MAX"))
             return tuple(int(sql.texts(query)[0] or 0) for query in queries)
 
+    def count_up_to(self, highest_id: int) -> int:
+        """The number of rows with at most this id."""
+        with self.statements() as sql:
+            query = f"SELECT COUNT(*) FROM {self.name} WHERE {self.quoted(self.id_column)} <= ?"
+            return int(sql.texts(query, highest_id)[0])
+
+    def even_ranges(self, after: int | None = None) -> list[IdRange]:
+        """The ids, or those ``after`` one, as one range per connection, cut at their quantiles. Few rows are one range.
+
+        The database counts its ids in a histogram, and again within any cell that is too full, so that gaps and
+        crowds of any size leave the ranges even. Only the counts leave it.
+        """
+        row_id = self.quoted(self.id_column)
+        summary = f"SELECT MIN({row_id}), MAX({row_id}), COUNT(*) FROM"
+
+        def cells(piece: IdRange, most_rows: float) -> Iterator[IdRange]:
+            if piece.rows <= most_rows or piece.low == piece.high:
+                yield piece
+                return
+            cell = f"FLOOR({row_id} / {1 + (piece.high - piece.low) // _CELLS_PER_HISTOGRAM}) AS cell"
+            placed = f"SELECT {row_id}, {cell} FROM {self.name} WHERE {self._within(piece)}"
+            for part in sql.id_ranges(f"{summary} ({placed}) placed GROUP BY cell"):
+                yield from cells(part, most_rows) if part != piece else [part]
+
+        with self.statements() as sql:
+            whole = sql.id_ranges(f"{summary} {self.name}" + ("" if after is None else f" WHERE {row_id} > {after}"))
+            total = sum(piece.rows for piece in whole)
+            tasks = min(self.connection.max_connections, math.ceil(total / _ROWS_PER_READ_TASK))
+            return _gathered(list(cells(whole[0], total / tasks * _COARSEST_CELL)), tasks) if tasks > 1 else whole
+
     def read(self) -> DataFrame:
-        """The rows stored now, read in parallel by ranges of ids. Values that don't fit the schema are null."""
-        lowest, highest = self.id_range()
-        rows = self.spark.read.format("jdbc").load(
-            **self._options,
-            partitionColumn=self.id_column,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=min(self.connection.max_connections, 1 + (highest - lowest) // _IDS_PER_READ_TASK),
-            fetchsize=_ROWS_PER_TRIP,
-            preferTimestampNTZ=True,
-        )
-        typed = [F.col(column.name).try_cast(column.dataType).alias(column.name) for column in self.schema]
-        return rows.where(F.col(self.id_column) <= highest).select(*typed)
+        """The rows stored now, read in parallel by ``even_ranges``. Values that don't fit the schema are null."""
+        ranges = [self._within(piece) for piece in self.even_ranges()] or ["1 = 0"]
+        rows = self.spark.read.jdbc(self.connection.url, self.name, predicates=ranges, properties=self._reading)
+        return self._typed(rows)
+
+    def in_catalog(self) -> DataFrame:
+        """The table through Spark's JDBC catalog, which also hands aggregates to the database."""
+        catalog = f"pricewatch_{hashlib.sha1(repr(self._reading).encode()).hexdigest()[:12]}"
+        setting = f"spark.sql.catalog.{catalog}"
+        with self.statements() as sql:
+            name = sql.stored_name(self.name)
+        # The session keeps a catalog once it has opened it, so the password need not stay among its settings.
+        with settings(self.spark, {setting: _CATALOG} | {f"{setting}.{k}": v for k, v in self._reading.items()}):
+            return self._typed(self.spark.table(f"{catalog}.{name}"))
+
+    def query(self, select: str, schema: T.StructType) -> DataFrame:
+        """What the table's database answers to a query, over one connection, under the names and types of a schema."""
+        rows = self.spark.read.format("jdbc").load(**self._reading, query=select).toDF(*schema.names)
+        return self._typed(rows, schema)
 
     def fill(self, rows: DataFrame, attempts: int = 3) -> None:
         """Insert rows that have new ids, each exactly once, from the executors. Fails unless all go in.
@@ -186,3 +254,17 @@ class JdbcTable:
         connect = self._dialect.createConnectionFactory(options(jvm.PythonUtils.toScalaMap(self._options)))
         with closing(connect.apply(-1)) as connection:
             yield Statements(connection)
+
+    def _within(self, piece: IdRange) -> str:
+        return f"{self.quoted(self.id_column)} BETWEEN {piece.low} AND {piece.high}"
+
+    def _typed(self, rows: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+        return rows.select(*(F.col(c.name).try_cast(c.dataType).alias(c.name) for c in schema or self.schema))
+
+
+def _gathered(cells: list[IdRange], tasks: int) -> list[IdRange]:
+    """Consecutive cells joined into at most so many ranges of about equally many rows."""
+    ends = list(accumulate(cell.rows for cell in cells))
+    task_of = {cell: (2 * end - cell.rows) * tasks // (2 * ends[-1]) for cell, end in zip(cells, ends)}
+    groups = [list(group) for _, group in groupby(cells, task_of.get)]
+    return [IdRange(group[0].low, group[-1].high, sum(cell.rows for cell in group)) for group in groups]

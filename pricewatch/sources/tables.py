@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from string import digits
@@ -18,11 +19,17 @@ from pyspark.sql import types as T
 from pricewatch import schemas
 from pricewatch.errors import ConfigurationError, WriteError
 from pricewatch.functions.times import calendar_columns
+from pricewatch.operators.changes import CHANGE, difference
 from pricewatch.runtime.location import Location, OwnFile, OwnFolder
 from pricewatch.schemas import empty_frame
 
 _MERGED_AT_ONCE = 8
 _KEPT_FOR_READERS = 2
+# A follower that is this many writes behind has to read the whole table again.
+_MOST_LOGGED_WRITES = 10_000
+# A compacted day has at least this many row groups, unless they would have fewer rows than the first bound.
+_ROW_GROUPS_PER_DAY = 16
+_ROW_GROUP_ROWS = (64, 1 << 18)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -39,6 +46,33 @@ class Appended(NamedTuple):
     count: int
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A table's ``rows`` at a ``position``, which a follower stores to ask later for what has changed since."""
+
+    rows: DataFrame
+    position: str
+    _table: Table
+    _contents: _Contents
+    _marker: Location
+
+    def knows_changes_since(self, position: str | None) -> bool:
+        """Whether that is a position of this table, and every write after it was logged."""
+        uri, _, writes = (position or "").rpartition("#")
+        return uri == self._table.location.uri and self._contents.unlogged <= int(writes) <= self._contents.writes
+
+    def changes_since(self, position: str) -> DataFrame:
+        """The rows added and taken away since a known position, each with its ``CHANGE``. No other row is read."""
+        seen = int(position.rpartition("#")[2])
+        folders = [folder for folder, write in self._contents.write_by_change.items() if write > seen]
+        schema = schemas.schema(self._table.schema, **{CHANGE: schemas.ID})
+        return self._table.read_batches(folders, schema).fillna({CHANGE: 1})
+
+    def acknowledge(self) -> None:
+        """Tell the table that this follower will not ask for the changes up to here again."""
+        self._marker.write_text(str(self._contents.writes), overwrite=True)
+
+
 @dataclass
 class _Contents:
     """What a table consists of after a write."""
@@ -52,12 +86,16 @@ class _Contents:
     # Batch names are remembered for good. Of those that count up from 0, as a stream's do, only the count is.
     names: list[str] = field(default_factory=list)
     count_by_stem: dict[str, int] = field(default_factory=dict)
+    # The folders that tell followers what each write after the first ``unlogged`` ones has changed.
+    write_by_change: dict[str, int] = field(default_factory=dict)
+    unlogged: int = 0
+    note: dict = field(default_factory=dict)
 
     def folders(self) -> list[str]:
         return [*self.folder_by_day.values(), *self.rows_by_folder]
 
     def top_folders(self) -> set[str]:
-        return {folder.partition("/")[0] for folder in self.folders()}
+        return {folder.partition("/")[0] for folder in [*self.folders(), *self.write_by_change]}
 
     def knows(self, name: str) -> bool:
         stem = name.rstrip(digits)
@@ -96,7 +134,7 @@ class Table:
 
     ``inherited`` names Parquet data elsewhere that version 0 starts from; it is only ever read. With a
     ``time_column``, rows also have its ``date`` and ``month``. Batches are partitioned by month, because late rows
-    would give each a tiny file for many a day. ``compact`` stores them by day.
+    would give each a tiny file for many a day. ``compact`` stores them by day, ordered by ``cluster_column``.
     """
 
     def __init__(
@@ -105,11 +143,13 @@ class Table:
         schema: T.StructType,
         inherited: Sequence[str] = (),
         time_column: str | None = None,
+        cluster_column: str | None = None,
     ) -> None:
         self.location = location
         self.schema = schema
         self._inherited = list(inherited)
         self._time_column = time_column
+        self._cluster_column = cluster_column or schema.names[0]
         self._highest_after_writes = {} if inherited else {0: 0}
 
     def version(self) -> int:
@@ -120,6 +160,14 @@ class Table:
         """The folders that have been written since the table was last compacted."""
         return list(self._contents().rows_by_folder)
 
+    def rows_in(self, batches: Iterable[str]) -> int:
+        """The number of rows in some of the ``batches``."""
+        return sum(map(self._contents().rows_by_folder.get, batches))
+
+    def note(self) -> dict:
+        """What the last write with a ``note`` noted. It counts together with that write, so it can hold progress."""
+        return self._contents().note
+
     def has_batch(self, name: str) -> bool:
         """Whether a batch of this name was written, also if the table has been rewritten since."""
         return self._contents().knows(name)
@@ -142,13 +190,19 @@ class Table:
 
         ``schema`` may name further columns; they are null in the rows that were written without them.
         """
-        contents, schema = self._contents(), schema or self.schema
-        batches = [name for name in contents.rows_by_folder if not (without and name.startswith(f"batch={without}"))]
-        return self._read(schema, batches, contents.folder_by_day.values(), inherited=not contents.version)
+        return self._rows(self._contents(), without, schema)
 
-    def read_batches(self, folders: Sequence[str]) -> DataFrame:
+    def read_batches(self, folders: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
         """The rows of some of the ``batches``."""
-        return self._read(self.schema, folders)
+        return self._read(schema or self.schema, folders)
+
+    def follow(self, follower: str) -> Feed:
+        """The table as it stands. From now on, writes keep their changes until this follower has acknowledged them."""
+        marker = self.location / f"_followers/{follower}"
+        if not marker.exists():
+            marker.write_text("0")
+        contents = self._contents()
+        return Feed(self._rows(contents), f"{self.location.uri}#{contents.writes}", self, contents, marker)
 
     def highest_id(self) -> int:
         """The highest value that the first column has held; 0 for a new table. Only inherited rows are ever scanned."""
@@ -158,24 +212,30 @@ class Table:
             self._highest_after_writes[contents.writes] = contents.highest_id
         return contents.highest_id
 
-    def append(self, rows: DataFrame, batch: str | None = None, label: str = "") -> Appended:
+    def append(self, rows: DataFrame, batch: str | None = None, label: str = "", note: dict | None = None) -> Appended:
         """Add ``rows``, unless a ``batch`` of that name was written before. ``read`` can leave out a ``label``."""
         contents = self._contents()
         if batch and contents.knows(batch):
             return Appended(self._read(rows.schema, []), 0)
         added = self._add_batch(contents, rows, label)
-        self._commit(contents, batch)
+        self._commit(contents, batch, note=note, log=lambda: next(reversed(contents.rows_by_folder)))
         return added
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: str | None = None, note: dict | None = None) -> DataFrame:
         """Make ``rows``, which may be computed from this table, its whole content; return them as stored."""
         contents = self._contents()
+        before = copy(contents)
         # The ids of rows that are left out must not be given to new ones.
         contents.highest_id = self.highest_id()
         contents.version += 1
         contents.rows_by_folder, contents.folder_by_day, contents.extra_columns = {}, {}, {}
         added = self._add_batch(contents, rows)
-        self._commit(contents, batch)
+
+        def log_difference() -> str:
+            changes = difference(self._without_calendar(self._rows(before)), added.rows)
+            return self._write_batch(_Contents(), changes, "changes.")[0]
+
+        self._commit(contents, batch, note=note, log=log_difference)
         return added.rows
 
     def merge_batches(self) -> None:
@@ -195,10 +255,12 @@ class Table:
             self._add_batch(contents, self._merged(self._read(self.stored_schema(), alike)))
             self._commit(contents)
 
-    def compact(self) -> int:
+    def compact(self, row_group_rows: int | None = None) -> int:
         """Store all rows by day, free at once what this run had written before, and return the days rewritten.
 
-        Only the days that have had rows since the last compaction are read and written again.
+        Only the days that have had rows since the last compaction are read and written again. Each is sorted by the
+        cluster column and cut into row groups, by default the smaller the fewer rows a day has. Their bounds and Bloom
+        filters let a scan for some values of that column pass over nearly all of them.
         """
         contents, schema = self._contents(), self.stored_schema()
         loose = self._read(schema, contents.rows_by_folder, inherited=not contents.version)
@@ -206,8 +268,11 @@ class Table:
         days = [f"month={month}/date={date}" for month, date in loose.select(*names).distinct().collect()]
         if days or contents.rows_by_folder:
             earlier = [contents.folder_by_day[day] for day in days if day in contents.folder_by_day]
-            rows = loose.unionByName(self._read(schema, [], earlier)).hint("rebalance", "date")
-            folder, _ = self._write(contents, rows, "days=", ["month", "date"])
+            rows = loose.unionByName(self._read(schema, [], earlier))
+            layout = _skippable(self._cluster_column, row_group_rows or _row_group_rows(rows.count(), len(days)))
+            # The id spreads a hot value over several tasks.
+            clustered = rows.orderBy("month", "date", self._cluster_column, self.schema.names[0])
+            folder, _ = self._write(contents, clustered, "days=", ["month", "date"], **layout)
             contents.rows_by_folder = {}
             contents.folder_by_day |= {day: f"{folder}/{day}" for day in days}
             contents.version += 1
@@ -237,19 +302,24 @@ class Table:
         return rows.hint("rebalance", "month") if self._time_column else rows.hint("rebalance")
 
     def _add_batch(self, contents: _Contents, rows: DataFrame, label: str = "") -> Appended:
-        partitions = ["month"] if self._time_column else []
-        folder, count = self._write(contents, self._with_calendar(rows), f"batch={label}", partitions)
+        folder, count = self._write_batch(contents, rows, label)
         contents.rows_by_folder[folder] = count
         return Appended(self._read(self._without_calendar(rows).schema, [folder]), count)
 
-    def _write(self, contents: _Contents, rows: DataFrame, prefix: str, partitions: list[str]) -> tuple[str, int]:
+    def _write_batch(self, contents: _Contents, rows: DataFrame, label: str) -> tuple[str, int]:
+        partitions = ["month"] if self._time_column else []
+        return self._write(contents, self._with_calendar(rows), f"batch={label}", partitions)
+
+    def _write(
+        self, contents: _Contents, rows: DataFrame, prefix: str, partitions: list[str], **options
+    ) -> tuple[str, int]:
         """Write a new folder, note its columns and ids in ``contents``, and return its name and number of rows."""
         name, first, seen = prefix + uuid.uuid4().hex, self.schema[0], Observation()
         highest = F.max(first.name if first.dataType == schemas.ID else F.lit(0))
         observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), highest.alias("highest"))
         folder = self._own.folders[name] = OwnFolder.create(self.location / name)
         try:
-            observed.write.partitionBy(*partitions).mode("append").parquet(folder.path)
+            observed.write.options(**options).partitionBy(*partitions).mode("append").parquet(folder.path)
         except BaseException:
             folder.remove()
             raise
@@ -258,7 +328,24 @@ class Table:
         contents.extra_columns |= dict(self._without_calendar(rows).drop(*self.schema.names).dtypes)
         return name, seen.get["rows"]
 
-    def _commit(self, contents: _Contents, batch: str | None = None, replaced_days: Sequence[str] = ()) -> None:
+    def _log_change(self, contents: _Contents, log: Callable[[], str] | None) -> None:
+        """If the table is followed, keep the folder that ``log`` gives. Give up those that all followers have seen."""
+        seen = [int(marker.read_text() or 0) for marker in self.location.glob("_followers/*")]
+        write = contents.writes + 1
+        contents.unlogged = max(contents.unlogged, min(seen, default=write), write - _MOST_LOGGED_WRITES)
+        logged = contents.write_by_change | ({log(): write} if seen and log else {})
+        contents.write_by_change = {folder: number for folder, number in logged.items() if number > contents.unlogged}
+
+    def _commit(
+        self,
+        contents: _Contents,
+        batch: str | None = None,
+        replaced_days: Sequence[str] = (),
+        note: dict | None = None,
+        log: Callable[[], str] | None = None,
+    ) -> None:
+        self._log_change(contents, log)
+        contents.note = contents.note if note is None else note
         if self._contents().writes != contents.writes:
             raise WriteError(f"Another job has written to {self.location.path} meanwhile")
         own, contents.writes = self._own, contents.writes + 1
@@ -287,6 +374,10 @@ class Table:
     def _without_calendar(self, rows: DataFrame) -> DataFrame:
         return rows.drop("date", "month") if self._time_column else rows
 
+    def _rows(self, contents: _Contents, without: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+        batches = [name for name in contents.rows_by_folder if not (without and name.startswith(f"batch={without}"))]
+        return self._read(schema or self.schema, batches, contents.folder_by_day.values(), not contents.version)
+
     def _read(
         self, schema: T.StructType, batches: Iterable[str], days: Iterable[str] = (), inherited: bool = False
     ) -> DataFrame:
@@ -300,3 +391,19 @@ class Table:
                 reader = spark.read.schema(schemas.schema(stored, **{kind: schemas.TEXT}))
                 parts.append(reader.option("basePath", self.location.path).parquet(*paths).select(*stored.names))
         return reduce(DataFrame.unionByName, parts) if parts else self._with_calendar(empty_frame(spark, schema))
+
+
+def _row_group_rows(rows: int, days: int) -> int:
+    fewest, most = _ROW_GROUP_ROWS
+    return min(max(rows // max(1, days * _ROW_GROUPS_PER_DAY), fewest), most)
+
+
+def _skippable(column: str, row_group_rows: int) -> dict:
+    """Parquet's options for row groups of so many rows, each with a Bloom filter of one column."""
+    return {
+        "parquet.block.row.count.limit": row_group_rows,
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.expected.ndv#{column}": row_group_rows,
+        # Parquet writes no Bloom filter beside a dictionary.
+        f"parquet.enable.dictionary#{column}": False,
+    }

@@ -10,10 +10,13 @@ from pricewatch import schemas
 from pricewatch.errors import NoInputError
 from pricewatch.runtime.location import Location
 from pricewatch.schemas import Star
+from pricewatch.sources.key_index import KeyIndex
 from pricewatch.sources.tables import Table
 
 TABLE_NAMES = ("fornecedores", "sellers", "products", "listings")
 
+_NATURAL_KEYS = {"fornecedores": ["code"], "sellers": ["name", "fk_fornecedor"], "products": ["code"]}
+_LISTINGS_LAYOUT = {"time_column": "created_at", "cluster_column": "fk_product"}
 _ORIGIN_FILE = "_origin.json"
 
 
@@ -23,7 +26,7 @@ def load_label(last_listing_id: int) -> str:
 
 
 class Warehouse:
-    """The four tables in a folder, with the listings partitioned by month, or by day once compacted.
+    """The four tables in a folder, with the listings partitioned by month, or by day and product once compacted.
 
     A table starts from ``<path>/<name>.parquet`` where that exists, so a plain export of the four tables
     is a warehouse already. What jobs add goes to ``<path>/<name>/``. A new path is an empty warehouse.
@@ -39,11 +42,15 @@ class Warehouse:
                 self.location / name,
                 schemas.TABLES[name],
                 inherited=origin.get(name, ()),
-                time_column="created_at" if name == "listings" else None,
+                **(_LISTINGS_LAYOUT if name == "listings" else {}),
             )
             for name in TABLE_NAMES
         }
         self.stores, self.sellers, self.products, self.listings = self._tables.values()
+        self.key_indexes = {
+            self._tables[name]: KeyIndex(self._tables[name], keys, self.location / f"key_indexes/{name}")
+            for name, keys in _NATURAL_KEYS.items()
+        }
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> Warehouse:

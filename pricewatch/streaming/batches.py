@@ -11,6 +11,7 @@ from pricewatch.runtime.scratch import scratch_scope
 from pricewatch.runtime.session import is_single_process, settings, shuffle_partitions
 from pricewatch.sources.tables import Table
 
+_LOGS = ("offsets", "commits")
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -45,6 +46,13 @@ def start_batches(
         return writer.option("checkpointLocation", (home / "progress").path).start()
 
 
+def unfinished_batch(home: Location) -> int | None:
+    """The number of the batch that the last query in ``home`` began but did not finish, if any."""
+    begun, finished = ({file.path.rpartition("/")[2] for file in home.glob(f"progress/{log}/[0-9]*")} for log in _LOGS)
+    last = max(map(int, begun), default=None)
+    return None if str(last) in finished else last
+
+
 def update_once(table: Table, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> None:
     """Replace a small table by ``update`` of its rows, unless it has had this batch."""
     if not table.has_batch(str(batch_id)):

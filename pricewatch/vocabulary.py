@@ -11,6 +11,9 @@ BRANDS = tuple(
     "Lenovo".split()
 )
 
+# The collation under which 'Loja São João' and 'LOJA SAO JOAO' are one name.
+IGNORING_CASE_AND_ACCENTS = "UNICODE_CI_AI"
+
 # Colour words that make a product variant.
 COLOURS = tuple(
     "preto black azul blue verde green branco white cinza gray graphite violet violeta pink rosa".split()

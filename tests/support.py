@@ -4,7 +4,7 @@ import io
 import json
 import math
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -118,6 +118,23 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_metrics(rows: DataFrame, step: str, metric: str) -> list[int]:
+    """Run a DataFrame, and give a metric of each step of its plan whose description starts with ``step``."""
+
+    def steps(node) -> Iterator:
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from steps(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from steps(node.plan())
+        for index in range(node.children().size()):
+            yield from steps(node.children().apply(index))
+
+    rows.collect()
+    nodes = steps(rows._jdf.queryExecution().executedPlan())
+    return [node.metrics().apply(metric).value() for node in nodes if node.simpleString(100).startswith(step)]
+
+
 def page(*structured, body: str = "") -> str:
     """A made-up page with one JSON-LD script per value; a text is taken as the script's raw content."""
     scripts = [value if isinstance(value, str) else json.dumps(value) for value in structured]
