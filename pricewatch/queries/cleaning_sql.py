@@ -90,3 +90,5 @@ SELECT url, min(created_at_ts) AS first_at, max(created_at_ts) AS last_at,
     last_reviews - first_reviews AS new_reviews
 FROM readings GROUP BY url
 """
+
+DICTIONARY_BRANDS_MODELS = PRODUCT_BRANDS_MODELS

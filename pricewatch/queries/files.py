@@ -1,14 +1,15 @@
 """Folders of snapshot files and of watchlist workbooks, restored from the tables that archive them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
+from pricewatch.operators.skew import lookup
 from pricewatch.operators.watchlist import detect_sheet_columns
 from pricewatch.queries.inputs import output_folder, restored_folder
 from pricewatch.runtime.sizes import spread
 from pricewatch.sources import snapshot_files, workbooks
-from pricewatch.sources.folders import read_files
+from pricewatch.sources.folders import list_files, read_files, stored_listing
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.watchlists import read_workbook_links
 from pricewatch.vocabulary import CSV_SNAPSHOTS, WORKBOOK_SNAPSHOTS
@@ -51,6 +52,19 @@ def write_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_files.snapshot_records(decoded, schemas.SNAPSHOT_ROWS).drop("file_name", "row_no")
 
 
+def split_snapshot_csv(spark: SparkSession, data_dir: str, fewest_pieces: int = 16) -> DataFrame:
+    """The snapshot rows, each with its ``position``, after exporting them in order and reading the files in pieces."""
+    columns, rows = schemas.SNAPSHOT_ROWS, read_table(spark, data_dir, "snapshot_rows")
+    folder = snapshot_files.write_snapshot_csv(rows.orderBy("row_id"), output_folder(spark))
+    listing = stored_listing(list_files(spark, folder, [CSV_SNAPSHOTS]), folder)
+    piece_bytes = min(snapshot_files.PIECE_BYTES, max(listing.largest // fewest_pieces, 64))
+    decoded = snapshot_files.decode_listed(listing, columns, piece_bytes=piece_bytes)
+    before = F.sum("rows_read").over(Window.orderBy("file_name")) - F.col("rows_read")
+    files = decoded.dropna(subset="rows_read").select("file_name", before.alias("before"))
+    rows = lookup(snapshot_files.snapshot_records(decoded, columns), files, ["file_name"], row_id="row_no")
+    return rows.select((F.col("before") + F.col("row_no")).alias("position"), *columns.names)
+
+
 def detect_watchlist_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header of each watchlist workbook, and whether its column names the product or holds links."""
     decoded = workbooks.decode_workbooks(spread(read_table(spark, data_dir, "watchlist_files")))

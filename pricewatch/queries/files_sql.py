@@ -12,3 +12,5 @@ WRITE_SNAPSHOT_CSV = f"""
 SELECT {", ".join(_READ_BACK[field.dataType].format(field.name) for field in schemas.SNAPSHOT_ROWS)}
 FROM snapshot_rows
 """
+
+SPLIT_SNAPSHOT_CSV = f"SELECT row_number() OVER (ORDER BY row_id) AS position, * FROM ({WRITE_SNAPSHOT_CSV})"

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pricewatch import schemas
 from pricewatch.operators import dimensions
 from pricewatch.operators.snapshots import conform_snapshot, with_natural_keys
-from pricewatch.operators.star import OBSERVED, PRODUCT, denormalize_listings, describe_listings
-from pricewatch.plans import collect, load, repair, upkeep
+from pricewatch.operators.star import OBSERVED, PRODUCT, describe_listings
+from pricewatch.plans import collect, daily_summary, load, repair, upkeep
 from pricewatch.queries.inputs import output_folder, read_star, restored_folder, warehouse_copy
 from pricewatch.runtime.scratch import materialize
 from pricewatch.runtime.sizes import spread
+from pricewatch.sources import pushdown
 from pricewatch.sources.database import DatabaseWarehouse
 from pricewatch.sources.tables import Table, read_table
 from pricewatch.sources.warehouse import Warehouse
 from pricewatch.streaming.landing import refresh_from_folder, start_folder_load, streamed_listings
-from pricewatch.streaming.replay import replay_archive, replay_loads
-from pricewatch.vocabulary import TIME_FORMATS
+from pricewatch.streaming.replay import in_loads, replay_archive, replay_loads
+from pricewatch.vocabulary import IGNORING_CASE_AND_ACCENTS, TIME_FORMATS
 
 _LOADED = (*OBSERVED, "store_code", "seller_name", "product_code")
 
@@ -30,6 +31,24 @@ def load_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _described(warehouse, load.load_snapshot(warehouse, _rows(spark, data_dir)).listings)
 
 
+def bucketed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings, with their ids, that two successive loads append to a warehouse whose keys are bucketed."""
+    warehouse = warehouse_copy(spark, data_dir)
+    upkeep.index_keys(warehouse)
+    for rows in in_loads(_rows(spark, data_dir), 2):
+        load.load_snapshot(warehouse, rows)
+    return warehouse.listings.read_batches(warehouse.listings.batches()).select(*schemas.LISTINGS.names)
+
+
+def collated_seller_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of a load that ignores case and accents in seller names, each with its seller as stored."""
+    warehouse, rules = warehouse_copy(spark, data_dir), dimensions.Rules(seller_collation=IGNORING_CASE_AND_ACCENTS)
+    is_new = (F.col("id_seller") > warehouse.sellers.highest_id()).alias("seller_is_new")
+    loaded = load.load_snapshot(warehouse, _rows(spark, data_dir), keep=["row_id"], rules=rules)
+    described = _described(warehouse, loaded.listings, "row_id", "id_seller")
+    return described.select("row_id", "store_code", "product_code", "price", "id_seller", "seller_name", is_new)
+
+
 def collect_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that a whole collection run appends, from the watchlist and the stored pages."""
     warehouse = warehouse_copy(spark, data_dir)
@@ -81,13 +100,8 @@ def load_missing_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both written rankings after the daily refresh, from old and newly loaded listings together."""
-    written = upkeep.load_and_rank(warehouse_copy(spark, data_dir), _rows(spark, data_dir), output_folder(spark))
-
-    def labelled(ranking: str, value: str) -> DataFrame:
-        rows = written[f"{ranking}_products"]
-        return rows.select(F.lit(ranking).alias("ranking"), "position", *PRODUCT, F.col(value).alias("value"))
-
-    return labelled("cheapest", "price").unionByName(labelled("best_rated", "avaliacao"))
+    warehouse = warehouse_copy(spark, data_dir)
+    return _both_rankings(upkeep.load_and_rank(warehouse, _rows(spark, data_dir), output_folder(spark)))
 
 
 def upsert_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +135,29 @@ def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joined listings of all stores, after copying the warehouse into a relational database.
+    """The listings of all stores as joined by a relational database, after copying the warehouse into it.
 
     That is the configured database or else one inside this process. The tables get names of their own and are
     dropped afterwards, so the database is left as it was.
     """
     with DatabaseWarehouse.trial(read_star(spark, data_dir)) as database:
-        return materialize(denormalize_listings(database.read()))
+        return materialize(pushdown.star_join(database))
+
+
+def database_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both written rankings of a copy of the warehouse in such a database, which sums the listings itself."""
+    with DatabaseWarehouse.trial(read_star(spark, data_dir)) as database:
+        return _both_rankings(upkeep.rank_warehouse(database, output_folder(spark)))
+
+
+def database_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily prices and ratings per product and tracked store, kept current while such a database is loaded."""
+    star, summary = read_star(spark, data_dir), output_folder(spark)
+    with DatabaseWarehouse.trial(replace(star, listings=star.listings.limit(0))) as database:
+        for listings in in_loads(star.listings, 3):
+            database.listings.fill(listings)
+            daily_summary.update_daily_summary(database, summary)
+    return daily_summary.read_daily_summary(spark, summary)
 
 
 def compact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +180,13 @@ def deduplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.deduplicate_listings(warehouse_copy(spark, data_dir))
 
 
+def purge_suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings table after deleting the prices that are probably instalments, banners or misread."""
+    warehouse = warehouse_copy(spark, data_dir)
+    upkeep.purge_suspect_prices(warehouse)
+    return warehouse.listings.read().select(*schemas.LISTINGS.names)
+
+
 def merge_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link's current price: started from the warehouse, with the new observations merged in."""
     listings = read_star(spark, data_dir).listings
@@ -168,6 +205,14 @@ def _described(warehouse: load.AnyWarehouse, listings: DataFrame, *keep: str) ->
     return describe_listings(replace(warehouse.read(), listings=listings), keep)
 
 
+def _both_rankings(written: dict[str, DataFrame]) -> DataFrame:
+    def labelled(ranking: str, value: str) -> DataFrame:
+        rows = written[f"{ranking}_products"]
+        return rows.select(F.lit(ranking).alias("ranking"), "position", *PRODUCT, F.col(value).alias("value"))
+
+    return labelled("cheapest", "price").unionByName(labelled("best_rated", "avaliacao"))
+
+
 def _upserted(upsert: Callable, warehouse: Warehouse, table: Table, observations: DataFrame) -> DataFrame:
     stored = table.read().withColumn("is_new", F.lit(False))
     upsert(warehouse, observations)

@@ -1,10 +1,13 @@
 """The queries of ``loading`` that start from tables, in DuckDB's SQL."""
 
 from pricewatch.queries import inputs_sql as sql
+from pricewatch.queries.market_sql import SUSPECT_PRICES
 from pricewatch.queries.reports_sql import store_report_parts
 
-# The four tables as they stand after loading the snapshot rows, each under the prefix 'loaded_'.
-_LOADED = f"""
+
+def loaded_tables(seller_key: str = "name") -> str:
+    """The four tables after loading the snapshot rows, each under the prefix 'loaded_', as a WITH clause."""
+    return f"""
 WITH observations AS MATERIALIZED ({sql.KEYED_OBSERVATIONS}),
 loaded_fornecedores AS (
     SELECT id_fornecedor, name, code, false AS is_new FROM fornecedores
@@ -13,7 +16,7 @@ loaded_fornecedores AS (
         left(arg_min(fornecedor_name, row_id), 255), store_code, true
     FROM observations WHERE store_code NOT IN (SELECT code FROM fornecedores) GROUP BY store_code
 ), in_stores AS (
-    SELECT *, left(seller_name, 255) AS name
+    SELECT *, left(seller_name, 255) AS name, {seller_key} AS seller_key
     FROM observations JOIN (
         SELECT code AS store_code, min(id_fornecedor) AS fk_fornecedor FROM loaded_fornecedores GROUP BY code
     ) USING (store_code)
@@ -21,8 +24,10 @@ loaded_fornecedores AS (
     SELECT id_seller, name, fk_fornecedor, false AS is_new FROM sellers
     UNION ALL
     SELECT (SELECT coalesce(max(id_seller), 0) FROM sellers) + row_number() OVER (ORDER BY min(row_id)),
-        name, fk_fornecedor, true
-    FROM in_stores ANTI JOIN sellers USING (name, fk_fornecedor) GROUP BY name, fk_fornecedor
+        arg_min(name, row_id), fk_fornecedor, true
+    FROM in_stores
+    ANTI JOIN (SELECT {seller_key} AS seller_key, fk_fornecedor FROM sellers) USING (seller_key, fk_fornecedor)
+    GROUP BY seller_key, fk_fornecedor
 ), new_titles AS (
     SELECT *, {sql.brand("title")} AS brand
     FROM (
@@ -37,17 +42,33 @@ loaded_fornecedores AS (
 ), appended AS (
     SELECT (SELECT coalesce(max(id_list), 0) FROM listings) + row_number() OVER (ORDER BY row_id) AS id_list,
         url, price, avaliacao_val AS avaliacao, frete_price_val AS frete_price, prazo_entrega,
-        created_at_ts AS created_at, fk_product, fk_seller, fk_fornecedor
+        created_at_ts AS created_at, fk_product, fk_seller, fk_fornecedor, row_id
     FROM in_stores
-    JOIN (SELECT name, fk_fornecedor, min(id_seller) AS fk_seller FROM loaded_sellers GROUP BY ALL)
-        USING (name, fk_fornecedor)
+    JOIN (SELECT {seller_key} AS seller_key, fk_fornecedor, min(id_seller) AS fk_seller
+        FROM loaded_sellers GROUP BY ALL) USING (seller_key, fk_fornecedor)
     JOIN (SELECT code AS product_code, min(id_product) AS fk_product FROM loaded_products GROUP BY code)
         USING (product_code)
 ), loaded_listings AS (
-    SELECT * FROM listings UNION ALL BY NAME SELECT * FROM appended
+    SELECT * FROM listings UNION ALL BY NAME SELECT * EXCLUDE (row_id) FROM appended
 )
 """
 
+
+def _both_rankings(prefix: str) -> str:
+    parts = store_report_parts(f"({sql.tracked_view(prefix)})")
+    return f"""
+SELECT 'cheapest' AS ranking, position, id_product, brand, model, product_code, price AS value
+FROM ({parts["cheapest_products"]})
+UNION ALL
+SELECT 'best_rated', * FROM ({parts["best_rated_products"]})
+"""
+
+
+_LOADED = loaded_tables()
+
+# A collation key, in hex, has the weights of the base letters first. The byte 01 ends them.
+_BASE_LETTERS = "regexp_extract(icu_sort_key(name, 'en'), '^((?:..)*?)01', 1)"
+
 UPSERT_STORES = f"{_LOADED} SELECT * FROM loaded_fornecedores"
 UPSERT_SELLERS = f"{_LOADED} SELECT * FROM loaded_sellers"
 UPSERT_PRODUCTS = f"{_LOADED} SELECT * FROM loaded_products"
@@ -59,15 +80,15 @@ FROM appended, loaded_fornecedores store, loaded_sellers seller, loaded_products
 WHERE appended.fk_fornecedor = id_fornecedor AND fk_seller = id_seller AND fk_product = id_product
 """
 
-_AFTER_LOAD = store_report_parts(f"({sql.tracked_view('loaded_')})")
+BUCKETED_LOAD = f"{_LOADED} SELECT * EXCLUDE (row_id) FROM appended"
 
-LOAD_AND_RANK = f"""{_LOADED}
-SELECT 'cheapest' AS ranking, position, id_product, brand, model, product_code, price AS value
-FROM ({_AFTER_LOAD["cheapest_products"]})
-UNION ALL
-SELECT 'best_rated', * FROM ({_AFTER_LOAD["best_rated_products"]})
+COLLATED_SELLER_LOAD = f"""{loaded_tables(_BASE_LETTERS)}
+SELECT row_id, store_code, product_code, appended.price, id_seller, name AS seller_name, is_new AS seller_is_new
+FROM appended JOIN observations USING (row_id) JOIN loaded_sellers ON fk_seller = id_seller
 """
 
+LOAD_AND_RANK = _LOADED + _both_rankings("loaded_")
+
 LOAD_MISSING_OBSERVATIONS = f"""
 WITH firsts AS (
     SELECT row_id, product_code, store_code, url, created_at_ts AS created_at, price
@@ -95,6 +116,17 @@ FROM (
 
 DATABASE_STAR_JOIN = sql.joined_listings()
 
+DATABASE_RANKINGS = _both_rankings("")
+
+DATABASE_DAILY_SUMMARY = f"""
+SELECT id_product, product_code, fornecedor, date, count(*) AS observations, count(price) AS priced,
+    count(avaliacao) AS rated, {sql.mean("price")} AS price, min(price) AS min_price, max(price) AS max_price,
+    {sql.mean("avaliacao")} AS avaliacao
+FROM {sql.TRACKED} WHERE date IS NOT NULL GROUP BY id_product, product_code, fornecedor, date
+"""
+
+PURGE_SUSPECT_PRICES = f"SELECT * FROM listings ANTI JOIN ({SUSPECT_PRICES}) USING (id_list)"
+
 DEDUPLICATE_LISTINGS = """
 SELECT min(id_list) AS id_list, url, price, avaliacao, frete_price, prazo_entrega, created_at,
     fk_product, fk_seller, fk_fornecedor, count(*) AS copies

@@ -6,10 +6,21 @@ from pricewatch.operators import rankings, timelines, trends
 from pricewatch.operators import star as joins
 from pricewatch.plans.product_report import run_product_report
 from pricewatch.plans.store_report import run_store_report
-from pricewatch.queries.inputs import output_folder, read_by_product, read_star, read_tracked, read_tracked_by
+from pricewatch.plans.upkeep import compact_listings
+from pricewatch.queries.inputs import (
+    output_folder,
+    read_by_product,
+    read_star,
+    read_tracked,
+    read_tracked_by,
+    warehouse_copy,
+)
 from pricewatch.runtime.sizes import reusable
+from pricewatch.schemas import Star
 from pricewatch.sources.outputs import write_ranking
 
+_EXAMPLE_CODE = "p_bcad25a47b701d9ebacd"
+
 
 def denormalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of all stores joined to their store, seller and product, exactly as stored."""
@@ -135,7 +146,17 @@ def best_covered_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.best_covered_timelines(listings, timelines.product_catalog(listings, products))
 
 
-def product_code_trend(spark: SparkSession, data_dir: str, code: str = "p_bcad25a47b701d9ebacd") -> DataFrame:
+def product_code_trend(spark: SparkSession, data_dir: str, code: str = _EXAMPLE_CODE) -> DataFrame:
     """The daily price, seller by seller, of the product with exactly this code."""
-    view = joins.report_view(joins.filter_products(read_star(spark, data_dir), code=code))
-    return trends.daily_price_trend(view, "fornecedor", "seller")
+    return _code_trend(read_star(spark, data_dir), code)
+
+
+def compacted_code_trend(spark: SparkSession, data_dir: str, code: str = _EXAMPLE_CODE) -> DataFrame:
+    """The same from a compacted copy of the warehouse, of which only that product's row groups are read."""
+    warehouse = warehouse_copy(spark, data_dir)
+    compact_listings(warehouse)
+    return _code_trend(warehouse.read(), code)
+
+
+def _code_trend(star: Star, code: str) -> DataFrame:
+    return trends.daily_price_trend(joins.report_view(joins.filter_products(star, code=code)), "fornecedor", "seller")

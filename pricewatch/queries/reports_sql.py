@@ -157,3 +157,5 @@ SELECT fornecedor, seller, date, {_MEAN_PRICE}
 FROM {TRACKED} WHERE product_code = 'p_bcad25a47b701d9ebacd' AND date IS NOT NULL
 GROUP BY fornecedor, seller, date
 """
+
+COMPACTED_CODE_TREND = PRODUCT_CODE_TREND

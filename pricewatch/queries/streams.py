@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewatch.queries.inputs import output_folder, read_star
+from pricewatch.runtime.location import Location
 from pricewatch.sources.tables import read_table
-from pricewatch.streaming import listings, observations, pages
-from pricewatch.streaming.replay import replay_table
+from pricewatch.streaming import landing, listings, observations, pages
+from pricewatch.streaming.replay import replay_archive, replay_table
 
 
 def stream_page_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,12 @@ def _backfill(spark: SparkSession, data_dir: str, table: str, start: Callable) -
     """Replay a table by its first column, an id that rises in order of arrival."""
     rows = read_table(spark, data_dir, table)
     return replay_table(rows, rows.columns[0], start, output_folder(spark))
+
+
+def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file that has landed in a watched folder, once, with its size; empty and oddly named ones included."""
+    home = Location(spark, output_folder(spark))
+    for folder in replay_archive(read_table(spark, data_dir, "snapshot_files"), output_folder(spark)):
+        job = landing.start_file_register(home, folder, patterns=["*"])
+        job.query.awaitTermination()
+    return job.table.read().select("file_name", "size")

@@ -40,3 +40,5 @@ FROM {sql.TRACKED} WHERE date IS NOT NULL GROUP BY fornecedor, date
 """
 
 STREAM_CHEAPEST_PRODUCTS = CHEAPEST_PRODUCTS
+
+STREAM_LANDED_FILES = "SELECT file_name, octet_length(file_bytes) AS size FROM snapshot_files"
