@@ -56,11 +56,25 @@ def test_a_load_counts_refused_rows_and_goes_on(spark, database):
     assert (result.read, result.kept, result.inserted, result.failed) == (7, 7, 2, 5)
     assert sorted(row.price for row in database.listings.read().collect()) == [1, 2]
     reasons = {row.price: row.message for row in database.listings.refused().collect()}
-    assert set(reasons) == {-1, 0, None, 1}
+    assert set(reasons) == {-1, 0, None, 1, 3} and "SHORT_MODEL" in reasons[3]
     assert "POSITIVE" in reasons[-1] == reasons[0] and "NULL" in reasons[None] and "ONE_PER_PRICE" in reasons[1]
     assert "SHORT_MODEL" in database.products.refused().first().message
 
 
+def test_every_kept_row_is_inserted_or_set_aside_whichever_dimension_is_refused(spark, database):
+    with database.create().listings.statements() as sql:
+        for table, column in (("fornecedores", "name"), ("sellers", "name"), ("products", "model")):
+            sql.run(f'ALTER TABLE {table} ADD CONSTRAINT short_{table} CHECK (LENGTH("{column}") < 10)')
+    sound = {"produto": "TV", "fornecedor": "Loja", "seller": "Ana"}
+    spoiled = ["url", "fornecedor", "seller", "produto"]
+    rows = [sound | {"row_id": n, "preco_num": float(n), name: "far too long"} for n, name in enumerate(spoiled * 2)]
+    for _ in range(2):
+        load_snapshot(database, frame(spark, schemas.SNAPSHOT_ROWS, rows), batch="replayed")
+    assert sorted(row.price for row in database.listings.read().collect()) == [0, 4]
+    rules = database.listings.refused().select("price", F.regexp_extract("message", "SHORT_([A-Z]+)", 1))
+    assert_same_rows(rules, [(n, ["FORNECEDORES", "SELLERS", "PRODUCTS"][n % 4 - 1]) for n in range(8) if n % 4])
+
+
 def test_periodic_loads_count_once_despite_a_crash_and_keep_the_rankings(database, tmp_path, monkeypatch):
     def run(name: str, *lines: str) -> None:
         (tmp_path / f"produtos_scrape_{name}.csv").write_text("\n".join([header, *lines]))
