@@ -9,7 +9,8 @@ A window holds a fixed share of whatever is sorted with it, so one list of all v
 quadratic. Lists are therefore kept per region: the vectors that lean most to the same end of one of some random
 axes, at each of a few levels. Such regions part far fewer near pairs than random planes do (Andoni et al.,
 "Practical and Optimal LSH for Angular Distance", 2015). Several independent divisions into regions make up for the
-pairs that one of them does part; the calibration covers both.
+pairs that one of them does part; the calibration covers both. Embeddings that share a mean direction would all lean
+the same way, so their regions are cut around that mean, and the calibration then goes by the angles seen from there.
 
 Tasks emit link counts and spanning links, never all pairs. Exact copies are collapsed first, an overfull region
 is cut into blocks, and a crowd so tight that the triangle inequality links all of it is not compared with itself.
@@ -37,7 +38,7 @@ _MOST_AXES = 128
 _TRIAL_PAIRS = 1 << 15
 _DIVISIONS_PER_PASS = 3
 _QUERIES_PER_STRIPE = 128
-_CROWD_SAMPLE = 1024
+_SAMPLE = 1024
 _FEWEST_SAMPLED = 4
 
 
@@ -51,6 +52,7 @@ class Calibration(NamedTuple):
     window: float
     collisions: int
     recall: float
+    centre: np.ndarray | None = None
 
     @property
     def regions(self) -> int:
@@ -58,8 +60,13 @@ class Calibration(NamedTuple):
         return (2 * self.axes) ** self.levels
 
 
-def calibrate(vectors: int, threshold: float, recall: float, region_size: int, lines: int = 32) -> Calibration:
-    """The highest collision count and the fewest divisions that keep ``recall``, from the two binomial laws."""
+def calibrate(
+    vectors: int, threshold: float, recall: float, region_size: int, lines: int = 32, seen_cosine: float | None = None
+) -> Calibration:
+    """The highest collision count and the fewest divisions that keep ``recall``, from the two binomial laws.
+
+    ``seen_cosine`` is that of a pair at the threshold as seen from the centre of the regions, if that is not zero.
+    """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1")
     hit = math.erf(_WINDOW / math.sqrt(2))
@@ -70,12 +77,37 @@ def calibrate(vectors: int, threshold: float, recall: float, region_size: int, l
     regions = max(1, vectors / region_size)
     levels = math.ceil(math.log(regions, 2 * _MOST_AXES))
     axes = math.ceil(regions ** (1 / max(1, levels)) / 2)
-    parted = 1 - _chance_of_one_pole(axes, threshold) ** levels
+    parted = 1 - _chance_of_one_pole(axes, seen_cosine or threshold) ** levels
     divisions = math.ceil(math.log(1 - recall / counted, parted)) if levels else 1
     window = _WINDOW * math.sqrt(2 - 2 * threshold)
     return Calibration(divisions, levels, axes, lines, window, collisions, counted * (1 - parted**divisions))
 
 
+def calibrate_on(units: np.ndarray, vectors: int, threshold: float, recall: float, region_size: int) -> Calibration:
+    """``calibrate`` with regions around the mean of some sampled unit vectors, if that clearly saves work.
+
+    Pairs nearer to the centre are seen at wider angles. The recall holds for all but the nearest twentieth.
+    """
+
+    def work(plan: Calibration) -> float:
+        first_level = plan._replace(levels=1)
+        sizes = [np.unique(_regions(units, first_level, division), return_counts=True)[1] for division in range(4)]
+        together = np.mean([(size * (size - 1)).sum() for size in sizes]) / len(units) ** 2
+        return plan.divisions * max(region_size, vectors * together**plan.levels)
+
+    plain = calibrate(vectors, threshold, recall, region_size)
+    if not plain.levels or len(units) < _FEWEST_SAMPLED:
+        return plain
+    centre = units.mean(axis=0)
+    spread = np.quantile(np.square(units - centre).sum(axis=1), 0.05)
+    if spread <= 1 - threshold:
+        return plain
+    seen_cosine = min(threshold, 1 - (1 - threshold) / spread)
+    # Such vectors are all rather near, so it takes more lines to tell the near pairs from the others.
+    centred = calibrate(vectors, threshold, recall, region_size, 2 * plain.lines, seen_cosine)._replace(centre=centre)
+    return centred if 1.5 * work(centred) < work(plain) else plain
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.99, region_size: int = 1024
 ) -> DataFrame:
@@ -87,15 +119,19 @@ def near_duplicate_vectors(
 
     An ``embedding`` that is null, empty or zero, or holds a null or non-finite value, links with nothing, and
     neither do vectors of different lengths. Rows that repeat an id are one vector, for which the greatest usable
-    embedding stands. Rows with a null id are one row without links. Other columns are ignored.
+    embedding stands. Rows with a null id are one row without links. Other columns are ignored, and no rows
+    give none.
     """
     with lean_scope(embeddings.sparkSession) as keep:
         with lean_scope(embeddings.sparkSession) as hand_on:
             vectors = materialize(_usable_vectors(embeddings))
             points, copies = collapse_copies(vectors.dropna())
             count = points.count()
-            plan = calibrate(count, threshold, recall, region_size)
-            points = hand_on(_routed(points, plan, _crowd_centres(points, count, threshold, region_size), threshold))
+            stride = math.ceil(max(1, count) / _SAMPLE)
+            samples = _sample_by_length(points, stride)
+            plan = calibrate_on(max(samples, key=len, default=[]), count, threshold, recall, region_size)
+            centres = _crowd_centres(samples, threshold, fewest=max(_FEWEST_SAMPLED, region_size / 2 / stride))
+            points = hand_on(_routed(points, plan, centres, threshold))
             members = vectors.select("id").join(copies, "id", "left")
             members = hand_on(members.withColumn("original", F.coalesce("original", "id")))
 
@@ -155,6 +191,8 @@ def _chance_of_one_pole(axes: int, cosine: float) -> float:
 def _regions(units: np.ndarray, plan: Calibration, division: int) -> np.ndarray:
     """Each vector's region in a division. Vectors of different lengths share none."""
     count, dimensions = units.shape
+    if plan.centre is not None and len(plan.centre) == dimensions:
+        units = units - plan.centre
     projections = units @ _directions(dimensions, plan.levels * plan.axes, seed=1 + division)
     poles = _pole(projections.reshape(count, plan.levels, plan.axes))
     return dimensions * plan.regions + poles @ (2 * plan.axes) ** np.arange(plan.levels)
@@ -175,21 +213,22 @@ def _unit_vectors_by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBa
         yield part, rows / norms[:, None]
 
 
-def _crowd_centres(points: DataFrame, count: int, threshold: float, region_size: int) -> list[np.ndarray]:
-    """The mean directions of the groups of near copies that seem, from a bounded sample, to fill half a region.
+def _sample_by_length(points: DataFrame, stride: int) -> list[np.ndarray]:
+    """About one point in ``stride``, and never more than a fixed number, as unit vectors of each length."""
+    drawn = points.where(F.pmod(F.xxhash64("id"), stride) == 0).orderBy("id").limit(2 * _SAMPLE)
+    batches = drawn.toArrow().combine_chunks().to_batches()
+    return [units for batch in batches for _, units in _unit_vectors_by_length(batch)]
 
-    The sample decides only which links need no search.
-    """
-    stride = math.ceil(max(1, count) / _CROWD_SAMPLE)
-    drawn = points.where(F.pmod(F.xxhash64("id"), stride) == 0).orderBy("id").limit(2 * _CROWD_SAMPLE)
-    centres, fewest = [], max(_FEWEST_SAMPLED, region_size / 2 / stride)
-    for batch in drawn.toArrow().combine_chunks().to_batches():
-        for _, units in _unit_vectors_by_length(batch):
-            is_near = units @ units.T >= threshold
-            while (members := is_near[is_near.sum(axis=1).argmax()].copy()).sum() >= fewest:
-                mean = units[members].mean(axis=0)
-                centres.append(mean / np.linalg.norm(mean))
-                is_near[:, members] = False
+
+def _crowd_centres(samples: list[np.ndarray], threshold: float, fewest: float) -> list[np.ndarray]:
+    """The mean directions of the sampled groups of near copies. They decide only which links need no search."""
+    centres = []
+    for units in samples:
+        is_near = units @ units.T >= threshold
+        while (members := is_near[is_near.sum(axis=1).argmax()].copy()).sum() >= fewest:
+            mean = units[members].mean(axis=0)
+            centres.append(mean / np.linalg.norm(mean))
+            is_near[:, members] = False
     return centres
 
 
@@ -254,20 +293,28 @@ def colliding_pairs(
     """The indexes of the queries and points that collide on at least ``collisions`` lines, a stripe at a time.
 
     Both arguments have a row of projections per line. With ``only_later``, a query meets only higher indexes.
+
+    A window's members are the difference of two prefixes of the sorted line, as bit sets. Those are added to counters
+    that are kept bit by bit, 64 points to a word, and that start so high that the wanted count overflows them.
     """
-    order = np.argsort(points, axis=1)
-    unsigned = np.min_scalar_type(2 * points.shape[1])
-    ranks, lists = np.argsort(order, axis=1).astype(unsigned), np.take_along_axis(points, order, axis=1)
-    firsts, ends = (np.array(list(map(np.searchsorted, lists, queries + side)), unsigned) for side in (-window, window))
-    for start in range(0, queries.shape[1], _QUERIES_PER_STRIPE):
-        stripe, skipped = slice(start, start + _QUERIES_PER_STRIPE), start if only_later else 0
-        counts = np.zeros((firsts[:, stripe].shape[1], points.shape[1] - skipped), np.uint8)
-        for rank, first, end in zip(ranks[:, skipped:], firsts[:, stripe, None], ends[:, stripe, None]):
-            # Ranks before the window wrap round to large numbers, so one comparison tests both of its ends.
-            counts += (rank - first < end - first).view(np.uint8)
-        passing = counts >= collisions
-        query, point = np.nonzero(np.triu(passing, 1) if only_later else passing)
-        yield query + start, point + skipped
+    count, digits = points.shape[1], max(1, collisions).bit_length()
+    passing = np.full((queries.shape[1], -(-count // 64)), -(collisions == 0), np.int64)
+    counters = [np.full_like(passing, -(-collisions >> digit & 1)) for digit in range(digits)]
+    for centres, line in zip(queries, points):
+        order, prefixes = np.argsort(line), np.zeros((count + 1, passing.shape[1]), np.int64)
+        prefixes[np.arange(1, count + 1), order >> 6] = 1 << (order & 63)
+        np.bitwise_or.accumulate(prefixes, out=prefixes)
+        first, end = np.searchsorted(line[order], [centres - window, centres + window])
+        carry = prefixes.take(end, axis=0) ^ prefixes.take(first, axis=0)
+        for counter in counters:
+            counter ^= carry
+            carry &= ~counter
+        passing |= carry
+    for start in range(0, len(passing), _QUERIES_PER_STRIPE):
+        stripe = passing[start : start + _QUERIES_PER_STRIPE].astype("<i8").view(np.uint8)
+        query, point = np.nonzero(np.unpackbits(stripe, axis=1, count=count, bitorder="little").view(bool))
+        is_wanted = (point > query + start) | (not only_later)
+        yield query[is_wanted] + start, point[is_wanted]
 
 
 def _search_tile(tile: pa.Table, division: int, is_one_block: bool, plan: Calibration, threshold: float) -> pa.Table:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pricewatch.llm import queries
-from pricewatch.llm.embedding_dedup import _regions, calibrate, colliding_pairs, near_duplicate_vectors
+from pricewatch.llm.embedding_dedup import _regions, calibrate, calibrate_on, colliding_pairs, near_duplicate_vectors
 from tests.llm.corpus import lowest_reachable, with_clashes
 from tests.support import assert_same_rows, frame, stored_rows
 
@@ -56,6 +56,31 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert not any(links[i] for i in range(1000, 2000))
 
 
+def leaning(rng: np.random.Generator, count: int) -> np.ndarray:
+    """Unit vectors with a typical cosine of 0.7."""
+    rows = math.sqrt(0.7) + math.sqrt(0.3) * rng.standard_normal((count, 256), np.float32)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def test_a_shared_mean_direction_leaves_regions_small_and_the_recall_whole():
+    rng, count = np.random.default_rng(5), 100_000
+    units = leaning(rng, count)
+    plan, partners = calibrate_on(units[:1000], count, 0.9, 0.99, 1024), turned(rng, units[:2000], 0.9)
+    regions = [_regions(units, plan, division) for division in range(plan.divisions)]
+    met = [own[:2000] == _regions(partners, plan, division) for division, own in enumerate(regions)]
+    sizes = np.concatenate([np.unique(own, return_counts=True)[1] for own in regions])
+    assert np.any(met, axis=0).mean() >= 0.98 and sizes.max() < 3000 and np.square(sizes).sum() < count**2 / 3
+
+
+def test_recall_among_vectors_with_a_shared_mean_direction(spark):
+    rng = np.random.default_rng(6)
+    rows = leaning(rng, 1000).astype(np.float64)
+    assert calibrate_on(rows, 2000, 0.9, 0.95, 128).centre is not None
+    rows = np.concatenate([rows, turned(rng, rows, 0.900001)])
+    found = near_duplicate_vectors(frame(spark, VECTORS, enumerate(rows.tolist())), recall=0.95, region_size=128)
+    assert found.where("n_links = 1 AND component_id = vec_id % 1000").count() >= 0.93 * 2000
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]] * 2
     rows = [*enumerate(unusable, 10), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (1, None), (2, [1e300, 1e300])]
