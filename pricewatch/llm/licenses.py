@@ -10,7 +10,7 @@ import json
 import math
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,11 @@ NAMING_PHRASES = (
     Notice("cc-by-nc", "{CC BY-NC}"),
 )
 
+# Further SPDX identifiers with their labels, the commonest choice of two licences, and names such as 'GPLv3'.
+SPDX_TAGS = {"BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "ISC": "isc", "MPL-2.0": "mpl-2", "Unlicense": "unlicense"}
+DUAL_LICENSES = ("{MIT OR Apache-2.0}", "{Apache-2.0 OR MIT}")
+SHORT_GNU_NAMES = (("gpl", "2"), ("gpl", "3"), ("lgpl", "2.1"), ("lgpl", "3"), ("agpl", "3"))
+
 # Those, and the other usual ways to name or grant common licences.
 NOTICES = (
     *NAMING_PHRASES,
@@ -87,21 +92,30 @@ NOTICES = (
     Notice("cc-by-nc", "{Creative Commons Attribution-NonCommercial} License"),
     Notice("cc0", "{CC0 1.0} Universal Public Domain Dedication"),
     Notice("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
+    Notice("mit", "{MIT License Copyright} (c)"),
+    *(Notice(label, wording) for label in ("mit", "apache-2") for wording in DUAL_LICENSES),
+    *(Notice(label, f"{{SPDX-License-Identifier: {tag}}}") for tag, label in SPDX_TAGS.items()),
+    *(Notice("cc-by", f"licensed under {{CC BY {version}}}") for version in ("2.0", "2.5", "3.0")),
+    *(Notice(f"{name}-{version}", f"licensed under the {{{name}v{version}}}") for name, version in SHORT_GNU_NAMES),
     Notice("all-rights-reserved", "Copyright. {All rights reserved}"),
 )
 
 
-def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, slack: int = 4) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, notices: Sequence[Notice] = NOTICES, slack: int = 4, rarity: Mapping[str, float] | None = None
+) -> DataFrame:
     """Add or replace ``license_scan``: a struct of the text's ``n_words`` and its ``matches``, in order of place.
 
     A match has the ``start`` of its first key phrase, in words from 0, the ``notice`` by its index, the ``label``
     and a ``score``: the share of the notice's words that stand near, weighted by rarity. Later key phrases may be
-    up to ``slack`` words out of place. Rarity changes scores, but never what matches.
+    up to ``slack`` words out of place. Rarity changes scores, but never what matches. A ``rarity`` from an earlier
+    ``inverse_frequencies`` of all the notices' words spares the first pass.
 
-    Only A-Z are lower-cased. A null or empty text has no words and no matches. Every row and column stays.
+    Only A-Z are lower-cased. A null or empty text has no words and no matches, and one of any length is scanned whole.
+    Every row and column stays, and no rows give none.
     """
     parsed = [_parse(notice.wording) for notice in notices]
-    rarity = inverse_frequencies(docs, sorted({word for words, _ in parsed for word in words}))
+    rarity = rarity or inverse_frequencies(docs, sorted({word for words, _ in parsed for word in words}))
     index, table = {}, []
     for number, (notice, (words, phrases)) in enumerate(zip(notices, parsed)):
         lead_at, lead = phrases[0]

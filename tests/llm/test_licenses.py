@@ -52,6 +52,13 @@ def test_every_notice_matches_its_own_wording_in_full(spark):
     assert all((number, 1.0) in [(one.notice, one.score) for one in row] for number, row in enumerate(found))
 
 
+def test_tags_and_short_names(spark):
+    tags = {"BSD-3-Clause": {"bsd"}, "MPL-2.0": {"mpl-2"}, "ISC": {"isc"}, "MIT OR Apache-2.0": {"mit", "apache-2"}}
+    texts = {f"// SPDX-License-Identifier: {tag}": labels for tag, labels in tags.items()}
+    texts |= {"MIT License Copyright (c) 2020": {"mit"}, "CC BY 3.0": {"cc-by"}, "GPLv3": {"gpl-3"}}
+    assert [{match.label for match in row} for row in matches(spark, list(texts))] == list(texts.values())
+
+
 def test_key_phrases_are_mandatory_and_other_words_only_score(spark):
     notice = Notice("own", "anyone may {copy this work} as they like, {without any fee}")
     whole, moved, bare, too_far, lacking = matches(
