@@ -12,12 +12,16 @@ from pricewatch.llm import warc
 from pricewatch.llm.chat import ChatCodec
 from pricewatch.llm.decontamination import drop_contaminated
 from pricewatch.llm.embedding_dedup import near_duplicate_vectors
+from pricewatch.llm.inverted_index import build_index, open_index
 from pricewatch.llm.jaccard import drop_near_duplicates
+from pricewatch.llm.lexical_search import search
 from pricewatch.llm.licenses import scan_licenses
+from pricewatch.llm.periodic_runs import RunRule, collapse_periodic_runs
 from pricewatch.llm.pieces import encode_documents
 from pricewatch.llm.quality import fit_rule_ensemble
 from pricewatch.llm.sharding import write_shards
 from pricewatch.llm.token_counts import count_tokens
+from pricewatch.llm.token_records import read_shuffled, read_token_records, write_token_records
 from pricewatch.runtime.location import Location
 from pricewatch.runtime.scratch import scratch_scope
 from pricewatch.runtime.session import get_session
@@ -25,7 +29,7 @@ from pricewatch.runtime.session import get_session
 log = logging.getLogger(__name__)
 
 OPTIONS = {
-    "input": {"required": True, "help": "the Parquet table to read; for read-archives, the folder of archives"},
+    "input": {"required": True, "help": "the Parquet table to read; or the folder of archives, records or an index"},
     "output": {"required": True, "help": "the path to write, which must not exist yet"},
     "labels": {"required": True, "help": "a Parquet table that gives some doc_id of the input a quality of 0 or 1"},
     "benchmark": {"required": True, "help": "a Parquet table of item_id and text"},
@@ -36,6 +40,12 @@ OPTIONS = {
     "cosine": {"type": float, "default": 0.9, "help": "the cosine from which vectors link"},
     "recall": {"type": float, "default": 0.99, "help": "the chance of finding a pair at exactly that cosine"},
     "max-tokens": {"type": int, "default": 32_768, "help": "the length at which a conversation is cut between turns"},
+    "min-words": {"type": int, "default": 24, "help": "the fewest words of a run"},
+    "min-repeats": {"type": int, "default": 3, "help": "the fewest periods of a run"},
+    "queries": {"required": True, "help": "a Parquet table of item_id and text"},
+    "top": {"type": int, "default": 50, "help": "the documents to find per query"},
+    "end-id": {"type": int, "required": True, "help": "the token id that ends each document"},
+    "seed": {"type": int, "help": "read in the shuffled order that this number decides"},
     "shards": {"type": int, "required": True, "help": "the number of shards"},
 }
 
@@ -99,6 +109,31 @@ def run_shard(spark: SparkSession, args: argparse.Namespace) -> None:
     write_shards(spark.read.parquet(args.input), args.output, args.shards)
 
 
+def run_collapse_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Shorten each stretch that repeats the same words to its first period."""
+    return collapse_periodic_runs(spark.read.parquet(args.input), RunRule(args.min_words, args.min_repeats))
+
+
+def run_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build an inverted index of the documents."""
+    build_index(spark.read.parquet(args.input), args.output)
+
+
+def run_search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find the documents of an index that match each query best, by BM25."""
+    return search(open_index(spark, args.input), spark.read.parquet(args.queries), args.top)
+
+
+def run_write_records(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the documents' token ids as checksummed binary records, with an offset index."""
+    write_token_records(spark.read.parquet(args.input), args.output, args.tokenizer, args.end_id)
+
+
+def run_read_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Verify a folder of binary records and turn it into a table of token ids."""
+    return read_token_records(spark, args.input) if args.seed is None else read_shuffled(spark, args.input, args.seed)
+
+
 # A command returns the rows to write as Parquet, or nothing if it writes files of its own.
 COMMANDS: dict[str, tuple[Callable, str]] = {
     "write-archives": (run_write_archives, ""),
@@ -112,6 +147,11 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "encode": (run_encode, "tokenizer"),
     "format-chats": (run_format_chats, "tokenizer max-tokens"),
     "shard": (run_shard, "shards"),
+    "collapse-runs": (run_collapse_runs, "min-words min-repeats"),
+    "index": (run_index, ""),
+    "search": (run_search, "queries top"),
+    "write-records": (run_write_records, "tokenizer end-id"),
+    "read-records": (run_read_records, "seed"),
 }
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from pricewatch.llm import cli
 from pricewatch.llm.chat import ChatCodec
-from pricewatch.llm.queries import BYTE_LEVEL_TOKENIZER, PIECE_MODEL
+from pricewatch.llm.queries import BYTE_LEVEL_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER
 from tests.llm.corpus import documents, invented_words
 from tests.support import assert_same_rows, frame
 
@@ -46,6 +46,15 @@ def test_from_documents_to_shards_of_ids(spark, stored, run):
     assert all(row.round_trip and row.n_tokens > 60 and row.license_scan.matches[0].label == "mit" for row in rows)
 
 
+def test_collapsed_texts_are_searched_and_written_as_records(spark, stored, run):
+    docs = run("collapse-runs", stored("docs", documents(spark, ["buy " * 50 + "now", "a plain text"])))
+    asked = stored("asked", frame(spark, "item_id long, text string", [(7, "Plain?")]))
+    assert spark.read.parquet(run("search", run("index", docs), "--queries", asked)).first()[:3] == (7, 1, 1)
+    records = run("write-records", docs, "--tokenizer", WORD_TOKENIZER, "--end-id", "1")
+    shuffled = spark.read.parquet(run("read-records", records, "--seed", "3"))
+    assert_same_rows(shuffled.drop("ids"), [(0, 0, 3), (1, 3, 4)])
+
+
 def test_archives_read_back(spark, stored, run):
     records = [("urn:1", "a:1", b"one"), ("urn:2", "a:2", b"")]
     table = stored("records", frame(spark, "record_id string, target_uri string, payload binary", records))
