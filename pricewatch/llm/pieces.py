@@ -90,7 +90,7 @@ class PieceCodec:
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """Add or replace ``piece_ids``, their number ``n_pieces``, and ``round_trip``: whether they decode to the text.
 
-    A null text has no ids and counts as coming back. Every row and every other column stays.
+    A null text has no ids and counts as coming back. Every row and every other column stays; no rows give none.
     """
     found = PieceCodec(docs.sparkSession, model_path).encode_and_check("text")
     count = F.size(found["ids"]).cast("long")

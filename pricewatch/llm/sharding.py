@@ -49,7 +49,8 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001) -> Dat
     shard unless that bound forces a cut among them. Rows with equal id and text always do.
 
     Every row and every other column stays, and the result does not depend on partitioning. With fewer rows than
-    shards, some shards are empty. A large shard is sorted by several tasks, up to the session's shuffle partitions.
+    shards, some shards are empty, and no rows give none. A large shard is sorted by several tasks, up to the
+    session's shuffle partitions.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -28,7 +28,7 @@ def count_tokens(
     """Add or replace ``n_tokens``: the length of each whole text as the ``tokenizers`` library encodes it.
 
     No begin or end token is added, and a special string in a text counts as its one token. A null or empty
-    text has 0. Every row and every other column stays.
+    text has 0. Every row and every other column stays, and no rows give none.
 
     The broadcast table holds the ``table_size`` most frequent pre-tokens of at most ``sample_rows`` short texts,
     drawn from the whole corpus. What it holds decides only which tier answers, never a count.

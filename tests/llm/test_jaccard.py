@@ -7,9 +7,10 @@ from itertools import combinations
 import pytest
 
 from pricewatch.llm import jaccard, queries, queries_sql
+from pricewatch.runtime.scratch import materialize
 from pricewatch.runtime.session import settings
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, invented_words, lowest_reachable, with_clashes
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, executed_metrics, frame, run_sql
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -100,3 +101,12 @@ def test_dropping_keeps_one_row_per_group_with_its_columns(spark):
     assert kept.columns == docs.columns
     expected = [(3, text), (7, None), (8, None), (None, text), (None, text), (9, other)]
     assert_same_rows(kept.select("doc_id", "text"), expected)
+
+
+def test_dropping_shuffles_only_the_texts_that_may_have_to_go(spark, no_broadcast):
+    rng = random.Random(9)
+    texts = [" ".join(invented_words(rng, 300)) for _ in range(300)]
+    docs = materialize(frame(spark, DOCS, [*enumerate(texts + texts[:3]), (7, "shorter")]))
+    kept = jaccard.drop_near_duplicates(docs)
+    assert sum(executed_metrics(kept, "Exchange", "shuffleBytesWritten")) < 0.05 * sum(map(len, texts))
+    assert_same_rows(kept, enumerate(texts))

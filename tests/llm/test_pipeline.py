@@ -8,7 +8,7 @@ from pricewatch.llm import queries
 from pricewatch.runtime.scratch import materialize
 from pricewatch.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, with_clashes
-from tests.support import frame, stored_rows
+from tests.support import assert_same_rows, frame, stored_rows
 
 
 def test_the_sample_corpus_loses_its_junk_copies_and_leaks(spark, data_dir):
@@ -30,5 +30,12 @@ def test_every_stage_bears_odd_rows_and_none(spark, data_dir, name, stage, rows)
     result = materialize(stage(spark, docs, data_dir))
     if name == "sentencepiece":
         assert result.where(F.col("round_trip")).count() == len(rows)
-    else:
-        assert result.schema == docs.schema and result.exceptAll(docs).isEmpty()
+        return
+    expected = rows
+    if name == "quality":
+        scored = docs.select("doc_id", "text", queries.quality_model(spark, data_dir).score()).collect()
+        expected = [(doc_id, text) for doc_id, text, score in scored if score >= 0.5]
+    elif name == "near_duplicates":
+        expected = [*{row for row in rows if row[0] is not None}, *(row for row in rows if row[0] is None)]
+    assert result.schema == docs.schema
+    assert_same_rows(result.select("doc_id", "text"), expected)

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -33,6 +34,17 @@ def test_sample_documents(spark, data_dir):
     assert_balanced_and_gapless(rows, queries.SHARDS)
 
 
+def test_against_a_plain_sort_with_running_sums(spark):
+    docs = documents(spark, varied_texts(500))
+    keyed = docs.selectExpr("xxhash64(text) AS key", "doc_id", "octet_length(text) + 8 AS size").collect()
+    ordered = sorted(keyed, key=lambda row: row.key % 2**64)
+    below = [0, *accumulate(row.size for row in ordered)]
+    cuts = [min(range(len(below)), key=lambda at: abs(below[at] - below[-1] * shard / 7)) for shard in range(8)]
+    shards = [ordered[start:stop] for start, stop in pairwise(cuts)]
+    expected = [(row.doc_id, shard, slot) for shard, rows in enumerate(shards) for slot, row in enumerate(rows)]
+    assert_same_rows(assign_shards(docs, 7, tolerance=0).select("doc_id", "shard", "slot"), expected)
+
+
 def test_a_hot_text_is_cut_and_small_groups_stay_together(spark):
     texts = [*varied_texts(1500), *["hot" * 30] * 1500, *[f"twin {number // 2}" for number in range(4000)]]
     rows = assign_shards(documents(spark, texts), 24).collect()
