@@ -18,6 +18,7 @@ from pricewatch.operators.numbering import number_rows
 from pricewatch.operators.snapshots import conform_snapshot, first_deliveries, with_natural_keys
 from pricewatch.runtime.scratch import materialize
 from pricewatch.runtime.session import concurrently
+from pricewatch.runtime.sizes import few_values
 from pricewatch.sources.database import DatabaseTable, DatabaseWarehouse
 from pricewatch.sources.snapshot_files import union_snapshots
 from pricewatch.sources.tables import Table
@@ -189,9 +190,13 @@ def _candidates(
     warehouse: AnyWarehouse, table: Table | DatabaseTable, wanted: DataFrame, collation: str | None = None
 ) -> DataFrame:
     """The stored rows of a dimension that may have the wanted natural keys. The others are never shuffled."""
-    if isinstance(warehouse, Warehouse) and not collation:
+    if collation:
+        return dimensions.scan_for_keys(table.read(), wanted, collation)
+    if isinstance(warehouse, Warehouse):
         return warehouse.key_indexes[table].candidates(wanted)
-    return dimensions.scan_for_keys(table.read(), wanted, collation)
+    texts = few_values(wanted.select(wanted.columns[0]).distinct())
+    stored = table.read() if texts is None else table.read_like(wanted.columns[0], texts)
+    return dimensions.scan_for_keys(stored, wanted)
 
 
 def _add(table: Table | DatabaseTable, assignment: Assignment, label: str) -> _Added:

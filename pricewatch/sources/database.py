@@ -192,9 +192,16 @@ class DatabaseWarehouse:
 
     def read(self) -> Star:
         """The four tables as they stand now."""
+        return self.around(self.existing_listings().read().withColumns(calendar_columns("created_at")))
+
+    def existing_listings(self) -> DatabaseTable:
+        """The table of listings, which must have been created."""
         if not self.listings.exists():
             raise NoInputError(f"The database has no table {self.listings.name}")
-        listings = self.listings.read().withColumns(calendar_columns("created_at"))
+        return self.listings
+
+    def around(self, listings: DataFrame) -> Star:
+        """The three dimensions as they stand now, around listings, or sums of them, that were read before."""
         return Star(self.stores.read(), self.sellers.read(), self.products.read(), listings)
 
     def read_settled(self) -> Star:

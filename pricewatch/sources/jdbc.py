@@ -6,9 +6,10 @@ import hashlib
 import logging
 import math
 import os
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import accumulate, groupby
@@ -210,6 +211,18 @@ class JdbcTable:
         rows = self.spark.read.jdbc(self.connection.url, self.name, predicates=ranges, properties=self._reading)
         return self._typed(rows)
 
+    def read_like(self, column: str, texts: Sequence[str]) -> DataFrame:
+        """The rows in which a column has one of a few texts, and some that only begin alike. The database picks them.
+
+        It is asked for plain beginnings, which any index serves and which even its types for long text allow.
+        """
+        beginnings = {re.match(r"[\w -]*", text)[0] for text in texts}
+        conditions = [F.col(column).startswith(beginning) for beginning in sorted(beginnings)] or [F.lit(False)]
+        while len(conditions) > 1:
+            conditions = [*conditions[2:], conditions[0] | conditions[1]]
+        rows = self.spark.read.jdbc(self.connection.url, self.name, properties=self._reading)
+        return self._typed(rows).where(conditions[0])
+
     def in_catalog(self) -> DataFrame:
         """The table through Spark's JDBC catalog, which also hands aggregates to the database."""
         catalog = f"pricewatch_{hashlib.sha1(repr(self._reading).encode()).hexdigest()[:12]}"

@@ -58,8 +58,9 @@ class Feed:
 
     def knows_changes_since(self, position: str | None) -> bool:
         """Whether that is a position of this table, and every write after it was logged."""
-        uri, _, writes = (position or "").rpartition("#")
-        return uri == self._table.location.uri and self._contents.unlogged <= int(writes) <= self._contents.writes
+        writes = int((position or "#-1").rpartition("#")[2])
+        is_own = position == self._contents.position(self._table.location, writes)
+        return is_own and self._contents.unlogged <= writes <= self._contents.writes
 
     def changes_since(self, position: str) -> DataFrame:
         """The rows added and taken away since a known position, each with its ``CHANGE``. No other row is read."""
@@ -90,6 +91,11 @@ class _Contents:
     write_by_change: dict[str, int] = field(default_factory=dict)
     unlogged: int = 0
     note: dict = field(default_factory=dict)
+    # Tells this table from another that once lay at the same place.
+    identity: str = ""
+
+    def position(self, location: Location, writes: int) -> str:
+        return f"{location.uri}#{self.identity if writes else ''}#{writes}"
 
     def folders(self) -> list[str]:
         return [*self.folder_by_day.values(), *self.rows_by_folder]
@@ -202,7 +208,7 @@ class Table:
         if not marker.exists():
             marker.write_text("0")
         contents = self._contents()
-        return Feed(self._rows(contents), f"{self.location.uri}#{contents.writes}", self, contents, marker)
+        return Feed(self._rows(contents), contents.position(self.location, contents.writes), self, contents, marker)
 
     def highest_id(self) -> int:
         """The highest value that the first column has held; 0 for a new table. Only inherited rows are ever scanned."""
@@ -345,6 +351,7 @@ class Table:
         log: Callable[[], str] | None = None,
     ) -> None:
         self._log_change(contents, log)
+        contents.identity = contents.identity if contents.writes else uuid.uuid4().hex
         contents.note = contents.note if note is None else note
         if self._contents().writes != contents.writes:
             raise WriteError(f"Another job has written to {self.location.path} meanwhile")

@@ -46,6 +46,16 @@ def test_only_sums_leave_the_database(spark, database):
     assert not [name for name in spark.conf.getAll if name.startswith("spark.sql.catalog.pricewatch")]
 
 
+def test_a_few_keys_are_looked_up_by_the_database(spark, database):
+    odd = ["D'Ávila", "a_b", "50% off", "back\\slash", "𝐀 "]
+    names = [*odd, *(f"seller {number:03d}" for number in range(1000))]
+    database.sellers.fill(frame(spark, schemas.SELLERS, [(number, name, 1) for number, name in enumerate(names)]))
+    found = database.sellers.read_like("name", names[:256])
+    assert executed_metrics(found, "Scan", "numOutputRows") == [256]
+    assert_same_rows(found.select("name"), [(name,) for name in names[:256]])
+    assert database.sellers.read_like("name", [""]).count() == len(names)
+
+
 def test_numbers_stored_as_text_are_summed_by_spark(spark, database):
     as_text = schemas.schema(id=schemas.ID, price=schemas.TEXT)
     stored = JdbcTable(spark, database.listings.connection, "prices", as_text)

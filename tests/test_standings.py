@@ -4,7 +4,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricewatch import schemas
 from pricewatch.operators.changes import difference
@@ -112,7 +111,7 @@ def test_changes_are_kept_until_every_follower_has_seen_them(spark, tmp_path, mo
     table.follow("quick").acknowledge()
     table.compact()
     changes = table.follow("slow").changes_since(start)
-    assert_same_rows(changes.select("id_list", "date", F.col("change")), [(1, date(2025, 3, 1), 1)])
+    assert_same_rows(changes.select("id_list", "date", "change"), [(1, date(2025, 3, 1), 1)])
 
     monkeypatch.setattr(tables, "_MOST_LOGGED_WRITES", 1)
     append(2)
