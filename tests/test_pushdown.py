@@ -81,12 +81,16 @@ def test_a_summary_fetches_only_what_is_new_and_counts_each_listing_once(spark,
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Table, "_commit", lambda *_, **__: 1 / 0)
         update_daily_summary(database, str(tmp_path))
-    for number, cells in enumerate([{"day": 2}, {"fk_seller": 9}, {"fk_fornecedor": 3}, {"created_at": None}], 2000):
-        add_listings(database, [number], **cells)
+    for number, cells in enumerate([{}, {"fk_seller": 9}, {"fk_fornecedor": 3}, {"created_at": None}], 2000):
+        add_listings(database, [number], day=2, **cells)
     assert update_daily_summary(database, str(tmp_path)) == 3
     assert summary() == [(1, 300, 299, 11.0, 310), (2, 1, 1, 10.0, 10)]
 
+    database.sellers.fill(frame(spark, schemas.SELLERS, [(9, "Bia", 1)]))
+    assert update_daily_summary(database, str(tmp_path)) == 1
+    assert summary() == [(1, 300, 299, 11.0, 310), (2, 2, 2, 10.0, 10)]
+
     # A slow load ends with an id below those that were summed already.
-    add_listings(database, [5], day=2, price=20)
+    add_listings(database, [5], day=2, price=25)
     update_daily_summary(database, str(tmp_path))
-    assert summary() == [(1, 300, 299, 11.0, 310), (2, 2, 2, 15.0, 20)]
+    assert summary() == [(1, 300, 299, 11.0, 310), (2, 3, 3, 15.0, 25)]
