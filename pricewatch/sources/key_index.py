@@ -1,6 +1,6 @@
 """A dimension's natural keys and ids, bucketed by key, so that a load finds its keys without moving the dimension.
 
-A few keys are pushed into the scan, which then opens only their buckets and, as these are sorted, only some pages.
+A few keys are pushed into the scan, which then opens only their buckets and reads one row group for each.
 Many keys are shuffled to the buckets, which stay where they are. The index is derived data: the dimension's later
 batches are read beside it until there are enough to build it again, and so is it after the dimension is rewritten.
 """
@@ -21,11 +21,12 @@ from pricewatch.operators.bloom import may_match
 from pricewatch.operators.dimensions import lowest_ids
 from pricewatch.runtime.location import Location, OwnFile, OwnFolder
 from pricewatch.runtime.sizes import few_values, fits_broadcast
-from pricewatch.sources.tables import Table
+from pricewatch.sources.tables import Table, skippable
 
 _HASH = "key_hash"
 _FEWEST_BUCKETS = 16
-_ROWS_PER_BUCKET = 1 << 21
+_ROWS_PER_BUCKET = 1 << 20
+_ROW_GROUP_ROWS = 1 << 11
 # The index is built again once the rows beside it are more than this many, and more than this share of it.
 _MOST_LOOSE_ROWS = 100_000
 _MOST_LOOSE_SHARE = 1 / 16
@@ -78,7 +79,8 @@ class KeyIndex:
         folder = OwnFolder.create(self._location / name)
         hashed = lowest_ids(rows, self._keys).withColumn(_HASH, F.xxhash64(*self._keys)).repartition(buckets, _HASH)
         with _catalog_entry(self._location.spark) as table:
-            hashed.write.bucketBy(buckets, _HASH).sortBy(_HASH).saveAsTable(table, "parquet", path=folder.uri)
+            writer = hashed.write.bucketBy(buckets, _HASH).sortBy(_HASH).options(**skippable(_HASH, _ROW_GROUP_ROWS))
+            writer.saveAsTable(table, "parquet", path=folder.uri)
         replaced, self._own = self._own, [OwnFile.create(self._location / f"{name}.json", json.dumps(edition)), folder]
         for own in replaced:
             own.remove()

@@ -39,6 +39,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
+def skippable(column: str, row_group_rows: int) -> dict:
+    """Parquet's options for row groups of so many rows, each with a Bloom filter of one column."""
+    return {
+        "parquet.block.row.count.limit": row_group_rows,
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.expected.ndv#{column}": row_group_rows,
+        # Parquet writes no Bloom filter beside a dictionary.
+        f"parquet.enable.dictionary#{column}": False,
+    }
+
+
 class Appended(NamedTuple):
     """The rows that an append has added, and their number."""
 
@@ -275,7 +286,7 @@ class Table:
         if days or contents.rows_by_folder:
             earlier = [contents.folder_by_day[day] for day in days if day in contents.folder_by_day]
             rows = loose.unionByName(self._read(schema, [], earlier))
-            layout = _skippable(self._cluster_column, row_group_rows or _row_group_rows(rows.count(), len(days)))
+            layout = skippable(self._cluster_column, row_group_rows or _row_group_rows(rows.count(), len(days)))
             # The id spreads a hot value over several tasks.
             clustered = rows.orderBy("month", "date", self._cluster_column, self.schema.names[0])
             folder, _ = self._write(contents, clustered, "days=", ["month", "date"], **layout)
@@ -403,14 +414,3 @@ class Table:
 def _row_group_rows(rows: int, days: int) -> int:
     fewest, most = _ROW_GROUP_ROWS
     return min(max(rows // max(1, days * _ROW_GROUPS_PER_DAY), fewest), most)
-
-
-def _skippable(column: str, row_group_rows: int) -> dict:
-    """Parquet's options for row groups of so many rows, each with a Bloom filter of one column."""
-    return {
-        "parquet.block.row.count.limit": row_group_rows,
-        f"parquet.bloom.filter.enabled#{column}": True,
-        f"parquet.bloom.filter.expected.ndv#{column}": row_group_rows,
-        # Parquet writes no Bloom filter beside a dictionary.
-        f"parquet.enable.dictionary#{column}": False,
-    }
