@@ -9,6 +9,7 @@ twice in its document. This loses no run, and keeps the trees of even a very lon
 treated within the task that scans it, so nothing is shuffled.
 """
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -53,8 +54,9 @@ def find_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     with their ``start`` and ``length`` by start and then period. ``collapsed`` joins by single spaces the words that
     no run holds after its first period.
 
-    A null text is an empty one, with no runs and '' collapsed. A text of any length is searched whole, in memory that
-    grows with it. Every row stays, repeated ones and those with a null id too, and no rows give none.
+    A null text is an empty one, with no runs and '' collapsed. A text of any length is searched whole, in some 250
+    bytes per word of its longest repeating passage. Every row stays, repeated ones and those with a null id too, and
+    no rows give none.
     """
 
     @F.arrow_udf(from_arrow_type(_REPETITION))
@@ -86,8 +88,8 @@ def runs_of(words: np.ndarray, rule: RunRule) -> np.ndarray:
     starts = firsts - SuffixTree(symbols[::-1]).common_extensions(len(words) - firsts, len(words) - ends)
 
     lengths, periods = stops - starts, ends - firsts
-    counts = lengths >= np.maximum(rule.min_words, rule.min_repeats * periods)
-    _, distinct = np.unique((starts * len(words) + periods)[counts], return_index=True)
+    counts = (lengths >= rule.min_words) & (lengths // rule.min_repeats >= periods)
+    _, distinct = np.unique(starts[counts].astype(np.int64) * len(words) + periods[counts], return_index=True)
     return np.column_stack([starts, lengths, periods])[counts][distinct]
 
 
@@ -96,15 +98,15 @@ def _lyndon_roots(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Such a word ends where the next smaller suffix starts. The opposite order ranks the suffixes in reverse.
     """
-    firsts, ends = [], []
-    for order in (ranks.tolist(), (-ranks).tolist()):
-        unfinished = []
+    firsts, ends = array("i"), array("i")
+    for order in (ranks.data, (-ranks).data):
+        unfinished = array("i")
         for place, rank in enumerate(order):
             while unfinished and order[unfinished[-1]] > rank:
                 firsts.append(unfinished.pop())
                 ends.append(place)
             unfinished.append(place)
-    return np.array(firsts, np.int64), np.array(ends, np.int64)
+    return np.asarray(firsts), np.asarray(ends)
 
 
 def _repetition(texts: pa.Array, rule: RunRule) -> pa.StructArray:

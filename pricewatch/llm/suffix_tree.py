@@ -18,10 +18,9 @@ class SuffixTree:
 
     def __init__(self, symbols: np.ndarray) -> None:
         leaves = len(symbols) + 1
-        parents, children, depths = _grow([*symbols.tolist(), 0])
-        first_visits, tour_depths = _euler_tour(parents, children, depths)
+        first_visits, tour_depths = _euler_tour(*_grow(array("i", np.append(symbols, 0).astype(np.int32).tobytes())))
         in_order = np.argsort(first_visits[:leaves])
-        self.ranks = np.empty(leaves, np.int64)
+        self.ranks = np.empty(leaves, np.int32)
         self.ranks[in_order] = np.arange(leaves)
         self._least_depths = _sparse_table(np.minimum.reduceat(tour_depths, first_visits[in_order]))
 
@@ -33,41 +32,50 @@ class SuffixTree:
         return np.minimum(self._least_depths[level, low], self._least_depths[level, high - (1 << level)])
 
 
-def _grow(text: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _grow(text: array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The parent and child of each edge, siblings side by side in lexical order, and each inner node's depth.
 
-    A leaf has the number of its suffix, the root comes next, and the other inner nodes follow. A node's path is the
-    text from its ``start``, as long as its depth; that of a leaf grows with the text.
+    A leaf has the number of its suffix, the root comes next, and the forks follow. A node's path is the text from its
+    ``start``, as long as its depth; that of a leaf grows with the text. The two edges with which a fork is made lie
+    side by side in the arrays of edges. Only further ones, which a repetitive text hardly has, need a dictionary.
     """
     root, alphabet = len(text), max(text) + 1
-    start, depth, link = array("i", range(root + 1)), [root] * root + [0], [root] * (root + 1)
-    edges, node, suffix = {}, root, 0
+    start, link = array("i", range(root + 1)), array("i", [root]) * (root + 1)
+    depth, first_edge = link[:root] + array("i", [0]), array("i", [0]) * (root + 1)
+    # The root's own two edges have a label that nothing matches.
+    parents, labels, children = (array("i", [-1, -1]) for _ in range(3))
+    further, node, suffix = {}, root, 0
     for end, symbol in enumerate(text):
         # The fork that waits for its suffix link. A leaf stands for none, since no leaf's link is followed.
         waiting = 0
         while suffix <= end:
-            matched, edge = end - suffix, node * alphabet + text[suffix + depth[node]]
-            child = edges.get(edge)
-            if child is None:
-                edges[edge], link[waiting], waiting = suffix, node, 0
-            elif depth[child] <= matched:
+            matched, label, edge = end - suffix, text[suffix + depth[node]], first_edge[node]
+            if labels[edge] != label and labels[edge := edge + 1] != label:
+                edge = further.setdefault(node * alphabet + label, len(labels))
+            if edge == len(labels):
+                parent, link[waiting], waiting = node, node, 0
+            elif depth[child := children[edge]] <= matched:
                 node = child
                 continue
             elif (expected := text[start[child] + matched]) == symbol:
                 link[waiting] = node
                 break
             else:
-                fork = len(depth)
+                parent = children[edge] = link[waiting] = waiting = len(depth)
                 start.append(suffix)
                 depth.append(matched)
                 link.append(root)
-                edges[edge], edges[fork * alphabet + expected], edges[fork * alphabet + symbol] = fork, child, suffix
-                link[waiting], waiting = fork, fork
+                first_edge.append(len(labels))
+                parents.append(parent)
+                labels.append(expected)
+                children.append(child)
+            parents.append(parent)
+            labels.append(symbol)
+            children.append(suffix)
             node, suffix = link[node], suffix + 1
 
-    keys, children = (np.fromiter(values, np.int64, len(edges)) for values in (edges.keys(), edges.values()))
-    in_order = np.argsort(keys)
-    return keys[in_order] // alphabet, children[in_order], np.array(depth, np.int32)
+    in_order = np.lexsort((labels, parents))[2:]
+    return np.asarray(parents)[in_order], np.asarray(children)[in_order], np.asarray(depth)
 
 
 def _euler_tour(parents: np.ndarray, children: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +86,7 @@ def _euler_tour(parents: np.ndarray, children: np.ndarray, depths: np.ndarray) -
     """
     nodes, root = len(depths), parents[0]
     is_first = np.diff(parents, prepend=-1) != 0
-    following = np.tile(np.arange(nodes, 2 * nodes), 2)
+    following = np.tile(np.arange(nodes, 2 * nodes, dtype=np.int32), 2)
     following[parents[is_first]] = children[is_first]
     following[nodes + children] = np.where(np.roll(is_first, -1), nodes + parents, np.roll(children, -1))
 
