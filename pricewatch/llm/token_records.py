@@ -80,7 +80,8 @@ def write_token_records(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = F.asc_nulls_last("doc_id")
     with lean_scope(spark):
-        ordered = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
+        # A text's beginning spreads the rows of a repeated or missing id over several tasks.
+        ordered = texts.repartitionByRange(order, F.left("text", F.lit(32))).sortWithinPartitions(order, "text")
         files = materialize(ordered.mapInArrow(write_files, "name string, records long, tokens long, bytes long"))
         # This window has a row per file, not per document.
         start = F.sum("tokens").over(Window.orderBy("name")) - F.col("tokens")
