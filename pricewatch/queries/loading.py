@@ -90,6 +90,21 @@ def periodic_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(_described(database, inserted.unionByName(refused), *leading).select(*leading, *_LOADED))
 
 
+def distinct_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing of two loads into a database that allows one per product, seller and time, 'inserted' or 'refused'.
+
+    The database starts with the warehouse's dimensions and without listings.
+    """
+    star = read_star(spark, data_dir)
+    with DatabaseWarehouse.trial(replace(star, listings=star.listings.limit(0))) as database:
+        database.require_distinct_visits()
+        for rows in in_loads(_rows(spark, data_dir), 2):
+            load.load_snapshot(database, rows)
+        inserted = database.listings.read().select(F.lit("inserted").alias("outcome"), *schemas.LISTINGS.names[1:])
+        refused = database.listings.refused().select(F.lit("refused"), *schemas.LISTINGS.names[1:])
+        return materialize(inserted.union(refused))
+
+
 def load_missing_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that a repeatable load appends: only observations that the warehouse doesn't hold yet."""
     warehouse = warehouse_copy(spark, data_dir)

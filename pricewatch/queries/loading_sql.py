@@ -175,3 +175,11 @@ SELECT id_list, url, price, avaliacao, frete_price, prazo_entrega, created_at,
        if(action = 'repointed', store, fk_fornecedor) AS fk_fornecedor,
        action
 FROM judged"""
+
+DISTINCT_DATABASE_LOAD = f"""
+{loaded_tables()}
+SELECT CASE WHEN created_at IS NULL OR row_id = min(row_id) OVER (PARTITION BY fk_product, fk_seller, created_at)
+        THEN 'inserted' ELSE 'refused' END AS outcome,
+    * EXCLUDE (id_list, row_id)
+FROM appended
+"""

@@ -24,7 +24,8 @@ from pricewatch.functions.times import calendar_columns
 from pricewatch.runtime.scratch import materialize
 from pricewatch.runtime.session import concurrently
 from pricewatch.schemas import Star, empty_frame
-from pricewatch.sources.jdbc import Connection, JdbcTable, Statements
+from pricewatch.sources import constraints
+from pricewatch.sources.jdbc import Connection, IdRange, JdbcTable, Statements
 from pricewatch.sources.tables import Appended
 from pricewatch.sources.warehouse import TABLE_NAMES
 
@@ -32,15 +33,8 @@ from pricewatch.sources.warehouse import TABLE_NAMES
 _REFUSING_STATES = ("22", "23", "27", "45", "P0")
 # MySQL reports a violated check under a general state, with this error code.
 _MYSQL_CHECK_VIOLATED = 3819
-
-# Where the SQL standard, and where Derby, list the conditions of a table's checks.
-_CHECK_CATALOGS = (
-    """SELECT k.check_clause FROM information_schema.check_constraints k JOIN information_schema.table_constraints c
-       ON c.constraint_schema = k.constraint_schema AND c.constraint_name = k.constraint_name
-       WHERE UPPER(c.table_name) = ?""",
-    """SELECT k.checkdefinition FROM sys.syschecks k JOIN sys.sysconstraints c ON c.constraintid = k.constraintid
-       JOIN sys.systables t ON t.tableid = c.tableid WHERE UPPER(t.tablename) = ?""",
-)
+# After so many passes, the rows that still wait for an earlier one with their key are tried in order instead.
+_MOST_PASSES = 8
 
 
 class DatabaseTable(JdbcTable):
@@ -62,9 +56,12 @@ class DatabaseTable(JdbcTable):
         """Insert the rows that the database accepts, unless a ``batch`` of that name was appended before.
 
         The rows must have new ids. Each one that is refused goes to ``refused`` and costs no other row. So does
-        one that comes with a ``message`` already. A database has no use for a ``label``.
+        one that comes with a ``message`` already. Of the rows that share a unique key, the first that is otherwise
+        sound goes in. A database has no use for a ``label``.
         """
-        if batch is None and "message" not in rows.columns:
+        keys = constraints.unique_keys(self)
+        # Tasks that write side by side would leave it to chance which row takes a unique key.
+        if batch is None and "message" not in rows.columns and not keys:
             with suppress(WriteError):
                 self.fill(rows, attempts=1)
                 return Appended(rows, rows.count())
@@ -76,9 +73,8 @@ class DatabaseTable(JdbcTable):
                 table.create(unique_ids=table is self._batches)
         staging = self._beside(f"in_{uuid.uuid4().hex[:8]}", self._refused.schema)
         with _dropped_afterwards(staging):
-            staging.create()
-            staging.fill(empty_frame(self.spark, staging.schema).unionByName(rows, allowMissingColumns=True))
-            self._admit(staging, batch)
+            self._stage(staging, rows, keys)
+            self._admit(staging, keys, batch)
             refused = materialize(staging.read().where(F.col("message").isNotNull()).select(self.id_column))
         accepted = rows.join(refused, self.id_column, "left_anti").drop("message")
         return Appended(accepted, accepted.count())
@@ -100,55 +96,71 @@ class DatabaseTable(JdbcTable):
     def _read_if_any(self, table: JdbcTable) -> DataFrame:
         return table.read() if table.exists() else empty_frame(self.spark, table.schema)
 
-    def _admit(self, staging: JdbcTable, batch: str | None) -> None:
+    def _stage(self, staging: JdbcTable, rows: DataFrame, keys: list[tuple[str, ...]]) -> None:
+        """Write the rows to a new table, in which they can be looked up by each of the unique ``keys``."""
+        staging.create()
+        staging.fill(empty_frame(self.spark, staging.schema).unionByName(rows, allowMissingColumns=True))
+        with self.statements() as sql:
+            for name in sorted({name for key in keys for name in key if self.schema[name].dataType == schemas.TEXT}):
+                copy, width = constraints.key_column(staging, name), rows.agg(F.max(F.octet_length(name))).first()[0]
+                sql.run(f"ALTER TABLE {staging.name} ADD COLUMN {copy} VARCHAR({width or 1})")
+                sql.run(f"UPDATE {staging.name} SET {copy} = {self.quoted(name)}")
+            for number, key in enumerate(keys):
+                columns = ", ".join(constraints.key_column(staging, name) for name in (*key, self.id_column))
+                # A key that is too wide for an index is compared without one.
+                with suppress(Py4JJavaError):
+                    sql.run(f"CREATE INDEX {staging.name.split('.')[-1]}_{number} ON {staging.name} ({columns})")
+
+    def _admit(self, staging: JdbcTable, keys: list[tuple[str, ...]], batch: str | None) -> None:
         """Move staged rows into the table, and the refused ones beside it, all or nothing.
 
-        All rows that break one declared rule are set aside by one statement, once the database has refused one of
-        them. Any other refusal, such as by a unique key, is found by halving the range of ids.
+        The outcome is that of inserting them one by one in order of id. But all rows that break one declared rule are
+        set aside by one statement, once the database has refused one of them. Of the rows that share a unique key, a
+        pass tries only the first; the next pass then finds that key taken for all the others, or tries the second.
+        Any other refusal, such as by a trigger, is found by halving the range of ids.
         """
         row_id, message = self.quoted(self.id_column), self.quoted("message")
+        went_in = constraints.is_stored(self, staging, [self.id_column])
+        is_open = f"{message} IS NULL" + (f" AND NOT {went_in}" if keys else "")
 
         def copy_to(table: JdbcTable, condition: str) -> str:
             columns = self.quoted(*table.schema.names)
             return f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging.name} WHERE {condition}"
 
-        move = copy_to(self, f"{message} IS NULL AND {row_id} BETWEEN ? AND ?")
-        set_aside = f"UPDATE {staging.name} SET {message} = ? WHERE {message} IS NULL AND "
-        ranges = [staging.id_range()]
+        def ids_where(condition: str) -> list[IdRange]:
+            return sql.id_ranges(f"SELECT MIN({row_id}), MAX({row_id}), COUNT(*) FROM {staging.name} WHERE {condition}")
+
+        def set_aside(breach: str) -> None:
+            for found in ids_where(f"{is_open} AND {breach}"):
+                if reason := _refusal(sql, copy_to(self, f"{row_id} = ?"), found.low, keep=False):
+                    sql.run(f"UPDATE {staging.name} SET {message} = ? WHERE {is_open} AND {breach}", reason)
+
+        def move(condition: str, low: int, high: int) -> None:
+            reason = _refusal(sql, copy_to(self, f"{condition} AND {row_id} BETWEEN ? AND ?"), low, high)
+            if reason and low == high:
+                sql.run(f"UPDATE {staging.name} SET {message} = ? WHERE {row_id} = ?", reason, low)
+            elif reason:
+                move(condition, low, (low + high) // 2)
+                move(condition, (low + high) // 2 + 1, high)
+
         with self.statements() as sql:
-            went_in = f"SELECT 1 FROM {self.name} t WHERE t.{row_id} = {staging.name}.{row_id}"
-            sql.run(f"DELETE FROM {staging.name} WHERE EXISTS ({went_in})")
-            breaches = self._breaches(sql, staging)
+            sql.run(f"DELETE FROM {staging.name} WHERE {went_in}")
+            breaches = constraints.breaches(sql, self, staging)
+            taken = constraints.understood(sql, staging, (constraints.is_stored(self, staging, key) for key in keys))
+            waits = constraints.understood(sql, staging, (constraints.has_forerunner(staging, key) for key in keys))
             with sql.transaction():
-                for breach in breaches:
-                    example = f"SELECT MIN({row_id}) FROM {staging.name} WHERE {message} IS NULL AND {breach}"
-                    if reason := _refusal(sql, copy_to(self, f"{row_id} = ({example})"), keep=False):
-                        sql.run(set_aside + breach, reason)
-                while ranges:
-                    low, high = ranges.pop()
-                    reason, middle = _refusal(sql, move, low, high), (low + high) // 2
-                    if reason and low == high:
-                        sql.run(f"{set_aside}{row_id} = ?", reason, low)
-                    elif reason:
-                        ranges += [(middle + 1, high), (low, middle)]
+                for is_due in [" AND NOT ".join([is_open, *waits])] * (_MOST_PASSES if waits else 0) + [is_open]:
+                    for breach in [*breaches, *taken]:
+                        set_aside(breach)
+                    breaches, left = [], ids_where(is_open)
+                    if not left:
+                        break
+                    move(is_due, left[0].low, left[0].high)
                 sql.run(copy_to(self._refused, f"{message} IS NOT NULL"))
                 sql.run(copy_to(self._sources, f"{message} IS NULL AND {self.quoted('row_no')} IS NOT NULL"))
                 if batch:
                     sql.run(f"INSERT INTO {self._batches.name} VALUES (?, ?)", _name_hash(batch), batch)
 
-    def _breaches(self, sql: Statements, staging: JdbcTable) -> list[str]:
-        """Conditions under which a staged row breaks a declared rule, as far as the database tells of its rules."""
-        breaches = [f"{self.quoted(name)} IS NULL" for name in sql.required_columns(self.name)]
-        for catalog in _CHECK_CATALOGS:
-            with suppress(Py4JJavaError):
-                breaches += [f"NOT ({rule})" for rule in sql.texts(catalog, self.name.upper())]
-        usable = []
-        for breach in breaches:
-            with suppress(Py4JJavaError):
-                sql.run(f"SELECT 1 FROM {staging.name} WHERE 1 = 0 AND {breach}")
-                usable.append(breach)
-        return usable
-
 
 class DatabaseWarehouse:
     """The four warehouse tables in a database. ``names`` gives theirs, stores first and listings last."""
@@ -190,6 +202,13 @@ class DatabaseWarehouse:
         with table.statements() as sql:
             sql.run(f"ALTER TABLE {table.name} ADD CONSTRAINT {table.name.split('.')[-1]}_has_time CHECK ({rule})")
 
+    def require_distinct_visits(self) -> None:
+        """Make the database refuse a second listing of one product and seller at one time. It must hold none yet."""
+        table = self.listings
+        name, key = f"{table.name.split('.')[-1]}_once", table.quoted("fk_product", "fk_seller", "created_at")
+        with table.statements() as sql:
+            sql.run(f"ALTER TABLE {table.name} ADD CONSTRAINT {name} UNIQUE ({key})")
+
     def read(self) -> Star:
         """The four tables as they stand now."""
         return self.around(self.existing_listings().read().withColumns(calendar_columns("created_at")))

@@ -119,6 +119,13 @@ class Statements:
             places = range(1, columns.getColumnCount() + 1)
             return [columns.getColumnName(place) for place in places if not columns.isNullable(place)]
 
+    def column_widths(self, table: str) -> dict[str, int]:
+        """The most characters or digits that each column of a table holds; 0 where that is not known."""
+        with self._prepared(f"SELECT * FROM {table} WHERE 1 = 0", ()) as statement:
+            columns = statement.executeQuery().getMetaData()
+            places = range(1, columns.getColumnCount() + 1)
+            return {columns.getColumnName(place): columns.getPrecision(place) for place in places}
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         self.connection.setAutoCommit(False)
