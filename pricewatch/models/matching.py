@@ -6,19 +6,19 @@ specifies a good: model number, storage, colour and edition.
 
 A good is a chain of look-alikes with the same part number, or with none. A chain without one joins a numbered good
 only if it looks like no other. So no good ever holds two different part numbers.
-Neither the watchlist nor the checked pairs play any part in this; they only score the result.
+The watchlist only scores the result. So do the checked pairs, unless the wording is learned from some of them.
 """
 
 import logging
-import unicodedata
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions.stores import canonical_store, url_host
-from pricewatch.functions.text import ALPHANUMERIC, any_of, clean_whitespace, word_set
+from pricewatch.functions.text import ALPHANUMERIC, any_of, clean_whitespace
 from pricewatch.functions.titles import product_code
+from pricewatch.models.wording import BUILT_IN, Wording, learn_wording
 from pricewatch.operators.components import connected_components, link_by_key
 from pricewatch.operators.medians import median_prices
 from pricewatch.operators.similarity import similar_sets
@@ -33,55 +33,33 @@ log = logging.getLogger(__name__)
 # Words that set one edition of a model apart from another, and the one that marks an accessory for it.
 EDITIONS = ("pro", "max", "lite", "plus", "ultra", "mini", "slim", "para")
 
-# Each colour under its Portuguese name, with its other names.
-COLOUR_NAMES = {
-    "preto": ("preta", "black"),
-    "branco": ("branca", "white"),
-    "azul": ("blue",),
-    "verde": ("green",),
-    "vermelho": ("vermelha", "red"),
-    "amarelo": ("amarela", "yellow"),
-    "cinza": ("gray", "grey"),
-    "grafite": ("graphite",),
-    "violeta": ("violet",),
-    "roxo": ("roxa", "purple"),
-    "rosa": ("pink",),
-    "lilas": ("lilac",),
-    "prata": ("silver",),
-    "dourado": ("dourada", "gold"),
-    "cobre": ("copper",),
-    "ambar": ("amber",),
-}
-
-# Words by which stores praise or label a good, and features that some titles mention and others leave out.
-SALES_WORDS = ("novo", "oferta", "promocao", "original", "lacrado", "nacional", "vitrine", "com", "nota", "ref")
-SIDE_FEATURES = r"""\d+ ?gb ram\b|\b\d chips?\b|(?:tela )?\d+(?:,\d+)?["”]"""
-
-_ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
 _PART_NUMBER_LENGTH = 5
 _MEASURE = r"\A\d+(?:[gt]b|mah|[mg]?hz|btus?|w|p)\z"
 
 
-def match_titles(observations: DataFrame, min_similarity: Fraction = Fraction(1, 2)) -> DataFrame:
+def match_titles(
+    observations: DataFrame, min_similarity: Fraction = Fraction(1, 2), wording: Wording = BUILT_IN
+) -> DataFrame:
     """One row per ``product_code``, with its ``title`` and its ``good_id``: the good's first ``row_id``."""
     with scratch_scope() as keep:
-        titles = materialize(_described_titles(observations))
+        titles = materialize(_described_titles(observations, wording))
         worded = titles.where((F.size("words") > 0) | (F.size("parts") > 0))
         # Titles with the very same words are tied to the first of them, which alone is compared with others.
         same = link_by_key(worded, "id", "words", "parts")
         wordings = materialize(worded.groupBy("words", "parts").agg(F.min("id").alias("id")))
-        goods = connected_components(same.union(_resemblances(wordings, min_similarity))).toDF("id", "good_id")
+        alike = _resemblances(wordings, min_similarity, (*dict.fromkeys(wording.synonyms.values()), *EDITIONS))
+        goods = connected_components(same.union(alike)).toDF("id", "good_id")
         good_id = F.coalesce("good_id", "id").alias("good_id")
         return keep(titles.join(goods, "id", "left").select("product_code", "title", good_id))
 
 
-def score_checked_pairs(checks: DataFrame) -> DataFrame:
+def score_checked_pairs(checks: DataFrame, wording: Wording = BUILT_IN) -> DataFrame:
     """Each pair of titles that a person compared, with their verdict ``same_good`` and whether it is ``matched`` here.
 
     Precision and recall over the pairs with a verdict are logged.
     """
     sides = checks.select("check_id", F.posexplode(F.array("title_a", "title_b")).alias("side", "produto")).dropna()
-    goods = match_titles(sides.withColumn("row_id", F.xxhash64("produto")))
+    goods = match_titles(sides.withColumn("row_id", F.xxhash64("produto")), wording=wording)
     coded = sides.withColumn("product_code", product_code(F.col("produto")))
     agree = ((F.count("*") == 2) & ~_varies("good_id")).alias("matched")
     found = lookup(coded, goods, ["product_code"], row_id="check_id").groupBy("check_id").agg(agree)
@@ -93,6 +71,18 @@ def score_checked_pairs(checks: DataFrame) -> DataFrame:
     return scored
 
 
+def score_held_out_pairs(checks: DataFrame) -> DataFrame:
+    """``score_checked_pairs`` with a wording learned from two thirds of the pairs. The others are ``held_out``.
+
+    The titles decide a pair's part, so one that was checked again, also swapped or retyped, is never in both.
+    """
+    codes = [product_code(F.col(f"title_{side}")) for side in "ab"]
+    parted = checks.withColumn("held_out", F.xxhash64(F.least(*codes), F.greatest(*codes)) % 3 == 0)
+    wording = learn_wording(parted.where("NOT held_out"))
+    log.info("Learned the synonyms %s, and to ignore %s", *wording)
+    return score_checked_pairs(checks, wording).join(parted.select("check_id", "held_out"), "check_id")
+
+
 def watchlist_recall(goods: DataFrame, links: DataFrame) -> tuple[int, float | None]:
     """How many pairs of titles the watchlist ties together by a shared link, and the share that were matched.
 
@@ -147,29 +137,19 @@ def compare_same_goods(observations: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _described_titles(observations: DataFrame) -> DataFrame:
+def _described_titles(observations: DataFrame, wording: Wording) -> DataFrame:
     """Per product code: an ``id``, the first ``title``, its part numbers as ``parts``, and its other ``words``."""
     spellings = observations.groupBy("produto").agg(F.min("row_id").alias("id"))
     titles = spellings.groupBy(product_code(F.col("produto")).alias("product_code")).agg(
         F.min("id").alias("id"), clean_whitespace(F.min_by("produto", "id")).alias("title")
     )
-    titles = materialize(titles.withColumn("words", _plain_words(F.col("title"))))
+    titles = materialize(titles.withColumn("words", wording.plain_words(F.col("title"))))
     held = lookup(titles.select("id", F.explode("words").alias("word")), _part_numbers(titles), ["word"], row_id="id")
     numbered = titles.join(held.groupBy("id").agg(F.sort_array(F.collect_list("word")).alias("parts")), "id", "left")
     parts = F.coalesce("parts", F.array().cast("array<string>"))
     return numbered.withColumns({"parts": parts, "words": F.array_except("words", parts)})
 
 
-def _plain_words(title: Column) -> Column:
-    unaccented = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
-    plain = F.regexp_replace(F.translate(F.lower(title), _ACCENTED, unaccented), SIDE_FEATURES, " ")
-    words = word_set(F.regexp_replace(plain, r"(?<=\d) (?=[gt]b\b)", ""))
-    synonyms = {other: colour for colour, others in COLOUR_NAMES.items() for other in others}
-    colours = F.map_from_arrays(F.lit(list(synonyms)), F.lit(list(synonyms.values())))
-    renamed = F.transform(words, lambda word: F.coalesce(colours[word], word))
-    return F.sort_array(F.array_except(renamed, F.lit(list(SALES_WORDS))))
-
-
 def _part_numbers(titles: DataFrame) -> DataFrame:
     """The long words that hold a digit, or that titles write in capitals but never as an ordinary name."""
     long_words = F.regexp_extract_all("title", F.lit(f"[{ALPHANUMERIC}]{{{_PART_NUMBER_LENGTH},}}"), 0)
@@ -184,15 +164,19 @@ def _part_numbers(titles: DataFrame) -> DataFrame:
     return habits.where(is_code & ~word.rlike(_MEASURE) & ~_is_one_of(word, BRANDS)).select("word")
 
 
-def _resemblances(wordings: DataFrame, min_similarity: Fraction) -> DataFrame:
+def _resemblances(wordings: DataFrame, min_similarity: Fraction, specifying: tuple[str, ...]) -> DataFrame:
     """Links within each chain of look-alikes, and from a chain without a part number to its only numbered one."""
-    pairs = similar_sets(wordings, min_similarity, block=_specifying_words)
+
+    def specifying_words(words: Column) -> Column:
+        return F.filter(words, lambda word: word.rlike(r"\d") | _is_one_of(word, specifying))
+
+    pairs = similar_sets(wordings, min_similarity, block=specifying_words)
     for side in "ab":
         pairs = pairs.join(wordings.select("id", "parts").toDF(f"id_{side}", f"parts_{side}"), f"id_{side}")
 
     def names_in(words: str, others: str) -> Column:
         """Whether a title's rarest name, usually that of its model, is in the other."""
-        return F.array_contains(others, F.get(F.array_except(words, _specifying_words(F.col(words))), 0))
+        return F.array_contains(others, F.get(F.array_except(words, specifying_words(F.col(words))), 0))
 
     brands = [F.filter(f"words_{side}", lambda word: _is_one_of(word, BRANDS)) for side in "ab"]
     brands_agree = F.size(F.array_union(*brands)) == F.greatest(*map(F.size, brands))
@@ -209,10 +193,6 @@ def _resemblances(wordings: DataFrame, min_similarity: Fraction) -> DataFrame:
     return chains.union(undisputed)
 
 
-def _specifying_words(words: Column) -> Column:
-    return F.filter(words, lambda word: word.rlike(r"\d") | _is_one_of(word, (*COLOUR_NAMES, *EDITIONS)))
-
-
 def _is_one_of(word: Column, listed: tuple[str, ...]) -> Column:
     return word.rlike(rf"(?i)\A(?:{any_of(listed)})\z")
 

@@ -46,6 +46,11 @@ def checked_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.score_checked_pairs(spread(read_table(spark, data_dir, "title_checks")))
 
 
+def learned_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with synonyms and sales words learned from two thirds of those pairs, and whether each was held out."""
+    return matching.score_held_out_pairs(spread(read_table(spark, data_dir, "title_checks")))
+
+
 def match_same_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices side by side for the goods that different stores sell under differently worded titles."""
     observations = conform_snapshot(spread(read_table(spark, data_dir, "snapshot_rows")))
