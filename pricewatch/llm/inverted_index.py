@@ -3,13 +3,16 @@
 The index is partitioned by document: the task that scans some documents turns them into shards of bounded size, so
 building it shuffles nothing and no term's list is ever long. A list is cut into blocks that can be decompressed on
 their own. Beside the bytes stand each block's first and last document and its highest impact.
+
+That impact is taken as if the shard were the whole corpus, and a search turns it into a bound under the true one. So
+a shard depends on no other: the documents are scanned once, and an index can be extended without rewriting any of it.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +46,8 @@ _LISTS = pa.schema(
         "doc_lengths": pa.list_(pa.int64()),
     }
 )
-_SETTINGS_FILE = "bm25.json"
+_CONTENTS_FILE = "index.json"
+_HIGHEST_IMPACT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,22 @@ class Bm25:
     def impacts(self, frequencies: np.ndarray, length_norms: np.ndarray) -> np.ndarray:
         """What a term's occurrences in a document add per unit of its weight; at most a million."""
         frequencies = frequencies.astype(np.int64)
-        return 1_000_000_000 * frequencies // (1000 * frequencies + self.k1_tenths * length_norms)
+        return 1000 * _HIGHEST_IMPACT * frequencies // (1000 * frequencies + self.k1_tenths * length_norms)
+
+    def norms_within(self, lengths: np.ndarray) -> np.ndarray:
+        """The ``length_norms`` that a shard's documents would have if there were no others."""
+        return replace(self, documents=len(lengths), terms=int(lengths.sum())).length_norms(lengths)
+
+    def impact_bounds(self, peaks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The highest impacts that blocks can have in this corpus, from their ``peaks`` by a shard's ``norms_within``.
+
+        An impact is a million over 1 + d, where the damping d is in proportion to the norm. So no damping of a block is
+        below that of its peak times the least factor by which any of the shard's norms has changed.
+        """
+        before, now = self.norms_within(lengths), self.length_norms(lengths)
+        factor = (now[before > 0] / before[before > 0]).min()
+        dampings = factor * np.maximum(_HIGHEST_IMPACT / (peaks + 1) - 1, 0)
+        return np.ceil(_HIGHEST_IMPACT / (1 + dampings)).astype(np.int64)
 
 
 class InvertedIndex(NamedTuple):
@@ -102,37 +121,26 @@ def build_index(
     Each row is a document, so repeated rows or ids count and can be found more than once. A row without an id, or
     whose text is null or has no term, is not in the corpus. Other columns are ignored, and no rows give an empty
     index. A text of any length is indexed whole. A shard is closed once it has ``shard_postings``, which bounds a
-    task's memory and changes no score. ``docs`` is scanned twice, first for the mean length.
+    task's memory and changes no score.
     """
     if k1_tenths < 0 or not 0 <= b_percent <= 100:
         raise ValueError("k1 must not be negative, and b must lie between 0 and 100 percent")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    bm25 = Bm25(*_corpus_size(texts), k1_tenths, b_percent)
+    return _write_index(docs, path, Bm25(0, 0, k1_tenths, b_percent), [], shard_postings)
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, parts = TaskContext.get().partitionId() << 32, []
-        for batch in batches:
-            for rows in byte_slices(batch["text"]):
-                parts.append(_invert(batch[rows]))
-                if sum(len(part.docs) for part in parts) >= shard_postings:
-                    yield from _shard_rows(shard, parts, bm25)
-                    shard, parts = shard + 1, []
-        if any(len(part.docs) for part in parts):
-            yield from _shard_rows(shard, parts, bm25)
 
-    home = Location(docs.sparkSession, path)
-    texts.mapInArrow(shards, from_arrow_schema(_LISTS)).write.parquet((home / "lists").path)
-    OwnFile.create(home / _SETTINGS_FILE, json.dumps(asdict(bm25)))
-    return open_index(docs.sparkSession, path)
+def extend_index(base: str, docs: DataFrame, path: str, shard_postings: int = 1 << 21) -> InvertedIndex:
+    """A new index of the documents in the index at ``base`` and of ``docs``, which are read as by ``build_index``.
+
+    Only ``docs`` are indexed, yet all scores are those of one index of everything. An id that both hold is two
+    documents. The base stays as it is, and must outlive the new index, which shares its files.
+    """
+    return _write_index(docs, path, *_contents(Location(docs.sparkSession, base)), shard_postings)
 
 
 def open_index(spark: SparkSession, path: str) -> InvertedIndex:
     """The index in a folder. One whose building failed, or is still going on, is refused."""
-    home = Location(spark, path)
-    if not (home / _SETTINGS_FILE).exists():
-        raise NoInputError(f"There is no finished index at {path}")
-    bm25 = Bm25(**json.loads((home / _SETTINGS_FILE).read_text()))
-    return InvertedIndex(spark.read.schema(from_arrow_schema(_LISTS)).parquet((home / "lists").path), bm25)
+    bm25, folders = _contents(Location(spark, path))
+    return InvertedIndex(_read_lists(spark, *folders), bm25)
 
 
 def compress(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,19 +170,40 @@ def decompress(data: np.ndarray) -> np.ndarray:
     return values
 
 
-def _corpus_size(texts: DataFrame) -> tuple[int, int]:
-    """The number of documents that have a term, and of all their terms with repeats."""
+def _write_index(docs: DataFrame, path: str, bm25: Bm25, shared: list[str], shard_postings: int) -> InvertedIndex:
+    """Index documents on top of the lists in some ``shared`` folders, whose corpus ``bm25`` describes."""
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = terms = 0
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, parts = len(shared) << 44 | TaskContext.get().partitionId() << 20, []
         for batch in batches:
             for rows in byte_slices(batch["text"]):
-                _, lengths = split_words(batch["text"][rows], _SEPARATORS)
-                documents, terms = documents + np.count_nonzero(lengths), terms + lengths.sum()
-        yield pa.record_batch({"documents": [documents], "terms": [terms]})
+                parts.append(_invert(batch[rows]))
+                if sum(len(part.docs) for part in parts) >= shard_postings:
+                    yield from _shard_rows(shard, parts, bm25)
+                    shard, parts = shard + 1, []
+        if any(len(part.docs) for part in parts):
+            yield from _shard_rows(shard, parts, bm25)
+
+    spark, home = docs.sparkSession, Location(docs.sparkSession, path)
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts.mapInArrow(shards, from_arrow_schema(_LISTS)).write.parquet((home / "lists").path)
+    lengths = _read_lists(spark, (home / "lists").path).select(F.explode("doc_lengths").alias("terms"))
+    documents, terms = lengths.agg(F.count("*"), F.zeroifnull(F.sum("terms"))).first()
+    grown = replace(bm25, documents=bm25.documents + documents, terms=bm25.terms + terms)
+    OwnFile.create(home / _CONTENTS_FILE, json.dumps({"bm25": asdict(grown), "shared": shared}))
+    return open_index(spark, path)
+
+
+def _contents(home: Location) -> tuple[Bm25, list[str]]:
+    """An index's corpus, and all folders that hold its lists."""
+    if not (home / _CONTENTS_FILE).exists():
+        raise NoInputError(f"There is no finished index at {home.path}")
+    contents = json.loads((home / _CONTENTS_FILE).read_text())
+    return Bm25(**contents["bm25"]), [*contents["shared"], (home / "lists").uri]
+
 
-    counted = texts.mapInArrow(sizes, "documents long, terms long")
-    return tuple(counted.agg(*(F.zeroifnull(F.sum(name)) for name in counted.columns)).first())
+def _read_lists(spark: SparkSession, *folders: str) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(_LISTS)).parquet(*folders)
 
 
 def _invert(batch: pa.RecordBatch) -> _Inverted:
@@ -212,7 +241,7 @@ def _shard_rows(shard: int, parts: list[_Inverted], bm25: Bm25) -> Iterator[pa.R
     opens = np.flatnonzero((np.arange(len(docs)) - np.repeat(offsets_of(df)[:-1], df)) % BLOCK_POSTINGS == 0)
     counts, gaps = np.diff(opens, append=len(docs)), np.diff(docs, prepend=docs[:1])
     gaps[opens] = 0
-    peaks = np.maximum.reduceat(bm25.impacts(frequencies, bm25.length_norms(lengths)[docs]), opens)
+    peaks = np.maximum.reduceat(bm25.impacts(frequencies, bm25.norms_within(lengths)[docs]), opens)
     data, sizes = compress(np.column_stack([gaps, frequencies]).ravel())
     block_bytes = np.add.reduceat(sizes, 2 * opens, dtype=np.int32)
     fields = [field.astype(np.int32) for field in (docs[opens], docs[opens + counts - 1], counts, block_bytes, peaks)]

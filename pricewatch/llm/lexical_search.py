@@ -90,14 +90,16 @@ class ShardSearcher:
 
     def __init__(self, lists: pa.RecordBatch, bm25: Bm25) -> None:
         self._bm25, self._doc_ids = bm25, lists["doc_ids"][0].values.to_numpy()
-        self._norms = bm25.length_norms(lists["doc_lengths"][0].values.to_numpy())
+        lengths = lists["doc_lengths"][0].values.to_numpy()
+        self._norms = bm25.length_norms(lengths)
         self._data = np.frombuffer(bytes_of(lists["postings"])[0], np.uint8)
 
         self._first, self._last, counts, sizes, peaks = (f.to_numpy() for f in lists["blocks"].flatten().flatten())
         list_of = pc.list_parent_indices(lists["blocks"]).to_numpy()
         self._origin, self._weight = list_of * len(self._doc_ids), lists["weight"].to_numpy()[list_of]
         self._first_key, self._last_key = self._origin + self._first, self._origin + self._last
-        self._posting_at, self._byte_at, self._block_max = offsets_of(counts), offsets_of(sizes), self._weight * peaks
+        self._posting_at, self._byte_at = offsets_of(counts), offsets_of(sizes)
+        self._block_max = self._weight * bm25.impact_bounds(peaks, lengths)
         self._list_max = np.zeros(len(lists), np.int64)
         np.maximum.at(self._list_max, list_of, self._block_max)
 

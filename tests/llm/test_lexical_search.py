@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from pricewatch.errors import NoInputError
 from pricewatch.llm import queries, queries_sql
-from pricewatch.llm.inverted_index import DOCUMENTS_TERM, build_index, compress, decompress, open_index
+from pricewatch.llm.inverted_index import (
+    DOCUMENTS_TERM,
+    Bm25,
+    build_index,
+    compress,
+    decompress,
+    extend_index,
+    open_index,
+)
 from pricewatch.llm.lexical_search import ShardSearcher, TopDocuments, search
 from pricewatch.runtime.session import settings
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, invented_words, with_clashes
@@ -52,6 +60,34 @@ def test_compression_round_trip(values):
     assert decompress(compress(np.array(values, np.int32))[0]).tolist() == values
 
 
+@given(
+    st.lists(st.tuples(st.integers(1, 10**4), st.integers(0, 10**6)), min_size=1),
+    st.tuples(st.integers(0, 10**6), st.integers(1, 10**6)),
+    st.integers(0, 50),
+    st.integers(0, 100),
+)
+def test_a_peak_within_a_shard_bounds_the_impact_in_any_corpus(postings, others, k1, b):
+    frequencies, rest = np.array(postings).T
+    lengths, (count, length) = frequencies + rest, others
+    bm25 = Bm25(len(lengths) + count, int(lengths.sum()) + count * length, k1, b)
+    bounds = bm25.impact_bounds(bm25.impacts(frequencies, bm25.norms_within(lengths)), lengths)
+    slack = bounds - bm25.impacts(frequencies, bm25.length_norms(lengths))
+    assert slack.min() >= 0 and (count or slack.max() <= 2)
+
+
+def test_an_extended_index_scores_as_one_of_everything(spark, tmp_path):
+    rng, paths = random.Random(3), [str(tmp_path / name) for name in "abc"]
+    vocabulary = invented_words(rng, 200)
+    # The mean length rises twentyfold with the second part.
+    docs = list(enumerate(skewed_texts(rng, vocabulary, 1500, 8) + skewed_texts(rng, vocabulary, 700, 500)))
+    docs, items = [*docs, docs[0]], list(enumerate(skewed_texts(rng, vocabulary, 20, 6)))
+    first = build_index(frame(spark, DOCS, docs[:1500]).coalesce(1), paths[0], 12, 75)
+    extend_index(paths[0], frame(spark, DOCS, []), paths[1])
+    grown = extend_index(paths[1], frame(spark, DOCS, docs[1500:]).coalesce(1), paths[2])
+    assert_same_rows(search(grown, frame(spark, ITEMS, items), 5), score_all(docs, items, 5, 12, 75))
+    assert open_index(spark, paths[0]).bm25 == first.bm25 and {*first.lists.inputFiles()} < {*grown.lists.inputFiles()}
+
+
 def test_sample_documents(spark, data_dir):
     found = queries.benchmark_search(spark, data_dir)
     docs, items = ([(*row.values(),)[:2] for row in stored_rows(data_dir, name)] for name in ("documents", "benchmark"))
