@@ -41,6 +41,12 @@ def unframe(frames: Sequence[bytes]) -> list[bytes]:
     return payloads
 
 
+def are_sound(frames: Sequence[bytes]) -> list[bool]:
+    """For each frame, whether its length and both checksums are right."""
+    expected = frame([whole[_HEADER_BYTES:-_CHECKSUM_BYTES] for whole in frames])
+    return [whole == right for whole, right in zip(frames, expected)]
+
+
 def read_frames(stream: BinaryIO, size: int) -> Iterator[list[bytes]]:
     """The frames in a stream of ``size`` bytes, a few megabytes at a time, as yet unchecked."""
     frames, held = [], 0

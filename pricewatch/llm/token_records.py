@@ -13,20 +13,20 @@ import io
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.errors import NoInputError
 from pricewatch.llm.arrays import binary_array, byte_slices, list_array, offsets_of, rows_of, sized_slices
 from pricewatch.llm.common import lean_scope, per_worker, tokenizer_file, whole_text
-from pricewatch.llm.framing import DamagedRecordError, frame, read_frames, unframe
+from pricewatch.llm.framing import DamagedRecordError, are_sound, frame, read_frames, unframe
 from pricewatch.llm.text_encoder import TextEncoder
 from pricewatch.runtime.location import Location
 from pricewatch.runtime.scratch import materialize
@@ -39,6 +39,8 @@ _PAYLOAD_HEAD = "<q?B"
 _MANIFEST = "manifest"
 _MANIFEST_COLUMNS = "name string, records long, tokens long, bytes long, start long"
 _FETCH_BYTES = 16 << 20
+# The wanted records that start within one stretch of a file, of this size, are fetched by one request.
+_REQUEST_BYTES = 1 << 20
 
 
 class _Record(NamedTuple):
@@ -142,23 +144,73 @@ def fetch_records(entries: DataFrame, folder: str, packed: bool = False) -> Data
     uri = Location(entries.sparkSession, folder).uri
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = resolve(uri)
-        for batch in batches:
-            for rows in sized_slices(batch["bytes"].to_numpy(), _FETCH_BYTES):
-                places, frames = list(rows_of([batch[rows].select(["name", "offset", "bytes"])])), {}
-                for name, in_file in groupby(sorted(places), lambda place: place[0]):
-                    with file_system.open_input_file(f"{root}/{name}.records") as file:
-                        frames |= {(name, offset, size): file.read_at(size, offset) for _, offset, size in in_file}
-                doc_ids, sequences = _deserialize([frames[place] for place in places])
-                yield _as_batch(doc_ids, batch["start"][rows], sequences, packed)
+        for some, frames in _with_frames(uri, batches):
+            doc_ids, sequences = _deserialize(frames)
+            yield _as_batch(doc_ids, some["start"], sequences, packed)
+
+    return entries.select("name", *INDEX_ENTRY.names).mapInArrow(fetch, _columns(packed))
+
+
+def find_damage(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``read_index`` whose record has a wrong checksum, is cut off, or lies in a file that is gone.
+
+    Records are found by the index, so even a damaged length costs only its own record.
+    """
+    uri, entries = Location(spark, folder).uri, read_index(spark, folder)
 
-    return entries.select("name", "offset", "bytes", "start").mapInArrow(fetch, _columns(packed))
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, frames in _with_frames(uri, batches):
+            yield some.filter(np.logical_not(are_sound(frames)))
 
+    return entries.mapInArrow(check, entries.schema)
+
+
+def read_shuffled(
+    spark: SparkSession,
+    folder: str,
+    seed: int,
+    packed: bool = False,
+    after: int | None = None,
+    without: DataFrame | None = None,
+) -> DataFrame:
+    """All records in an order that depends only on the ``seed`` and the corpus. Only the index is shuffled.
+
+    An interrupted epoch goes on ``after`` the record with that ``start``, and fetches none of the earlier ones.
+    ``without`` has the ``start`` of records to leave out, as from ``find_damage``; the others keep their order.
+    """
 
-def read_shuffled(spark: SparkSession, folder: str, seed: int, packed: bool = False) -> DataFrame:
-    """All records in an order that depends only on the ``seed`` and the corpus. Only the index is shuffled."""
-    entries = read_index(spark, folder).orderBy(F.xxhash64("start", F.lit(seed)), "start")
-    return fetch_records(entries, folder, packed)
+    def place(start: Column) -> Column:
+        return F.struct(F.xxhash64(start, F.lit(seed)).alias("draw"), start.alias("start"))
+
+    entries, order = read_index(spark, folder), place(F.col("start"))
+    if after is not None:
+        entries = entries.where(order > place(F.lit(after).cast("long")))
+    if without is not None:
+        entries = entries.join(without.select("start"), "start", "left_anti")
+    return fetch_records(entries.orderBy(order["draw"], "start"), folder, packed)
+
+
+def _with_frames(uri: str, entries: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Index entries, some megabytes of records at a time, with as much of each one's frame as there is."""
+    file_system, root = resolve(uri)
+    for batch in entries:
+        for rows in sized_slices(batch["bytes"].to_numpy(), _FETCH_BYTES):
+            places, frames = list(rows_of([batch[rows].select(["name", "offset", "bytes"])])), {}
+            for name, in_file in groupby(sorted(places), lambda place: place[0]):
+                with suppress(FileNotFoundError), file_system.open_input_file(f"{root}/{name}.records") as file:
+                    frames.update(_read_places(file, in_file))
+            yield batch[rows], [frames.get(place, b"") for place in places]
+
+
+def _read_places(file: pa.NativeFile, places: Iterable[tuple]) -> Iterator[tuple[tuple, bytes]]:
+    """Those of some ascending places that lie within a file, each with its bytes."""
+    end = file.size()
+    within = ((name, offset, size) for name, offset, size in places if 0 <= offset <= offset + size <= end)
+    for _, stretch in groupby(within, lambda place: place[1] // _REQUEST_BYTES):
+        near = list(stretch)
+        first = near[0][1]
+        data = file.read_at(max(offset + size for _, offset, size in near) - first, first)
+        yield from (((name, offset, size), data[offset - first : offset - first + size]) for name, offset, size in near)
 
 
 def _serialize(doc_id: int | None, ids: np.ndarray) -> bytes:

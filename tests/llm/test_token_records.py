@@ -16,7 +16,7 @@ from pricewatch.errors import NoInputError
 from pricewatch.llm import queries, text_encoder, token_records
 from pricewatch.llm.common import tokenizer_file
 from pricewatch.llm.framing import crc32c
-from pricewatch.llm.token_records import read_shuffled, read_token_records, write_token_records
+from pricewatch.llm.token_records import find_damage, read_shuffled, read_token_records, write_token_records
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, invented_words, tokenizer_path, with_clashes
 from tests.support import assert_same_rows, frame, stored_rows
 
@@ -131,6 +131,23 @@ def test_damage_fails_the_read(spark, tmp_path, place):
         read_token_records(spark, str(tmp_path)).collect()
 
 
+def test_damage_is_listed_by_record_and_an_epoch_goes_on_around_it(spark, tmp_path):
+    rows, folder = [(number, "word") for number in range(30)], str(tmp_path)
+    # A frame has 30 bytes and two ids, so there are three files of ten records.
+    write_token_records(frame(spark, DOCS, rows), folder, PATH, 1, file_bytes=300)
+    epoch, (first, second, third) = read_shuffled(spark, folder, 5).collect(), sorted(tmp_path.glob("*.records"))
+    # Corrupted on purpose: the length of record 1, the end of record 19, and all of the last file.
+    first.write_bytes(first.read_bytes()[:30] + b"\xff" + first.read_bytes()[31:])
+    second.write_bytes(second.read_bytes()[:-1])
+    third.unlink()
+    damage, lost = find_damage(spark, folder), {1, *range(19, 30)}
+    assert sorted(row.start for row in damage.collect()) == [2 * doc_id for doc_id in sorted(lost)]
+    rest = read_shuffled(spark, folder, 5, after=epoch[9].start, without=damage)
+    assert rest.collect() == [row for row in epoch[10:] if row.doc_id not in lost]
+    with pytest.raises(Exception, match="checksum is wrong"):
+        read_shuffled(spark, folder, 5, without=damage.where("start < 40")).collect()
+
+
 def test_no_documents_and_files_of_lost_attempts(spark, tmp_path):
     (tmp_path / "orphan.records").write_bytes(b"left by a lost task")
     with pytest.raises(NoInputError):
