@@ -12,7 +12,7 @@ from pricewatch.llm import warc
 from pricewatch.llm.chat import ChatCodec
 from pricewatch.llm.decontamination import drop_contaminated
 from pricewatch.llm.embedding_dedup import near_duplicate_vectors
-from pricewatch.llm.inverted_index import build_index, open_index
+from pricewatch.llm.inverted_index import build_index, extend_index, open_index
 from pricewatch.llm.jaccard import drop_near_duplicates
 from pricewatch.llm.lexical_search import search
 from pricewatch.llm.licenses import scan_licenses
@@ -21,7 +21,7 @@ from pricewatch.llm.pieces import encode_documents
 from pricewatch.llm.quality import fit_rule_ensemble
 from pricewatch.llm.sharding import write_shards
 from pricewatch.llm.token_counts import count_tokens
-from pricewatch.llm.token_records import read_shuffled, read_token_records, write_token_records
+from pricewatch.llm.token_records import find_damage, read_shuffled, read_token_records, write_token_records
 from pricewatch.runtime.location import Location
 from pricewatch.runtime.scratch import scratch_scope
 from pricewatch.runtime.session import get_session
@@ -42,6 +42,7 @@ OPTIONS = {
     "max-tokens": {"type": int, "default": 32_768, "help": "the length at which a conversation is cut between turns"},
     "min-words": {"type": int, "default": 24, "help": "the fewest words of a run"},
     "min-repeats": {"type": int, "default": 3, "help": "the fewest periods of a run"},
+    "base": {"help": "an index to extend; it stays as it is, and the new one shares its files"},
     "queries": {"required": True, "help": "a Parquet table of item_id and text"},
     "top": {"type": int, "default": 50, "help": "the documents to find per query"},
     "end-id": {"type": int, "required": True, "help": "the token id that ends each document"},
@@ -115,8 +116,11 @@ def run_collapse_runs(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 
 def run_index(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build an inverted index of the documents."""
-    build_index(spark.read.parquet(args.input), args.output)
+    """Build an inverted index of the documents, or of them and those of an earlier index."""
+    if args.base:
+        extend_index(args.base, spark.read.parquet(args.input), args.output)
+    else:
+        build_index(spark.read.parquet(args.input), args.output)
 
 
 def run_search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -134,6 +138,11 @@ def run_read_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return read_token_records(spark, args.input) if args.seed is None else read_shuffled(spark, args.input, args.seed)
 
 
+def run_audit_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the binary records of a folder that are damaged or missing."""
+    return find_damage(spark, args.input)
+
+
 # A command returns the rows to write as Parquet, or nothing if it writes files of its own.
 COMMANDS: dict[str, tuple[Callable, str]] = {
     "write-archives": (run_write_archives, ""),
@@ -148,10 +157,11 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "format-chats": (run_format_chats, "tokenizer max-tokens"),
     "shard": (run_shard, "shards"),
     "collapse-runs": (run_collapse_runs, "min-words min-repeats"),
-    "index": (run_index, ""),
+    "index": (run_index, "base"),
     "search": (run_search, "queries top"),
     "write-records": (run_write_records, "tokenizer end-id"),
     "read-records": (run_read_records, "seed"),
+    "audit-records": (run_audit_records, ""),
 }
 
 

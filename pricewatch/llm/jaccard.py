@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.arrays import byte_slices, hash_each, list_array, offsets_of, window_hashes
 from pricewatch.llm.common import lean_scope
-from pricewatch.operators.bloom import may_match
 from pricewatch.operators.bloom import cannot_match, may_match
 from pricewatch.operators.components import connected_components, link_by_key
 from pricewatch.operators.skew import lookup

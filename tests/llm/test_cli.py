@@ -6,6 +6,7 @@ import pytest
 
 from pricewatch.llm import cli
 from pricewatch.llm.chat import ChatCodec
+from pricewatch.llm.inverted_index import Bm25, open_index
 from pricewatch.llm.queries import BYTE_LEVEL_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER
 from tests.llm.corpus import documents, invented_words
 from tests.support import assert_same_rows, frame
@@ -55,6 +56,14 @@ def test_collapsed_texts_are_searched_and_written_as_records(spark, stored, run)
     assert_same_rows(shuffled.drop("ids"), [(0, 0, 3), (1, 3, 4)])
 
 
+def test_an_index_is_extended_and_records_are_audited(spark, stored, run, tmp_path):
+    docs, grown = stored("docs", documents(spark, ["a plain text"])), str(tmp_path / "grown")
+    assert cli.main(["index", "--input", docs, "--base", run("index", docs), "--output", grown]) == 0
+    assert open_index(spark, grown).bm25 == Bm25(documents=2, terms=6)
+    records = run("write-records", docs, "--tokenizer", WORD_TOKENIZER, "--end-id", "1")
+    assert spark.read.parquet(run("audit-records", records)).isEmpty()
+
+
 def test_archives_read_back(spark, stored, run):
     records = [("urn:1", "a:1", b"one"), ("urn:2", "a:2", b"")]
     table = stored("records", frame(spark, "record_id string, target_uri string, payload binary", records))
