@@ -27,6 +27,8 @@ _CONSTRAINT_INDEXES = """
     JOIN sys.sysconglomerates g ON g.conglomerateid = k.conglomerateid WHERE c.type = 'U'"""
 # What the SQL standard, and what Derby, call the number of a text's characters.
 _LENGTH_FUNCTIONS = ("CHAR_LENGTH", "LENGTH")
+# Columns of this width or more are for long text, and so rarely overflow that measuring each value would not pay.
+_LONG_TEXT = 1 << 16
 
 
 def unique_keys(table: JdbcTable) -> list[tuple[str, ...]]:
@@ -49,8 +51,9 @@ def breaches(sql: Statements, table: JdbcTable, staging: JdbcTable) -> list[str]
     for catalog in _CHECK_CATALOGS:
         with suppress(Py4JJavaError):
             found += [f"NOT ({rule})" for rule in sql.texts(catalog, table.name.upper())]
+    texts = {field.name for field in table.schema if field.dataType == schemas.TEXT}
     for name, width in sql.column_widths(table.name).items():
-        if width and name.lower() in table.schema.names and table.schema[name.lower()].dataType == schemas.TEXT:
+        if 0 < width < _LONG_TEXT and name.lower() in texts:
             spellings = (f"{length}(RTRIM({table.quoted(name.lower())})) > {width}" for length in _LENGTH_FUNCTIONS)
             found += understood(sql, staging, spellings)[:1]
     return understood(sql, staging, [*found, *_dangling(sql, table, staging)])
