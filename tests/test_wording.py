@@ -29,6 +29,10 @@ def test_plain_words(spark):
     assert evaluate(spark, wording.plain_words, titles) == [["64gb", "preto", "relogio"], []]
 
 
+def test_no_checked_pairs(spark, empty_dir):
+    assert learning.learned_title_matches(spark, empty_dir).collect() == []
+
+
 def test_the_learned_wording_matches_held_out_pairs(spark, data_dir):
     rows = learning.learned_title_matches(spark, data_dir).collect()
     outcomes = Counter((row.same_good, row.matched) for row in rows if row.held_out)
