@@ -4,6 +4,8 @@ Rule Ensembles", 2008).
 Boosted shallow trees are grown on statistics of labelled texts. Every path in them becomes a conjunctive rule,
 and a lasso logistic regression keeps the few that matter. The rules are then compiled into one column
 expression, so scoring a corpus takes no Python and no shuffle.
+
+Labels seldom include word salad. Some good examples therefore get a bad twin: the same words in a random order.
 """
 
 import operator
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.common import let, whole_text
 
+ORDER_STATISTICS = ("stray_capital_rate", "doubled_word_rate")
 STATISTICS = (
     "characters",
     "word_length",
@@ -31,11 +34,15 @@ STATISTICS = (
     "distinct_word_share",
     "distinct_line_share",
     "closed_line_share",
+    *ORDER_STATISTICS,
 )
 
 _PUNCTUATION = ".,;:?!'\"()-’“”、。"
 _SENTENCE_ENDS = ".?!\"”。"
 _WORDS_PER_STRETCH = 200
+_SENTENCE_BREAK = r"[.?!]\s++"
+# With fewer sentence breaks, a random order of words can look like a proper one.
+_FEWEST_TELLING_BREAKS = 4
 _LEARNING_RATE = 0.3
 _SMALLEST_LEAF = 3
 
@@ -90,6 +97,7 @@ def text_statistics(text: str | Column) -> Column:
             F.array_remove(F.split(text, r"\s+"), "").alias("words"),
             F.array_remove(lines, "").alias("lines"),
             F.regexp_replace(text, r"[\p{L}\p{M}\s]+", "").alias("marks"),
+            _order_statistics(text).alias("order"),
         )
 
     def statistics_of(parts: Column) -> Column:
@@ -112,6 +120,7 @@ def text_statistics(text: str | Column) -> Column:
             "distinct_word_share": share(F.size(F.array_distinct(placed_words)), F.size(words)),
             "distinct_line_share": share(F.size(F.array_distinct(lines)), F.size(lines)),
             "closed_line_share": share(F.size(closed_lines), F.size(lines)),
+            **{name: parts["order"][name] for name in ORDER_STATISTICS},
         }
         return F.struct(*(values[name].alias(name) for name in STATISTICS))
 
@@ -125,12 +134,16 @@ def fit_rule_ensemble(
     trees: int = 30,
     depth: int = 3,
     penalty: float = 1e-3,
+    salad_share: float = 0.125,
 ) -> RuleEnsemble:
     """Learn from ``labels``, which give some ``doc_id`` a ``quality`` of 1 for good or 0 for bad.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id; only their statistics
     are collected. Other label values and null ids are ignored, and several labels of one document count as
     their mean. Without examples every text scores 0.5. ``penalty`` is the lasso's weight against the mean loss.
+
+    About ``salad_share`` of the good examples with several sentences also count as bad with their words shuffled. Such
+    a twin differs only in its ``ORDER_STATISTICS``, so that no rule can tell it by its layout.
     """
     usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     known = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
@@ -138,12 +151,17 @@ def fit_rule_ensemble(
     draw = F.abs(F.xxhash64("doc_id") / float(2**63))
     chosen = known.where(draw * known.count() <= 2 * max_examples).orderBy(draw).limit(max_examples)
     described = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    described = described.select("doc_id", "label", text_statistics("text").alias("statistics"))
+    has_twin = (F.col("label") == 1) & (F.pmod(F.xxhash64("doc_id", F.lit("twin")), 1024) < 1024 * salad_share)
+    has_twin &= F.regexp_count(whole_text(), F.lit(_SENTENCE_BREAK)) >= _FEWEST_TELLING_BREAKS
+    twin = F.when(has_twin, let(_shuffled(whole_text()), _order_statistics))
+    both = F.struct(text_statistics("text").alias("own"), twin.alias("twin"))
+    described = described.select("doc_id", "label", both.alias("statistics"))
     examples = sorted(described.groupBy("doc_id", "label").agg(F.max("statistics")).collect())
     if not examples:
         return RuleEnsemble(0.0)
 
-    _, target, statistics = zip(*examples)
+    twins = [(0.0, own[: -len(twin)] + twin) for _, _, (own, twin) in examples if twin]
+    target, statistics = zip(*[(label, own) for _, label, (own, _) in examples], *twins)
     target, table = np.array(target), dict(zip(STATISTICS, np.array(statistics).T.copy()))
     paths = sorted(set(_boosted_paths(table, target, trees, depth)), key=lambda path: (len(path), path))
     # Of the rules that cover the same examples, the shortest stays.
@@ -154,6 +172,30 @@ def fit_rule_ensemble(
     return RuleEnsemble(intercept, tuple(sorted(rules, key=lambda rule: -abs(rule.weight))))
 
 
+def _order_statistics(text: Column) -> Column:
+    """The ``ORDER_STATISTICS``: per sentence, the capitals that have strayed from its start, and the doubled words.
+
+    A capital has strayed if a sentence opens in lower case and another has one inside. So neither a text without
+    capitals nor a language that gives them to every noun has any.
+    """
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
+
+    def per_sentence(sentences: Column) -> Column:
+        strays = F.least(count(rf"{_SENTENCE_BREAK}\p{{Ll}}"), count(r" \p{Lu}(?<=[\p{Ll},] .)"))
+        doubled = count(r" (\p{L}++)(?= \1\s)")
+        return F.struct(*((found / sentences).alias(name) for found, name in zip((strays, doubled), ORDER_STATISTICS)))
+
+    return let(F.greatest(count(_SENTENCE_BREAK), F.lit(_FEWEST_TELLING_BREAKS)), per_sentence)
+
+
+def _shuffled(text: Column) -> Column:
+    """A text's words in an order that looks random but depends on nothing else."""
+    drawn = F.transform(F.split(text, r"\s+"), lambda word, at: F.struct(F.xxhash64(word, at), word.alias("word")))
+    return F.array_join(F.sort_array(drawn)["word"], " ")
+
+
 def _meets(statistics, conditions: tuple[Condition, ...]):
     """Whether all conditions hold, for a struct column as for a dict of arrays."""
     tests = (statistics[name] > cut if is_above else statistics[name] <= cut for name, is_above, cut in conditions)
