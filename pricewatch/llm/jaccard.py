@@ -5,7 +5,7 @@ With shingles ordered from rare to common, two similar sets must share a shingle
 equal size and prefix form one group, so the filters run once per pair of groups. Only the pairs that pass are
 expanded into members and verified on whole sets.
 
-Three lossless steps keep that affordable:
+Four lossless steps keep that affordable:
 
 - A screen sets aside the documents that have too many shingles of their own to be like any other.
 - Equal sets are collapsed into one.
@@ -13,6 +13,7 @@ Three lossless steps keep that affordable:
   While many pairs are still open, each leader then tries a few of its partners. Those passes are linear and
   connect nearly all of any crowd of near copies. The full join comes last and leaves out only the pairs that
   are connected already, so no link between components is lost and no crowd is expanded into all its pairs.
+- Where that join still has many pairs, bitmaps of about a bit per shingle rule most out before any set is moved.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -85,6 +86,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
             roots = connected(roots, _meetings(contest, similarity, partners).select("leader", "other_leader"))
             contest, before, partners = _contest(records, roots, similarity), contest.pairs_per_posting, 2 * partners
         all_open_pairs = _expanded(_meetings(contest, similarity), contest.records, ["group", "root"])
+        if contest.pairs_per_posting > _FEW_PARTNERS:
+            all_open_pairs = _with_close_bitmaps(all_open_pairs, records, similarity)
         roots = connected(roots, all_open_pairs).toDF("doc_id", "root")
         component = F.coalesce("root", "doc_id").alias("component_id")
         named = census.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component)
@@ -294,12 +297,48 @@ def _expanded(group_pairs: DataFrame, records: DataFrame, keys: list[str]) -> Da
     return lookup(_as_other(members), halves, other_keys, row_id="other_id").select("id", "other_id")
 
 
-def _verified(pairs: DataFrame, records: DataFrame, similarity: Fraction) -> DataFrame:
-    """Of pairs of ids in any order, those whose whole sets are similar: ``id``, ``other_id`` and ``similarity``."""
+def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair of different ids once, with the row of ``sets`` for the lower ``id`` and for the ``other_id``."""
     ends = pairs.select(F.least(*pairs.columns).alias("id"), F.greatest(*pairs.columns).alias("other_id"))
-    pairs, sets = materialize(ends.where("id < other_id").distinct()), records.select("id", "size", "shared")
+    pairs = materialize(ends.where("id < other_id").distinct())
     left = lookup(pairs, may_match(sets, pairs.select("id")), ["id"], row_id="other_id")
-    both = lookup(left, may_match(_as_other(sets), pairs.select("other_id")), ["other_id"], row_id="id", like=pairs)
+    return lookup(left, may_match(_as_other(sets), pairs.select("other_id")), ["other_id"], row_id="id", like=pairs)
+
+
+def _with_close_bitmaps(pairs: DataFrame, records: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs of ids that their bitmaps cannot rule out (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+
+    Each shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps do in bits. A bitmap's
+    length is a power of two, and a longer one is folded to the other's.
+    """
+
+    @F.arrow_udf("array<long>")
+    def bitmap(sets: pa.Array) -> pa.Array:
+        sizes, shingles = pc.list_value_length(sets).to_numpy(), sets.flatten().to_numpy()
+        lengths = 1 << np.frexp(sizes // 64)[1].astype(np.int64)
+        places = np.repeat(offsets_of(lengths)[:-1], sizes) + (shingles >> 6) % np.repeat(lengths, sizes)
+        words = np.zeros(lengths.sum(), np.int64)
+        np.bitwise_xor.at(words, places, 1 << (shingles & 63))
+        return list_array(words, lengths)
+
+    length = F.least(F.size("bitmap"), F.size("other_bitmap"))
+
+    def folded(name: str, at: Column) -> Column:
+        places = F.sequence(at, F.size(name) - 1, length)
+        return F.aggregate(places, F.lit(0).cast("long"), lambda word, place: word.bitwiseXOR(F.get(name, place)))
+
+    def add_differences(total: Column, at: Column) -> Column:
+        return total + F.bit_count(folded("bitmap", at).bitwiseXOR(folded("other_bitmap", at)))
+
+    bitmaps = materialize(records.select("id", "size", "n_shared", bitmap("shared").alias("bitmap")))
+    differences = F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), add_differences)
+    most_overlap = F.floor((F.col("n_shared") + F.col("other_n_shared") - differences) / 2)
+    return _side_by_side(pairs, bitmaps).where(_suffices(most_overlap, similarity)).select("id", "other_id")
+
+
+def _verified(pairs: DataFrame, records: DataFrame, similarity: Fraction) -> DataFrame:
+    """Of pairs of ids in any order, those whose whole sets are similar: ``id``, ``other_id`` and ``similarity``."""
+    both = _side_by_side(pairs, records.select("id", "size", "shared"))
     overlap = F.size(F.array_intersect("shared", "other_shared"))
     measured = overlap / (F.col("size") + F.col("other_size") - overlap)
     return both.where(_suffices(overlap, similarity)).select("id", "other_id", measured.alias("similarity"))

@@ -93,6 +93,25 @@ def test_trial_passes_over_a_loose_crowd_lose_no_link(spark, monkeypatch):
     assert len(passes) > 1 and 1 < len(set(roots.values())) < 450
 
 
+def test_bitmaps_spare_most_pairs_of_texts_made_from_shared_blocks_and_lose_no_link(spark, monkeypatch):
+    rng, narrow, counts = random.Random(8), jaccard._with_close_bitmaps, []
+    blocks = [" ".join(invented_words(rng, rng.randint(22, 29))) for _ in range(24)]
+    # The sets have about 256 words, so their bitmaps are of two lengths.
+    texts = [" ".join(rng.sample(blocks, 10)) for _ in range(400)]
+
+    def counting(pairs, *others):
+        close = narrow(pairs, *others)
+        counts.extend([pairs.distinct().count(), close.count()])
+        return close
+
+    monkeypatch.setattr(jaccard, "_with_close_bitmaps", counting)
+    sets = {i: shingles(text, 1) for i, text in enumerate(texts)}
+    roots = lowest_reachable(sets, all_links(sets, 0.8))
+    found = jaccard.near_duplicate_components(documents(spark, texts), 1)
+    assert_same_rows(found, [(i, len(sets[i]), roots[i]) for i in sets])
+    assert len(set(roots.values())) < len(texts) and counts[1] < 0.05 * counts[0]
+
+
 def test_dropping_keeps_one_row_per_group_with_its_columns(spark):
     text, other = "one two three four five six", "an unrelated and rather longer run of words"
     rows = [(5, text), (3, text), (3, text), (7, None), (8, None), (None, text), (None, text), (9, "a"), (9, other)]
