@@ -57,15 +57,21 @@ def split_words(texts: pa.Array, separators: bytes = ASCII_WHITE_SPACE) -> tuple
     """The longest runs between some ASCII ``separators`` in all texts, and how many each text has."""
     data, bounds = bytes_of(texts)
     content = data.tobytes()
-    inside = np.frombuffer(content.translate(bytes(byte not in separators for byte in range(256))), bool)
-    joined = np.zeros(len(content) + 1, bool)
-    joined[1:-1] = inside[:-1] & inside[1:]
-    joined[bounds] = False
-    firsts, lasts = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:])
+    firsts, lasts = _word_edges(content, bounds, separators)
     words = binary_array(content.translate(None, separators), offsets_of(lasts + 1 - firsts))
     return words, np.diff(np.searchsorted(firsts, bounds))
 
 
+def keep_words(texts: pa.Array, is_kept: np.ndarray) -> pa.BinaryArray:
+    """The texts with only some of their ``split_words``. Each of the others goes with the white space before it."""
+    data, bounds = bytes_of(texts)
+    ends = _word_edges(data.tobytes(), bounds, ASCII_WHITE_SPACE)[1] + 1
+    cuts = np.union1d(bounds, ends)
+    stays, lengths = ~np.isin(cuts[1:], ends[~is_kept]), np.diff(cuts)
+    offsets = offsets_of(lengths * stays)[np.searchsorted(cuts, bounds)]
+    return binary_array(np.frombuffer(data, np.uint8)[np.repeat(stays, lengths)], offsets)
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.ListArray:
     """Consecutive values as lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
@@ -104,3 +110,12 @@ def batched(rows: Iterable[tuple], schema: pa.Schema, bulky: str) -> Iterator[pa
             held, size = [], 0
     if held:
         yield pa.record_batch(list(zip(*held)), schema=schema)
+
+
+def _word_edges(content: bytes, bounds: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last byte of each word of the texts that lie between ``bounds``."""
+    inside = np.frombuffer(content.translate(bytes(byte not in separators for byte in range(256))), bool)
+    joined = np.zeros(len(content) + 1, bool)
+    joined[1:-1] = inside[:-1] & inside[1:]
+    joined[bounds] = False
+    return np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:])

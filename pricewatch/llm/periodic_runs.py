@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pricewatch.llm.arrays import byte_slices, list_array, offsets_of, split_words, window_hashes
+from pricewatch.llm.arrays import byte_slices, keep_words, list_array, offsets_of, split_words, window_hashes
 from pricewatch.llm.common import whole_text
 from pricewatch.llm.suffix_tree import SuffixTree
 
@@ -46,13 +46,14 @@ class RunRule:
         return self.min_words - self.min_words // self.min_repeats
 
 
-def find_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+def find_periodic_runs(docs: DataFrame, rule: RunRule = RunRule(), keep_layout: bool = False) -> DataFrame:
     """Add or replace ``repetition``: a text's ``n_words``, its ``runs``, and the text ``collapsed`` without them.
 
     Words are the stretches between ASCII white space, numbered from 0 and compared exactly. A run is a stretch of
     words with a smallest ``period`` that neither neighbouring word continues. Runs may overlap or nest, and are listed
     with their ``start`` and ``length`` by start and then period. ``collapsed`` joins by single spaces the words that
-    no run holds after its first period.
+    no run holds after its first period. With ``keep_layout``, each keeps the white space that stood before it instead,
+    and the text that at its end, so that paragraphs and indentation survive.
 
     A null text is an empty one, with no runs and '' collapsed. A text of any length is searched whole, in some 250
     bytes per word of its longest repeating passage. Every row stays, repeated ones and those with a null id too, and
@@ -61,19 +62,19 @@ def find_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_REPETITION))
     def repetition(texts: pa.Array) -> pa.Array:
-        parts = [_repetition(texts[part], rule) for part in byte_slices(texts)]
+        parts = [_repetition(texts[part], rule, keep_layout) for part in byte_slices(texts)]
         return pa.chunked_array(parts, _REPETITION).combine_chunks()
 
     # Marked so, the call is not copied into each expression that uses one of its fields.
     return docs.withColumn("repetition", repetition.asNondeterministic()(whole_text()))
 
 
-def collapse_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+def collapse_periodic_runs(docs: DataFrame, rule: RunRule = RunRule(), keep_layout: bool = False) -> DataFrame:
     """The rows with all their columns, each text that has a run replaced by its ``collapsed`` form.
 
     Other texts stay exactly as they are, with their line breaks, and so do null ones.
     """
-    found = find_periodic_runs(docs.select(F.struct("*").alias("row"), "text"), rule)
+    found = find_periodic_runs(docs.select(F.struct("*").alias("row"), "text"), rule, keep_layout)
     text = F.when(F.size("repetition.runs") > 0, F.col("repetition.collapsed")).otherwise(F.col("text"))
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -109,7 +110,7 @@ def _lyndon_roots(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(firsts), np.asarray(ends)
 
 
-def _repetition(texts: pa.Array, rule: RunRule) -> pa.StructArray:
+def _repetition(texts: pa.Array, rule: RunRule, keep_layout: bool) -> pa.StructArray:
     words, counts = split_words(texts)
     bounds, numbers = offsets_of(counts), words.dictionary_encode().indices.to_numpy()
     passages = _repeating_passages(numbers, bounds, rule)
@@ -117,10 +118,13 @@ def _repetition(texts: pa.Array, rule: RunRule) -> pa.StructArray:
     starts, lengths, periods = np.concatenate([np.empty((0, 3), np.int64), *found]).T
 
     is_kept = ~_covered(starts + periods, starts + lengths, len(words))
-    kept = list_array(words.filter(is_kept), np.diff(offsets_of(is_kept)[bounds]))
+    if keep_layout:
+        collapsed = keep_words(texts, is_kept)
+    else:
+        collapsed = pc.binary_join(list_array(words.filter(is_kept), np.diff(offsets_of(is_kept)[bounds])), b" ")
     runs_per_text = np.diff(np.searchsorted(starts, bounds))
     runs = pa.StructArray.from_arrays([starts - np.repeat(bounds[:-1], runs_per_text), lengths, periods], type=_RUN)
-    fields = [pa.array(counts), list_array(runs, runs_per_text), pc.binary_join(kept, b" ").view(pa.string())]
+    fields = [pa.array(counts), list_array(runs, runs_per_text), collapsed.view(pa.string())]
     return pa.StructArray.from_arrays(fields, type=_REPETITION)
 
 

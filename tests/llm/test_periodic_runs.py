@@ -117,5 +117,21 @@ def test_collapsing_changes_only_texts_with_a_run(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate([None, "two\nlines ", "so very good"]))
 
 
+def test_collapsing_can_keep_paragraphs_and_indentation(spark):
+    def laid_out(text: str) -> str:
+        runs, pieces = every_period(words_of(text)), re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        return "".join(piece for place, piece in enumerate(pieces) if place not in dropped)
+
+    rng, looping = random.Random(5), "Title\n\n  so" + " very" * 40 + " good\r\n"
+    loops = [rng.choices("abé", k=5) + rng.choices("abé", k=rng.randint(1, 5)) * rng.randint(0, 30) for _ in range(60)]
+    texts = ["".join(rng.choice([" ", "\n\n", "\t "]) + word for word in words)[rng.randrange(3) :] for words in loops]
+    texts = [looping, *ODD_TEXTS[:-1], *texts]
+    assert laid_out(looping) == "Title\n\n  so very good\r\n"
+    cleaned = collapse_periodic_runs(documents(spark, texts), keep_layout=True)
+    assert_same_rows(cleaned, enumerate(text and laid_out(text) for text in texts))
+    assert_same_rows(collapse_periodic_runs(documents(spark, [""]), keep_layout=True), [(0, "")])
+
+
 def test_no_documents(spark):
     assert queries.audit_periodic_runs(frame(spark, DOCS, [])).collect() == []
