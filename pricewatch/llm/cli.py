@@ -12,7 +12,7 @@ from pricewatch.llm import warc
 from pricewatch.llm.chat import ChatCodec
 from pricewatch.llm.decontamination import drop_contaminated
 from pricewatch.llm.embedding_dedup import near_duplicate_vectors
-from pricewatch.llm.inverted_index import build_index, extend_index, open_index
+from pricewatch.llm.inverted_index import build_index, extend_index, open_index, shrink_index
 from pricewatch.llm.jaccard import drop_near_duplicates
 from pricewatch.llm.lexical_search import search
 from pricewatch.llm.licenses import scan_licenses
@@ -42,6 +42,8 @@ OPTIONS = {
     "max-tokens": {"type": int, "default": 32_768, "help": "the length at which a conversation is cut between turns"},
     "min-words": {"type": int, "default": 24, "help": "the fewest words of a run"},
     "min-repeats": {"type": int, "default": 3, "help": "the fewest periods of a run"},
+    "keep-layout": {"action": "store_true", "help": "keep the line breaks and indentation of a text that has a run"},
+    "unwanted": {"required": True, "help": "a Parquet table with the doc_id of each document to take out"},
     "base": {"help": "an index to extend; it stays as it is, and the new one shares its files"},
     "queries": {"required": True, "help": "a Parquet table of item_id and text"},
     "top": {"type": int, "default": 50, "help": "the documents to find per query"},
@@ -112,7 +114,8 @@ def run_shard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_collapse_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Shorten each stretch that repeats the same words to its first period."""
-    return collapse_periodic_runs(spark.read.parquet(args.input), RunRule(args.min_words, args.min_repeats))
+    rule = RunRule(args.min_words, args.min_repeats)
+    return collapse_periodic_runs(spark.read.parquet(args.input), rule, args.keep_layout)
 
 
 def run_index(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,6 +126,11 @@ def run_index(spark: SparkSession, args: argparse.Namespace) -> None:
         build_index(spark.read.parquet(args.input), args.output)
 
 
+def run_shrink_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make an index without some documents of an earlier one, whose other files it shares."""
+    shrink_index(args.input, spark.read.parquet(args.unwanted), args.output)
+
+
 def run_search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find the documents of an index that match each query best, by BM25."""
     return search(open_index(spark, args.input), spark.read.parquet(args.queries), args.top)
@@ -156,8 +164,9 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "encode": (run_encode, "tokenizer"),
     "format-chats": (run_format_chats, "tokenizer max-tokens"),
     "shard": (run_shard, "shards"),
-    "collapse-runs": (run_collapse_runs, "min-words min-repeats"),
+    "collapse-runs": (run_collapse_runs, "min-words min-repeats keep-layout"),
     "index": (run_index, "base"),
+    "shrink-index": (run_shrink_index, "unwanted"),
     "search": (run_search, "queries top"),
     "write-records": (run_write_records, "tokenizer end-id"),
     "read-records": (run_read_records, "seed"),

@@ -6,14 +6,17 @@ their own. Beside the bytes stand each block's first and last document and its h
 
 That impact is taken as if the shard were the whole corpus, and a search turns it into a bound under the true one. So
 a shard depends on no other: the documents are scanned once, and an index can be extended without rewriting any of it.
+Taking documents out rewrites only the files that hold them, from their postings, and needs no text.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricewatch.errors import NoInputError
-from pricewatch.llm.arrays import binary_array, byte_slices, list_array, offsets_of, split_words
-from pricewatch.llm.common import whole_text
+from pricewatch.llm.arrays import binary_array, byte_slices, bytes_of, list_array, offsets_of, split_words
+from pricewatch.llm.common import lean_scope, whole_text
 from pricewatch.runtime.location import Location, OwnFile
+from pricewatch.runtime.scratch import materialize
 
 BLOCK_POSTINGS = 64
 
@@ -96,6 +100,14 @@ class InvertedIndex(NamedTuple):
     bm25: Bm25
 
 
+class _Contents(NamedTuple):
+    """An index's corpus, the folders and files that hold its lists, and the number of writes that led to it."""
+
+    bm25: Bm25
+    paths: list[str]
+    writes: int
+
+
 class _Inverted(NamedTuple):
     """Some documents, their distinct terms, and their postings by the numbers of both, in order of term."""
 
@@ -125,7 +137,8 @@ def build_index(
     """
     if k1_tenths < 0 or not 0 <= b_percent <= 100:
         raise ValueError("k1 must not be negative, and b must lie between 0 and 100 percent")
-    return _write_index(docs, path, Bm25(0, 0, k1_tenths, b_percent), [], shard_postings)
+    nothing = _Contents(Bm25(0, 0, k1_tenths, b_percent), [], 0)
+    return _write_index(_texts(docs), _invert_texts, path, nothing, shard_postings)
 
 
 def extend_index(base: str, docs: DataFrame, path: str, shard_postings: int = 1 << 21) -> InvertedIndex:
@@ -134,13 +147,39 @@ def extend_index(base: str, docs: DataFrame, path: str, shard_postings: int = 1
     Only ``docs`` are indexed, yet all scores are those of one index of everything. An id that both hold is two
     documents. The base stays as it is, and must outlive the new index, which shares its files.
     """
-    return _write_index(docs, path, *_contents(Location(docs.sparkSession, base)), shard_postings)
+    return _write_index(_texts(docs), _invert_texts, path, _contents(Location(docs.sparkSession, base)), shard_postings)
+
+
+def shrink_index(base: str, unwanted: DataFrame, path: str, shard_postings: int = 1 << 21) -> InvertedIndex:
+    """A new index of the documents in the index at ``base`` whose ``doc_id`` is not in ``unwanted``.
+
+    All scores are those of an index that never held the others. Null, repeated and unknown ids change nothing, and
+    other columns are ignored. In the files that are rewritten, small shards are merged. The base stays as it is, and
+    must outlive the new index, which shares its other files.
+    """
+    spark = unwanted.sparkSession
+    bm25, paths, writes = _contents(Location(spark, base))
+    lists = _read_lists(spark, *paths)
+    with lean_scope(spark):
+        members = lists.select("shard", "_metadata.file_name", F.explode("doc_ids").alias("doc_id"))
+        found = members.join(unwanted.select(F.col("doc_id").cast("long")).distinct(), "doc_id", "left_semi")
+        gone = materialize(found.groupBy("file_name", "shard").agg(F.collect_set("doc_id").alias("gone")))
+        names, files = {name for (name,) in gone.select("file_name").distinct().collect()}, {False: [], True: []}
+        for file in sorted(lists.inputFiles()):
+            files[file.rpartition("/")[2] in names].append(unquote(file))
+
+        opened, is_head = _read_lists(spark, *files[True]) if names else lists.limit(0), F.col("term") == DOCUMENTS_TERM
+        heads = opened.where(is_head).join(gone.drop("file_name"), "shard", "left")
+        rows = heads.unionByName(opened.where(~is_head), allowMissingColumns=True)
+        by_shard = rows.repartition("shard").sortWithinPartitions("shard", "term")
+        others = _Contents(_counted(bm25, opened, sign=-1), files[False], writes)
+        return _write_index(by_shard, _surviving_postings, path, others, shard_postings)
 
 
 def open_index(spark: SparkSession, path: str) -> InvertedIndex:
     """The index in a folder. One whose building failed, or is still going on, is refused."""
-    bm25, folders = _contents(Location(spark, path))
-    return InvertedIndex(_read_lists(spark, *folders), bm25)
+    bm25, paths, _ = _contents(Location(spark, path))
+    return InvertedIndex(_read_lists(spark, *paths), bm25)
 
 
 def compress(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,40 +209,93 @@ def decompress(data: np.ndarray) -> np.ndarray:
     return values
 
 
-def _write_index(docs: DataFrame, path: str, bm25: Bm25, shared: list[str], shard_postings: int) -> InvertedIndex:
-    """Index documents on top of the lists in some ``shared`` folders, whose corpus ``bm25`` describes."""
+def decode_blocks(data: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The documents and frequencies in some blocks, from their bytes, first documents and numbers of postings."""
+    values = decompress(data)
+    travelled = np.cumsum(values[::2])
+    return travelled + np.repeat(firsts - travelled[offsets_of(counts)[:-1]], counts), values[1::2]
+
+
+def whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted lists, regrouped so that each batch is one shard. Each shard starts with its row of documents."""
+    held = []
+    for batch in batches:
+        opens = np.flatnonzero(batch["doc_ids"].is_valid().to_numpy(zero_copy_only=False)).tolist()
+        for number, (start, stop) in enumerate(pairwise([0, *opens, len(batch)])):
+            if number and held:
+                yield pa.concat_batches(held)
+                held = []
+            if stop > start:
+                held.append(batch[start:stop])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _write_index(
+    rows: DataFrame,
+    invert: Callable[[Iterator[pa.RecordBatch]], Iterator[_Inverted]],
+    path: str,
+    shared: _Contents,
+    shard_postings: int,
+) -> InvertedIndex:
+    """Write the postings that ``invert`` finds in some rows, as an index of them and of some ``shared`` lists."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, parts = len(shared) << 44 | TaskContext.get().partitionId() << 20, []
-        for batch in batches:
-            for rows in byte_slices(batch["text"]):
-                parts.append(_invert(batch[rows]))
-                if sum(len(part.docs) for part in parts) >= shard_postings:
-                    yield from _shard_rows(shard, parts, bm25)
-                    shard, parts = shard + 1, []
+        shard, parts = writes << 44 | TaskContext.get().partitionId() << 20, []
+        for inverted in invert(batches):
+            parts.append(inverted)
+            if sum(len(part.docs) for part in parts) >= shard_postings:
+                yield from _shard_rows(shard, parts, bm25)
+                shard, parts = shard + 1, []
         if any(len(part.docs) for part in parts):
             yield from _shard_rows(shard, parts, bm25)
 
-    spark, home = docs.sparkSession, Location(docs.sparkSession, path)
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    texts.mapInArrow(shards, from_arrow_schema(_LISTS)).write.parquet((home / "lists").path)
-    lengths = _read_lists(spark, (home / "lists").path).select(F.explode("doc_lengths").alias("terms"))
-    documents, terms = lengths.agg(F.count("*"), F.zeroifnull(F.sum("terms"))).first()
-    grown = replace(bm25, documents=bm25.documents + documents, terms=bm25.terms + terms)
-    OwnFile.create(home / _CONTENTS_FILE, json.dumps({"bm25": asdict(grown), "shared": shared}))
+    spark, home, (bm25, paths, writes) = rows.sparkSession, Location(rows.sparkSession, path), shared
+    # No shard may be cut in two by the end of a file.
+    rows.mapInArrow(shards, from_arrow_schema(_LISTS)).write.options(maxRecordsPerFile=0).parquet((home / "lists").path)
+    grown = _counted(bm25, _read_lists(spark, (home / "lists").path))
+    OwnFile.create(home / _CONTENTS_FILE, json.dumps({"bm25": asdict(grown), "shared": paths, "writes": writes + 1}))
     return open_index(spark, path)
 
 
-def _contents(home: Location) -> tuple[Bm25, list[str]]:
-    """An index's corpus, and all folders that hold its lists."""
+def _counted(bm25: Bm25, lists: DataFrame, sign: int = 1) -> Bm25:
+    """A corpus with the documents of some lists added, or taken away."""
+    lengths = lists.select(F.explode("doc_lengths").alias("terms"))
+    documents, terms = lengths.agg(F.count("*"), F.zeroifnull(F.sum("terms"))).first()
+    return replace(bm25, documents=bm25.documents + sign * documents, terms=bm25.terms + sign * terms)
+
+
+def _contents(home: Location) -> _Contents:
     if not (home / _CONTENTS_FILE).exists():
         raise NoInputError(f"There is no finished index at {home.path}")
-    contents = json.loads((home / _CONTENTS_FILE).read_text())
-    return Bm25(**contents["bm25"]), [*contents["shared"], (home / "lists").uri]
+    stored = json.loads((home / _CONTENTS_FILE).read_text())
+    paths = [*stored["shared"], (home / "lists").uri]
+    return _Contents(Bm25(**stored["bm25"]), paths, stored.get("writes", len(paths)))
+
+
+def _read_lists(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(_LISTS)).parquet(*paths)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
+def _invert_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Inverted]:
+    return (_invert(batch[rows]) for batch in batches for rows in byte_slices(batch["text"]))
 
 
-def _read_lists(spark: SparkSession, *folders: str) -> DataFrame:
-    return spark.read.schema(from_arrow_schema(_LISTS)).parquet(*folders)
+def _surviving_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[_Inverted]:
+    """The postings of each shard, without the documents that its first row lists as ``gone``."""
+    for lists in whole_shards(batches):
+        doc_ids, lengths = (lists[name][0].values.to_numpy() for name in ("doc_ids", "doc_lengths"))
+        stays = ~np.isin(doc_ids, np.array(lists["gone"][0].as_py() or [], np.int64))
+        firsts, counts = (lists["blocks"].flatten().field(name).to_numpy() for name in ("first", "postings"))
+        docs, frequencies = decode_blocks(np.frombuffer(bytes_of(lists["postings"])[0], np.uint8), firsts, counts)
+        holders, kept = np.repeat(pc.list_parent_indices(lists["blocks"]).to_numpy(), counts), stays[docs]
+        rows, terms = np.unique(holders[kept], return_inverse=True)
+        postings = (column.astype(np.int32) for column in (terms, offsets_of(stays)[docs[kept]], frequencies[kept]))
+        yield _Inverted(doc_ids[stays], lengths[stays], lists["term"].take(rows).cast(pa.binary()), *postings)
 
 
 def _invert(batch: pa.RecordBatch) -> _Inverted:

@@ -12,7 +12,7 @@ task keeps its heaps from shard to shard, so that thresholds go on rising, and t
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.arrays import bytes_of, list_array, offsets_of, ranges
 from pricewatch.llm.common import lean_scope, whole_text
-from pricewatch.llm.inverted_index import DOCUMENTS_TERM, Bm25, InvertedIndex, decompress, terms_of
+from pricewatch.llm.inverted_index import DOCUMENTS_TERM, Bm25, InvertedIndex, decode_blocks, terms_of, whole_shards
 from pricewatch.operators.bloom import may_match
 from pricewatch.operators.skew import lookup
 from pricewatch.runtime.scratch import materialize
@@ -47,7 +47,7 @@ def search(index: InvertedIndex, queries: DataFrame, k: int = 50, batch_terms: i
     bm25 = index.bm25
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, shards in groupby(_shards(batches), lambda lists: lists["batch"][0].as_py()):
+        for _, shards in groupby(whole_shards(batches), lambda lists: lists["batch"][0].as_py()):
             heaps = defaultdict(lambda: TopDocuments(k))
             for lists in shards:
                 searcher = ShardSearcher(lists, bm25)
@@ -165,13 +165,12 @@ class ShardSearcher:
             return
         blocks = np.unique(blocks[~self.is_decompressed[blocks]])
         self.is_decompressed[blocks] = True
-        values = decompress(self._data[ranges(self._byte_at[blocks], self._byte_at[blocks + 1])])
+        data = self._data[ranges(self._byte_at[blocks], self._byte_at[blocks + 1])]
         starts, stops = self._posting_at[blocks], self._posting_at[blocks + 1]
-        counts, travelled = stops - starts, np.cumsum(values[::2])
-        docs = travelled + np.repeat(self._first[blocks] - travelled[offsets_of(counts)[:-1]], counts)
-        postings, block_of = ranges(starts, stops), np.repeat(blocks, counts)
+        docs, frequencies = decode_blocks(data, self._first[blocks], stops - starts)
+        postings, block_of = ranges(starts, stops), np.repeat(blocks, stops - starts)
         self._keys[postings] = self._origin[block_of] + docs
-        self._gains[postings] = self._weight[block_of] * self._bm25.impacts(values[1::2], self._norms[docs])
+        self._gains[postings] = self._weight[block_of] * self._bm25.impacts(frequencies, self._norms[docs])
 
 
 def _asked_terms(index: InvertedIndex, queries: DataFrame, batch_terms: int) -> DataFrame:
@@ -191,21 +190,6 @@ def _asked_terms(index: InvertedIndex, queries: DataFrame, batch_terms: int) ->
     return materialize(asked.join(counted.agg(index.bm25.weight(F.sum("df")).alias("weight")), "term"))
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted lists, regrouped so that each batch is one shard. Each shard starts with its row of documents."""
-    held = []
-    for batch in batches:
-        opens = np.flatnonzero(batch["doc_ids"].is_valid().to_numpy(zero_copy_only=False)).tolist()
-        for number, (start, stop) in enumerate(pairwise([0, *opens, len(batch)])):
-            if number and held:
-                yield pa.concat_batches(held)
-                held = []
-            if stop > start:
-                held.append(batch[start:stop])
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _lists_by_query(items: pa.ListArray) -> Iterator[tuple[int | None, np.ndarray]]:
     """Each query that has a term in a shard, with the numbers of its lists there."""
     asked = pa.table({"item_id": items.flatten().field("item_id"), "place": pc.list_parent_indices(items)})

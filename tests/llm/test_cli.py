@@ -60,6 +60,7 @@ def test_an_index_is_extended_and_records_are_audited(spark, stored, run, tmp_pa
     docs, grown = stored("docs", documents(spark, ["a plain text"])), str(tmp_path / "grown")
     assert cli.main(["index", "--input", docs, "--base", run("index", docs), "--output", grown]) == 0
     assert open_index(spark, grown).bm25 == Bm25(documents=2, terms=6)
+    assert open_index(spark, run("shrink-index", grown, "--unwanted", docs)).bm25 == Bm25(documents=0, terms=0)
     records = run("write-records", docs, "--tokenizer", WORD_TOKENIZER, "--end-id", "1")
     assert spark.read.parquet(run("audit-records", records)).isEmpty()
 

@@ -21,6 +21,7 @@ from pricewatch.llm.inverted_index import (
     decompress,
     extend_index,
     open_index,
+    shrink_index,
 )
 from pricewatch.llm.lexical_search import ShardSearcher, TopDocuments, search
 from pricewatch.runtime.session import settings
@@ -88,6 +89,27 @@ def test_an_extended_index_scores_as_one_of_everything(spark, tmp_path):
     assert open_index(spark, paths[0]).bm25 == first.bm25 and {*first.lists.inputFiles()} < {*grown.lists.inputFiles()}
 
 
+def test_a_shrunk_index_scores_as_if_it_never_held_the_unwanted(spark, tmp_path):
+    def ids(*values):
+        return frame(spark, "doc_id long, shard string", [(value, "mine") for value in values])
+
+    rng, paths = random.Random(4), [str(tmp_path / f"índice {name}") for name in "abcde"]
+    vocabulary = invented_words(rng, 200)
+    docs = [*enumerate(skewed_texts(rng, vocabulary, 900, 60)), (900, "solitary"), (700, "again")]
+    items = list(enumerate([*skewed_texts(rng, vocabulary, 20, 6), "solitary again"]))
+    whole = build_index(frame(spark, DOCS, docs).repartitionByRange(3, "doc_id"), paths[0], shard_postings=1)
+    unwanted = [*range(680, 901, 2), 700, None, -5]
+    shrunk = shrink_index(paths[0], ids(*unwanted), paths[1])
+    assert len({*whole.lists.inputFiles()} & {*shrunk.lists.inputFiles()}) == 2
+    assert shrink_index(paths[1], ids(), paths[2]).bm25 == shrunk.bm25
+
+    grown = extend_index(paths[2], frame(spark, DOCS, docs[700:701]), paths[3])
+    left = [doc for doc in docs if doc[0] not in unwanted] + docs[700:701]
+    assert_same_rows(search(grown, frame(spark, ITEMS, items), 9), score_all(left, items, 9))
+    emptied = shrink_index(paths[3], ids(*range(901)), paths[4])
+    assert emptied.bm25 == Bm25(0, 0) and emptied.lists.isEmpty() and open_index(spark, paths[0]).bm25 == whole.bm25
+
+
 def test_sample_documents(spark, data_dir):
     found = queries.benchmark_search(spark, data_dir)
     docs, items = ([(*row.values(),)[:2] for row in stored_rows(data_dir, name)] for name in ("documents", "benchmark"))
