@@ -12,9 +12,9 @@ from pricewatch.operators.star import dated, tracked_by, tracked_stream
 from pricewatch.operators.tallies import MEASURES, mean_price, tally
 from pricewatch.runtime.location import Location
 from pricewatch.schemas import Star
+from pricewatch.sources.keyed_table import KeyedTable
 from pricewatch.sources.tables import Table
 from pricewatch.streaming.batches import StreamJob, start_batches, update_once
-from pricewatch.streaming.state import KeyedTable
 
 _LATEST_DAYS = schemas.schema(schemas.schema(id_product=schemas.ID, date=T.DateType()), MEASURES)
 

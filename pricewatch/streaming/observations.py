@@ -8,9 +8,9 @@ from pricewatch.operators.snapshots import IDENTITY, conform_snapshot, with_natu
 from pricewatch.operators.star import priced
 from pricewatch.runtime.location import Location
 from pricewatch.runtime.scratch import materialize
+from pricewatch.sources.keyed_table import KeyedTable
 from pricewatch.sources.tables import Table
 from pricewatch.streaming.batches import StreamJob, start_batches
-from pricewatch.streaming.state import KeyedTable
 
 
 def start_distinct_observations(snapshot: DataFrame, output: str, every: str | None = None) -> StreamJob:

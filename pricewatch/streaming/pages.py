@@ -7,8 +7,8 @@ from pricewatch.operators.episodes import EPISODES, failure_bursts, is_within_re
 from pricewatch.operators.pages import LATEST_OFFERS, latest_offers, recent_offers
 from pricewatch.runtime.location import Location
 from pricewatch.runtime.scratch import materialize
+from pricewatch.sources.keyed_table import KeyedTable
 from pricewatch.streaming.batches import StreamJob, start_batches
-from pricewatch.streaming.state import KeyedTable
 
 
 def start_page_offers(fetches: DataFrame, output: str, every: str | None = None) -> StreamJob:

@@ -10,7 +10,7 @@ from pricewatch.operators.changes import difference
 from pricewatch.operators.rankings import latest_day_tally
 from pricewatch.operators.star import tracked_listings
 from pricewatch.operators.tallies import mean_price, mean_rating
-from pricewatch.plans import load, repair, upkeep
+from pricewatch.plans import load, repair, standings, upkeep
 from pricewatch.plans.standings import read_standings, refresh_rankings
 from pricewatch.runtime.location import Location
 from pricewatch.sources import tables
@@ -94,6 +94,32 @@ def test_a_stopped_or_repeated_refresh_counts_each_change_once(spark, warehouse,
     assert refreshed(warehouse) == {1: (5, 2, 30.0), 2: (3, 1, 5.0)} and set(tmp_path.rglob("*.parquet")) == files
 
 
+def test_a_refresh_writes_only_changes_and_ranks_all_when_leaders_run_out(spark, tmp_path, monkeypatch, caplog):
+    def cheapest_after(*listings: dict) -> list[int]:
+        caplog.clear()
+        warehouse.listings.append(frame(spark, schemas.LISTINGS, listings))
+        with caplog.at_level("INFO", "pricewatch"):
+            ranking = refresh_rankings(warehouse, output, top=2)["cheapest_products"]
+        assert f"{len(listings)} standings have changed" in caplog.messages
+        return [row.id_product for row in ranking.orderBy("position").collect()]
+
+    monkeypatch.setattr(standings, "_MOST_LEADERS", 4)
+    monkeypatch.setattr(standings, "_FEWEST_LEADERS", 2)
+    stored = {
+        "fornecedores": [(1, "kabum", "kabum")],
+        "sellers": [(1, "Ana", 1)],
+        "products": [(number, "LG", f"p_{number}", "TV", "") for number in range(1, 30)],
+        "listings": [listing(number, number, 1, 10 * number) for number in range(1, 30)],
+    }
+    warehouse, output = Warehouse(spark, write_tables(tmp_path, **stored)), str(tmp_path / "_output")
+    refresh_rankings(warehouse, output)
+    assert cheapest_after(listing(30, 20, 2, 15)) == [1, 20]
+    assert cheapest_after(listing(31, 1, 2, 999), listing(32, 20, 3, None)) == [2, 3]
+    assert "Ranking all" not in caplog.text
+    assert cheapest_after(listing(33, 2, 2, 45)) == [3, 4]
+    assert "Ranking all standings for cheapest" in caplog.messages
+
+
 def test_a_difference_sees_repeats_and_values_that_move_between_null_columns(spark):
     old = frame(spark, "id long, a int, b int", [(1, 5, None), (2, 1, 1), (2, 1, 1), (2, 1, 1), (3, None, None)])
     new = frame(spark, "b int, a int, id long", [(5, None, 1), (1, 1, 2), (None, None, 3), (0, 0, 4)])
