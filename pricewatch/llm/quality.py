@@ -9,7 +9,7 @@ Labels seldom include word salad. Some good examples therefore get a bad twin: t
 """
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -76,15 +76,16 @@ class RuleEnsemble:
             terms = [F.when(_meets(statistics, conditions), weight).otherwise(0.0) for conditions, weight in self.rules]
             return F.aggregate(F.array(F.lit(0.0), *terms), F.lit(self.intercept), lambda total, term: total + term)
 
-        return 1 / (1 + F.exp(-let(text_statistics(text), log_odds)))
+        used = sorted({condition.statistic for rule in self.rules for condition in rule.conditions})
+        return 1 / (1 + F.exp(-let(text_statistics(text, used), log_odds)))
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows whose text scores at least ``threshold``, repeated ones included, with all their columns."""
         return docs.where(self.score() >= threshold)
 
 
-def text_statistics(text: str | Column) -> Column:
-    """A struct of the ``STATISTICS`` of a whole text. They name no language; all are 0 for an empty text."""
+def text_statistics(text: str | Column, names: Sequence[str] = STATISTICS) -> Column:
+    """A struct of some ``STATISTICS`` of a whole text. They name no language; all are 0 for an empty text."""
 
     def share(part: Column, whole: Column) -> Column:
         return part / F.greatest(whole, F.lit(1))
@@ -94,10 +95,10 @@ def text_statistics(text: str | Column) -> Column:
         return F.struct(
             F.length(text).alias("characters"),
             F.regexp_count(text, F.lit(r"\p{Lu}")).alias("capitals"),
-            F.array_remove(F.split(text, r"\s+"), "").alias("words"),
+            _words(text).alias("words"),
             F.array_remove(lines, "").alias("lines"),
             F.regexp_replace(text, r"[\p{L}\p{M}\s]+", "").alias("marks"),
-            _order_statistics(text).alias("order"),
+            _strays(text).alias("strays"),
         )
 
     def statistics_of(parts: Column) -> Column:
@@ -120,9 +121,9 @@ def text_statistics(text: str | Column) -> Column:
             "distinct_word_share": share(F.size(F.array_distinct(placed_words)), F.size(words)),
             "distinct_line_share": share(F.size(F.array_distinct(lines)), F.size(lines)),
             "closed_line_share": share(F.size(closed_lines), F.size(lines)),
-            **{name: parts["order"][name] for name in ORDER_STATISTICS},
+            **_order_statistics(words, parts["strays"]),
         }
-        return F.struct(*(values[name].alias(name) for name in STATISTICS))
+        return F.struct(*(values[name].alias(name) for name in names))
 
     return let(let(whole_text(text), parts_of), statistics_of)
 
@@ -153,7 +154,7 @@ def fit_rule_ensemble(
     described = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     has_twin = (F.col("label") == 1) & (F.pmod(F.xxhash64("doc_id", F.lit("twin")), 1024) < 1024 * salad_share)
     has_twin &= F.regexp_count(whole_text(), F.lit(_SENTENCE_BREAK)) >= _FEWEST_TELLING_BREAKS
-    twin = F.when(has_twin, let(_shuffled(whole_text()), _order_statistics))
+    twin = F.when(has_twin, _shuffled_order_statistics(whole_text()))
     both = F.struct(text_statistics("text").alias("own"), twin.alias("twin"))
     described = described.select("doc_id", "label", both.alias("statistics"))
     examples = sorted(described.groupBy("doc_id", "label").agg(F.max("statistics")).collect())
@@ -172,28 +173,44 @@ def fit_rule_ensemble(
     return RuleEnsemble(intercept, tuple(sorted(rules, key=lambda rule: -abs(rule.weight))))
 
 
-def _order_statistics(text: Column) -> Column:
-    """The ``ORDER_STATISTICS``: per sentence, the capitals that have strayed from its start, and the doubled words.
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"\s+"), "")
+
+
+def _strays(text: Column) -> Column:
+    """A text's sentence ``breaks``, and the ``capitals`` that have strayed from the starts of its sentences.
 
     A capital has strayed if a sentence opens in lower case and another has one inside. So neither a text without
     capitals nor a language that gives them to every noun has any.
     """
 
-    def count(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def counted(initials: Column) -> Column:
+        lower = F.regexp_count(F.array_join(initials, ""), F.lit(r"\p{Ll}"))
+        inner = F.regexp_count(text, F.lit(r" \p{Lu}(?<=[\p{Ll},] .)"))
+        capitals = F.when(lower > 0, F.least(lower, inner)).otherwise(0)
+        return F.struct(F.size(initials).alias("breaks"), capitals.alias("capitals"))
+
+    return let(F.regexp_extract_all(text, F.lit(rf"{_SENTENCE_BREAK}(?=(.?))"), 1), counted)
+
+
+def _order_statistics(words: Column, strays: Column) -> dict[str, Column]:
+    """The ``ORDER_STATISTICS``: per sentence, the stray capitals and the words that the next one repeats."""
+    doubled = F.size(F.filter(words, lambda word, at: word == F.get(words, at + 1)))
+    sentences = F.greatest(strays["breaks"], F.lit(_FEWEST_TELLING_BREAKS))
+    return {name: count / sentences for name, count in zip(ORDER_STATISTICS, (strays["capitals"], doubled))}
+
 
-    def per_sentence(sentences: Column) -> Column:
-        strays = F.least(count(rf"{_SENTENCE_BREAK}\p{{Ll}}"), count(r" \p{Lu}(?<=[\p{Ll},] .)"))
-        doubled = count(r" (\p{L}++)(?= \1\s)")
-        return F.struct(*((found / sentences).alias(name) for found, name in zip((strays, doubled), ORDER_STATISTICS)))
+def _shuffled_order_statistics(text: Column) -> Column:
+    """A struct of the ``ORDER_STATISTICS`` of a text's words in an order that looks random, but is always the same."""
 
-    return let(F.greatest(count(_SENTENCE_BREAK), F.lit(_FEWEST_TELLING_BREAKS)), per_sentence)
+    def described(words: Column) -> Column:
+        def named(strays: Column) -> Column:
+            return F.struct(*(value.alias(name) for name, value in _order_statistics(words, strays).items()))
 
+        return let(let(F.array_join(words, " "), _strays), named)
 
-def _shuffled(text: Column) -> Column:
-    """A text's words in an order that looks random but depends on nothing else."""
-    drawn = F.transform(F.split(text, r"\s+"), lambda word, at: F.struct(F.xxhash64(word, at), word.alias("word")))
-    return F.array_join(F.sort_array(drawn)["word"], " ")
+    drawn = F.transform(_words(text), lambda word, at: F.struct(F.xxhash64(word, at), word.alias("word")))
+    return let(F.sort_array(drawn)["word"], described)
 
 
 def _meets(statistics, conditions: tuple[Condition, ...]):

@@ -124,7 +124,7 @@ def test_collapsing_can_keep_paragraphs_and_indentation(spark):
         return "".join(piece for place, piece in enumerate(pieces) if place not in dropped)
 
     rng, looping = random.Random(5), "Title\n\n  so" + " very" * 40 + " good\r\n"
-    loops = [rng.choices("abé", k=5) + rng.choices("abé", k=rng.randint(1, 5)) * rng.randint(0, 30) for _ in range(60)]
+    loops = [rng.choices("abé", k=5) + rng.choices("abé", k=1 + n % 5) * rng.randint(0, 30) for n in range(60)]
     texts = ["".join(rng.choice([" ", "\n\n", "\t "]) + word for word in words)[rng.randrange(3) :] for words in loops]
     texts = [looping, *ODD_TEXTS[:-1], *texts]
     assert laid_out(looping) == "Title\n\n  so very good\r\n"
