@@ -1,5 +1,6 @@
 """The shared Spark session and the folders of sample tables."""
 
+import logging
 import os
 from pathlib import Path
 
@@ -25,6 +26,15 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(autouse=True)
+def restored_log_level():
+    """The commands set the library's log level, which must not decide what later tests capture."""
+    logger = logging.getLogger("pricewatch")
+    level = logger.level
+    yield
+    logger.setLevel(level)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     with settings(spark, NO_BROADCAST):

@@ -14,6 +14,7 @@ from pricewatch.plans import load, repair, standings, upkeep
 from pricewatch.plans.standings import read_standings, refresh_rankings
 from pricewatch.runtime.location import Location
 from pricewatch.sources import tables
+from pricewatch.sources.keyed_table import KeyedTable
 from pricewatch.sources.tables import Table, read_table
 from pricewatch.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, write_tables
@@ -86,7 +87,7 @@ def test_a_stopped_or_repeated_refresh_counts_each_change_once(spark, warehouse,
     refreshed(warehouse)
     warehouse.listings.append(frame(spark, schemas.LISTINGS, [listing(6, 1, 5, 40)]))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "replace", lambda *_, **__: 1 / 0)
+        patch.setattr(KeyedTable, "append", lambda *_, **__: 1 / 0)
         refreshed(warehouse)
     warehouse.listings.append(frame(spark, schemas.LISTINGS, [listing(7, 2, 3, 5)]))
     assert refreshed(warehouse) == {1: (5, 2, 30.0), 2: (3, 1, 5.0)}
