@@ -26,6 +26,7 @@ from pricewatch.operators.skew import lookup
 from pricewatch.operators.star import priced
 from pricewatch.runtime.scratch import materialize, scratch_scope
 from pricewatch.runtime.session import concurrently
+from pricewatch.runtime.sizes import broadcast_or_merge
 from pricewatch.vocabulary import BRANDS
 
 log = logging.getLogger(__name__)
@@ -171,8 +172,9 @@ def _resemblances(wordings: DataFrame, min_similarity: Fraction, specifying: tup
         return F.filter(words, lambda word: word.rlike(r"\d") | _is_one_of(word, specifying))
 
     pairs = similar_sets(wordings, min_similarity, block=specifying_words)
+    parts = broadcast_or_merge(wordings.select("id", "parts"))
     for side in "ab":
-        pairs = pairs.join(wordings.select("id", "parts").toDF(f"id_{side}", f"parts_{side}"), f"id_{side}")
+        pairs = pairs.join(parts.toDF(f"id_{side}", f"parts_{side}"), f"id_{side}")
 
     def names_in(words: str, others: str) -> Column:
         """Whether a title's rarest name, usually that of its model, is in the other."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.operators.skew import lookup
 from pricewatch.runtime.scratch import materialize
-from pricewatch.runtime.sizes import spread
+from pricewatch.runtime.sizes import broadcast_or_merge, spread
 
 _SIGNATURES_PER_SET = 36
 _LONGEST_PLANNED_SET = 100
@@ -35,13 +35,14 @@ def similar_sets(
         raise ValueError("The similarity threshold must be above 0 and at most 1")
     ordered = materialize(_rarest_first(sets).withColumn("block", F.xxhash64(block(F.col("words")))))
     candidates = _candidate_pairs(spread(ordered), threshold)
+    # The block is a key of the join. As an expression, a sort would compute it anew for every comparison.
+    words = broadcast_or_merge(ordered.select("id", "words")).withColumn("block", block(F.col("words")))
     for side in "ab":
-        words = ordered.select(F.col("id").alias(f"id_{side}"), F.col("words").alias(f"words_{side}"))
-        candidates = candidates.join(words, f"id_{side}")
+        candidates = candidates.join(words.toDF(f"id_{side}", f"words_{side}", f"block_{side}"), f"id_{side}")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
     is_similar = shared * threshold.denominator >= either * threshold.numerator
-    return candidates.where(is_similar & (block(F.col("words_a")) == block(F.col("words_b")))).select(
+    return candidates.where(is_similar & (F.col("block_a") == F.col("block_b"))).select(
         "id_a", "id_b", "words_a", "words_b", (shared / either).alias("similarity")
     )
 

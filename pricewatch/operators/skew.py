@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewatch.runtime.session import shuffle_partitions
-from pricewatch.runtime.sizes import fits_broadcast, measured, scanned_bytes, seems_small
+from pricewatch.runtime.sizes import fits_broadcast, is_plainly_small, measured, scanned_bytes, seems_small
 
 HOT = "_hot"
 SLICE = "_slice"
@@ -139,11 +139,12 @@ def _salted(
     salts_per_draw = min(1 / _SAMPLE_ROWS_PER_SPLIT, rows_per_draw / _ROWS_PER_SALT)
     hot = _hot_hashes(sample, _pieces(rows))
     salts = _salt_counts(keys, {key_hash: int(draws * salts_per_draw) for key_hash, draws in hot.items()})
+    are_few = not rows.isStreaming and is_plainly_small(rows)
 
     def copy_to_salts(table: DataFrame) -> DataFrame:
         copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        # Left alone, Spark would broadcast a table that only its compressed files make look small.
-        return copies.hint("merge") if seems_small(table) else copies
+        # Left alone, Spark would broadcast either side by the size of its files, however far it unpacks or explodes.
+        return copies if are_few and not seems_small(table) else copies.hint("merge")
 
     return rows.withColumn(_SALT, F.pmod(F.hash(row_id), salts)), copy_to_salts
 

@@ -68,6 +68,22 @@ def test_sizes_are_judged_by_values_and_stored_tables_are_not_copied(spark):
         assert not sizes.fits_broadcast(spark.range(1).select(F.explode(F.sequence("id", F.lit(10**5)))))
 
 
+def test_exploded_rows_are_not_broadcast_to_a_large_table(spark):
+    seeds, table = materialize(spark.range(20, numPartitions=1)), materialize(spark.range(ROWS).toDF("key"))
+    rows = seeds.select("id", F.explode(F.sequence("id", F.col("id") + 1999)).alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        joined = skew.lookup(rows, table, ["key"], row_id="id")
+        assert "Broadcast" not in physical_plan(joined) and joined.count() == 20 * 2000
+
+
+def test_word_sets_that_only_compress_well_are_not_broadcast(spark):
+    words = F.array(*[F.concat(F.lit(letter * 300), F.floor(F.col("id") / 2).cast("string")) for letter in "abc"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        pairs = similar_sets(spark.range(1000).withColumn("words", words), Fraction(1, 2))
+        assert "Broadcast" not in physical_plan(pairs)
+        assert_same_rows(pairs.select("id_a", "id_b"), [(even, even + 1) for even in range(0, 1000, 2)])
+
+
 def test_sampling_keeps_every_scan_task_and_still_finds_the_hot_key(spark, skewed):
     stored = materialize(skewed.repartition(100))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
