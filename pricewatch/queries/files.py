@@ -9,7 +9,7 @@ from pricewatch.operators.watchlist import detect_sheet_columns
 from pricewatch.queries.inputs import output_folder, restored_folder
 from pricewatch.runtime.sizes import spread
 from pricewatch.sources import snapshot_files, workbooks
-from pricewatch.sources.folders import list_files, read_files, stored_listing
+from pricewatch.sources.folders import list_files, stored_listing
 from pricewatch.sources.tables import read_table
 from pricewatch.sources.watchlists import read_workbook_links
 from pricewatch.vocabulary import CSV_SNAPSHOTS, WORKBOOK_SNAPSHOTS
@@ -48,7 +48,8 @@ def write_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot rows after saving them as CSV files and reading those as the loader does."""
     rows = spread(read_table(spark, data_dir, "snapshot_rows"))
     folder = snapshot_files.write_snapshot_csv(rows, output_folder(spark))
-    decoded = snapshot_files.decode_snapshots(read_files(spark, folder, [CSV_SNAPSHOTS]), schemas.SNAPSHOT_ROWS)
+    listing = stored_listing(list_files(spark, folder, [CSV_SNAPSHOTS]), folder)
+    decoded = snapshot_files.decode_listed(listing, schemas.SNAPSHOT_ROWS)
     return snapshot_files.snapshot_records(decoded, schemas.SNAPSHOT_ROWS).drop("file_name", "row_no")
 
 
