@@ -1,7 +1,8 @@
 """Joining listings to their dimensions, and choosing the stores and products that a report covers.
 
 These joins are lazy and scan the listings once, so a caller's filters reach that scan. Spark broadcasts a dimension
-whose size allows it, and otherwise adaptive execution splits the partitions of hot keys.
+whose size allows it. Of a larger one each task hashes its share, so that it holds none of a hot key's listings, and
+adaptive execution splits the partitions of such keys.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pricewatch.functions.ratings import valid_rating
 from pricewatch.functions.stores import tracked_store
 from pricewatch.operators.skew import lookup
 from pricewatch.operators.tallies import tally
-from pricewatch.runtime.sizes import few_values, measured, seems_small
+from pricewatch.runtime.sizes import few_values, hashed, measured, seems_small
 from pricewatch.schemas import Star
 from pricewatch.vocabulary import TRACKED_STORES, Store
 
@@ -177,5 +178,5 @@ def _join_dimensions(star: Star) -> DataFrame:
     }
     joined = star.listings.withColumnsRenamed(_IDS)
     for key, dimension in dimensions.items():
-        joined = joined.join(measured(dimension), key)
+        joined = joined.join(hashed(measured(dimension)), key)
     return joined

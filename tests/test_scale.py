@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections.abc import Iterator
 from fractions import Fraction
 
 import pytest
@@ -18,7 +19,7 @@ from pricewatch.queries import cleaning, market, reports
 from pricewatch.runtime import sizes
 from pricewatch.runtime.scratch import materialize
 from pricewatch.runtime.session import settings
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan, write_tables
 
 ROWS = 30_000
 
@@ -35,6 +36,22 @@ def skewed(spark):
     )
 
 
+@pytest.fixture
+def large_dimensions(spark, tmp_path) -> Iterator[str]:
+    """A warehouse whose sellers and products are too many to broadcast. Those with id 0 have half of the listings."""
+    ids = [number * (number % 2) for number in range(3100)]
+    keys = [{"fk_product": key, "fk_seller": key, "fk_fornecedor": 1} for key in ids]
+    folder = write_tables(
+        tmp_path,
+        fornecedores=[(1, "kabum", "kabum")],
+        sellers=[(number, f"Loja {number}", 1) for number in range(3000)],
+        products=[(number, "LG", f"p_{number}", "TV", "") for number in range(3000)],
+        listings=[{"id_list": number, "url": f"/{number}", **row} for number, row in enumerate(keys)],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
+        yield folder
+
+
 def largest_share(rows, *keys) -> float:
     return rows.groupBy(*keys).count().agg(F.max("count") / F.sum("count")).first()[0]
 
@@ -59,6 +76,13 @@ def test_large_dimensions_cost_one_lazy_scan_of_the_listings(spark, data_dir, qu
     assert plan.count("listings.parquet") == 1 and "SortMergeJoin" in plan
 
 
+def test_listings_are_joined_to_large_dimensions_without_a_sort(spark, large_dimensions):
+    joined = reports.denormalize_listings(spark, large_dimensions)
+    assert "Sort" not in physical_plan(joined) and physical_plan(joined).count("ShuffledHashJoin") == 2
+    expected = [(n, f"Loja {n * (n % 2)}", f"p_{n * (n % 2)}") for n in range(3100) if n * (n % 2) < 3000]
+    assert_same_rows(joined.select("id_list", "seller", "product_code"), expected)
+
+
 def test_sizes_are_judged_by_values_and_stored_tables_are_not_copied(spark):
     compressible = materialize(spark.range(2000, numPartitions=1).withColumn("text", F.lit("x" * 1000)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(4 * sizes.estimated_bytes(compressible))}):
