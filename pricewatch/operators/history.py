@@ -10,6 +10,7 @@ from pricewatch.operators.skew import HOT, SLICE, slice_hot_groups
 from pricewatch.operators.star import dated, priced
 from pricewatch.operators.tallies import tally
 from pricewatch.operators.trends import daily_price_trend
+from pricewatch.runtime.sizes import sorting_tasks
 
 OFFER = ("fk_product", "fk_fornecedor", "url")
 SERIES = ("id_product", "fornecedor")
@@ -19,10 +20,11 @@ def price_history_intervals(listings: DataFrame) -> DataFrame:
     """One row per run of stored listings in which an offer kept its price, with the price before it.
 
     A hot offer is cut into slices of time. Only the first and last run of each slice, which may continue
-    in a neighbour, then meet in one task.
+    in a neighbour, then meet in one task. More listings make more tasks, not larger ones.
     """
     observed = listings.where(F.col("price").isNotNull() & F.col("created_at").isNotNull())
-    singles = slice_hot_groups(observed, OFFER, ["created_at", "id_list"]).withColumns(
+    tasks = sorting_tasks(observed)
+    singles = slice_hot_groups(observed, OFFER, ["created_at", "id_list"], tasks).withColumns(
         {
             "first_id_list": F.col("id_list"),
             "previous_price": F.lit(None).cast(schemas.MONEY),
@@ -31,10 +33,11 @@ def price_history_intervals(listings: DataFrame) -> DataFrame:
             "observations": F.lit(1),
         }
     )
-    ordinary = _merge_runs(singles.where(~F.col(HOT)), OFFER)
+    ordinary = _merge_runs(singles.where(~F.col(HOT)), OFFER, tasks)
     is_settled = F.col("previous_price").isNotNull() & F.col("valid_to").isNotNull()
-    in_slices = _merge_runs(singles.where(F.col(HOT)), [*OFFER, SLICE])
-    hot = _merge_runs(in_slices.withColumn("alone", F.when(is_settled, F.col("first_id_list"))), [*OFFER, "alone"])
+    in_slices = _merge_runs(singles.where(F.col(HOT)), [*OFFER, SLICE], tasks)
+    set_apart = in_slices.withColumn("alone", F.when(is_settled, F.col("first_id_list")))
+    hot = _merge_runs(set_apart, [*OFFER, "alone"], tasks)
     columns = ["first_id_list", *OFFER, "price", "previous_price", "valid_from", "valid_to", "observations"]
     return ordinary.select(*columns).unionByName(hot.select(*columns))
 
@@ -112,10 +115,10 @@ def matched_price_index(listings: DataFrame) -> DataFrame:
     return links.select("fornecedor", "date", "matched", F.exp(log_link).alias("link"), index.alias("price_index"))
 
 
-def _merge_runs(runs: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _merge_runs(runs: DataFrame, scope: Sequence[str], tasks: int) -> DataFrame:
     """Within each scope, fill in what a run doesn't yet know of its neighbours and merge equal prices."""
     in_time = Window.partitionBy(*scope).orderBy("valid_from", "first_id_list")
-    linked = runs.withColumns(
+    linked = runs.repartition(tasks, *scope).withColumns(
         {
             "previous_price": F.coalesce("previous_price", F.lag("price").over(in_time)),
             "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_time)),

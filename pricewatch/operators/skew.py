@@ -79,15 +79,16 @@ def repeated_lookup(
         placed.unpersist()
 
 
-def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int = 0) -> DataFrame:
     """Add ``HOT`` and ``SLICE``, which cuts each hot group into stretches of about equal size.
 
     A group's slices follow one another in ``order``, whose columns must tell its rows apart. Other groups
-    are one slice. There are never more than some thousands of hot slices, whatever the data.
+    are one slice. There are never more than some thousands of hot slices, whatever the data. ``tasks`` is
+    the number that will share the groups, where that is more than in the session's shuffles.
     """
-    sample = _sample(rows, keys, order).drop(_WEIGHT)
+    sample = _sample(rows, keys, order, tasks).drop(_WEIGHT)
     drawn = sample.collect()
-    hot = _hot_hashes(drawn, _pieces(rows))
+    hot = _hot_hashes(drawn, _pieces(rows, tasks))
     stride = max(_SAMPLE_ROWS_PER_SPLIT, math.ceil(len(drawn) / _MAX_SLICES))
     cuts = sorted(row for row in drawn if row[_KEY_HASH] in hot)[::stride]
     cuts_json = json.dumps([cut.asDict() for cut in cuts], default=lambda time: time.isoformat())
@@ -149,17 +150,17 @@ def _salted(
     return rows.withColumn(_SALT, F.pmod(F.hash(row_id), salts)), copy_to_salts
 
 
-def _pieces(rows: DataFrame) -> int:
-    wanted = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+def _pieces(rows: DataFrame, tasks: int = 0) -> int:
+    wanted = _PIECES_PER_TASK * max(tasks, shuffle_partitions(rows.sparkSession))
     return min(wanted, _MAX_SAMPLE_ROWS // _SAMPLE_ROWS_PER_PIECE)
 
 
-def _sample(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+def _sample(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], tasks: int = 0) -> DataFrame:
     """A sample of bounded size, in one pass: rows fall into lots by hash, and each lot gives one and its size.
 
     The more tasks a scan has, the fewer lots each of them draws for, so the shuffle stays bounded as well.
     """
-    lots, draw = _pieces(rows) * _SAMPLE_ROWS_PER_PIECE, F.xxhash64(*keys, *identity)
+    lots, draw = _pieces(rows, tasks) * _SAMPLE_ROWS_PER_PIECE, F.xxhash64(*keys, *identity)
     tasks = 1 + scanned_bytes(rows) // rows.sparkSession._jconf.filesMaxPartitionBytes()
     lots_per_task = min(lots, math.ceil(lots * _TASKS_PER_LOT / tasks))
     lot = (F.spark_partition_id().cast("long") * lots_per_task + F.pmod(draw, F.lit(lots_per_task))) % lots

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricewatch.operators import skew
 from pricewatch.operators.bloom import cannot_match, may_match
 from pricewatch.operators.components import connected_components
+from pricewatch.operators.history import price_history_intervals
 from pricewatch.operators.medians import median_prices
 from pricewatch.operators.numbering import number_rows
 from pricewatch.operators.similarity import similar_sets
@@ -138,6 +139,20 @@ def test_a_hot_group_is_cut_into_small_slices_that_follow_one_another(skewed):
     assert sliced.select(step.alias("step")).where("step < 0").isEmpty()
 
 
+def test_more_listings_give_price_histories_more_tasks_and_not_larger_ones(skewed, monkeypatch):
+    listings = materialize(
+        skewed.selectExpr(
+            *("id AS id_list", "key AS fk_product", "1 AS fk_fornecedor", "'' AS url"),
+            *("TIMESTAMP_NTZ '2025-03-01' AS created_at", "CAST(id DIV 10000 AS DECIMAL(18, 2)) AS price"),
+        )
+    )
+    monkeypatch.setattr(sizes, "_SCANNED_BYTES_PER_SORT", sizes.scanned_bytes(listings) // 40, raising=False)
+    runs = price_history_intervals(listings)
+    assert largest_share(runs, F.spark_partition_id()) < 0.06
+    expected = listings.groupBy("fk_product", "price").agg(F.min("id_list"), F.count("*"))
+    assert_same_rows(runs.select("fk_product", "price", "first_id_list", "observations"), expected)
+
+
 def test_the_earlier_maximum_crosses_slices(skewed):
     value = F.when(F.col("value") < 2, F.col("id"))
     earlier = Window.partitionBy("key").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
