@@ -106,7 +106,7 @@ def tracked_listings(star: Star, stores: Sequence[Store] = TRACKED_STORES) -> Da
 
 def tracked_sums(sums: DataFrame, star: Star, stores: Sequence[Store] = TRACKED_STORES) -> DataFrame:
     """The same choice among any rows with the three foreign keys, such as sums of listings."""
-    products, sellers = _known_ids(star)
+    products, sellers = map(hashed, _known_ids(star))
     named = sums.withColumnsRenamed(_IDS).join(_store_names(star, stores), "id_fornecedor")
     return named.join(products, "id_product", "left_semi").join(sellers, "id_seller", "left_semi")
 

@@ -16,7 +16,7 @@ from pricewatch.operators.history import price_history_intervals
 from pricewatch.operators.medians import median_prices
 from pricewatch.operators.numbering import number_rows
 from pricewatch.operators.similarity import similar_sets
-from pricewatch.queries import cleaning, market, reports
+from pricewatch.queries import cleaning, inputs, market, reports
 from pricewatch.runtime import sizes
 from pricewatch.runtime.scratch import materialize
 from pricewatch.runtime.session import settings
@@ -84,6 +84,14 @@ def test_listings_are_joined_to_large_dimensions_without_a_sort(spark, large_dim
     assert_same_rows(joined.select("id_list", "seller", "product_code"), expected)
 
 
+@pytest.mark.parametrize("query", [reports.report_view, inputs.read_tracked])
+def test_tracked_listings_meet_large_dimensions_without_a_sort(spark, large_dimensions, query):
+    tracked = query(spark, large_dimensions)
+    assert "Sort" not in physical_plan(tracked) and "ShuffledHashJoin" in physical_plan(tracked)
+    expected = [(n, n * (n % 2), "KaBuM!") for n in range(3100) if n * (n % 2) < 3000]
+    assert_same_rows(tracked.select("id_list", "id_product", "fornecedor"), expected)
+
+
 def test_sizes_are_judged_by_values_and_stored_tables_are_not_copied(spark):
     compressible = materialize(spark.range(2000, numPartitions=1).withColumn("text", F.lit("x" * 1000)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(4 * sizes.estimated_bytes(compressible))}):
