@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
+from pricewatch.operators.bloom import cannot_match, may_match
 from pricewatch.operators.medians import median_prices
 from pricewatch.operators.skew import lookup
 from pricewatch.operators.star import priced
+from pricewatch.runtime.scratch import materialize
 from pricewatch.schemas import Star
 
 
@@ -20,6 +22,14 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
     return kept.select(*schemas.LISTINGS.names, "copies")
 
 
+def split_off_copies(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listings that cannot have a copy, and all others. Only a hash of each listing's visit is shuffled."""
+    visit = F.xxhash64("fk_product", "fk_seller", "fk_fornecedor", "created_at", "price")
+    visits = listings.select(*schemas.LISTINGS.names, visit.alias("visit"))
+    repeated = materialize(visits.groupBy("visit").count().where(F.col("count") > 1).select("visit"))
+    return cannot_match(visits, repeated).drop("visit"), materialize(may_match(visits, repeated).drop("visit"))
+
+
 def suspect_prices(listings: DataFrame, factor: int = 3, min_prices: int = 5) -> DataFrame:
     """The listings whose price is not positive, or is over ``factor`` times off their product's median.
 

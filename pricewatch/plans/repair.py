@@ -106,12 +106,17 @@ def _repair_listings(table: Table, survivors: dict[str, DataFrame], quarantine:
         checked = checked.join(faults, key, "left")
     reasons = (F.when(dangles(key), _MISSING[key]) for key in survivors)
     checked = checked.withColumn("reason", F.concat_ws(",", *reasons))
-    _record(quarantine, checked.where("reason != ''"))
+    is_sound = F.coalesce(*(f"{key}_fault" for key in survivors)).isNull()
+    unsound = materialize(checked.where(~is_sound))
+    _record(quarantine, unsound.where("reason != ''"))
 
-    new_keys = {key: F.coalesce(f"{key}_fault.survivor", key) for key in survivors}
-    action = F.when(F.coalesce(*(f"{key}_fault" for key in survivors)).isNull(), "kept").otherwise("repointed")
-    mended = checked.where("reason = ''").withColumns(new_keys | {"action": action})
-    _replace(table, mended.select(*dict.fromkeys([*schema.names, "action"])))
+    def mended(rows: DataFrame) -> DataFrame:
+        new_keys = {key: F.coalesce(f"{key}_fault.survivor", key) for key in survivors}
+        action = F.when(is_sound, "kept").otherwise("repointed")
+        kept = rows.where("reason = ''").withColumns(new_keys | {"action": action})
+        return kept.select(*dict.fromkeys([*schema.names, "action"]))
+
+    _replace(table, mended(checked), altered=(unsound, mended(unsound)))
 
 
 def _keep_survivors(table: Table, rows: DataFrame, survivors: DataFrame) -> None:
@@ -120,8 +125,8 @@ def _keep_survivors(table: Table, rows: DataFrame, survivors: DataFrame) -> None
         _replace(table, kept)
 
 
-def _replace(table: Table, rows: DataFrame) -> None:
-    table.replace(rows)
+def _replace(table: Table, rows: DataFrame, altered: tuple[DataFrame, DataFrame] | None = None) -> None:
+    table.replace(rows, altered=altered)
     log.info("Repaired %s", table.location.path)
 
 

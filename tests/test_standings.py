@@ -121,6 +121,20 @@ def test_a_refresh_writes_only_changes_and_ranks_all_when_leaders_run_out(spark,
     assert "Ranking all standings for cheapest" in caplog.messages
 
 
+@pytest.mark.parametrize("job", [repair.repair_warehouse, upkeep.deduplicate_listings, upkeep.purge_suspect_prices])
+def test_upkeep_logs_its_exact_changes_without_comparing_all_listings(spark, warehouse, monkeypatch, job):
+    warehouse.products.append(frame(spark, schemas.PRODUCTS, [(4, "LG", "p_1", "TV", "")]))
+    faulty = [listing(6, 1, 1), listing(7, 1, None), listing(8, 1, None), listing(9, 1, 7, 900), listing(10, 4, 3)]
+    warehouse.listings.append(frame(spark, schemas.LISTINGS, faulty + faulty[-2:]))
+    before = warehouse.listings.follow("follower")
+    monkeypatch.setattr(tables, "difference", lambda *_: pytest.fail("Both versions were compared as a whole"))
+    job(warehouse)
+    after = warehouse.listings.follow("follower")
+    expected = difference(before.rows.select(*schemas.LISTINGS.names), after.rows).collect()
+    assert expected
+    assert_same_rows(after.changes_since(before.position).drop("date", "month"), expected)
+
+
 def test_a_difference_sees_repeats_and_values_that_move_between_null_columns(spark):
     old = frame(spark, "id long, a int, b int", [(1, 5, None), (2, 1, 1), (2, 1, 1), (2, 1, 1), (3, None, None)])
     new = frame(spark, "b int, a int, id long", [(5, None, 1), (1, 1, 2), (None, None, 3), (0, 0, 4)])
